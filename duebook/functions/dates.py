@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """The Gregorian day with these integer parts, in the years 1 to 9999."""
-    return F.expr(f"""
-        CASE WHEN {year} >= 1 AND {year} <= 9999 AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 THEN
-            CASE WHEN {day} <= 28 OR {day} <= dayofmonth(last_day(make_date({year}, {month}, 1)))
-                THEN make_date({year}, {month}, {day}) END
-        END""")
+    midnight = f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)"
+    return F.expr(f"if({year} >= 1 AND {year} <= 9999, date({midnight}), NULL)")
 
 
 def date_from_int(yyyymmdd: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.rounding import rounded_ratio
+from duebook.functions.rounding import rounded_rate
 
 # The payment statuses, as they appear in every output.
 PAID = "PAGADO"
@@ -39,7 +39,9 @@ def payment_status() -> Column:
 
 def recovery_rate() -> Column:
     """The share of the billed amount that was paid, to four places. It is not clipped, so audits can see outliers."""
-    return rounded_ratio("vlr_pagado", "vlr_original", 4, precision=22)
+    # Most receivables are paid to the cent, and those need no division.
+    in_full = F.expr("vlr_pagado = vlr_original AND vlr_original != 0")
+    return F.when(in_full, 1).otherwise(rounded_rate("vlr_pagado", "vlr_original"))
 
 
 def money_estimates() -> dict[str, Column]:

@@ -1,42 +1,47 @@
-"""Ratios that never raise on a zero divisor and are rounded on their exact value.
+"""Quotients that are null for a null or zero divisor, and that are rounded on their exact value.
 
-Operands are column names or Spark SQL expressions of an integer or decimal type.
+Rounding an ordinary quotient rounds twice and can land on the wrong side of a half. Operands are column names or
+Spark SQL expressions of an integer or decimal type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duebook.sources.schemas import RATE, SHARE
+
 
 def ratio(numerator: str, denominator: str) -> Column:
-    """The unrounded quotient as a double; null if the divisor is null or zero."""
+    """The unrounded quotient as a double."""
     return F.expr(f"try_divide(double({numerator}), double({denominator}))")
 
 
-def rounded_ratio(
-    numerator: str, denominator: str, places: int, *, ties_to_even: bool = False, precision: int = 32
-) -> Column:
-    """The quotient as a decimal of up to four `places`; null if the divisor is null or zero.
-
-    Halves go away from zero unless `ties_to_even` is set. Rounding a floating-point or decimal quotient would round
-    twice and can land on the wrong side of a half. So the cheap floating-point quotient is trusted only when it is
-    clearly not a half, and long division settles the rest.
-    """
+def rounded_ratio(numerator: str, denominator: str, places: int, *, ties_to_even: bool = False) -> Column:
+    """The quotient as a decimal of up to four `places`, by long division. Halves go away from zero by default."""
     if not 0 <= places <= 4:
         raise ValueError("places must lie between 0 and 4")
-    result_type = f"decimal({precision}, {places})"
-    estimate = f"try_divide(double({numerator}) * {10**places}, double({denominator}))"
-    in_doubt = f"abs({estimate} - rint({estimate})) > 0.499999D OR abs({estimate}) > 1e9"
-
-    # The quotient cut off after one extra digit, followed by a 1 if anything was cut off.
     scaled = f"({numerator}) * {10 ** (places + 1)}BD"
     remainder = f"try_mod({scaled}, {denominator})"
-    digits = f"try_divide({scaled} - {remainder}, {denominator}) * 10 + if({remainder} = 0, 0, int(sign({estimate})))"
-    exact = f"{'bround' if ties_to_even else 'round'}(({digits}) / {10 ** (places + 2)}, {places})"
+    # One digit more than is wanted, and nothing after it.
+    digits = f"try_divide({scaled} - {remainder}, {denominator})"
+    if not ties_to_even:
+        return F.expr(f"round({digits} / {10 ** (places + 1)}, {places})")
+    # A final 5 is a tie only if nothing was cut off behind it.
+    cut_off = f"int(sign({remainder}) * sign({denominator})) * 0.1"
+    return F.expr(f"bround(({digits} + {cut_off}) / {10 ** (places + 1)}, {places})")
+
+
+def rounded_rate(numerator: str, denominator: str) -> Column:
+    """`rounded_ratio` to four places, made fast enough for every row. The operands may have four and two places.
+
+    Below 10^12 Spark divides them to 19 places, which is too fine to be mistaken for a half.
+    """
+    quotient = f"try_divide(try_cast({numerator} AS decimal(16, 4)), try_cast({denominator} AS decimal(14, 2)))"
+    return F.coalesce(F.expr(quotient).cast(RATE), rounded_ratio(numerator, denominator, 4).cast(RATE))
+
 
-    return F.expr(
-        f"if({in_doubt}, cast({exact} AS {result_type}),"
-        f" cast(int(rint({estimate})) * 1e-{places}BD AS {result_type}))"
-    )
+def rounded_share(part: str, whole: str) -> Column:
+    """One row count as a fraction of another, to four places with halves up."""
+    return F.expr(f"if({whole} > 0, ({part}) * 100000L div ({whole}), NULL) * 0.00001").cast(SHARE)
 
 
 def round_statistic(value: Column | str, places: int) -> Column:

@@ -58,8 +58,14 @@ class OneHot:
 
 
 def _indicators(name: str, categories: list[str | None]) -> Column:
+    """Zeros around a single 1. One comparison per category would outgrow what the JVM compiles."""
     text = F.expr(f"string({name})")
-    return F.array(*(F.equal_null(text, F.lit(category)) for category in categories)).cast("array<int>")
+    named = F.lit([category for category in categories if category is not None]).cast("array<string>")
+    null_position = len(categories) if None in categories else 0
+    position = F.coalesce(F.array_position(named, text).cast("int"), F.lit(null_position))
+    # A window of the right length slides over zeros with a 1 in the middle; position 0 leaves the 1 just outside.
+    zeros = f"array_repeat(0, {len(categories)})"
+    return F.slice(F.expr(f"concat({zeros}, array(1), {zeros})"), len(categories) + 2 - position, len(categories))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.rounding import rounded_ratio
+from duebook.functions.rounding import rounded_rate, rounded_share
 from duebook.operators.accounts import account_totals
 from duebook.operators.lookup import attach_group_values
 
@@ -87,8 +87,8 @@ def _with_predictors(rows: DataFrame, other_rows: str, other_settled: str, other
     return rows.withColumns(
         {
             "n_cxc_cliente": F.expr(f"{other_rows} + 1"),
-            "pct_pagadas_cliente_loo": rounded_ratio(other_settled, other_rows, 4, precision=5),
-            "tasa_recuperacion_cliente_loo": rounded_ratio(other_rates, other_rows, 4, precision=22),
+            "pct_pagadas_cliente_loo": rounded_share(other_settled, other_rows),
+            "tasa_recuperacion_cliente_loo": rounded_rate(other_rates, other_rows),
             "vlr_original_log": F.log1p("vlr_original"),
         }
     )

@@ -7,9 +7,7 @@ partitioning or lost executor can change.
 """
 
 import math
-from bisect import bisect_right
 from collections.abc import Callable
-from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
@@ -18,15 +16,12 @@ from pyspark.sql import functions as F
 
 from duebook.model.features import LABEL
 from duebook.operators.evaluation import HOLDOUT_FOLD
+from duebook.operators.order_statistics import SortedValues
 
 SEED = 42
 FOLDS = 5
 HOLDOUT_SHARE = Fraction(1, 5)
 
-LOT_BITS = 64
-# A counting pass returns at most 2^12 counts for each cut.
-BITS_PER_PASS = 12
-
 type PartSizes = Callable[[dict[int, int]], dict[int, list[int]]]
 
 
@@ -56,57 +51,16 @@ def encoding_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Col
     return _deal(rows, LABEL, lot, lambda classes: {label: _even_parts(n, folds) for label, n in classes.items()}) + 1
 
 
-@dataclass
-class _Cut:
-    """The search for one lot: it is at `position`, from 0, among the `candidates` that start with the bits `prefix`."""
-
-    label: int
-    position: int
-    prefix: int = 0
-    candidates: int = 0
-
-    def narrow(self, counts: list[tuple[int, int]]) -> None:
-        """Move on to the right one of the longer prefixes, which are given in order with their counts."""
-        ends = list(accumulate(count for _, count in counts))
-        index = bisect_right(ends, self.position)
-        self.prefix, self.candidates = counts[index]
-        self.position -= ends[index] - self.candidates
-
-
 def _deal(rows: DataFrame, by: str, lot: str, part_sizes: PartSizes) -> Column:
     """The part, from 0, of each row. `part_sizes` turns the size of each class into the sizes of its parts."""
-    lots = rows.selectExpr(f"{by} AS label", f"{lot} AS lot")
-    open_bits = LOT_BITS - BITS_PER_PASS
-    counts = _count_prefixes(lots, open_bits)
-    classes = {label: sum(count for _, count in prefixes) for label, prefixes in counts.items()}
-    cuts = [
-        _Cut(label, start)
+    lots = SortedValues(rows.selectExpr(f"{by} AS grp", f"{lot} AS value", "1 AS weight"), "shiftright(value, 54)")
+    classes = {label: span.size for label, span in lots.whole.items()}
+    starts = {
+        label: [start for start in accumulate(sizes) if start < classes[label]]
         for label, sizes in part_sizes(classes).items()
-        for start in accumulate(sizes)
-        if start < classes[label]
-    ]
-    if not cuts:
-        return F.lit(0)
-    for cut in cuts:
-        cut.narrow(counts[cut.label])
-
-    while open_bits:
-        few_left = all(cut.candidates <= 2**BITS_PER_PASS for cut in cuts)
-        step = open_bits if few_left else min(BITS_PER_PASS, open_bits)
-        searched = " OR ".join(f"label = {cut.label} AND shiftright(lot, {open_bits}) = {cut.prefix}" for cut in cuts)
-        open_bits -= step
-        counts = _count_prefixes(lots.where(searched), open_bits)
-        for cut in cuts:
-            cut.narrow([(prefix, count) for prefix, count in counts[cut.label] if prefix >> step == cut.prefix])
-    return F.expr(" + ".join(f"int({lot} >= {cut.prefix}L AND {by} = {cut.label})" for cut in cuts))
-
-
-def _count_prefixes(lots: DataFrame, open_bits: int) -> dict[int, list[tuple[int, int]]]:
-    """For each class, the leading bits that occur among its lots, in order and with their counts."""
-    counts: dict[int, list[tuple[int, int]]] = {}
-    for label, prefix, count in sorted(lots.groupBy("label", F.shiftright("lot", open_bits)).count().collect()):
-        counts.setdefault(label, []).append((prefix, count))
-    return counts
+    }
+    cuts_passed = [f"int({by} = {label} AND {lot} >= {cut}L)" for label, cuts in lots.at(starts).items() for cut in cuts]
+    return F.expr(" + ".join(cuts_passed) or "0")
 
 
 def _even_parts(total: int, parts: int) -> list[int]:

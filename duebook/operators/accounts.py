@@ -6,7 +6,7 @@ An account is all rows with one `num_cta`, across snapshots; rows without one fo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.rounding import rounded_ratio
+from duebook.functions.rounding import rounded_rate, rounded_share
 from duebook.operators.lookup import attach_group_values
 from duebook.operators.receivables import describe_receivables
 from duebook.operators.totals import Totals
@@ -32,23 +32,24 @@ def account_measures() -> dict[str, Column]:
     return {
         "n_cxc_cliente": F.col("account_rows"),
         "vlr_total_cliente": F.expr("if(account_billed_rows > 0, account_billed, NULL)").cast(schemas.MONEY_TOTAL),
-        "tasa_recuperacion_cliente": rounded_ratio("account_rates", "account_rated_rows", 4, precision=22),
-        "pct_pagadas_cliente": rounded_ratio("account_settled", "account_rows", 4, precision=5),
+        "tasa_recuperacion_cliente": rounded_rate("account_rates", "account_rated_rows"),
+        "pct_pagadas_cliente": rounded_share("account_settled", "account_rows"),
     }
 
 
-def with_account_history(receivables: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give every receivable the four measures of its account, as found in `totals`."""
+def with_account_history(rows: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Give every row the four measures of its account, taken over `receivables`."""
     measures = account_measures()
-    history = totals.withColumns(measures).select("num_cta", *measures)
-    return attach_group_values(receivables.drop(*measures), history, ["num_cta"], size="n_cxc_cliente")
+    history = account_totals(receivables).withColumns(measures).select("num_cta", *measures)
+    return attach_group_values(rows.drop(*measures), history, ["num_cta"], size="n_cxc_cliente")
 
 
-def build_wide_table(ledger: DataFrame) -> DataFrame:
-    """The 29-column table that models, charts and the dashboard start from, with one row per ledger row."""
-    return widen(describe_receivables(ledger))
+def build_wide_table(ledger: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """The 29-column table that models, charts and the dashboard start from, with one row per ledger row.
 
-
-def widen(receivables: DataFrame) -> DataFrame:
-    """The wide table of these receivables; account history counts them and no others."""
-    return with_account_history(receivables, account_totals(receivables)).selectExpr(*schemas.WIDE_TABLE.names)
+    The columns of `details`, a table with at most one row per `id_cxc`, are appended. The joins come before the
+    derived columns, which would nearly treble the bytes to shuffle.
+    """
+    rows = ledger if details is None else ledger.join(details, "id_cxc", "left")
+    wide = describe_receivables(with_account_history(rows, describe_receivables(ledger)))
+    return wide.selectExpr(*schemas.WIDE_TABLE.names, *rows.columns[len(ledger.columns) :])

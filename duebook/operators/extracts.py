@@ -6,49 +6,40 @@ guessed at, so lines are held against strict patterns instead.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import StructField
 
 from duebook.sources.csv_files import BYTE_ORDER_MARK
-from duebook.sources.schemas import EXTRACT_LINES, SOURCE_RECORD, TEXT
+from duebook.sources.schemas import EXTRACT_LINES, INT, LONG, MONEY, SOURCE_RECORD, TEXT
 
 HEADER = ",".join(SOURCE_RECORD.names)
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes. Possessive quantifiers keep the match linear
 # in time and flat in stack depth, whatever the length of a line.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-INTEGER = r"\A-?[0-9]+\z"
-AMOUNT = r"\A-?[0-9]+(?:\.[0-9]{1,2})?\z"
+CENTS = r"(?:\.[0-9]{1,2})?"
+
+# Fields that are certain to fit their type, because they have too few digits to overflow it.
+SURE_FIELDS = {TEXT: FIELD, INT: "-?[0-9]{1,9}|", LONG: "-?[0-9]{1,18}|", MONEY: f"-?[0-9]{{1,16}}{CENTS}|"}
+SURE_RECORD = r"\A" + ",".join(f"(?:{SURE_FIELDS[field.dataType]})" for field in SOURCE_RECORD) + r"\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line but empty ones and headers, with the typed source columns, and `reason` and `bad_column` if it fails.
 
     `reason` is the first of QUOTING, FIELD_COUNT and BAD_NUMBER that applies; `bad_column` is the leftmost bad number.
+    One pattern clears nearly all lines, and only the `doubtful` rest is checked field by field.
     """
-    line = F.col("line_text")
-    start = F.when(line.startswith(BYTE_ORDER_MARK), 2).otherwise(1)
-    end = F.length(line) - F.when(line.endswith("\r"), 1).otherwise(0)
-    records = lines.withColumn("record", F.substring(line, start, end - start + 1))
-    records = records.where(~F.col("record").isin("", HEADER))
-
-    # Exploding a one-element array keeps Spark from copying the split into every filter that uses a field.
-    split = records.withColumn("fields", F.explode(F.array(_split_fields(F.col("record")))))
-    texts = split.withColumns({field.name: _unwrap(index) for index, field in enumerate(SOURCE_RECORD)})
-
-    numbers = [field for field in SOURCE_RECORD if field.dataType != TEXT]
-    bad_number = F.coalesce(*(F.when(_is_bad_number(field), field.name) for field in numbers))
-    complete = F.array_size("fields") == len(SOURCE_RECORD)
-    reason = (
-        F.when(F.isnull("fields"), "QUOTING")
-        .when(~complete, "FIELD_COUNT")
-        .when(F.isnotnull("bad_column"), "BAD_NUMBER")
-    )
-    return texts.withColumn("bad_column", F.when(complete, bad_number)).select(
-        *EXTRACT_LINES.names,
-        *(F.col(field.name).try_cast(field.dataType) for field in SOURCE_RECORD),
-        reason.alias("reason"),
-        "bad_column",
+    unmarked = F.expr(f"if(startswith(line_text, '{BYTE_ORDER_MARK}'), substring(line_text, 2), line_text)")
+    records = (
+        lines.withColumn("record", unmarked)
+        .withColumn("record", F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"))
+        .where(f"record NOT IN ('', '{HEADER}')")
+        .withColumn("doubtful", ~F.col("record").rlike(SURE_RECORD))
     )
+    # Going through a one-element array binds the fields to a name. As a column, Spark would copy the whole split into
+    # every later filter, once for each mention of a field.
+    parsed = F.inline(F.transform(F.array(_split_fields(F.col("record"))), _typed_and_judged))
+    return records.select(*EXTRACT_LINES.names, "doubtful", parsed)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -57,28 +48,34 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that the sender has to fix, unchanged and with their reason."""
-    return parsed.where("reason IS NOT NULL").select(*EXTRACT_LINES.names, "reason", "bad_column")
+    """The lines that the sender has to fix, unchanged and with their reason. No other line is even split."""
+    return parsed.where("doubtful AND reason IS NOT NULL").select(*EXTRACT_LINES.names, "reason", "bad_column")
 
 
 def _split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes; null if its quoting is broken."""
+    """The fields of a record without their quotes; null if its quoting is broken."""
     terminated = F.concat(record, F.lit(","))
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({FIELD}),"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{FIELD}),)*+\z"), F.regexp_extract_all(terminated, F.lit(rf"\G({FIELD}),"))
+        terminated.rlike(rf"\A(?:(?:{FIELD}),)*+\z"), F.transform(quoted_fields, _unquoted)
     )
 
 
-def _unwrap(index: int) -> Column:
-    """The text of one field without its quotes; null if it is empty."""
-    field = f"get(fields, {index})"
-    return F.expr(f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-             ELSE {field} END""")
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _typed_and_judged(fields: Column) -> Column:
+    texts = {field: F.nullif(F.get(fields, index), F.lit("")) for index, field in enumerate(SOURCE_RECORD)}
+    bad_numbers = (_name_if_bad(field, text) for field, text in texts.items() if field.dataType != TEXT)
+    complete = F.array_size(fields) == len(SOURCE_RECORD)
+    bad_column = F.when(F.col("doubtful") & complete, F.coalesce(*bad_numbers))
+    reason = F.when(fields.isNull(), "QUOTING").when(~complete, "FIELD_COUNT").when(bad_column.isNotNull(), "BAD_NUMBER")
+    typed = (text.try_cast(field.dataType).alias(field.name) for field, text in texts.items())
+    return F.struct(*typed, reason.alias("reason"), bad_column.alias("bad_column"))
 
 
-def _is_bad_number(field: StructField) -> Column:
-    pattern = AMOUNT if isinstance(field.dataType, DecimalType) else INTEGER
-    overflows = f"try_cast({field.name} AS {field.dataType.simpleString()}) IS NULL"
-    return F.expr(f"{field.name} IS NOT NULL AND ({field.name} NOT RLIKE r'{pattern}' OR {overflows})")
+def _name_if_bad(number: StructField, text: Column) -> Column:
+    well_written = text.rlike(rf"\A-?[0-9]+{CENTS if number.dataType == MONEY else ''}\z")
+    return F.when(text.isNotNull() & ~(well_written & text.try_cast(number.dataType).isNotNull()), number.name)

@@ -8,8 +8,6 @@ from duebook.functions.bands import AMOUNT_BANDS, DAY_BANDS, NO_PAYMENT_LABEL
 from duebook.operators.ordering import with_row_number
 from duebook.sources import schemas
 
-DESCRIPTIVE_NAMES = {"descri_cod_apli_prod": "producto", "descri_cod_trn": "tipo_transaccion"}
-
 
 def describe_receivables(ledger: DataFrame) -> DataFrame:
     """Add dates, payment status, recovery rate, ages, calendar fields and bands to ledger or feed rows.
@@ -18,6 +16,8 @@ def describe_receivables(ledger: DataFrame) -> DataFrame:
     is a pure projection, so Spark computes and reads only the columns that an operator goes on to use.
     """
     from_source = {
+        "producto": F.col("descri_cod_apli_prod"),
+        "tipo_transaccion": F.col("descri_cod_trn"),
         "fecha_creacion": dates.date_from_int("f_creacion"),
         # The source fills in a placeholder payment date when nothing was paid.
         "fecha_ultimo_pago": F.when(payments.has_payment(), dates.date_from_int("f_ultimo_pago")),
@@ -42,8 +42,7 @@ def describe_receivables(ledger: DataFrame) -> DataFrame:
             DAY_BANDS.label("dias_creacion_a_pago")
         ),
     }
-    named = ledger.withColumnsRenamed(DESCRIPTIVE_NAMES)
-    return named.withColumns(from_source).withColumns(from_dates).withColumns(from_days)
+    return ledger.withColumns(from_source).withColumns(from_dates).withColumns(from_days)
 
 
 def assign_receivable_ids(records: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from duebook.errors import ValidationError
 from duebook.functions import payments
 from duebook.functions.bands import PROBABILITY_BANDS
 from duebook.functions.rounding import ratio
+from duebook.operators.accounts import build_wide_table
+from duebook.operators.receivables import describe_receivables
 from duebook.operators.totals import Totals, by_each
 from duebook.sources import schemas
 
@@ -27,14 +29,14 @@ def with_risk_columns(scored: DataFrame) -> DataFrame:
     return _with_band(scored.withColumns(payments.money_estimates()))
 
 
-def predictions(receivables: DataFrame, scores: DataFrame) -> DataFrame:
+def predictions(ledger: DataFrame, scores: DataFrame) -> DataFrame:
     """The ten columns of the predictions file, for the receivables that have a row in `scores`."""
-    return with_risk_columns(receivables.join(scores, "id_cxc")).selectExpr(*schemas.PREDICTIONS.names)
+    return with_risk_columns(describe_receivables(ledger.join(scores, "id_cxc"))).selectExpr(*schemas.PREDICTIONS.names)
 
 
-def attach_scores(wide: DataFrame, scores: DataFrame) -> DataFrame:
+def scored_dataset(ledger: DataFrame, scores: DataFrame) -> DataFrame:
     """The 33-column dashboard dataset, given bare probabilities. Unscored rows stay and fall into the last band."""
-    return with_risk_columns(wide.join(scores, "id_cxc", "left"))
+    return with_risk_columns(build_wide_table(ledger, scores))
 
 
 def attach_predictions(wide: DataFrame, predicted: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """The standard datasets by name, for analysts who work in SQL."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from duebook.model.features import model_features
 from duebook.operators import kpis, profile, quality, risk
-from duebook.operators.accounts import widen
+from duebook.operators.accounts import build_wide_table
 from duebook.operators.receivables import describe_receivables
 from duebook.plans.outputs import DASHBOARD_DATASET, WIDE_TABLE
 
@@ -22,21 +22,17 @@ class Datasets:
     def __init__(self, ledger: DataFrame, scores: DataFrame):
         self._ledger = ledger
         self._scores = scores
-        self._receivables = describe_receivables(ledger)
+        receivables = describe_receivables(ledger)
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "perfil_general": lambda: profile.portfolio_profile(ledger),
             "calidad_datos": lambda: quality.quality_audit(ledger),
             "particiones": lambda: profile.snapshot_counts(ledger),
-            WIDE_TABLE: lambda: self._wide_table,
-            **{report.name: partial(report.of, self._receivables) for report in kpis.REPORTS},
-            "features_modelo": lambda: model_features(self._receivables).drop("vlr_original_log"),
-            DASHBOARD_DATASET: lambda: risk.attach_scores(self._wide_table, scores),
+            WIDE_TABLE: lambda: build_wide_table(ledger),
+            **{report.name: partial(report.of, receivables) for report in kpis.REPORTS},
+            "features_modelo": lambda: model_features(receivables).drop("vlr_original_log"),
+            DASHBOARD_DATASET: lambda: risk.scored_dataset(ledger, scores),
         }
 
-    @cached_property
-    def _wide_table(self) -> DataFrame:
-        return widen(self._receivables)
-
     @property
     def names(self) -> list[str]:
         return sorted(self._builders)

@@ -17,7 +17,8 @@ def receivables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receivables that have a row in the score file, with its probability, money estimates and band."""
-    return with_risk_columns(receivables(spark, data_dir).join(DataFolder(spark, data_dir).scores(), "id_cxc"))
+    data = DataFolder(spark, data_dir)
+    return with_risk_columns(describe_receivables(data.ledger().join(data.scores(), "id_cxc")))
 
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:

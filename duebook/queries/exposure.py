@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.model.recalibration import recalibrate
 from duebook.operators import monitoring, risk, worklists
-from duebook.operators.accounts import build_wide_table
 from duebook.operators.receivables import describe_receivables
 from duebook.queries import sql_parts as sql
 from duebook.queries.common import as_doubles, receivables, scored_receivables
@@ -13,8 +12,8 @@ from duebook.sources.inputs import DataFolder
 
 def expected_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored receivable's balance, split into expected recovery and value at risk."""
-    scores = DataFolder(spark, data_dir).scores()
-    return as_doubles(risk.predictions(receivables(spark, data_dir), scores))
+    data = DataFolder(spark, data_dir)
+    return as_doubles(risk.predictions(data.ledger(), data.scores()))
 
 
 EXPECTED_RECOVERY_SQL = f"""
@@ -26,7 +25,7 @@ FROM {sql.SCORED} WHERE has_score_row"""
 def scored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table with probability, money estimates and probability band on every row."""
     data = DataFolder(spark, data_dir)
-    return as_doubles(risk.attach_scores(build_wide_table(data.ledger()), data.scores()))
+    return as_doubles(risk.scored_dataset(data.ledger(), data.scores()))
 
 
 SCORED_DATASET_SQL = f"""

@@ -147,7 +147,7 @@ RECEIVABLE_BANDS_SQL = f"SELECT id_cxc, rango_monto, rango_antiguedad, velocidad
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receivable with its account's row count, billed total, mean recovery rate and paid share."""
-    wide = accounts.widen(receivables(spark, data_dir))
+    wide = accounts.build_wide_table(DataFolder(spark, data_dir).ledger())
     return as_doubles(wide.select("id_cxc", "num_cta", *accounts.account_measures()))
 
 

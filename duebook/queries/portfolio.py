@@ -76,7 +76,7 @@ WITH observed AS (
 )
 SELECT variable, count(v) AS n_values, {sql.half_even("sum(v)", "100 * count(v)")} / 100 AS mean,
     round_even(stddev_samp(v) / 100, 0) / 100 AS std, {_QUANTILES}
-FROM (SELECT unnest({[*summary.OWN_VARIABLES, summary.ACCOUNT_SIZE]}) AS variable) LEFT JOIN placed USING (variable)
+FROM (SELECT unnest({list(summary.VARIABLES)}) AS variable) LEFT JOIN placed USING (variable)
 GROUP BY variable"""
 
 

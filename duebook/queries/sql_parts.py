@@ -127,7 +127,7 @@ OPEN_ITEMS = f"(FROM {SCORED} WHERE owed > 0 AND chance IS NOT NULL)"
 SCORE_COLUMNS = "chance / 10000 AS prob_pago, expected / 100 AS valor_esperado_recuperar, at_risk / 100 AS valor_en_riesgo"
 
 _BAD_NUMBERS = " ".join(
-    f"""WHEN cell[{position}] !~ '-?[0-9]+{"([.][0-9][0-9]?)?" if field.dataType == MONEY else ""}'
+    f"""WHEN cell[{position}] NOT SIMILAR TO '-?[0-9]+{"([.][0-9][0-9]?)?" if field.dataType == MONEY else ""}'
         OR cell[{position}] IS NOT NULL AND try_cast(cell[{position}] AS {field.dataType.simpleString()}) IS NULL
         THEN '{field.name}'"""
     for position, field in enumerate(SOURCE_RECORD, start=1)
@@ -140,7 +140,7 @@ JUDGED_LINES = f"""(
              WHEN bad_column IS NOT NULL THEN 'BAD_NUMBER' END AS reason
     FROM (
         SELECT *,
-            (',' || record) ~ '(,("([^"]|"")*"|[^",]*))*' AS well_quoted,
+            regexp_full_match(',' || record, '(,("([^"]|"")*"|[^",]*))*') AS well_quoted,
             [nullif(if(field ^@ '"', replace(field[2:-2], '""', '"'), field), '')
              FOR field IN regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^",]*)', 1)] AS cell
         FROM (SELECT *, regexp_replace(line_text, '^' || chr(65279) || '|' || chr(13) || '$', '', 'g') AS record
