@@ -8,7 +8,7 @@ per position whatever the number of rows, and a value that many rows share costs
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 SPLITS_PER_PASS = 4096
 
-type Group = int | str
 type Value = int | float
 
 
 class Span(NamedTuple):
     """The `size` rows of a group whose values lie from `low` to `high`. Both ends are values that occur."""
 
-    group: Group
+    group: int
     low: Value
     high: Value
     size: int
@@ -46,7 +45,7 @@ class _Search:
 
 
 class SortedValues:
-    """Answers questions about rows of `grp`, `value` (a bigint or double, never null) and `weight` as if sorted.
+    """Finds positions among rows of `grp` (an integer), `value` (a bigint or double) and `weight`, none null.
 
     `coarse_range` is a SQL expression that never falls as `value` rises and takes some thousands of values at most.
     `whole` gives the size and the extremes of each group.
@@ -55,12 +54,12 @@ class SortedValues:
     def __init__(self, values: DataFrame, coarse_range: str):
         self._values = values
         self._coarse = _count_spans(values, coarse_range)
-        self.whole: dict[Group, Span] = {}
+        self.whole: dict[int, Span] = {}
         for span in self._coarse:
             below = self.whole.get(span.group, span._replace(size=0))
             self.whole[span.group] = below._replace(high=span.high, size=below.size + span.size)
 
-    def at(self, positions: Mapping[Group, Sequence[int]], rank_error: float = 0) -> dict[Group, list[Value]]:
+    def at(self, positions: Mapping[int, Sequence[int]], rank_error: float = 0) -> dict[int, list[Value]]:
         """The values at these positions of each group, counted from 0.
 
         A `rank_error` saves passes: each value may then be off by that share of its group's rows.
@@ -79,13 +78,19 @@ class SortedValues:
         return span.low == span.high or span.size <= rank_error * self.whole[span.group].size
 
     def _split(self, spans: Sequence[Span]) -> list[Span]:
-        within, parts = [], []
-        for number, span in enumerate(spans):
-            low, high = _literal(span.low), _literal(span.high)
-            within.append(f"grp = {span.group!r} AND value >= {low} AND value <= {high}")
-            part = f"floor((value - {low}) / ({high} - {low}) * {SPLITS_PER_PASS})"
-            parts.append(f"WHEN {within[-1]} THEN array({number}, {part if span.size > SPLITS_PER_PASS else 'value'})")
-        return _count_spans(self._values.where(" OR ".join(within)), f"CASE {' '.join(parts)} END")
+        by_group = (
+            f"WHEN {group} THEN CASE {' '.join(map(_part_of, members))} END"
+            for group, members in groupby(spans, key=lambda span: span.group)
+        )
+        part = f"CASE grp {' '.join(by_group)} END"
+        return _count_spans(self._values.where(f"{part} IS NOT NULL"), part)
+
+
+def _part_of(span: Span) -> str:
+    """The branch of a CASE that tells apart the parts of a span: equal ranges, or single values if it has few rows."""
+    low, high = _literal(span.low), _literal(span.high)
+    part = f"floor((value - {low}) / ({high} - {low}) * {SPLITS_PER_PASS})" if span.size > SPLITS_PER_PASS else "value"
+    return f"WHEN value >= {low} AND value <= {high} THEN array({low}, {part})"
 
 
 def _count_spans(values: DataFrame, value_range: str) -> list[Span]:

@@ -7,6 +7,7 @@ from duebook.functions import dates, payments
 from duebook.functions.bands import AMOUNT_BANDS, DAY_BANDS, NO_PAYMENT_LABEL
 from duebook.operators.ordering import with_row_number
 from duebook.sources import schemas
+from duebook.sources.scratch import stage
 
 
 def describe_receivables(ledger: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def assign_receivable_ids(records: DataFrame) -> DataFrame:
     Only identical records tie, so the result does not depend on the order or the layout of the input.
     """
     content = [name for name in schemas.SOURCE_RECORD.names if name not in schemas.SNAPSHOT_COLUMNS]
-    # The arrival position lets a long run of identical records be spread over several tasks.
-    arrived = records.withColumn("_arrival", F.monotonically_increasing_id())
+    # The arrival position lets a long run of identical records be spread over several tasks. It is fixed in storage,
+    # because a retried task could hand out different ones.
+    arrived = stage(records.select(*schemas.SOURCE_RECORD.names, F.monotonically_increasing_id().alias("_arrival")))
     numbered = with_row_number(arrived, "id_cxc", [*schemas.SNAPSHOT_COLUMNS, *content, "_arrival"])
     return numbered.select(*schemas.LEDGER.names)

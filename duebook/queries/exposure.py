@@ -25,7 +25,7 @@ FROM {sql.SCORED} WHERE has_score_row"""
 def scored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table with probability, money estimates and probability band on every row."""
     data = DataFolder(spark, data_dir)
-    return as_doubles(risk.scored_dataset(data.ledger(), data.scores()))
+    return as_doubles(risk.scored_dataset(data.spread_ledger(), data.scores()))
 
 
 SCORED_DATASET_SQL = f"""
@@ -84,6 +84,16 @@ UNPIVOT INCLUDE NULLS (category FOR dimension IN (total, banda_probabilidad, pro
 GROUP BY ALL"""
 
 
+def risk_composition_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected recovery against value at risk within each probability band, as the dashboard charts it."""
+    return as_doubles(risk.risk_by(scored_receivables(spark, data_dir), ["banda_probabilidad"]))
+
+
+RISK_COMPOSITION_BY_BAND_SQL = f"""
+SELECT category AS banda_probabilidad, * EXCLUDE (dimension, category)
+FROM ({RISK_MEASURES_SQL}) WHERE dimension = 'banda_probabilidad'"""
+
+
 def collection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """All open receivables ranked by value at risk, with the cumulative share of that risk and a treatment."""
     return as_doubles(worklists.collection_priority(scored_receivables(spark, data_dir)))

@@ -23,7 +23,7 @@ from duebook.sources.inputs import DataFolder
 
 def wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the ledger and publish the wide table of its sound rows with all reports; returns that table."""
-    return as_doubles(publish_wide_table(DataFolder(spark, data_dir).ledger(), temporary_outputs(spark)))
+    return as_doubles(publish_wide_table(DataFolder(spark, data_dir).spread_ledger(), temporary_outputs(spark)))
 
 
 WIDE_TABLE_JOB_SQL = f"SELECT * FROM {sql.wide(sql.PUBLISHABLE)}"
@@ -32,7 +32,7 @@ WIDE_TABLE_JOB_SQL = f"SELECT * FROM {sql.wide(sql.PUBLISHABLE)}"
 def wide_table_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table of the whole ledger and bring it up to date with the feed; returns the stored table."""
     data, outputs = DataFolder(spark, data_dir), temporary_outputs(spark)
-    outputs.wide_table.replace(build_wide_table(data.ledger()))
+    outputs.wide_table.replace(build_wide_table(data.spread_ledger()))
     return as_doubles(refresh_wide_table(data.feed(), outputs))
 
 
@@ -42,7 +42,7 @@ WIDE_TABLE_REFRESH_JOB_SQL = f"SELECT * FROM {sql.wide(sql.CURRENT_VERSIONS)}"
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run wide table, payment model and dashboard export in turn; returns the dashboard dataset."""
     outputs = temporary_outputs(spark)
-    run_stages(DataFolder(spark, data_dir).ledger(), outputs)
+    run_stages(DataFolder(spark, data_dir).spread_ledger(), outputs)
     return as_doubles(read_dashboard_dataset(outputs))
 
 
@@ -104,13 +104,8 @@ def extract_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(ingest_extracts(DataFolder(spark, data_dir).extract_lines(), temporary_outputs(spark)))
 
 
-_TYPED_CELLS = ", ".join(
-    f"try_cast(cell[{position}] AS {'DOUBLE' if field.dataType == schemas.MONEY else field.dataType.simpleString()})"
-    f" AS {field.name}"
-    for position, field in enumerate(schemas.SOURCE_RECORD, start=1)
-)
 EXTRACT_INGEST_JOB_SQL = f"""
-SELECT row_number() OVER (ORDER BY file_name, line_no) AS id_cxc, file_name, line_no, {_TYPED_CELLS}
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS id_cxc, file_name, line_no, {sql.TYPED_CELLS}
 FROM {sql.JUDGED_LINES} WHERE reason IS NULL"""
 
 
@@ -126,7 +121,7 @@ LEDGER_UPSERT_JOB_SQL = f"SELECT {sql.LEDGER_COLUMNS}, feed_seq FROM {sql.CURREN
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger as spreadsheet-friendly CSV; returns the rows as read back from those files."""
     path = temporary_outputs(spark).export_path("ledger")
-    write_csv(DataFolder(spark, data_dir).ledger(), path)
+    write_csv(DataFolder(spark, data_dir).spread_ledger(), path)
     return as_doubles(read_csv(spark, path, schemas.LEDGER))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import accounts, extracts, profile, quality, versions
-from duebook.operators.receivables import describe_receivables
+from duebook.operators.receivables import assign_receivable_ids, describe_receivables
 from duebook.queries import sql_parts as sql
 from duebook.queries.common import as_doubles, receivables
 from duebook.sources.inputs import DataFolder
@@ -156,7 +156,7 @@ ACCOUNT_HISTORY_SQL = f"SELECT id_cxc, num_cta, COLUMNS('_cliente$') FROM {sql.W
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29-column analytical table of all ledger rows, dirty ones included."""
-    return as_doubles(accounts.build_wide_table(DataFolder(spark, data_dir).ledger()))
+    return as_doubles(accounts.build_wide_table(DataFolder(spark, data_dir).spread_ledger()))
 
 
 WIDE_TABLE_SQL = f"SELECT * FROM {sql.WIDE_TABLE}"
@@ -183,3 +183,16 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTRACT_REJECTS_SQL = f"""
 SELECT file_name, line_no, line_text, reason, bad_column FROM {sql.JUDGED_LINES} WHERE reason IS NOT NULL"""
+
+
+def receivable_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracts' records as a ledger whose ids follow snapshot and content, however the files were cut."""
+    records = extracts.accepted_lines(extracts.parse_lines(DataFolder(spark, data_dir).extract_lines()))
+    return as_doubles(assign_receivable_ids(records))
+
+
+RECEIVABLE_ID_SQL = f"""
+SELECT row_number() OVER () AS id_cxc, * EXCLUDE (year, month, day), year, month, day
+FROM (
+    SELECT year, month, day, * EXCLUDE (year, month, day)
+    FROM (SELECT {sql.TYPED_CELLS} FROM {sql.JUDGED_LINES} WHERE reason IS NULL) ORDER BY ALL NULLS FIRST)"""

@@ -146,3 +146,8 @@ JUDGED_LINES = f"""(
         FROM (SELECT *, regexp_replace(line_text, '^' || chr(65279) || '|' || chr(13) || '$', '', 'g') AS record
               FROM ar_extract_lines)
         WHERE record NOT IN ('', '{",".join(SOURCE_RECORD.names)}')))"""
+TYPED_CELLS = ", ".join(
+    f"try_cast(cell[{position}] AS {'DOUBLE' if field.dataType == MONEY else field.dataType.simpleString()})"
+    f" AS {field.name}"
+    for position, field in enumerate(SOURCE_RECORD, start=1)
+)

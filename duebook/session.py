@@ -8,6 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Keeps streaming state on the executors' disks, where it can outgrow their memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "duebook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and the checkpoint folder come from `spark-submit` or `settings`."""
@@ -15,6 +18,8 @@ def build_session(app_name: str = "duebook", settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -21,15 +21,15 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export folder at `path`. Every file in it starts with a byte-order mark and a header.
+def write_csv(rows: DataFrame, path: str, *, replace: bool = True) -> None:
+    """Write an export folder, by default in place of an earlier one. Every file starts with a byte-order mark and header.
 
     Spreadsheets need the mark to recognise UTF-8. Spark has no option for it, so it rides on the first column name.
     """
     first = rows.columns[0]
     marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
     writer = marked.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode="overwrite" if replace else "errorifexists")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """Readers for the input tables."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,28 +10,43 @@ from duebook.errors import MissingInputError, SchemaError
 from duebook.sources import schemas
 from duebook.sources.csv_files import read_csv
 from duebook.sources.files import Location
+from duebook.sources.stored_table import StoredTable
 
+FORMATS = ("parquet", "orc", "csv", "stored")
+MIN_BYTES_PER_TASK = 256 * 1024
 
-def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a table as `schema` declares it, failing if the source or one of its columns is missing.
 
-    `file_format` is `csv` or a format that describes its own columns, such as Parquet or ORC. Those columns are
-    checked first, because Spark would quietly fill an absent one with nulls.
-    """
-    if file_format == "csv":
-        return read_csv(spark, path, schema)
+def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """Read a table in one of the `FORMATS` as `schema` declares it, failing if the source or a column is missing."""
     if not Location(spark, path).exists():
         raise MissingInputError([path])
-    stored = spark.read.load(path, format=file_format)
-    missing = [name for name in schema.names if name not in stored.columns]
+    if file_format == "csv":
+        return read_csv(spark, path, schema)
+    if file_format == "stored":
+        return conform(StoredTable(spark, path).read(), schema)
+    # Given the schema up front, Spark would quietly fill an absent column with nulls.
+    return conform(spark.read.load(path, format=file_format), schema)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give rows from any source the columns, order and types of a declared schema."""
+    missing = [name for name in schema.names if name not in rows.columns]
     if missing:
-        raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    return stored.to(schema)
+        raise SchemaError(f"missing columns: {', '.join(missing)}")
+    return rows.to(schema)
 
 
-def read_ledger(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read a ledger: one row per receivable as seen at one cut-off."""
-    return read_table(spark, path, schemas.LEDGER, file_format)
+def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Repartition a freshly read table whose few splits would leave most cores idle; a large one is left alone.
+
+    This pays before work that is costly per row, such as deriving and writing wide rows, but not before a plain sum.
+    """
+    spark = scan.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if 2 * splits > cores:
+        return scan
+    tasks = min(cores, sum(Location(spark, unquote(file)).size() for file in scan.inputFiles()) // MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks, *keys) if tasks > splits else scan
 
 
 @dataclass(frozen=True)
@@ -50,7 +66,11 @@ class DataFolder:
 
     def ledger(self) -> DataFrame:
         """The pooled daily snapshots."""
-        return read_ledger(self.spark, self.ledger_path)
+        return read_table(self.spark, self.ledger_path, schemas.LEDGER)
+
+    def spread_ledger(self) -> DataFrame:
+        """The ledger, on all cores even if it is small."""
+        return spread_over_cores(self.ledger(), "id_cxc")
 
     def feed(self) -> DataFrame:
         """Messages that each carry a whole new version of one receivable; any of them may be delivered again."""
