@@ -42,6 +42,9 @@ class Logistic:
         regression = LogisticRegression(
             maxIter=self.max_iterations, tol=self.tolerance, regParam=1 / training.size, standardization=False
         )
+        if not training.has_both_labels:
+            # MLlib's binomial fit takes a lone label for 1, whichever it is.
+            regression.setFamily("multinomial")
         return PipelineModel([regression.fit(training.vectors)])
 
 
@@ -63,12 +66,11 @@ class RandomForest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        groves = max(1, min(self.max_groves, self.trees, training.size // self.min_rows_per_grove))
+        affordable = max(1, min(self.max_groves, training.size // self.min_rows_per_grove))
+        # Groves are equally large, so that the mean of their votes is the mean over all trees.
+        groves = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
         dealt = training.vectors.withColumn("grove", F.expr(f"pmod(xxhash64('grove', {self.seed}, id_cxc), {groves})"))
-        fits = (
-            partial(self._grow, dealt.where(f"grove = {grove}"), len(range(grove, self.trees, groves)), grove)
-            for grove in range(groves)
-        )
+        fits = (partial(self._grow, dealt.where(f"grove = {n}"), self.trees // groves, n) for n in range(groves))
         return PipelineModel(run_concurrently(dealt.sparkSession, fits))
 
     def _grow(self, rows: DataFrame, trees: int, grove: int) -> RandomForestClassificationModel:

@@ -1,7 +1,5 @@
 """What drives payment, according to the models."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from duebook.model.classifiers import Logistic
@@ -16,11 +14,11 @@ def logistic_weights(features: DataFrame) -> DataFrame:
     With only one label present there is no finite optimum, and the weights are null.
     """
     training = TrainingSet.prepare(features, out_of_fold=False)
-    (regression,) = Logistic().fit(training).stages
     terms = [("intercept", None), *training.preprocessing.layout()]
-    weights = [regression.intercept, *regression.coefficients.toArray().tolist()]
-    if math.isinf(regression.intercept):
-        weights = [None] * len(terms)
+    weights = [None] * len(terms)
+    if training.has_both_labels:
+        (regression,) = Logistic().fit(training).stages
+        weights = [regression.intercept, *regression.coefficients.toArray().tolist()]
     rows = [(number, *term, weight) for number, (term, weight) in enumerate(zip(terms, weights, strict=True))]
     return small_table(features.sparkSession, rows, "term int, predictor string, category string, weight double")
 

@@ -66,22 +66,24 @@ class TrainingSet:
     preprocessing: Preprocessing
     vectors: DataFrame
     size: int
+    has_both_labels: bool
 
     @classmethod
     def prepare(
         cls, rows: DataFrame, predictors: Predictors = ALL_PREDICTORS, *, out_of_fold: bool = True
     ) -> "TrainingSet":
         """Learn the preprocessing from `rows` alone and apply it to them."""
-        size = rows.count()
+        size, paid = rows.selectExpr("count(*)", f"sum({LABEL})").first()
         if size == 0:
             raise ValueError("there are no rows to train on")
         preprocessing = Preprocessing.fit(rows, predictors)
         encoded = preprocessing.transform_training_rows(rows) if out_of_fold else preprocessing.transform(rows)
         label = F.col(LABEL).cast("double").alias("label", metadata=BINARY_LABEL)
-        return cls(preprocessing, lay_out_for_training(encoded.select("id_cxc", label, "features"), size), size)
+        vectors = _laid_out(encoded.select("id_cxc", label, "features"), size)
+        return cls(preprocessing, vectors, size, has_both_labels=0 < paid < size)
 
 
-def lay_out_for_training(rows: DataFrame, size: int) -> DataFrame:
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
     """Materialize `size` rows with `features` as vectors, in partitions and an order that depend only on their ids.
 
     MLlib seeds its sampling by position, so a fixed layout makes a fit repeatable, also after an executor is lost.

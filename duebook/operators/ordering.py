@@ -37,28 +37,21 @@ def with_running_totals(
     """
     sliced = materialize(cut_into_slices(rows, [*group_by, *order_by]))
     slice_keys = [SLICE, *group_by]
-
-    through_slice = up_to_current_row(group_by, [SLICE])
-    whole_group = through_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*slice_keys)
-        .agg(*(F.expr(f"sum({amount}) AS _{name}") for name, amount in amounts.items()))
-        .select(
-            F.struct(*slice_keys).alias("_slice_key"),
-            *((F.sum(f"_{name}").over(through_slice) - F.col(f"_{name}")).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(f"_{name}").over(whole_group).alias(f"total_{name}") for name in amounts),
-        )
-    )
-
-    within_slice = up_to_current_row(slice_keys, order_by)
+    so_far = up_to_current_row(slice_keys, order_by)
+    within_slice = {
+        f"_{scope}_{name}": F.sum(F.expr(amount)).over(window)
+        for name, amount in amounts.items()
+        for scope, window in (("so_far", so_far), ("in_slice", _whole(so_far)))
+    }
+    same_slice = F.expr(" AND ".join(f"{key} <=> _slice_key.{key}" for key in slice_keys))
     return (
         sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
-        .withColumns({f"_within_{name}": F.sum(F.expr(amount)).over(within_slice) for name, amount in amounts.items()})
-        .join(offsets, F.expr(" AND ".join(f"{key} <=> _slice_key.{key}" for key in slice_keys)))
+        .withColumns(within_slice)
+        .join(F.broadcast(_totals_across_slices(sliced, amounts, group_by)), same_slice, "left")
         .selectExpr(
             *rows.columns,
-            *(f"_before_{name} + _within_{name} AS running_{name}" for name in amounts),
-            *(f"total_{name}" for name in amounts),
+            *(f"coalesce(_before_{name}, 0) + _so_far_{name} AS running_{name}" for name in amounts),
+            *(f"coalesce(_overall_{name}, _in_slice_{name}) AS total_{name}" for name in amounts),
         )
     )
 
@@ -69,3 +62,22 @@ def with_row_number(
     """Add the bigint column `name`, which numbers the rows of each group from 1 without gaps."""
     numbered = with_running_totals(rows, order_by, {name: "1"}, group_by)
     return numbered.withColumnRenamed(f"running_{name}", name).drop(f"total_{name}")
+
+
+def _totals_across_slices(sliced: DataFrame, amounts: Mapping[str, str], group_by: Sequence[str]) -> DataFrame:
+    """For each slice of a group that spans several, the sums over the slices before it and over all of them.
+
+    Only the first and the last group of a slice can reach beyond it, so there are at most two rows per slice.
+    """
+    so_far = up_to_current_row(group_by, [SLICE])
+    sums = sliced.groupBy(SLICE, *group_by).agg(*(F.expr(f"sum({sql}) AS _{name}") for name, sql in amounts.items()))
+    return sums.select(
+        F.struct(SLICE, *group_by).alias("_slice_key"),
+        F.count("*").over(_whole(so_far)).alias("_slices"),
+        *((F.sum(f"_{name}").over(so_far) - F.col(f"_{name}")).alias(f"_before_{name}") for name in amounts),
+        *(F.sum(f"_{name}").over(_whole(so_far)).alias(f"_overall_{name}") for name in amounts),
+    ).where("_slices > 1")
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

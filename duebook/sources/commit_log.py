@@ -21,24 +21,24 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
 
     def latest(self) -> Commit | None:
         """The latest commit, with its number under `version`; None if there is none."""
-        newest = Location(self._spark, f"{self._path}/_commits/*.json").last_match()
+        newest = Location(self._spark, f"{self.path}/_commits/*.json").last_match()
         return json.loads(Location(self._spark, newest).read_text()) if newest else None
 
     def require_latest(self) -> Commit:
         """The latest commit. A folder without one, even if it has files, counts as missing."""
         commit = self.latest()
         if commit is None:
-            raise MissingInputError([self._path])
+            raise MissingInputError([self.path])
         return commit
 
     def commit(self, content: Commit, after: Commit | None) -> None:
         """Make `content` the successor of the commit `after`."""
         version = after["version"] + 1 if after else 1
-        note = Location(self._spark, f"{self._path}/_commits/{version:010d}.json")
+        note = Location(self._spark, f"{self.path}/_commits/{version:010d}.json")
         note.create_text(json.dumps(content | {"version": version}))
 
 
