@@ -14,4 +14,4 @@ class SchemaError(ValueError):
 
 
 class ValidationError(ValueError):
-    """A table failed a check that gates its publication."""
+    """A table failed a check that gates its use."""

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.model.preprocessing import TrainingSet
+from duebook.model.preprocessing import TrainingSet, training_tasks
 from duebook.model.sampling import SEED, holdout
 from duebook.session import run_concurrently
 
@@ -35,7 +35,7 @@ class Logistic:
 
     name: str = "regresion_logistica"
     max_iterations: int = 2000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-7
 
     def fit(self, training: TrainingSet) -> PipelineModel:
         # MLlib averages the loss over the rows, so the penalty is divided by their number too.
@@ -70,19 +70,24 @@ class RandomForest:
         # Groves are equally large, so that the mean of their votes is the mean over all trees.
         groves = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
         dealt = training.vectors.withColumn("grove", F.expr(f"pmod(xxhash64('grove', {self.seed}, id_cxc), {groves})"))
-        fits = (partial(self._grow, dealt.where(f"grove = {n}"), self.trees // groves, n) for n in range(groves))
-        return PipelineModel(run_concurrently(dealt.sparkSession, fits))
-
-    def _grow(self, rows: DataFrame, trees: int, grove: int) -> RandomForestClassificationModel:
-        forest = RandomForestClassifier(
-            numTrees=trees,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed + grove,
-            probabilityCol=f"probability_{grove}",
-        )
-        return forest.fit(rows).setRawPredictionCol("").setPredictionCol("")
+        tasks = training_tasks(dealt.sparkSession, training.size // groves)
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            forest = RandomForestClassifier(
+                numTrees=self.trees // groves,
+                minInstancesPerNode=self.min_rows_per_leaf,
+                maxDepth=self.max_depth,
+                featureSubsetStrategy="sqrt",
+                seed=self.seed + grove,
+                probabilityCol=f"probability_{grove}",
+            )
+            rows = dealt.where(f"grove = {grove}").coalesce(tasks).persist()
+            try:
+                return forest.fit(rows).setRawPredictionCol("").setPredictionCol("")
+            finally:
+                rows.unpersist()
+
+        return PipelineModel(run_concurrently(dealt.sparkSession, (partial(grow, grove) for grove in range(groves))))
 
 
 @dataclass(frozen=True)

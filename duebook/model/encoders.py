@@ -1,29 +1,46 @@
-"""The three encoders that turn predictors into numbers. Each is learned from training rows and applied to any rows."""
+"""The three encoders that turn predictors into numbers.
+
+Each is learned from training rows, can be saved to a new path and loaded again, and then applies to any rows.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.model.features import LABEL
+from duebook.model.sampling import encoding_folds
 from duebook.operators.lookup import attach_group_values
 from duebook.operators.totals import by_each
+from duebook.sources.files import Location
 from duebook.sources.scratch import materialize
 
 # Every category widens the vector of every row. A column with more belongs to the target encoder.
 MAX_ONE_HOT_CATEGORIES = 10_000
 
 
+class _SavedAsJson:
+    """For encoders whose fields are a handful of plain values."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Location(spark, path).create_json(asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**Location(spark, path).read_json())
+
+
 @dataclass(frozen=True)
-class Scaler:
+class Scaler(_SavedAsJson):
     """Centres and scales numbers by their training mean and population deviation, and imputes nulls with the mean."""
 
     means: dict[str, float]
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         moments = rows.selectExpr(*(f"array(avg(double({name})), stddev_pop({name}))" for name in columns)).first()
         return cls(
             means={name: mean or 0.0 for name, (mean, _) in zip(columns, moments)},
@@ -39,33 +56,38 @@ class Scaler:
 
 
 @dataclass(frozen=True)
-class OneHot:
+class OneHot(_SavedAsJson):
     """One indicator per training category, as text in code point order with null last. Unseen values give zeros."""
 
     categories: dict[str, list[str | None]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "OneHot":
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         pairs = by_each(rows.select(*columns).distinct(), columns, "name", "category").select("name", "category")
         seen = pairs.distinct().orderBy(F.asc_nulls_last("category")).take(MAX_ONE_HOT_CATEGORIES + 1)
         if len(seen) > MAX_ONE_HOT_CATEGORIES:
             raise ValueError(f"{', '.join(columns)} have more than {MAX_ONE_HOT_CATEGORIES} categories")
         return cls({column: [category for name, category in seen if name == column] for column in columns})
 
-    def columns(self) -> dict[str, Column]:
-        """The indicators of each column as an integer array, under the column's name with `_hot` appended."""
-        return {f"{name}_hot": _indicators(name, categories) for name, categories in self.categories.items()}
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the indicators of each column as an integer array, under the column's name with `_hot` appended."""
+        positions = self.positions()
+        arrays = {f"{name}_hot": F.array(*self.indicators(name)).cast("array<int>") for name in self.categories}
+        return rows.withColumns(positions).withColumns(arrays).drop(*positions)
+
+    def positions(self) -> dict[str, Column]:
+        """Where each column's value stands among its categories, from 1; 0 if it is not among them."""
+        return {f"{name}_position": self._position(name) for name in self.categories}
 
+    def indicators(self, name: str) -> list[Column]:
+        """The 0 or 1 for each category of a column, on rows that have the `positions`."""
+        return [F.expr(f"int({name}_position = {number + 1})") for number in range(len(self.categories[name]))]
 
-def _indicators(name: str, categories: list[str | None]) -> Column:
-    """Zeros around a single 1. One comparison per category would outgrow what the JVM compiles."""
-    text = F.expr(f"string({name})")
-    named = F.lit([category for category in categories if category is not None]).cast("array<string>")
-    null_position = len(categories) if None in categories else 0
-    position = F.coalesce(F.array_position(named, text).cast("int"), F.lit(null_position))
-    # A window of the right length slides over zeros with a 1 in the middle; position 0 leaves the 1 just outside.
-    zeros = f"array_repeat(0, {len(categories)})"
-    return F.slice(F.expr(f"concat({zeros}, array(1), {zeros})"), len(categories) + 2 - position, len(categories))
+    def _position(self, name: str) -> Column:
+        categories = self.categories[name]
+        texts = F.lit([category for category in categories if category is not None]).cast("array<string>")
+        if_null = len(categories) if None in categories else 0
+        return F.coalesce(F.array_position(texts, F.expr(f"string({name})")), F.lit(if_null))
 
 
 @dataclass(frozen=True)
@@ -81,7 +103,7 @@ class TargetEncoder:
     overall_rate: float | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> "TargetEncoder":
+    def fit(cls, rows: DataFrame, column: str) -> Self:
         outcomes = materialize(_outcomes(rows, [column]))
         overall_rate = outcomes.selectExpr("sum(n_paid) / sum(n_rows)").first()[0]
         table = outcomes.withColumn("prior", F.lit(overall_rate).cast("double"))
@@ -92,13 +114,23 @@ class TargetEncoder:
         known = attach_group_values(rows, self.table, [self.column], size="n_rows", row_id=row_id)
         return known.withColumn("encoded", F.coalesce("encoded", F.lit(self.overall_rate))).drop("n_rows")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.table.write.parquet(f"{path}/table")
+        Location(spark, f"{path}/encoder.json").create_json({"column": self.column, "overall_rate": self.overall_rate})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(table=spark.read.parquet(f"{path}/table"), **Location(spark, f"{path}/encoder.json").read_json())
+
 
-def encode_out_of_fold(rows: DataFrame, column: str, fold: str) -> DataFrame:
-    """Add `encoded` to training rows, learning each fold's values from the other folds so that no label leaks.
+def encode_out_of_fold(rows: DataFrame, column: str, fold: str = "encoding_fold") -> DataFrame:
+    """Deal training rows into the column `fold`, and add `encoded` as learned from the other folds alone.
 
-    The other folds' counts are the totals minus the fold's own, so all folds are encoded from one aggregation.
+    That way no row's own label leaks into its value. The other folds' counts are the totals minus the fold's own, so
+    all folds are encoded from one aggregation.
     """
-    outcomes = materialize(_outcomes(rows, [column, fold]))
+    folded = rows.withColumn(fold, encoding_folds(rows))
+    outcomes = materialize(_outcomes(folded, [column, fold]))
     folds = outcomes.groupBy(fold).agg(F.sum("n_rows"), F.sum("n_paid")).collect()
     all_rows, all_paid = sum(n for _, n, _ in folds), sum(paid for _, _, paid in folds)
     priors = (
@@ -112,7 +144,7 @@ def encode_out_of_fold(rows: DataFrame, column: str, fold: str) -> DataFrame:
         }
     )
     table = others.select(column, fold, "n_rows", _shrunken_rate("other_rows", "other_paid"))
-    return attach_group_values(rows, table, [column, fold], size="n_rows").drop("n_rows")
+    return attach_group_values(folded, table, [column, fold], size="n_rows").drop("n_rows")
 
 
 def _outcomes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

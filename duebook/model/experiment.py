@@ -1,8 +1,9 @@
 """Training, comparing and choosing models on one fixed split of the receivables."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,17 @@ class Experiment:
         features = stage(model_features(receivables))
         folded = features.withColumn("fold", holdout_and_folds(features, seed=seed))
         self.rows = folded.withColumn("in_holdout", F.col("fold") == HOLDOUT_FOLD)
+        self._models: dict[tuple[Candidate, Predictors], PaymentModel] = {}
+        self._locks: dict[tuple[Candidate, Predictors], Lock] = {}
 
     def fit(self, candidate: Candidate = BOOSTING, predictors: Predictors = ALL_PREDICTORS) -> PaymentModel:
-        """Learn preprocessing and classifier from all training rows."""
-        return PaymentModel.fit(TrainingSet.prepare(self.rows.where("NOT in_holdout"), predictors), candidate)
+        """The model learned from all training rows. Steps that run side by side and need the same one share a fit."""
+        key = (candidate, predictors)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._models:
+                training = TrainingSet.prepare(self.rows.where("NOT in_holdout"), predictors)
+                self._models[key] = PaymentModel.fit(training, candidate)
+        return self._models[key]
 
     def holdout_scores(self, model: PaymentModel) -> DataFrame:
         """The model's scores of the holdout, in the form that the evaluation operators take."""
@@ -60,22 +68,17 @@ class Experiment:
         on_holdout = materialize(evaluate(self.holdout_scores(winner), ["modelo", "fold"]))
         return Selection(winner, metrics_report(validation.unionByName(on_holdout)))
 
-    def history_ablation(self, candidate: Candidate = BOOSTING, fitted: PaymentModel | None = None) -> DataFrame:
-        """One row with the candidate's holdout AUC with and without account history.
-
-        `fitted` spares a fit if the candidate has been trained with all predictors already.
-        """
-        with_history, without_history = run_concurrently(
-            self._spark,
-            [lambda: fitted or self.fit(candidate), lambda: self.fit(candidate, ALL_PREDICTORS.without_history())],
+    def history_ablation(self, candidate: Candidate = BOOSTING) -> DataFrame:
+        """One row with the candidate's holdout AUC without and with account history, and the gain."""
+        variants = {"auc_sin_historial_loo": ALL_PREDICTORS.without_history(), "auc_con_historial_loo": ALL_PREDICTORS}
+        models = run_concurrently(self._spark, (partial(self.fit, candidate, each) for each in variants.values()))
+        scores = (self.holdout_scores(replace(model, name=name)) for name, model in zip(variants, models))
+        areas = evaluate(reduce(DataFrame.union, scores), ["modelo"])
+        side_by_side = areas.withColumn("auc", round_statistic("auc", 4).cast(SHARE)).selectExpr(
+            "max(n_pos + n_neg) AS n_holdout",
+            *(f"max(if(modelo = '{name}', auc, NULL)) AS {name}" for name in variants),
         )
-        variants = {"auc_sin_historial_loo": without_history, "auc_con_historial_loo": with_history}
-        scores = (self.holdout_scores(model).withColumn("variant", F.lit(name)) for name, model in variants.items())
-        areas = evaluate(reduce(DataFrame.union, scores), ["variant"])
-        rounded = areas.withColumn("auc", round_statistic("auc", 4).cast(SHARE))
-        return rounded.selectExpr(
-            "max(n_pos + n_neg) AS n_holdout", *(f"max(if(variant = '{name}', auc, NULL)) AS {name}" for name in variants)
-        ).withColumn("gain", F.expr("auc_con_historial_loo - auc_sin_historial_loo"))
+        return side_by_side.withColumn("gain", F.expr("auc_con_historial_loo - auc_sin_historial_loo"))
 
     def _validation_scores(self, fold: int, candidates: Sequence[Candidate]) -> DataFrame:
         training = TrainingSet.prepare(self.rows.where(f"fold NOT IN ({HOLDOUT_FOLD}, {fold})"))

@@ -1,13 +1,14 @@
 """A fitted classifier together with its preprocessing."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.errors import ValidationError
 from duebook.model.classifiers import Candidate, with_score
-from duebook.model.encoders import OneHot, Scaler, TargetEncoder
 from duebook.model.preprocessing import Preprocessing, TrainingSet
 from duebook.sources.commit_log import CommitLog, new_subfolder
 from duebook.sources.schemas import SHARE
@@ -22,7 +23,9 @@ class PaymentModel:
     classifier: PipelineModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, candidate: Candidate) -> "PaymentModel":
+    def fit(cls, training: TrainingSet, candidate: Candidate) -> Self:
+        if training.size == 0:
+            raise ValidationError("there are no rows to train on")
         return cls(candidate.name, training.preprocessing, candidate.fit(training))
 
     @property
@@ -36,25 +39,16 @@ class PaymentModel:
 
     def save(self, path: str) -> None:
         """Replace the model at `path` in one step, so that no job can load a mix of two models."""
-        encoder = self.preprocessing.target_encoder
         log = CommitLog(self.spark, path)
         previous, folder = log.latest(), new_subfolder()
+        self.preprocessing.save(self.spark, f"{path}/{folder}/preprocessing")
         self.classifier.save(f"{path}/{folder}/classifier")
-        encoder.table.write.parquet(f"{path}/{folder}/target_encoding")
-        content = {
-            "name": self.name,
-            "folder": folder,
-            "scaler": asdict(self.preprocessing.scaler),
-            "one_hot": asdict(self.preprocessing.one_hot),
-            "target_encoder": {"column": encoder.column, "overall_rate": encoder.overall_rate},
-        }
-        log.commit(content, after=previous)
+        log.commit({"name": self.name, "folder": folder}, after=previous)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PaymentModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Load a model from its files alone, or raise `MissingInputError`."""
         saved = CommitLog(spark, path).require_latest()
         folder = f"{path}/{saved['folder']}"
-        encoder = TargetEncoder(table=spark.read.parquet(f"{folder}/target_encoding"), **saved["target_encoder"])
-        preprocessing = Preprocessing(Scaler(**saved["scaler"]), OneHot(**saved["one_hot"]), encoder)
+        preprocessing = Preprocessing.load(spark, f"{folder}/preprocessing")
         return cls(saved["name"], preprocessing, PipelineModel.load(f"{folder}/classifier"))

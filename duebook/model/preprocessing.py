@@ -2,19 +2,19 @@
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.model.encoders import OneHot, Scaler, TargetEncoder, encode_out_of_fold
 from duebook.model.features import ALL_PREDICTORS, LABEL, Predictors
-from duebook.model.sampling import encoding_folds
 from duebook.session import run_concurrently
 from duebook.sources.scratch import materialize
 
 # Training makes hundreds of passes. Tasks smaller than this cost more to schedule than to run.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 32_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Declaring both classes spares MLlib a pass, and keeps the probability of 1 defined if a class happens to be absent.
@@ -30,8 +30,8 @@ class Preprocessing:
     target_encoder: TargetEncoder
 
     @classmethod
-    def fit(cls, rows: DataFrame, predictors: Predictors = ALL_PREDICTORS) -> "Preprocessing":
-        """Learn all encoders from `rows`, which are read several times and so should be materialized."""
+    def fit(cls, rows: DataFrame, predictors: Predictors = ALL_PREDICTORS) -> Self:
+        """Learn all encoders from `rows`, which are read once by each and so are best staged."""
         fits = (
             lambda: Scaler.fit(rows, predictors.numeric),
             lambda: OneHot.fit(rows, predictors.one_hot),
@@ -47,16 +47,27 @@ class Preprocessing:
 
     def transform(self, rows: DataFrame, row_id: str = "id_cxc") -> DataFrame:
         """Add `features`, an array of doubles in the order of `layout` that holds no null."""
-        return self._assemble(self.target_encoder.transform(rows, row_id))
+        return self.assemble(self.target_encoder.transform(rows, row_id))
 
-    def transform_training_rows(self, rows: DataFrame) -> DataFrame:
-        """Like `transform`, for the very rows that were learned from: their type is encoded from other folds."""
-        folded = rows.withColumn("encoding_fold", encoding_folds(rows))
-        return self._assemble(encode_out_of_fold(folded, self.target_encoder.column, "encoding_fold"))
+    def assemble(self, encoded: DataFrame) -> DataFrame:
+        """Like `transform`, for rows that already have their target encoding in the column `encoded`."""
+        positions = self.one_hot.positions()
+        indicators = (indicator for name in self.one_hot.categories for indicator in self.one_hot.indicators(name))
+        vector = F.array(*self.scaler.columns().values(), *indicators, "encoded")
+        return encoded.withColumns(positions).withColumn("features", vector).drop("encoded", *positions)
 
-    def _assemble(self, encoded: DataFrame) -> DataFrame:
-        parts = (F.array(*self.scaler.columns().values()), *self.one_hot.columns().values(), F.array("encoded"))
-        return encoded.withColumn("features", F.concat(*parts)).drop("encoded")
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.scaler.save(spark, f"{path}/scaler.json")
+        self.one_hot.save(spark, f"{path}/one_hot.json")
+        self.target_encoder.save(spark, f"{path}/target_encoder")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(
+            Scaler.load(spark, f"{path}/scaler.json"),
+            OneHot.load(spark, f"{path}/one_hot.json"),
+            TargetEncoder.load(spark, f"{path}/target_encoder"),
+        )
 
 
 @dataclass(frozen=True)
@@ -69,26 +80,33 @@ class TrainingSet:
     has_both_labels: bool
 
     @classmethod
-    def prepare(
-        cls, rows: DataFrame, predictors: Predictors = ALL_PREDICTORS, *, out_of_fold: bool = True
-    ) -> "TrainingSet":
-        """Learn the preprocessing from `rows` alone and apply it to them."""
-        size, paid = rows.selectExpr("count(*)", f"sum({LABEL})").first()
-        if size == 0:
-            raise ValueError("there are no rows to train on")
-        preprocessing = Preprocessing.fit(rows, predictors)
-        encoded = preprocessing.transform_training_rows(rows) if out_of_fold else preprocessing.transform(rows)
-        label = F.col(LABEL).cast("double").alias("label", metadata=BINARY_LABEL)
-        vectors = _laid_out(encoded.select("id_cxc", label, "features"), size)
-        return cls(preprocessing, vectors, size, has_both_labels=0 < paid < size)
-
-
-def _laid_out(rows: DataFrame, size: int) -> DataFrame:
-    """Materialize `size` rows with `features` as vectors, in partitions and an order that depend only on their ids.
-
-    MLlib seeds its sampling by position, so a fixed layout makes a fit repeatable, also after an executor is lost.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, math.ceil(size / MIN_ROWS_PER_TASK)))
-    arranged = rows.repartition(tasks, "id_cxc").sortWithinPartitions("id_cxc")
-    return materialize(arranged.withColumn("features", array_to_vector("features")))
+    def prepare(cls, rows: DataFrame, predictors: Predictors = ALL_PREDICTORS, *, out_of_fold: bool = True) -> Self:
+        """Learn the preprocessing from `rows` alone and apply it to them, by default encoding their type out of fold.
+
+        MLlib seeds its sampling by position. So the vectors are checkpointed in partitions and an order that depend
+        only on their ids, which makes a fit repeatable, also after an executor is lost.
+        """
+        spark = rows.sparkSession
+        (size, paid), preprocessing, encoded = run_concurrently(
+            spark,
+            [
+                lambda: rows.selectExpr("count(*)", f"count_if({LABEL} = 1)").first(),
+                lambda: Preprocessing.fit(rows, predictors),
+                lambda: encode_out_of_fold(rows, predictors.target_encoded) if out_of_fold else None,
+            ],
+        )
+        if encoded is None:
+            encoded = preprocessing.target_encoder.transform(rows)
+        arranged = encoded.repartition(training_tasks(spark, size), "id_cxc").sortWithinPartitions("id_cxc")
+        vectors = preprocessing.assemble(arranged).select(
+            "id_cxc",
+            F.col(LABEL).cast("double").alias("label", metadata=BINARY_LABEL),
+            array_to_vector("features").alias("features"),
+        )
+        return cls(preprocessing, materialize(vectors), size, has_both_labels=0 < paid < size)
+
+
+def training_tasks(spark: SparkSession, size: int) -> int:
+    """Over how many tasks to spread `size` training rows."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))

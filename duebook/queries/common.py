@@ -15,6 +15,11 @@ def receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_receivables(DataFolder(spark, data_dir).ledger())
 
 
+def spread_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same on all cores, for queries that go on to do much with every row."""
+    return describe_receivables(DataFolder(spark, data_dir).spread_ledger())
+
+
 def scored_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receivables that have a row in the score file, with its probability, money estimates and band."""
     data = DataFolder(spark, data_dir)

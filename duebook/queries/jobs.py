@@ -15,7 +15,7 @@ from duebook.plans.reports import export_exploration, export_kpis
 from duebook.plans.wide_table_job import publish_wide_table, refresh_wide_table
 from duebook.queries import exposure, ledger, modelling, portfolio
 from duebook.queries import sql_parts as sql
-from duebook.queries.common import as_doubles, receivables, temporary_outputs
+from duebook.queries.common import as_doubles, receivables, spread_receivables, temporary_outputs
 from duebook.sources import schemas
 from duebook.sources.csv_files import read_csv, write_csv
 from duebook.sources.inputs import DataFolder
@@ -49,8 +49,8 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save boosted trees trained on the ledger and rescore after the feed; returns who improved or deteriorated."""
     data, outputs = DataFolder(spark, data_dir), temporary_outputs(spark)
-    Experiment(receivables(spark, data_dir)).fit(BOOSTING).save(outputs.model_path)
-    rescored = rescore_portfolio(data.ledger(), data.feed(), outputs)
+    Experiment(spread_receivables(spark, data_dir)).fit(BOOSTING).save(outputs.model_path)
+    rescored = rescore_portfolio(data.spread_ledger(), data.feed(), outputs)
     return as_doubles(rescored.select("id_cxc", LABEL, "prob_before", "prob_pago", "movement"))
 
 

@@ -13,14 +13,14 @@ from duebook.model.preprocessing import Preprocessing
 from duebook.operators.accounts import account_totals
 from duebook.operators.evaluation import rank_candidates
 from duebook.queries import sql_parts as sql
-from duebook.queries.common import as_doubles, distinct_messages, receivables, temporary_outputs
+from duebook.queries.common import as_doubles, distinct_messages, receivables, spread_receivables, temporary_outputs
 from duebook.sources.inputs import DataFolder
-from duebook.sources.scratch import stage
+from duebook.sources.scratch import new_work_folder, stage
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table, with account history that leaves out the receivable being judged."""
-    return as_doubles(features.model_features(receivables(spark, data_dir)))
+    return as_doubles(features.model_features(spread_receivables(spark, data_dir)))
 
 
 MODEL_FEATURES_SQL = f"""
@@ -47,9 +47,12 @@ LABEL_RATE_SQL = f"SELECT count(*) AS n_cxc, avg(pagado_total) AS paid_share FRO
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five numeric predictors, centred and scaled by their own mean and deviation."""
-    numbers = stage(features.model_features(receivables(spark, data_dir)).select("id_cxc", *ALL_PREDICTORS.numeric))
-    scaled = Scaler.fit(numbers, ALL_PREDICTORS.numeric).columns()
+    """The five numeric predictors, centred and scaled by their own mean and deviation, which are saved."""
+    table = features.model_features(spread_receivables(spark, data_dir))
+    numbers = stage(as_doubles(table.select("id_cxc", *ALL_PREDICTORS.numeric)))
+    scaler = Scaler.fit(numbers, ALL_PREDICTORS.numeric)
+    scaler.save(spark, f"{new_work_folder(spark, 'scaling')}/scaler.json")
+    scaled = scaler.columns()
     return numbers.withColumns(scaled).select("id_cxc", *scaled)
 
 
@@ -62,8 +65,9 @@ STANDARD_SCALE_SQL = f"SELECT id_cxc, {_SCALED} FROM ({MODEL_FEATURES_SQL})"
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's four small categorical predictors, encoded with the categories of the ledger."""
-    indicators = OneHot.fit(receivables(spark, data_dir), ALL_PREDICTORS.one_hot).columns()
-    return distinct_messages(spark, data_dir).withColumns(indicators).select("feed_seq", *indicators)
+    encoder = OneHot.fit(receivables(spark, data_dir), ALL_PREDICTORS.one_hot)
+    messages = distinct_messages(spark, data_dir).select("feed_seq", *ALL_PREDICTORS.one_hot)
+    return encoder.transform(messages).drop(*ALL_PREDICTORS.one_hot)
 
 
 _INDICATORS = ", ".join(
@@ -75,8 +79,9 @@ ONE_HOT_SQL = f"WITH item AS {sql.RECEIVABLES} SELECT feed_seq, {_INDICATORS} FR
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's transaction types, replaced by their smoothed paid rate in the ledger."""
+    """The feed's transaction types, replaced by their smoothed paid rate in the ledger; the rates are saved."""
     encoder = TargetEncoder.fit(receivables(spark, data_dir), ALL_PREDICTORS.target_encoded)
+    encoder.save(spark, new_work_folder(spark, "encoding"))
     encoded = encoder.transform(distinct_messages(spark, data_dir), row_id="feed_seq")
     return encoded.select("feed_seq", encoder.column, "encoded")
 
@@ -92,13 +97,12 @@ ON tipo_transaccion IS NOT DISTINCT FROM known"""
 def target_encode_crossfit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger row's transaction type, encoded from the other four folds so that its own label never leaks in."""
     rows = receivables(spark, data_dir).select("id_cxc", ALL_PREDICTORS.target_encoded, LABEL)
-    folded = rows.withColumn("fold", sampling.encoding_folds(rows))
-    return encode_out_of_fold(folded, ALL_PREDICTORS.target_encoded, "fold")
+    return encode_out_of_fold(rows, ALL_PREDICTORS.target_encoded, "fold")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages as model input vectors, under a preprocessing that is learned from the ledger."""
-    ledger_rows = receivables(spark, data_dir)
+    ledger_rows = spread_receivables(spark, data_dir)
     training = stage(features.model_features(ledger_rows).select(LABEL, *ALL_PREDICTORS.names))
     messages = features.message_features(distinct_messages(spark, data_dir), account_totals(ledger_rows))
     return Preprocessing.fit(training).transform(messages, row_id="feed_seq").select("feed_seq", "features")
@@ -154,24 +158,24 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three candidate models, ranked by five-fold AUC on the training rows."""
-    return rank_candidates(Experiment(receivables(spark, data_dir)).cross_validate())
+    return rank_candidates(Experiment(spread_receivables(spark, data_dir)).cross_validate())
 
 
 def train_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics report of choosing a model by cross-validation, refitting it and trying it on the holdout."""
-    selection = Experiment(receivables(spark, data_dir)).select_best()
+    selection = Experiment(spread_receivables(spark, data_dir)).select_best()
     selection.winner.save(temporary_outputs(spark).model_path)
     return selection.report
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much holdout AUC the boosted trees owe to account history."""
-    return as_doubles(Experiment(receivables(spark, data_dir)).history_ablation())
+    return as_doubles(Experiment(spread_receivables(spark, data_dir)).history_ablation())
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receivable's probability under freshly boosted trees, and under the same model once saved and loaded."""
-    experiment = Experiment(receivables(spark, data_dir))
+    experiment = Experiment(spread_receivables(spark, data_dir))
     model, path = experiment.fit(BOOSTING), temporary_outputs(spark).model_path
     model.save(path)
     reloaded = PaymentModel.load(spark, path).score(experiment.rows).withColumnRenamed("prob_pago", "prob_reloaded")
@@ -180,12 +184,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic baseline on the whole ledger, which show what drives payment."""
-    return explanation.logistic_weights(stage(features.model_features(receivables(spark, data_dir))))
+    return explanation.logistic_weights(stage(features.model_features(spread_receivables(spark, data_dir))))
 
 
 def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten predictors, ranked by how much the boosted trees rely on them."""
-    return explanation.predictor_importance(Experiment(receivables(spark, data_dir)).fit(BOOSTING))
+    return explanation.predictor_importance(Experiment(spread_receivables(spark, data_dir)).fit(BOOSTING))
 
 
 def partial_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,5 +198,5 @@ def partial_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
-    experiment = Experiment(receivables(spark, data_dir))
+    experiment = Experiment(spread_receivables(spark, data_dir))
     return experiment.fit(candidate).score(experiment.rows).select("id_cxc", LABEL, "in_holdout", "score")

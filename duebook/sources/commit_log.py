@@ -1,6 +1,5 @@
 """Switching readers from one set of files to the next in a single step."""
 
-import json
 import uuid
 from typing import Any
 
@@ -9,6 +8,8 @@ from pyspark.sql import SparkSession
 from duebook.errors import MissingInputError
 from duebook.sources.files import Location
 
+SUBFOLDER_PREFIX = "data-"
+
 type Commit = dict[str, Any]
 
 
@@ -26,7 +27,7 @@ class CommitLog:
     def latest(self) -> Commit | None:
         """The latest commit, with its number under `version`; None if there is none."""
         newest = Location(self._spark, f"{self.path}/_commits/*.json").last_match()
-        return json.loads(Location(self._spark, newest).read_text()) if newest else None
+        return Location(self._spark, newest).read_json() if newest else None
 
     def require_latest(self) -> Commit:
         """The latest commit. A folder without one, even if it has files, counts as missing."""
@@ -38,10 +39,9 @@ class CommitLog:
     def commit(self, content: Commit, after: Commit | None) -> None:
         """Make `content` the successor of the commit `after`."""
         version = after["version"] + 1 if after else 1
-        note = Location(self._spark, f"{self.path}/_commits/{version:010d}.json")
-        note.create_text(json.dumps(content | {"version": version}))
+        Location(self._spark, f"{self.path}/_commits/{version:010d}.json").create_json(content | {"version": version})
 
 
 def new_subfolder() -> str:
     """A name that no earlier or concurrent attempt can have used."""
-    return f"data-{uuid.uuid4().hex}"
+    return SUBFOLDER_PREFIX + uuid.uuid4().hex

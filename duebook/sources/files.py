@@ -1,6 +1,8 @@
 """Small metadata operations on whichever file system holds a path (local, HDFS or an object store)."""
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def child_names(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+
     def last_match(self) -> str | None:
         """Reading the path as a glob pattern, the match that sorts last."""
         matches = self._file_system.globStatus(self._path)
@@ -35,19 +41,19 @@ class Location:
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
-    def read_text(self) -> str:
+    def read_json(self) -> dict[str, Any]:
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_json(self, content: dict[str, Any]) -> None:
         """Create a new file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):

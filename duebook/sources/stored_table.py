@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.lookup import rows_with_keys, rows_without_keys
-from duebook.sources.commit_log import Commit, CommitLog, new_subfolder
+from duebook.sources.commit_log import SUBFOLDER_PREFIX, Commit, CommitLog, new_subfolder
 from duebook.sources.files import Location
 
 # Beyond this many update folders they are merged into one, or into the base if they reach this share of its size.
@@ -73,6 +73,12 @@ class StoredTable:
         content = previous | {"schema": rows.schema.jsonValue(), "key": key, "delete_if": delete_if, "updates": updates}
         self._log.commit(self._compacted(content) if len(updates) > MAX_UPDATE_FOLDERS else content, after=previous)
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, for housekeeping to remove at a time when no job uses the table."""
+        content = self._log.require_latest()
+        written = (name for name in Location(self.spark, self.path).child_names() if name.startswith(SUBFOLDER_PREFIX))
+        return [f"{self.path}/{name}" for name in written if name not in content["base"] + content["updates"]]
+
     def _compacted(self, content: Commit) -> Commit:
         if self._size(content["updates"]) >= REWRITE_SHARE * self._size(content["base"]):
             return content | {"base": [self._write(self._rows(content))], "updates": []}

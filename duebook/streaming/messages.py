@@ -21,12 +21,25 @@ from duebook.streaming.feed import FeedJob
 
 
 def snapshot_audit(messages: DataFrame, path: str) -> FeedJob:
-    """Keeps message counts and audit findings per UTC sending day and snapshot current, counting each message once."""
+    """Keeps message counts and audit findings per UTC sending day and snapshot current, counting each message once.
+
+    The numbers of counted messages have to be kept for ever, so they lie in a table rather than in streaming state.
+    """
     sent_day = F.expr("date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400))) AS sent_day")
+    keys = ["sent_day", *SNAPSHOT_COLUMNS]
     findings = Totals(registros="count(*)", **AUDIT_COUNTS)
-    audit = findings.of(messages.dropDuplicates(["feed_seq"]), [sent_day, *SNAPSHOT_COLUMNS])
     table = StoredTable(messages.sparkSession, path)
-    return FeedJob(audit, table.replace, table, output_mode="complete")
+    counted = StoredTable(messages.sparkSession, f"{path}/_counted_messages")
+
+    def count_new_messages(batch: DataFrame) -> None:
+        new = _first_deliveries(batch, counted)
+        # Each batch commits the audit and then the numbers. If the audit is ahead, a stop fell between the two.
+        if table.version == counted.version:
+            added = findings.of(new, [sent_day, *SNAPSHOT_COLUMNS])
+            table.replace(findings.roll_up(table.read().union(added), keys) if table.exists() else added)
+        counted.upsert(new.select("feed_seq"), key="feed_seq")
+
+    return FeedJob(messages, count_new_messages, table)
 
 
 def current_versions(messages: DataFrame, path: str) -> FeedJob:
@@ -63,11 +76,17 @@ def score_new_receivables(messages: DataFrame, ledger: DataFrame, model_path: st
 
     def append_scores(batch: DataFrame) -> None:
         known = rows_with_keys(ledger, batch.select("id_cxc"))
-        new = batch.join(known, "id_cxc", "left_anti").dropDuplicates(["feed_seq"])
-        if table.exists():
-            new = new.join(table.lookup(batch.select("feed_seq")), "feed_seq", "left_anti")
+        new = _first_deliveries(batch.join(known, "id_cxc", "left_anti"), table)
         scored = model.score(message_features(describe_receivables(new), history), row_id="feed_seq")
         estimated = scored.withColumns(payments.money_estimates())
         table.upsert(estimated.select("feed_seq", "id_cxc", LABEL, *SCORE_COLUMNS.names), key="feed_seq")
 
     return FeedJob(messages, append_scores, table)
+
+
+def _first_deliveries(batch: DataFrame, handled: StoredTable) -> DataFrame:
+    """One copy of each message whose `feed_seq` is not in the table yet."""
+    distinct = batch.dropDuplicates(["feed_seq"])
+    if not handled.exists():
+        return distinct
+    return distinct.join(handled.lookup(batch.select("feed_seq")), "feed_seq", "left_anti")

@@ -105,6 +105,7 @@ def test_a_reader_keeps_the_version_it_started_on(spark, tmp_path):
     earlier = table.read()
     table.replace(pairs(spark, {2: 2}))
     assert (earlier.collect(), table.read().collect()) == ([(1, 1)], [(2, 2)])
+    assert spark.read.parquet(*table.unused_folders()).collect() == [(1, 1)]
 
 
 def test_the_later_of_two_writers_fails(spark, tmp_path):
