@@ -57,7 +57,8 @@ class Run:
         path, file_format = self.args.ledger, self.args.ledger_format
         if self.args.assign_ids:
             return stage(assign_receivable_ids(read_table(self.spark, path, schemas.SOURCE_RECORD, file_format)))
-        return spread_over_cores(read_table(self.spark, path, schemas.LEDGER, file_format), "id_cxc")
+        ledger = read_table(self.spark, path, schemas.LEDGER, file_format)
+        return ledger if file_format == "stored" else spread_over_cores(ledger, "id_cxc")
 
     def _feed(self) -> DataFrame:
         return read_table(self.spark, self.args.feed, schemas.FEED)
@@ -180,7 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, options in COMMANDS.items():
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(f"--{option}", **OPTIONS[option])

@@ -91,4 +91,4 @@ class Experiment:
 
     def _fold_scores(self, model: PaymentModel, fold: int) -> DataFrame:
         scored = model.score(self.rows.where(f"fold = {fold}"))
-        return scored.select("id_cxc", F.lit(model.name).alias("modelo"), "fold", F.col(LABEL).alias("label"), "score")
+        return scored.select(F.lit(model.name).alias("modelo"), "fold", F.col(LABEL).alias("label"), "score")

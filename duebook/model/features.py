@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.rounding import rounded_rate, rounded_share
 from duebook.operators.accounts import account_totals
-from duebook.operators.lookup import attach_group_values
+from duebook.operators.lookup import as_lookup_table, attach_group_values
 
 LABEL = "pagado_total"
 HISTORY = ("n_cxc_cliente", "pct_pagadas_cliente_loo", "tasa_recuperacion_cliente_loo")
@@ -53,14 +53,20 @@ class Predictors:
 ALL_PREDICTORS = Predictors()
 
 
-def model_features(receivables: DataFrame) -> DataFrame:
-    """The feature table: the `FEATURE_COLUMNS` of every receivable."""
-    return with_model_features(receivables).selectExpr(*FEATURE_COLUMNS)
+def history_totals(receivables: DataFrame) -> DataFrame:
+    """The totals per account from which history is derived, ready to be looked up."""
+    totals = account_totals(receivables)
+    return as_lookup_table(totals.select("num_cta", "account_rows", "account_settled", "account_rates"))
 
 
-def with_model_features(receivables: DataFrame) -> DataFrame:
+def model_features(receivables: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The feature table: the `FEATURE_COLUMNS` of every receivable. Pass their `history_totals` if at hand."""
+    return with_model_features(receivables, totals).selectExpr(*FEATURE_COLUMNS)
+
+
+def with_model_features(receivables: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Add the logarithm of the billed amount, and the history of the other rows of each receivable's account."""
-    rows = attach_group_values(receivables, account_totals(receivables), ["num_cta"], size="account_rows")
+    rows = attach_group_values(receivables, totals or history_totals(receivables), ["num_cta"], size="account_rows")
     return _with_predictors(
         rows, "account_rows - 1", "account_settled - pagado_total", "account_rates - tasa_recuperacion"
     )
@@ -69,7 +75,7 @@ def with_model_features(receivables: DataFrame) -> DataFrame:
 def message_features(messages: DataFrame, ledger_totals: DataFrame) -> DataFrame:
     """`feed_seq` and the features that each message would have as the only extra row of the ledger.
 
-    `ledger_totals` are the ledger's account totals. Messages never enter each other's history.
+    `ledger_totals` are the ledger's `history_totals`. Messages never enter each other's history.
     """
     rows = attach_group_values(messages, ledger_totals, ["num_cta"], size="account_rows", row_id="feed_seq")
     # As for a ledger row, an undefined rate of its own leaves the mean rate of the others unknown.

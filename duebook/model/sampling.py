@@ -59,7 +59,8 @@ def _deal(rows: DataFrame, by: str, lot: str, part_sizes: PartSizes) -> Column:
         label: [start for start in accumulate(sizes) if start < classes[label]]
         for label, sizes in part_sizes(classes).items()
     }
-    cuts_passed = [f"int({by} = {label} AND {lot} >= {cut}L)" for label, cuts in lots.at(starts).items() for cut in cuts]
+    cuts = lots.at(starts)
+    cuts_passed = [f"int({by} = {label} AND {lot} >= {cut}L)" for label in cuts for cut in cuts[label]]
     return F.expr(" + ".join(cuts_passed) or "0")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.rounding import rounded_rate, rounded_share
-from duebook.operators.lookup import attach_group_values
+from duebook.operators.lookup import as_lookup_table, attach_group_values
 from duebook.operators.receivables import describe_receivables
 from duebook.operators.totals import Totals
 from duebook.sources import schemas
@@ -40,7 +40,7 @@ def account_measures() -> dict[str, Column]:
 def with_account_history(rows: DataFrame, receivables: DataFrame) -> DataFrame:
     """Give every row the four measures of its account, taken over `receivables`."""
     measures = account_measures()
-    history = account_totals(receivables).withColumns(measures).select("num_cta", *measures)
+    history = as_lookup_table(account_totals(receivables).withColumns(measures).select("num_cta", *measures))
     return attach_group_values(rows.drop(*measures), history, ["num_cta"], size="n_cxc_cliente")
 
 

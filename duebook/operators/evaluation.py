@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from duebook.functions import payments
 from duebook.functions.rounding import ratio, round_statistic
 from duebook.operators.histograms import equal_width_histogram
-from duebook.operators.lookup import attach_group_values
+from duebook.operators.lookup import as_lookup_table, attach_group_values
 from duebook.operators.ordering import SLICE, cut_into_slices, up_to_current_row, with_running_totals
 from duebook.operators.totals import Totals
+from duebook.sources.scratch import stage
 
 HOLDOUT_FOLD = 0
 DEFAULT_THRESHOLD = 0.5
@@ -121,11 +122,11 @@ def roc_curve(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
 def score_density(scored: DataFrame, bins: int = 40) -> DataFrame:
     """For each `modelo` and label, a histogram of area 1 over that class's own range of scores."""
     classes = ["modelo", "label"]
-    values = scored.selectExpr(*classes, "id_cxc", "score AS value", "1 AS weight")
+    values = stage(scored.selectExpr(*classes, "score AS value", "1 AS weight", "monotonically_increasing_id() AS row"))
     ranges = values.groupBy(*classes).agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS n_class")
     )
-    ranged = attach_group_values(values, ranges, classes, size="n_class")
+    ranged = attach_group_values(values, as_lookup_table(ranges), classes, size="n_class", row_id="row")
     histogram = equal_width_histogram(ranged, bins, f"(value - low) / (high - low) * {bins}", classes)
     density = ratio("n_cxc", "n_group * width").alias("density")
     return histogram.select(*classes, "bin", "lower_edge", "upper_edge", "n_cxc", density)

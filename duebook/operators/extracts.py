@@ -36,10 +36,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .where(f"record NOT IN ('', '{HEADER}')")
         .withColumn("doubtful", ~F.col("record").rlike(SURE_RECORD))
     )
-    # Going through a one-element array binds the fields to a name. As a column, Spark would copy the whole split into
-    # every later filter, once for each mention of a field.
-    parsed = F.inline(F.transform(F.array(_split_fields(F.col("record"))), _typed_and_judged))
-    return records.select(*EXTRACT_LINES.names, "doubtful", parsed)
+    # Exploding a one-element array keeps Spark from copying the split into later filters, once for each field.
+    split = records.withColumn("fields", F.explode(F.array(_split_fields(F.col("record")))))
+    texts = {field: f"get(fields, {index})" for index, field in enumerate(SOURCE_RECORD)}
+
+    complete = F.array_size("fields") == len(SOURCE_RECORD)
+    bad_numbers = F.array(*(_name_if_bad(field, text) for field, text in texts.items() if field.dataType != TEXT))
+    bad_column = F.when(F.col("doubtful") & complete, F.get(F.array_compact(bad_numbers), 0))
+    reason = (
+        F.when(F.isnull("fields"), "QUOTING")
+        .when(~complete, "FIELD_COUNT")
+        .when(F.isnotnull("bad_column"), "BAD_NUMBER")
+    )
+    typed = {field.name: _typed(field, text) for field, text in texts.items()}
+    return split.withColumns(typed | {"bad_column": bad_column}).withColumn("reason", reason).drop("record", "fields")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -66,16 +76,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed_and_judged(fields: Column) -> Column:
-    texts = {field: F.nullif(F.get(fields, index), F.lit("")) for index, field in enumerate(SOURCE_RECORD)}
-    bad_numbers = (_name_if_bad(field, text) for field, text in texts.items() if field.dataType != TEXT)
-    complete = F.array_size(fields) == len(SOURCE_RECORD)
-    bad_column = F.when(F.col("doubtful") & complete, F.coalesce(*bad_numbers))
-    reason = F.when(fields.isNull(), "QUOTING").when(~complete, "FIELD_COUNT").when(bad_column.isNotNull(), "BAD_NUMBER")
-    typed = (text.try_cast(field.dataType).alias(field.name) for field, text in texts.items())
-    return F.struct(*typed, reason.alias("reason"), bad_column.alias("bad_column"))
+def _typed(field: StructField, text: str) -> Column:
+    """Null for an empty field, and for a number that cannot be read."""
+    return F.expr(f"nullif({text}, '')") if field.dataType == TEXT else F.expr(text).try_cast(field.dataType)
 
 
-def _name_if_bad(number: StructField, text: Column) -> Column:
-    well_written = text.rlike(rf"\A-?[0-9]+{CENTS if number.dataType == MONEY else ''}\z")
-    return F.when(text.isNotNull() & ~(well_written & text.try_cast(number.dataType).isNotNull()), number.name)
+def _name_if_bad(number: StructField, text: str) -> Column:
+    pattern = rf"\A-?[0-9]+{CENTS if number.dataType == MONEY else ''}\z"
+    fits = f"{text} RLIKE r'{pattern}' AND try_cast({text} AS {number.dataType.simpleString()}) IS NOT NULL"
+    return F.when(F.expr(f"{text} != '' AND NOT ({fits})"), number.name)

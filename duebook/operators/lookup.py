@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.sources.scratch import materialize
+
+# The largest table that is broadcast whole, by the estimate of `_fits_broadcast`.
+MAX_BROADCAST_BYTES = 96 * 2**20
+
 # A key is hot from this many rows on. The most frequent hot keys are broadcast; any key beyond them holds at most
 # 1 / MAX_HOT_KEYS of the table, which is about one task's fair share on a large cluster.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
-# The most keys that `rows_with_keys` broadcasts. For ids that is some 200 MB as a hash table.
-MAX_BROADCAST_KEYS = 3_000_000
+
+def as_lookup_table(groups: DataFrame) -> DataFrame:
+    """Prepare computed rows for being measured and then joined, so that they are not computed twice."""
+    return groups if _is_plainly_small(groups) else materialize(groups)
 
 
 def attach_group_values(
@@ -19,30 +26,38 @@ def attach_group_values(
 ) -> DataFrame:
     """Give every row the other columns of its group in `groups`, or nulls if it has none. Null keys match each other.
 
-    `groups` has one row per key, and its column `size` says how many rows to expect under that key. The first key
-    must be a bigint or a string.
+    `groups` has one row per key, and its column `size` says how many rows to expect under that key. It is measured
+    first (see `as_lookup_table`). If it is small it is broadcast, and `rows` is not shuffled at all.
 
-    A window or a plain join would send all rows of a hot key to one task. Here those rows get their values from a
-    small broadcast, and pass through the shuffle join under the hash of `row_id`, whose matches are ignored.
+    Otherwise a window or a plain join would send all rows of a hot key to one task. So those rows get their values
+    from a broadcast of just the hot keys, and pass through the shuffle join unmatched, scattered by `row_id`.
     """
     values = [name for name in groups.columns if name not in keys]
-    hottest = groups.where(f"{size} >= {HOT_KEY_ROWS}").orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-    is_hot = f"_hot_{size} IS NOT NULL"
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashed = groups.withColumn("hash", F.expr(key_hash))
 
-    first_key, *other_keys = keys
-    key_type = rows.schema[first_key].dataType.simpleString()
-    route = f"if({is_hot}, cast(xxhash64({row_id}) AS {key_type}), {first_key})"
+    def matches(prefix: str, route: str) -> Column:
+        # Spelled so that the hash is the only join key: a single bigint sorts and probes fastest.
+        same_keys = (f"coalesce({key} = {prefix}{key}, {key} IS NULL AND {prefix}{key} IS NULL)" for key in keys)
+        return F.expr(" AND ".join([f"{route} = {prefix}hash", *same_keys]))
+
+    if _fits_broadcast(groups):
+        joined = rows.join(F.broadcast(_prefixed(hashed, "_any_")), matches("_any_", key_hash), "left")
+        return joined.selectExpr(*rows.columns, *(f"_any_{name} AS {name}" for name in values))
+
+    hottest = hashed.where(f"{size} >= {HOT_KEY_ROWS}").orderBy(F.desc(size), "hash").limit(MAX_HOT_KEYS)
+    is_hot = "_hot_hash IS NOT NULL"
     return (
-        rows.join(F.broadcast(_prefixed(hottest, "_hot_")), _matching(keys, keys, "_hot_"), "left")
-        .join(_prefixed(groups, "_any_"), _matching([route, *other_keys], keys, "_any_"), "left")
+        rows.join(F.broadcast(_prefixed(hottest, "_hot_")), matches("_hot_", key_hash), "left")
+        .join(_prefixed(hashed, "_any_"), matches("_any_", f"if({is_hot}, xxhash64({row_id}), {key_hash})"), "left")
         .selectExpr(*rows.columns, *(f"if({is_hot}, _hot_{name}, _any_{name}) AS {name}" for name in values))
     )
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is in `wanted`, which holds nothing but short key columns. Null keys match each other.
+    """The rows whose key is in `wanted`, which holds nothing but the key columns. Null keys match each other.
 
-    `wanted` is counted first. If it is small enough to broadcast, `rows` is only scanned and never shuffled. If not,
+    `wanted` is measured first. If it is small enough to broadcast, `rows` is only scanned and never shuffled. If not,
     both sides are shuffled, and adaptive execution splits the partition of a hot key.
     """
     return _filter_by_keys(rows, wanted, "left_semi")
@@ -55,13 +70,24 @@ def rows_without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     listed = _prefixed(keys, "_listed_")
-    listed = F.broadcast(listed) if keys.count() <= MAX_BROADCAST_KEYS else listed.distinct()
-    return rows.join(listed, _matching(keys.columns, keys.columns, "_listed_"), how)
+    listed = F.broadcast(listed) if _fits_broadcast(keys) else listed.distinct()
+    return rows.join(listed, F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys.columns)), how)
 
 
-def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
-    return rows.toDF(*(prefix + name for name in rows.columns))
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table as a hash table: an entry and 16 bytes per column for each row, plus the length of its texts."""
+    if _is_plainly_small(table):
+        return True
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{16 * (len(table.columns) + 1)}L", *texts])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _is_plainly_small(table: DataFrame) -> bool:
+    """Whether the files behind a table are so small that Spark would broadcast it unasked. This runs no job."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _matching(left: Sequence[str], right: Sequence[str], prefix: str) -> Column:
-    return F.expr(" AND ".join(f"{own} <=> {prefix}{other}" for own, other in zip(left, right)))
+def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.toDF(*(prefix + name for name in rows.columns))

@@ -1,6 +1,6 @@
 """The standard datasets by name, for analysts who work in SQL."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 from typing import Any
 
@@ -11,15 +11,17 @@ from duebook.operators import kpis, profile, quality, risk
 from duebook.operators.accounts import build_wide_table
 from duebook.operators.receivables import describe_receivables
 from duebook.plans.outputs import DASHBOARD_DATASET, WIDE_TABLE
+from duebook.session import run_concurrently
 
 LEDGER_VIEW = "ar_ledger"
 SCORES_VIEW = "ar_prior_scores"
 
 
 class Datasets:
-    """Eleven datasets over a ledger and its scores. They are lazy: a query computes only what it asks for."""
+    """Eleven datasets over a ledger and its scores. Each is built when it is asked for."""
 
     def __init__(self, ledger: DataFrame, scores: DataFrame):
+        self._spark = ledger.sparkSession
         self._ledger = ledger
         self._scores = scores
         receivables = describe_receivables(ledger)
@@ -43,22 +45,25 @@ class Datasets:
             raise KeyError(f"unknown dataset {name!r}; the datasets are {', '.join(self.names)}")
         return self._builders[name]()
 
-    def register_views(self) -> None:
-        """Offer the ledger, the scores and every dataset to this session's SQL as temporary views."""
+    def register_views(self, names: Iterable[str] | None = None) -> None:
+        """Offer the ledger, the scores and these datasets, by default all, to the session's SQL as temporary views."""
         self._ledger.createOrReplaceTempView(LEDGER_VIEW)
         self._scores.createOrReplaceTempView(SCORES_VIEW)
-        for name in self.names:
+
+        def register(name: str) -> None:
             self.get(name).createOrReplaceTempView(name)
 
+        run_concurrently(self._spark, (partial(register, name) for name in (self.names if names is None else names)))
+
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL over the views, with `parameters` bound to its `:name` markers."""
-        self.register_views()
-        return self._ledger.sparkSession.sql(statement, dict(parameters or {}))
+        """Run Spark SQL, with `parameters` bound to its `:name` markers. Only the datasets it mentions are built."""
+        self.register_views(name for name in self.names if name in statement.lower())
+        return self._spark.sql(statement, dict(parameters or {}))
 
     def sizes(self) -> DataFrame:
         """The number of rows and columns that SQL finds under each dataset's name."""
         self.register_views()
-        views = {name: self._ledger.sparkSession.table(name) for name in self.names}
+        views = {name: self._spark.table(name) for name in self.names}
         sizes = (
             view.selectExpr(f"'{name}' AS dataset", "count(*) AS n_rows", f"{len(view.columns)} AS n_columns")
             for name, view in views.items()

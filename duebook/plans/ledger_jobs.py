@@ -25,16 +25,23 @@ def ingest_extracts(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """
     ledger = StoredTable(outputs.spark, outputs.table_path(INGESTED_LEDGER))
     quarantine = StoredTable(outputs.spark, outputs.quarantine_path(INGESTED_LEDGER))
-    parsed = stage(parse_lines(lines))
+    parsed = parse_lines(lines)
+
+    def not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
+        if not table.exists():
+            return rows
+        same_files = rows_with_keys(table.read(), lines.select("file_name").distinct())
+        return rows.join(same_files, ["file_name", "line_no"], "left_anti")
 
     def load_accepted() -> None:
         last_id = ledger.read().selectExpr("coalesce(max(id_cxc), 0)").first()[0] if ledger.exists() else 0
-        numbered = with_row_number(_not_yet_in(ledger, accepted_lines(parsed)), "id_cxc", ["file_name", "line_no"])
+        new = stage(not_yet_in(ledger, accepted_lines(parsed)))
+        numbered = with_row_number(new, "id_cxc", ["file_name", "line_no"])
         rows = numbered.withColumn("id_cxc", F.col("id_cxc") + last_id).selectExpr(*schemas.INGESTED_LEDGER.names)
         ledger.append(rows, partition_by=schemas.SNAPSHOT_COLUMNS)
 
     def set_rejects_aside() -> None:
-        quarantine.append(_not_yet_in(quarantine, rejected_lines(parsed)))
+        quarantine.append(not_yet_in(quarantine, rejected_lines(parsed)))
 
     run_concurrently(outputs.spark, [load_accepted, set_rejects_aside])
     return ledger.read()
@@ -56,10 +63,3 @@ def merge_feed(table: StoredTable, feed: DataFrame) -> None:
         stored = with_cutoff(table.lookup(feed.select("id_cxc")))
         winners = superseding(winners, stored.select("id_cxc", "fecha_corte", "feed_seq"))
     table.upsert(winners.selectExpr(*schemas.VERSIONED_LEDGER.names), key="id_cxc")
-
-
-def _not_yet_in(table: StoredTable, lines: DataFrame) -> DataFrame:
-    if not table.exists():
-        return lines
-    same_files = rows_with_keys(table.read(), lines.select("file_name").distinct())
-    return lines.join(same_files, ["file_name", "line_no"], "left_anti")

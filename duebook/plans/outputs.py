@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources import schemas
 from duebook.sources.csv_files import read_csv, write_csv
+from duebook.sources.scratch import write_and_reread
 from duebook.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -67,5 +68,4 @@ class Outputs:
 
     def write_quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the rows that were set aside, and return them as stored."""
-        rows.write.parquet(self.quarantine_path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.quarantine_path(name))
+        return write_and_reread(rows, self.quarantine_path(name), mode="overwrite")

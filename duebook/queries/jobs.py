@@ -18,7 +18,7 @@ from duebook.queries import sql_parts as sql
 from duebook.queries.common import as_doubles, receivables, spread_receivables, temporary_outputs
 from duebook.sources import schemas
 from duebook.sources.csv_files import read_csv, write_csv
-from duebook.sources.inputs import DataFolder
+from duebook.sources.inputs import DataFolder, spread_over_cores
 
 
 def wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,13 @@ USING (chart, category)"""
 
 def extract_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw extracts into a typed ledger stored by snapshot, with stable ids; returns that ledger."""
-    return as_doubles(ingest_extracts(DataFolder(spark, data_dir).extract_lines(), temporary_outputs(spark)))
+    lines = spread_over_cores(DataFolder(spark, data_dir).extract_lines(), "file_name", "line_no")
+    return as_doubles(ingest_extracts(lines, temporary_outputs(spark)))
 
 
 EXTRACT_INGEST_JOB_SQL = f"""
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS id_cxc, file_name, line_no, {sql.TYPED_CELLS}
-FROM {sql.JUDGED_LINES} WHERE reason IS NULL"""
+FROM {sql.CHECKED_LINES} WHERE reason IS NULL"""
 
 
 def ledger_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

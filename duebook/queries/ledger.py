@@ -66,7 +66,8 @@ def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLICATION_FINDINGS = """
-    coalesce(rate NOT BETWEEN 0 AND 10000, true) AS rate_range, coalesce(antiguedad_dias < 0, true) AS age_non_negative"""
+    coalesce(rate NOT BETWEEN 0 AND 10000, true) AS rate_range,
+    coalesce(antiguedad_dias < 0, true) AS age_non_negative"""
 QUALITY_EXCEPTIONS_SQL = f"""
 SELECT id_cxc, rule_name, num_cta
 FROM (SELECT id_cxc, num_cta, {AUDIT_FINDINGS}, {PUBLICATION_FINDINGS} FROM {sql.RECEIVABLES})
@@ -172,7 +173,8 @@ SELECT id_cxc, num_cta, cod_trn, f_creacion, billed / 100 AS vlr_original, owed
     min(fecha_corte) OVER debt AS first_cutoff, max(fecha_corte) OVER debt AS last_cutoff, count(*) OVER debt AS n_rows
 FROM {sql.RECEIVABLES}
 WINDOW debt AS (
-    PARTITION BY num_cta, cod_trn, f_creacion, billed, if(billed + num_cta + cod_trn + f_creacion IS NULL, id_cxc, NULL))
+    PARTITION BY num_cta, cod_trn, f_creacion, billed,
+        if(billed + num_cta + cod_trn + f_creacion IS NULL, id_cxc, NULL))
 QUALIFY row_number() OVER (debt ORDER BY fecha_corte DESC NULLS LAST, id_cxc DESC) = 1"""
 
 
@@ -182,7 +184,7 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_REJECTS_SQL = f"""
-SELECT file_name, line_no, line_text, reason, bad_column FROM {sql.JUDGED_LINES} WHERE reason IS NOT NULL"""
+SELECT file_name, line_no, line_text, reason, bad_column FROM {sql.CHECKED_LINES} WHERE reason IS NOT NULL"""
 
 
 def receivable_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,4 +197,4 @@ RECEIVABLE_ID_SQL = f"""
 SELECT row_number() OVER () AS id_cxc, * EXCLUDE (year, month, day), year, month, day
 FROM (
     SELECT year, month, day, * EXCLUDE (year, month, day)
-    FROM (SELECT {sql.TYPED_CELLS} FROM {sql.JUDGED_LINES} WHERE reason IS NULL) ORDER BY ALL NULLS FIRST)"""
+    FROM (SELECT {sql.TYPED_CELLS} FROM {sql.CHECKED_LINES} WHERE reason IS NULL) ORDER BY ALL NULLS FIRST)"""

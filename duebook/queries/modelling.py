@@ -10,7 +10,6 @@ from duebook.model.features import ALL_PREDICTORS, LABEL
 from duebook.model.partial_recovery import predict_further_recovery
 from duebook.model.payment_model import PaymentModel
 from duebook.model.preprocessing import Preprocessing
-from duebook.operators.accounts import account_totals
 from duebook.operators.evaluation import rank_candidates
 from duebook.queries import sql_parts as sql
 from duebook.queries.common import as_doubles, distinct_messages, receivables, spread_receivables, temporary_outputs
@@ -19,7 +18,7 @@ from duebook.sources.scratch import new_work_folder, stage
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's feature table, with account history that leaves out the receivable being judged."""
+    """The model's feature table, with account history that leaves out the receivable itself."""
     return as_doubles(features.model_features(spread_receivables(spark, data_dir)))
 
 
@@ -35,7 +34,8 @@ FROM (
     SELECT *, count(*) OVER rest AS n_others, sum(pagado_total) OVER rest AS others_settled,
         sum(rate) OVER rest AS others_rates
     FROM {sql.RECEIVABLES}
-    WINDOW rest AS (PARTITION BY num_cta ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))"""
+    WINDOW rest AS (
+        PARTITION BY num_cta ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))"""
 
 
 def label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,9 @@ def target_encode_crossfit(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages as model input vectors, under a preprocessing that is learned from the ledger."""
     ledger_rows = spread_receivables(spark, data_dir)
-    training = stage(features.model_features(ledger_rows).select(LABEL, *ALL_PREDICTORS.names))
-    messages = features.message_features(distinct_messages(spark, data_dir), account_totals(ledger_rows))
+    totals = features.history_totals(ledger_rows)
+    training = stage(features.model_features(ledger_rows, totals).select(LABEL, *ALL_PREDICTORS.names))
+    messages = features.message_features(distinct_messages(spark, data_dir), totals)
     return Preprocessing.fit(training).transform(messages, row_id="feed_seq").select("feed_seq", "features")
 
 
@@ -124,8 +125,9 @@ predictor AS (
         if(rate IS NULL, NULL, {sql.half_away("rates", "n")} / 10000) AS tasa_recuperacion_cliente_loo
     FROM {sql.MESSAGES} LEFT JOIN account ON num_cta IS NOT DISTINCT FROM account_id)
 SELECT feed_seq,
-    list_concat([{_MESSAGE_NUMBERS}], producto_hot, rango_monto_hot, mes_creacion_hot, dia_semana_creacion_hot, [encoded])
-        AS features
+    list_concat(
+        [{_MESSAGE_NUMBERS}], producto_hot, rango_monto_hot, mes_creacion_hot, dia_semana_creacion_hot, [encoded]
+    ) AS features
 FROM predictor JOIN ({ONE_HOT_SQL}) USING (feed_seq) JOIN ({TARGET_ENCODE_SQL}) USING (feed_seq)"""
 
 

@@ -71,7 +71,8 @@ WITH observed AS (
         FROM {sql.RECEIVABLES})
     UNPIVOT (v FOR variable IN (COLUMNS(*)))
 ), placed AS (
-    SELECT *, row_number() OVER (PARTITION BY variable ORDER BY v) - 1 AS place, count(*) OVER (PARTITION BY variable) AS n
+    SELECT *, row_number() OVER (PARTITION BY variable ORDER BY v) - 1 AS place,
+        count(*) OVER (PARTITION BY variable) AS n
     FROM observed
 )
 SELECT variable, count(v) AS n_values, {sql.half_even("sum(v)", "100 * count(v)")} / 100 AS mean,

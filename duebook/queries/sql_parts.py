@@ -44,7 +44,7 @@ def _day_band(days: str) -> str:
 
 
 def described(table: str) -> str:
-    """The rows of `table` with the derived columns, amounts in cents (billed, paid, owed) and `rate` in basis points."""
+    """`table` with the derived columns, amounts in cents (billed, paid, owed) and `rate` in basis points."""
     return f"""(
     SELECT *,
         descri_cod_apli_prod AS producto,
@@ -75,7 +75,8 @@ RECEIVABLES = described("ar_ledger")
 MESSAGES = described("(SELECT DISTINCT * FROM ar_feed)")
 PUBLISHABLE = f"(FROM {RECEIVABLES} WHERE rate BETWEEN 0 AND 10000 AND antiguedad_dias >= 0)"
 
-IS_CURRENT = "row_number() OVER (PARTITION BY id_cxc ORDER BY fecha_corte DESC NULLS LAST, feed_seq DESC NULLS LAST) = 1"
+IS_CURRENT = """
+    row_number() OVER (PARTITION BY id_cxc ORDER BY fecha_corte DESC NULLS LAST, feed_seq DESC NULLS LAST) = 1"""
 CURRENT_VERSIONS = f"(FROM (FROM {RECEIVABLES} UNION ALL BY NAME FROM {MESSAGES}) QUALIFY {IS_CURRENT})"
 LATEST_MESSAGES = f"(FROM {MESSAGES} QUALIFY {IS_CURRENT})"
 
@@ -110,7 +111,7 @@ WIDE_TABLE = wide(RECEIVABLES)
 
 
 def with_scores(rows: str) -> str:
-    """`described` rows with `has_score_row`, `chance` in basis points, `expected` and `at_risk` in cents, and a band."""
+    """Add `has_score_row`, `chance` in basis points, `expected` and `at_risk` in cents, and a band."""
     edges_passed = ("chance >= 2000", "chance >= 4000", "chance >= 6000", "chance >= 8000")
     return f"""(
     SELECT *,
@@ -124,7 +125,8 @@ def with_scores(rows: str) -> str:
 
 SCORED = with_scores(RECEIVABLES)
 OPEN_ITEMS = f"(FROM {SCORED} WHERE owed > 0 AND chance IS NOT NULL)"
-SCORE_COLUMNS = "chance / 10000 AS prob_pago, expected / 100 AS valor_esperado_recuperar, at_risk / 100 AS valor_en_riesgo"
+SCORE_COLUMNS = """
+    chance / 10000 AS prob_pago, expected / 100 AS valor_esperado_recuperar, at_risk / 100 AS valor_en_riesgo"""
 
 _BAD_NUMBERS = " ".join(
     f"""WHEN cell[{position}] NOT SIMILAR TO '-?[0-9]+{"([.][0-9][0-9]?)?" if field.dataType == MONEY else ""}'
@@ -133,7 +135,7 @@ _BAD_NUMBERS = " ".join(
     for position, field in enumerate(SOURCE_RECORD, start=1)
     if field.dataType != TEXT
 )
-JUDGED_LINES = f"""(
+CHECKED_LINES = f"""(
     SELECT *,
         if(well_quoted AND len(cell) = 13, CASE {_BAD_NUMBERS} END, NULL) AS bad_column,
         CASE WHEN NOT well_quoted THEN 'QUOTING' WHEN len(cell) <> 13 THEN 'FIELD_COUNT'

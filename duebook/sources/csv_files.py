@@ -22,9 +22,10 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str, *, replace: bool = True) -> None:
-    """Write an export folder, by default in place of an earlier one. Every file starts with a byte-order mark and header.
+    """Write an export folder, by default in place of an earlier one.
 
-    Spreadsheets need the mark to recognise UTF-8. Spark has no option for it, so it rides on the first column name.
+    Every file starts with a header, and with the byte-order mark by which spreadsheets recognise UTF-8. Spark has no
+    option for the mark, so it rides on the first column name.
     """
     first = rows.columns[0]
     marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)

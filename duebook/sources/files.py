@@ -11,7 +11,6 @@ class Location:
     """A file or folder, reached through the Hadoop file system that the Spark session is configured with."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,13 +33,6 @@ class Location:
         matches = self._file_system.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed again, with its content, when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
-
     def read_json(self) -> dict[str, Any]:
         stream = self._file_system.open(self._path)
         try:
@@ -58,3 +50,20 @@ class Location:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self._path.toString()} first")
+
+
+class TemporaryFolder(Location):
+    """A folder that this object creates, and removes at the end of a `with` block or else of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -37,7 +37,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a freshly read table whose few splits would leave most cores idle; a large one is left alone.
+    """Repartition a plain file scan whose few splits would leave most cores idle; a large one is left alone.
 
     This pays before work that is costly per row, such as deriving and writing wide rows, but not before a plain sum.
     """

@@ -1,11 +1,12 @@
 """Working space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.sources.files import Location
+from duebook.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,9 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder in the shared one that nothing else uses and that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: better for a large table of which later passes read a few columns each."""
-    path = f"{new_work_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.parquet(path)
+    return write_and_reread(rows, f"{new_work_folder(rows.sparkSession, 'staged')}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a stream which never ends does not fill the shared folder."""
+    with TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "staged") as folder:
+        yield write_and_reread(rows, f"{folder}/rows")
+
+
+def write_and_reread(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write `rows` as Parquet and return them as a scan of those files."""
+    rows.write.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import payments
-from duebook.model.features import LABEL, message_features
+from duebook.model.features import LABEL, history_totals, message_features
 from duebook.model.payment_model import PaymentModel
-from duebook.operators.accounts import account_totals
 from duebook.operators.lookup import rows_with_keys
 from duebook.operators.quality import AUDIT_COUNTS
 from duebook.operators.receivables import describe_receivables
@@ -71,7 +70,7 @@ def score_new_receivables(messages: DataFrame, ledger: DataFrame, model_path: st
     Account history comes from the ledger alone, so a score does not depend on which messages came before.
     """
     model = PaymentModel.load(ledger.sparkSession, model_path)
-    history = stage(account_totals(describe_receivables(ledger)))
+    history = history_totals(describe_receivables(ledger))
     table = StoredTable(ledger.sparkSession, path)
 
     def append_scores(batch: DataFrame) -> None:

@@ -46,7 +46,7 @@ def as_if_large(settings, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("duebook.operators.lookup.HOT_KEY_ROWS", 20)
     monkeypatch.setattr("duebook.operators.lookup.MAX_HOT_KEYS", 2)
-    monkeypatch.setattr("duebook.operators.lookup.MAX_BROADCAST_KEYS", 5)
+    monkeypatch.setattr("duebook.operators.lookup.MAX_BROADCAST_BYTES", 100)
     monkeypatch.setattr("duebook.operators.order_statistics.SPLITS_PER_PASS", 4)
 
 

@@ -90,7 +90,8 @@ ODD_LINES = [
     *(SOUND_LINE.replace("FEE", name) for name in ('"open', 'in"side', '"a"b', ' "a"', '"a""', '""""', '"a,""b"""')),
     *(SOUND_LINE.replace("FEE", name) for name in ("a\\", '"a\\"', " a ", '"' + 'x,""' * 5000 + '"')),
     *(SOUND_LINE.replace("7001", account) for account in (str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 50 + "7")),
-    *(SOUND_LINE.replace("7001", account) for account in ("+7", " 7", "7.0", "-", "-0", "\N{ARABIC-INDIC DIGIT SEVEN}")),
+    *(SOUND_LINE.replace("7001", account) for account in ("+7", " 7", "7.0", "-", "-0")),
+    SOUND_LINE.replace("7001", "\N{ARABIC-INDIC DIGIT SEVEN}"),
     *(SOUND_LINE.replace("40.5", paid) for paid in ("40.", ".5", "4.123", "1e3", '"40,5"', "NaN", "0" * 50 + "1.5")),
     *(SOUND_LINE.replace("40.5", paid) for paid in (LARGEST_AMOUNT, "-" + LARGEST_AMOUNT, "1" + "0" * 16)),
     *(SOUND_LINE.replace(",4,15", cutoff) for cutoff in (",2,30", ",,", f",{2**31 - 1},-1", f",{2**31},x")),
@@ -127,9 +128,9 @@ def odd_tables(rows: int = 400, seed: int = 7) -> dict[str, list[dict]]:
     def trial(modelo: str, fold: int, score) -> dict:
         return {"id_cxc": chance.randrange(rows + 20), "modelo": modelo, "fold": fold, "score": score}
 
-    failed = [None, -1.0, float("nan"), float("inf"), 1.0000001]
+    tied_or_failed = [0.0, -0.0, 0.5, 0.5, 1.0, None, -1.0, float("nan"), float("inf"), 1.0000001]
     trials = [trial("smooth", chance.randrange(4), chance.random()) for _ in range(rows)]
-    trials += [trial("Smooth", chance.randrange(4), chance.choice([0.0, -0.0, 0.5, 0.5, 1.0, *failed])) for _ in range(rows)]
+    trials += [trial("Smooth", chance.randrange(4), chance.choice(tied_or_failed)) for _ in range(rows)]
     trials += [trial("constant", chance.randrange(3), 0.3) for _ in range(40)]
     trials += [trial("failed", 0, None), {"id_cxc": 1, "modelo": "", "fold": 7, "score": 0.25}]
     return {

@@ -80,8 +80,7 @@ def test_auc(spark, data_dir):
 
 def test_auc_of_crowded_tied_and_unbalanced_scores(spark):
     scored = spark.range(60_000).selectExpr("int(id % 50 = 0) AS label", "(rand(1) + 0.3 * label) / 1.3 AS raw")
-    variants = scored.selectExpr(
-        "label", "stack(3, 'crowded', 0.7 + raw * 1e-9, 'tied', round(raw * 2) / 2, 'perfect', double(label)) AS (modelo, score)"
-    )
+    models = "'crowded', 0.7 + raw * 1e-9, 'tied', round(raw * 2) / 2, 'perfect', double(label)"
+    variants = scored.selectExpr("label", f"stack(3, {models}) AS (modelo, score)")
     exact = evaluation.roc_auc(variants, ["modelo"]).collect()
     assert_close_areas(evaluation.approx_roc_auc(variants, ["modelo"]).collect(), exact)

@@ -18,7 +18,8 @@ FROM {sql.OPEN_ITEMS} AS item JOIN {sql.LATEST_MESSAGES} AS later USING (id_cxc)
 WHERE later.fecha_corte > item.fecha_corte"""
 
 OBSERVED_SHARES = f"""
-SELECT item.id_cxc, if(later.paid IS NULL, NULL, least(greatest((later.paid - item.paid) / item.owed, 0), 1)) AS observed_share
+SELECT item.id_cxc,
+    if(later.paid IS NULL, NULL, least(greatest((later.paid - item.paid) / item.owed, 0), 1)) AS observed_share
 FROM {sql.RECEIVABLES} AS item
 LEFT JOIN {sql.LATEST_MESSAGES} AS later ON later.id_cxc = item.id_cxc AND later.fecha_corte > item.fecha_corte
 WHERE item.paid > 0 AND item.owed > 0"""
@@ -34,13 +35,19 @@ def test_recalibration_maximises_the_likelihood_of_the_single_rows(spark, reques
     residual = rows.settled - 1 / (1 + np.exp(-fit.intercept - fit.slope * log_odds))
     assert fit.n_cxc == len(rows)
     assert (residual.sum(), residual @ log_odds) == pytest.approx((0, 0), abs=1e-8)
-    assert (fit.brier_before, fit.brier_after) == pytest.approx((((before - rows.settled) ** 2).mean(), (residual**2).mean()))
+    assert fit.brier_before == pytest.approx(((before - rows.settled) ** 2).mean())
+    assert fit.brier_after == pytest.approx((residual**2).mean())
 
 
 @pytest.mark.parametrize(
     "outcomes",
-    [[], [("0.2", 1), ("0.7", 1)], [("0.5", 0), ("0.5", 1)], [("0.2", 1), ("0.7", 0)], [("0", 1), ("0.0001", 0), ("1", 1)]],
-    ids=["no rows", "one class", "one probability", "separated", "separated once clipped"],
+    [
+        pytest.param([], id="no rows"),
+        pytest.param([("0.2", 1), ("0.7", 1)], id="one class"),
+        pytest.param([("0.5", 0), ("0.5", 1)], id="one probability"),
+        pytest.param([("0.2", 1), ("0.7", 0)], id="separated"),
+        pytest.param([("0", 1), ("0.0001", 0), ("1", 1)], id="separated once clipped"),
+    ],
 )
 def test_recalibration_without_a_unique_optimum(spark, tmp_path, outcomes):
     data_dir = write_data_folder(
@@ -65,7 +72,8 @@ def test_further_recovery(spark, request, folder):
     assert len(held) == held.observed_share.count() == math.ceil(n_observed / 5)
     if n_observed >= 1000:
         baseline = rows[~rows.in_holdout].observed_share.mean()
-        assert ((held.predicted_share - held.observed_share) ** 2).mean() < ((baseline - held.observed_share) ** 2).mean()
+        error = ((held.predicted_share - held.observed_share) ** 2).mean()
+        assert error < ((baseline - held.observed_share) ** 2).mean()
 
 
 @pytest.mark.parametrize(("n_observed", "predicted"), [(0, 0), (1, 0), (2, 0.5), (6, 0.5)])

@@ -57,7 +57,8 @@ def test_publishing_twice_leaves_the_same_complete_outputs(spark, odd, outputs):
 
 
 @pytest.mark.parametrize(
-    ("second_row", "strict", "check"), [(receivable(2, 100, 120), True, "rate_range"), (receivable(1), False, "id_unique")]
+    ("second_row", "strict", "check"),
+    [(receivable(2, 100, 120), True, "rate_range"), (receivable(1), False, "id_unique")],
 )
 def test_an_invalid_wide_table_is_not_exported(spark, outputs, second_row, strict, check):
     with pytest.raises(ValidationError, match=check):
@@ -134,7 +135,7 @@ def test_the_model_job_writes_all_its_outputs(odd, outputs):
 def test_rescoring_moves_only_rows_whose_predictors_changed(spark, outputs):
     ledger = frame(spark, [receivable(number, 100, 100 * (number % 2), num_cta=number % 50) for number in range(200)])
     # Account 0 pays everything, account 1 bounces everything, and a new account appears.
-    messages = [message(number, number, 100, 100 * (1 - number % 2), num_cta=number % 50) for number in range(200) if number % 50 < 2]
+    messages = [message(n, n, 100, 100 * (1 - n % 2), num_cta=n % 50) for n in range(200) if n % 50 < 2]
     feed = frame(spark, [*messages, message(200, 200, num_cta=99, descri_cod_trn="UNSEEN")], schemas.FEED)
     with pytest.raises(MissingInputError, match="model"):
         rescore_portfolio(ledger, feed, outputs)

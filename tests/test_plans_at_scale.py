@@ -31,7 +31,9 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("query", [*ROW_LEVEL_QUERIES, portfolio.amount_histogram, trials.roc_auc, trials.score_density])
+@pytest.mark.parametrize(
+    "query", [*ROW_LEVEL_QUERIES, portfolio.amount_histogram, trials.roc_auc, trials.score_density]
+)
 def test_no_python_on_rows_and_no_cross_join(spark, small_dir, plan_of, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
 
@@ -71,8 +73,9 @@ def test_splitting_shuffles_no_row(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(modelling.stratified_folds(spark, small_dir))
 
 
-def test_account_totals_are_computed_once_for_hot_and_other_accounts(spark, small_dir, plan_of, as_if_large):
-    wide = ledger.wide_table(spark, small_dir)
-    wide.collect()
-    final_plan = plan_of(wide, "simple").partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 2
+def test_the_ledger_is_shuffled_only_if_its_accounts_are_too_many_to_broadcast(spark, small_dir, plan_of, request):
+    plan = plan_of(ledger.wide_table(spark, small_dir), "simple")
+    assert re.findall(r"Exchange hashpartitioning.*\n\W*(\w+)", plan) == ["HashAggregate"]
+    request.getfixturevalue("as_if_large")
+    plan = plan_of(ledger.wide_table(spark, small_dir), "simple")
+    assert (plan.count("Exchange hashpartitioning"), plan.count("FileScan")) == (2, 1)

@@ -34,8 +34,8 @@ def test_hot_cold_null_and_unknown_keys_get_their_own_values(spark, key_type, co
 
 
 def test_a_scattered_hot_row_ignores_the_key_it_lands_on(spark):
-    rows = spark.range(30).selectExpr("id AS id_cxc", "7L AS key")
-    decoys = rows.selectExpr("xxhash64(id_cxc) AS key", "1L AS size", "'decoy' AS name")
+    rows = spark.range(100, 130).selectExpr("id AS id_cxc", "7L AS key")
+    decoys = rows.selectExpr("id_cxc AS key", "1L AS size", "'decoy' AS name")
     groups = decoys.union(small_table(spark, [(7, 30, None)], "key bigint, size bigint, name string"))
     attached = attach_group_values(rows, groups, ["key"], size="size")
     assert attached.select("size", "name").collect() == [(30, None)] * 30

@@ -94,8 +94,9 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, tmp_path):
 
     with pytest.raises(ValidationError, match="2 rows"):
         table.replace(pairs(spark, {2: 2, 3: 3}), check=refuse)
+    interrupted = spark.range(100).selectExpr("id AS key", "if(id = 99, raise_error('power cut'), 7) AS value")
     with pytest.raises(Exception, match="power cut"):
-        table.upsert(spark.range(100).selectExpr("id AS key", "if(id = 99, raise_error('power cut'), 7) AS value"), "key")
+        table.upsert(interrupted, "key")
     assert table.read().collect() == [(1, 1)]
 
 
