@@ -108,18 +108,21 @@ class GradientBoosting:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        set_aside = holdout(training.vectors, Fraction(1, 10), self.seed + 1, by="int(label)")
         boosting = GBTClassifier(
             maxIter=self.max_trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_rows_per_leaf,
             maxBins=self.bins,
-            validationIndicatorCol="set_aside",
             validationTol=self.min_improvement,
             seed=self.seed,
         )
-        return PipelineModel([boosting.fit(training.vectors.withColumn("set_aside", set_aside))])
+        if not training.has_both_labels:
+            # The first tree says all there is to say, and there may be no row to spare.
+            return PipelineModel([boosting.setMaxIter(1).fit(training.vectors)])
+        set_aside = holdout(training.vectors, Fraction(1, 10), self.seed + 1, by="int(label)")
+        rows = training.vectors.withColumn("set_aside", set_aside)
+        return PipelineModel([boosting.setValidationIndicatorCol("set_aside").fit(rows)])
 
 
 BOOSTING = GradientBoosting()

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from duebook.operators.lookup import as_lookup_table, attach_group_values
 from duebook.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -59,9 +60,19 @@ def with_running_totals(
 def with_row_number(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the bigint column `name`, which numbers the rows of each group from 1 without gaps."""
-    numbered = with_running_totals(rows, order_by, {name: "1"}, group_by)
-    return numbered.withColumnRenamed(f"running_{name}", name).drop(f"total_{name}")
+    """Add the bigint column `name`, which numbers the rows of each group from 1 without gaps.
+
+    A row's place in its sorted slice needs no window, so this takes one shuffle less than `with_running_totals`.
+    """
+    order = [*group_by, *order_by]
+    in_order = cut_into_slices(rows, order).sortWithinPartitions(*order)
+    placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
+
+    slice_keys = [SLICE, *group_by]
+    slices = placed.groupBy(*slice_keys).agg(F.expr("count(*) AS _rows"), F.expr("max(_place) AS _last_place"))
+    last_numbers = slices.withColumn("_last_number", F.sum("_rows").over(up_to_current_row(group_by, [SLICE])))
+    numbered = attach_group_values(placed, as_lookup_table(last_numbers), slice_keys, size="_rows", row_id="_place")
+    return numbered.selectExpr(*rows.columns, f"_last_number - (_last_place - _place) AS {name}")
 
 
 def _totals_across_slices(sliced: DataFrame, amounts: Mapping[str, str], group_by: Sequence[str]) -> DataFrame:

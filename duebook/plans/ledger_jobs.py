@@ -10,7 +10,6 @@ from duebook.operators.versions import as_initial_versions, latest_versions, sup
 from duebook.plans.outputs import Outputs
 from duebook.session import run_concurrently
 from duebook.sources import schemas
-from duebook.sources.scratch import stage
 from duebook.sources.stored_table import StoredTable
 
 INGESTED_LEDGER = "ingested_ledger"
@@ -35,8 +34,7 @@ def ingest_extracts(lines: DataFrame, outputs: Outputs) -> DataFrame:
 
     def load_accepted() -> None:
         last_id = ledger.read().selectExpr("coalesce(max(id_cxc), 0)").first()[0] if ledger.exists() else 0
-        new = stage(not_yet_in(ledger, accepted_lines(parsed)))
-        numbered = with_row_number(new, "id_cxc", ["file_name", "line_no"])
+        numbered = with_row_number(not_yet_in(ledger, accepted_lines(parsed)), "id_cxc", ["file_name", "line_no"])
         rows = numbered.withColumn("id_cxc", F.col("id_cxc") + last_id).selectExpr(*schemas.INGESTED_LEDGER.names)
         ledger.append(rows, partition_by=schemas.SNAPSHOT_COLUMNS)
 

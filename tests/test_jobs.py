@@ -54,6 +54,7 @@ def test_publishing_twice_leaves_the_same_complete_outputs(spark, odd, outputs):
     assert read_export(outputs.report_path("field_coverage"))[0]["total"] == str(published.count())
     assert read_export(outputs.report_path("perfil_general"))[0]["total_registros"] == str(odd.ledger().count())
     assert (len(names_in(outputs, "charts")), len(names_in(outputs, "reports"))) == (7, 10)
+    assert len(list(Path(outputs.path).glob("reports/*/*.csv"))) == 10
 
 
 @pytest.mark.parametrize(

@@ -68,9 +68,17 @@ def test_running_totals_equal_those_of_a_plain_window(spark):
     assert sorted(totals.collect()) == sorted(expected.collect())
 
 
-def test_ranking_spreads_a_value_that_half_of_the_rows_share(spark):
+def test_row_numbers_equal_those_of_a_plain_window(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 70, 30), 0) AS grp", "hash(id) % 10 AS amount")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY grp ORDER BY amount, id)")
+    assert sorted(with_row_number(rows, "number", ["amount", "id"], ["grp"]).collect()) == sorted(expected.collect())
+
+
+def test_ranking_spreads_a_value_that_half_of_the_rows_share(spark, monkeypatch):
+    monkeypatch.setattr("duebook.operators.lookup.MAX_HOT_KEYS", 8)
     rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 0, id) AS value")
     assert largest_task_share(with_row_number(rows, "rank", ["value", "id"])) < 0.2
+    assert largest_task_share(with_running_totals(rows, ["value", "id"], {"value": "value"})) < 0.2
 
 
 @pytest.mark.parametrize(
