@@ -31,14 +31,15 @@ class Selection:
 class Experiment:
     """The feature table with its holdout and folds. The holdout is never trained on and never decides anything.
 
-    `rows` has the feature columns, `fold` and `in_holdout`.
+    `rows` has the feature columns, `fold` and `in_holdout`. The attribute `in_holdout` tells that of any receivable.
     """
 
     def __init__(self, receivables: DataFrame, seed: int = SEED):
         self._spark = receivables.sparkSession
         features = stage(model_features(receivables))
-        folded = features.withColumn("fold", holdout_and_folds(features, seed=seed))
-        self.rows = folded.withColumn("in_holdout", F.col("fold") == HOLDOUT_FOLD)
+        fold = holdout_and_folds(features, seed=seed)
+        self.in_holdout = fold == HOLDOUT_FOLD
+        self.rows = features.withColumns({"fold": fold, "in_holdout": self.in_holdout})
         self._models: dict[tuple[Candidate, Predictors], PaymentModel] = {}
         self._locks: dict[tuple[Candidate, Predictors], Lock] = {}
 

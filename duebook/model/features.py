@@ -5,6 +5,7 @@ predictors. For the same reason its account's history leaves the receivable itse
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class Predictors:
     def names(self) -> list[str]:
         return [*self.numeric, *self.one_hot, self.target_encoded]
 
-    def without_history(self) -> "Predictors":
+    def without_history(self) -> Self:
         return replace(self, numeric=tuple(name for name in self.numeric if name not in HISTORY))
 
 
@@ -66,22 +67,23 @@ def model_features(receivables: DataFrame, totals: DataFrame | None = None) -> D
 
 def with_model_features(receivables: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Add the logarithm of the billed amount, and the history of the other rows of each receivable's account."""
-    rows = attach_group_values(receivables, totals or history_totals(receivables), ["num_cta"], size="account_rows")
+    if totals is None:
+        totals = history_totals(receivables)
+    rows = attach_group_values(receivables, totals, ["num_cta"], size="account_rows")
     return _with_predictors(
         rows, "account_rows - 1", "account_settled - pagado_total", "account_rates - tasa_recuperacion"
     )
 
 
-def message_features(messages: DataFrame, ledger_totals: DataFrame) -> DataFrame:
-    """`feed_seq` and the features that each message would have as the only extra row of the ledger.
+def newcomer_features(newcomers: DataFrame, ledger_totals: DataFrame, row_id: str = "id_cxc") -> DataFrame:
+    """Add the features that each of these receivables would have as the only extra row of a ledger.
 
-    `ledger_totals` are the ledger's `history_totals`. Messages never enter each other's history.
+    `ledger_totals` are that ledger's `history_totals`. Newcomers never enter each other's history.
     """
-    rows = attach_group_values(messages, ledger_totals, ["num_cta"], size="account_rows", row_id="feed_seq")
+    rows = attach_group_values(newcomers, ledger_totals, ["num_cta"], size="account_rows", row_id=row_id)
     # As for a ledger row, an undefined rate of its own leaves the mean rate of the others unknown.
     other_rates = "if(tasa_recuperacion IS NULL, NULL, coalesce(account_rates, 0))"
-    described = _with_predictors(rows, "coalesce(account_rows, 0)", "account_settled", other_rates)
-    return described.selectExpr("feed_seq", *FEATURE_COLUMNS)
+    return _with_predictors(rows, "coalesce(account_rows, 0)", "account_settled", other_rates)
 
 
 def label_rate(features: DataFrame) -> DataFrame:

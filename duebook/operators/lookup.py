@@ -55,11 +55,16 @@ def attach_group_values(
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is in `wanted`, which holds nothing but the key columns. Null keys match each other.
+    """The rows whose key is in `wanted`, which holds nothing but the key column. Null keys match each other.
 
-    `wanted` is measured first. If it is small enough to broadcast, `rows` is only scanned and never shuffled. If not,
-    both sides are shuffled, and adaptive execution splits the partition of a hot key.
+    The range of the keys is pushed into the scan of `rows`, which then skips files and row groups outside it. If
+    `wanted` is small enough to broadcast, `rows` is never shuffled. If not, both sides are, and adaptive execution
+    splits the partition of a hot key.
     """
+    if not _is_plainly_small(rows):
+        (key,) = wanted.columns
+        low, high, has_null = wanted.selectExpr(f"min({key})", f"max({key})", f"any({key} IS NULL)").first()
+        rows = rows.where(F.col(key).between(low, high) | (F.isnull(key) & F.lit(bool(has_null))))
     return _filter_by_keys(rows, wanted, "left_semi")
 
 
@@ -69,9 +74,10 @@ def rows_without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    listed = _prefixed(keys, "_listed_")
+    (key,) = keys.columns
+    listed = keys.toDF("_listed")
     listed = F.broadcast(listed) if _fits_broadcast(keys) else listed.distinct()
-    return rows.join(listed, F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys.columns)), how)
+    return rows.join(listed, F.expr(f"{key} <=> _listed"), how)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

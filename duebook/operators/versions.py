@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import cutoff_date
+from duebook.operators.lookup import rows_with_keys, rows_without_keys
+from duebook.sources.scratch import stage
 
+VERSION = ("id_cxc", "fecha_corte", "feed_seq")
 DEBT_IDENTITY = ("num_cta", "cod_trn", "f_creacion", "vlr_original")
 
 
@@ -24,7 +27,7 @@ def with_cutoff(rows: DataFrame) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """The current version of each receivable among rows that have `id_cxc`, `fecha_corte` and `feed_seq`.
+    """The current version of each receivable among rows that have the columns `VERSION`.
 
     Spark applies the filter on the rank before the shuffle too, so each task sends one row per receivable.
     """
@@ -32,26 +35,27 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def merge_versions(ledger: DataFrame, feed: DataFrame) -> DataFrame:
-    """The ledger as it stands once the feed is merged in, with the `feed_seq` of each winning message."""
-    versions = as_initial_versions(ledger).unionByName(feed.drop("sent_at"))
-    return latest_versions(with_cutoff(versions)).drop("fecha_corte")
+def superseding(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """For each receivable, the latest of the delivered versions, if that is newer than all the known ones.
 
+    The struct `replaced` holds the known version that gives way, and is null for a new receivable.
+    """
+    current = latest_versions(rows_with_keys(known, delivered.select("id_cxc")))
+    paired = latest_versions(delivered).join(current.selectExpr("id_cxc", "struct(*) AS replaced"), "id_cxc", "left")
+    is_newer = "struct(fecha_corte, feed_seq) > struct(replaced.fecha_corte, replaced.feed_seq)"
+    return paired.where(f"replaced IS NULL OR {is_newer}")
 
-def superseding(delivered: DataFrame, current: DataFrame) -> DataFrame:
-    """The delivered versions that are newer than the current ones; each input has at most one row per receivable.
 
-    The struct `replaced` holds the version that gives way, and is null for a new receivable.
-    """
-    stored = current.selectExpr("id_cxc", "struct(*) AS replaced")
-    return delivered.join(stored, "id_cxc", "left").where(
-        "replaced IS NULL OR struct(fecha_corte, feed_seq) > struct(replaced.fecha_corte, replaced.feed_seq)"
-    )
+def merge_versions(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ledger as it stands once the feed is merged in, with the `feed_seq` of each winning message."""
+    initial = as_initial_versions(ledger)
+    winners = stage(superseding(with_cutoff(feed), with_cutoff(initial).select(*VERSION)).select(*initial.columns))
+    return rows_without_keys(initial, winners.select("id_cxc")).union(winners)
 
 
 def with_later_version(receivables: DataFrame, feed: DataFrame) -> DataFrame:
     """Add the struct `later`: the amounts that the feed last reports, if it does so for a later cut-off, else null."""
-    reported = with_cutoff(feed).select("id_cxc", "fecha_corte", "feed_seq", "vlr_pagado", "vlr_pendiente_pago")
+    reported = with_cutoff(feed).select(*VERSION, "vlr_pagado", "vlr_pendiente_pago")
     latest = latest_versions(reported).selectExpr(
         "id_cxc", "struct(fecha_corte, vlr_pagado, vlr_pendiente_pago) AS later"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.operators.extracts import accepted_lines, parse_lines, rejected_lines
 from duebook.operators.lookup import rows_with_keys
 from duebook.operators.ordering import with_row_number
-from duebook.operators.versions import as_initial_versions, latest_versions, superseding, with_cutoff
+from duebook.operators.versions import VERSION, as_initial_versions, latest_versions, superseding, with_cutoff
 from duebook.plans.outputs import Outputs
 from duebook.session import run_concurrently
 from duebook.sources import schemas
@@ -56,8 +56,8 @@ def upsert_ledger(initial: DataFrame, feed: DataFrame, outputs: Outputs) -> Data
 
 def merge_feed(table: StoredTable, feed: DataFrame) -> None:
     """Write those of the feed's versions into a stored ledger that are newer than what it holds."""
-    winners = latest_versions(with_cutoff(feed))
     if table.exists():
-        stored = with_cutoff(table.lookup(feed.select("id_cxc")))
-        winners = superseding(winners, stored.select("id_cxc", "fecha_corte", "feed_seq"))
+        winners = superseding(with_cutoff(feed), with_cutoff(table.read()).select(*VERSION))
+    else:
+        winners = latest_versions(with_cutoff(feed))
     table.upsert(winners.selectExpr(*schemas.VERSIONED_LEDGER.names), key="id_cxc")

@@ -75,10 +75,11 @@ def risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(risk.risk_measures(scored_receivables(spark, data_dir)))
 
 
-RISK_MEASURES_SQL = f"""
-SELECT dimension, category, count(*) AS n_open, sum(owed) / 100 AS saldo, sum(expected) / 100 AS esperado,
+_RISK_MEASURES = """count(*) AS n_open, sum(owed) / 100 AS saldo, sum(expected) / 100 AS esperado,
     sum(at_risk) / 100 AS en_riesgo, 100 * sum(at_risk) / sum(owed) AS pct_en_riesgo,
-    sum(chance * owed) / sum(10000 * owed) AS prob_ponderada
+    sum(chance * owed) / sum(10000 * owed) AS prob_ponderada"""
+RISK_MEASURES_SQL = f"""
+SELECT dimension, category, {_RISK_MEASURES}
 FROM (SELECT *, NULL::VARCHAR AS total FROM {sql.OPEN_ITEMS})
 UNPIVOT INCLUDE NULLS (category FOR dimension IN (total, banda_probabilidad, producto, rango_monto, tipo_transaccion))
 GROUP BY ALL"""
@@ -89,9 +90,15 @@ def risk_composition_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(risk.risk_by(scored_receivables(spark, data_dir), ["banda_probabilidad"]))
 
 
-RISK_COMPOSITION_BY_BAND_SQL = f"""
-SELECT category AS banda_probabilidad, * EXCLUDE (dimension, category)
-FROM ({RISK_MEASURES_SQL}) WHERE dimension = 'banda_probabilidad'"""
+RISK_COMPOSITION_BY_BAND_SQL = f"SELECT banda_probabilidad, {_RISK_MEASURES} FROM {sql.OPEN_ITEMS} GROUP BY ALL"
+
+
+def ageing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open balance and its value at risk by product and age band, which shows whether old debt is riskier."""
+    return as_doubles(risk.risk_by(scored_receivables(spark, data_dir), ["producto", "rango_antiguedad"]))
+
+
+AGEING_REPORT_SQL = f"SELECT producto, rango_antiguedad, {_RISK_MEASURES} FROM {sql.OPEN_ITEMS} GROUP BY ALL"
 
 
 def collection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +163,12 @@ def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalibrate(scored_receivables(spark, data_dir), DataFolder(spark, data_dir).feed())
 
 
+LATER_OUTCOMES_SQL = f"""
+SELECT chance / 10000 AS probability, later.pagado_total AS settled
+FROM {sql.OPEN_ITEMS} AS item JOIN {sql.LATEST_MESSAGES} AS later USING (id_cxc)
+WHERE later.fecha_corte > item.fecha_corte"""
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How receivables and their balances moved between payment statuses with the new snapshots."""
     messages = describe_receivables(DataFolder(spark, data_dir).feed())

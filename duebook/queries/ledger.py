@@ -44,6 +44,13 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_distinct_accounts(DataFolder(spark, data_dir).ledger())
 
 
+EXACT_DISTINCT_ACCOUNTS_SQL = f"""
+SELECT dimension, category, count(*) AS n_cxc, count(DISTINCT num_cta) AS n_accounts
+FROM (SELECT num_cta, NULL::VARCHAR AS total, cod_trn::VARCHAR AS cod_trn, fecha_corte::VARCHAR AS fecha_corte
+      FROM {sql.RECEIVABLES})
+UNPIVOT INCLUDE NULLS (category FOR dimension IN (total, cod_trn, fecha_corte)) GROUP BY ALL"""
+
+
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ledger rows break each of the six audit rules."""
     return quality.quality_audit(DataFolder(spark, data_dir).ledger())

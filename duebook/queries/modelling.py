@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.model import explanation, features, sampling
+from duebook.model import explanation, features, leakage, sampling
 from duebook.model.classifiers import BOOSTING, Candidate, Logistic, RandomForest
 from duebook.model.encoders import OneHot, Scaler, TargetEncoder, encode_out_of_fold
 from duebook.model.experiment import Experiment
@@ -105,7 +105,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger_rows = spread_receivables(spark, data_dir)
     totals = features.history_totals(ledger_rows)
     training = stage(features.model_features(ledger_rows, totals).select(LABEL, *ALL_PREDICTORS.names))
-    messages = features.message_features(distinct_messages(spark, data_dir), totals)
+    messages = features.newcomer_features(distinct_messages(spark, data_dir), totals, row_id="feed_seq")
     return Preprocessing.fit(training).transform(messages, row_id="feed_seq").select("feed_seq", "features")
 
 
@@ -175,6 +175,11 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(Experiment(spread_receivables(spark, data_dir)).history_ablation())
 
 
+def history_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted trees' holdout quality as usually measured, and as it is when the holdout is in nobody's history."""
+    return leakage.history_leakage(spread_receivables(spark, data_dir))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receivable's probability under freshly boosted trees, and under the same model once saved and loaded."""
     experiment = Experiment(spread_receivables(spark, data_dir))
@@ -199,6 +204,14 @@ def partial_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_further_recovery(receivables(spark, data_dir), DataFolder(spark, data_dir).feed())
 
 
+OBSERVED_RECOVERY_SQL = f"""
+SELECT item.id_cxc,
+    if(later.paid IS NULL, NULL, least(greatest((later.paid - item.paid) / item.owed, 0), 1)) AS observed_share
+FROM {sql.RECEIVABLES} AS item
+LEFT JOIN {sql.LATEST_MESSAGES} AS later ON later.id_cxc = item.id_cxc AND later.fecha_corte > item.fecha_corte
+WHERE item.paid > 0 AND item.owed > 0"""
+
+
 def _fit_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
     experiment = Experiment(spread_receivables(spark, data_dir))
     return experiment.fit(candidate).score(experiment.rows).select("id_cxc", LABEL, "in_holdout", "score")

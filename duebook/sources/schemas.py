@@ -49,6 +49,7 @@ SOURCE_RECORD = schema_of(
     month=INT,
     day=INT,
 )
+AMOUNT_COLUMNS = ("vlr_original", "vlr_pagado", "vlr_pendiente_pago")
 SNAPSHOT_COLUMNS = ("year", "month", "day")
 
 RECEIVABLE_ID = StructField("id_cxc", LONG)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import payments
-from duebook.model.features import LABEL, history_totals, message_features
+from duebook.model.features import LABEL, history_totals, newcomer_features
 from duebook.model.payment_model import PaymentModel
 from duebook.operators.lookup import rows_with_keys
 from duebook.operators.quality import AUDIT_COUNTS
@@ -76,8 +76,8 @@ def score_new_receivables(messages: DataFrame, ledger: DataFrame, model_path: st
     def append_scores(batch: DataFrame) -> None:
         known = rows_with_keys(ledger, batch.select("id_cxc"))
         new = _first_deliveries(batch.join(known, "id_cxc", "left_anti"), table)
-        scored = model.score(message_features(describe_receivables(new), history), row_id="feed_seq")
-        estimated = scored.withColumns(payments.money_estimates())
+        features = newcomer_features(describe_receivables(new), history, row_id="feed_seq")
+        estimated = model.score(features, row_id="feed_seq").withColumns(payments.money_estimates())
         table.upsert(estimated.select("feed_seq", "id_cxc", LABEL, *SCORE_COLUMNS.names), key="feed_seq")
 
     return FeedJob(messages, append_scores, table)

@@ -4,16 +4,10 @@ import numpy as np
 import pytest
 
 from duebook.operators import evaluation, profile, summary
-from duebook.queries import ledger, portfolio, sql_parts, trials
+from duebook.queries import ledger, portfolio, trials
 from tests.builders import described, receivable
 from tests.comparison import assert_same_table, run_duckdb
 
-EXACT_ACCOUNTS = f"""
-SELECT dimension, category, count(*) AS n_cxc, count(DISTINCT num_cta) AS n_accounts
-FROM (SELECT num_cta, NULL::VARCHAR AS total, cod_trn::VARCHAR AS cod_trn, fecha_corte::VARCHAR AS fecha_corte
-      FROM {sql_parts.RECEIVABLES})
-UNPIVOT INCLUDE NULLS (category FOR dimension IN (total, cod_trn, fecha_corte)) GROUP BY ALL"""
-
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -22,7 +16,7 @@ def data_dir(request) -> str:
 
 def test_distinct_accounts(spark, data_dir):
     estimates = {row[:2]: row for row in ledger.approx_distinct_accounts(spark, data_dir).collect()}
-    exact = run_duckdb(EXACT_ACCOUNTS, data_dir).to_pylist()
+    exact = run_duckdb(ledger.EXACT_DISTINCT_ACCOUNTS_SQL, data_dir).to_pylist()
     assert len(estimates) == len(exact)
     for truth in exact:
         estimate = estimates[truth["dimension"], truth["category"]]

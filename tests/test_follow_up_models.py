@@ -6,30 +6,17 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from duebook.queries import sql_parts as sql
-from duebook.queries.exposure import score_recalibration
-from duebook.queries.modelling import partial_recovery_model
+from duebook.queries.exposure import LATER_OUTCOMES_SQL, score_recalibration
+from duebook.queries.modelling import OBSERVED_RECOVERY_SQL, partial_recovery_model
 from tests.builders import message, receivable, write_data_folder
 from tests.comparison import assert_same_table, run_duckdb
 
-LATER_OUTCOMES = f"""
-SELECT chance / 10000 AS probability, later.pagado_total AS settled
-FROM {sql.OPEN_ITEMS} AS item JOIN {sql.LATEST_MESSAGES} AS later USING (id_cxc)
-WHERE later.fecha_corte > item.fecha_corte"""
-
-OBSERVED_SHARES = f"""
-SELECT item.id_cxc,
-    if(later.paid IS NULL, NULL, least(greatest((later.paid - item.paid) / item.owed, 0), 1)) AS observed_share
-FROM {sql.RECEIVABLES} AS item
-LEFT JOIN {sql.LATEST_MESSAGES} AS later ON later.id_cxc = item.id_cxc AND later.fecha_corte > item.fecha_corte
-WHERE item.paid > 0 AND item.owed > 0"""
-
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_recalibration_maximises_the_likelihood_of_the_single_rows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     (fit,) = score_recalibration(spark, data_dir).collect()
-    rows = run_duckdb(LATER_OUTCOMES, data_dir).to_pandas()
+    rows = run_duckdb(LATER_OUTCOMES_SQL, data_dir).to_pandas()
     before = rows.probability.clip(0.0001, 0.9999)
     log_odds = np.log(before / (1 - before))
     residual = rows.settled - 1 / (1 + np.exp(-fit.intercept - fit.slope * log_odds))
@@ -65,7 +52,7 @@ def test_recalibration_without_a_unique_optimum(spark, tmp_path, outcomes):
 def test_further_recovery(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result = partial_recovery_model(spark, data_dir)
-    assert_same_table(result.select("id_cxc", "observed_share"), run_duckdb(OBSERVED_SHARES, data_dir))
+    assert_same_table(result.select("id_cxc", "observed_share"), run_duckdb(OBSERVED_RECOVERY_SQL, data_dir))
     rows = result.toPandas()
     held, n_observed = rows[rows.in_holdout], rows.observed_share.count()
     assert rows.predicted_share.between(0, 1).all()

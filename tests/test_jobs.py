@@ -19,13 +19,14 @@ from duebook.plans.payment_model_job import rescore_portfolio, train_and_score
 from duebook.plans.reports import METRICS_REPORT, export_kpis
 from duebook.plans.wide_table_job import publish_wide_table, refresh_wide_table
 from duebook.queries import jobs
+from duebook.queries.common import as_doubles
 from duebook.sources import schemas
 from duebook.sources.commit_log import CommitLog
 from duebook.sources.csv_files import write_csv
 from duebook.sources.inputs import DataFolder
 from duebook.sources.stored_table import StoredTable
 from tests.builders import column, frame, message, read_export, receivable
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_duckdb
 from tests.model_checks import TINY_BOOSTING, TINY_CANDIDATES, pairwise_auc
 from tests.odd_data import SOUND_LINE
 
@@ -83,9 +84,9 @@ def test_merging_does_not_depend_on_batches_or_their_order(odd, outputs):
     for batch in ("feed_seq >= 390", "feed_seq >= 200", "feed_seq < 10", "feed_seq < 250", "true"):
         ledger = upsert_ledger(odd.ledger(), odd.feed().where(batch), outputs)
         wide = refresh_wide_table(odd.feed().where(batch), outputs)
-    merged = merge_versions(odd.ledger(), odd.feed())
-    assert_same_table(ledger, merged)
-    assert_same_table(wide, build_wide_table(merged))
+    assert_same_table(as_doubles(ledger), run_duckdb(jobs.LEDGER_UPSERT_JOB_SQL, odd.path))
+    assert_same_table(as_doubles(wide), run_duckdb(jobs.WIDE_TABLE_REFRESH_JOB_SQL, odd.path))
+    assert_same_table(merge_versions(odd.ledger(), odd.feed()), ledger)
     assert len(read_export(outputs.report_path("integrity_checks"))) == 4
 
 

@@ -1,6 +1,7 @@
 """Trained models, with their production settings unless a test says otherwise."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from duebook.model import encoders
 from duebook.model.classifiers import CANDIDATES, Logistic, RandomForest
 from duebook.model.experiment import Experiment
 from duebook.model.features import ALL_PREDICTORS, model_features
+from duebook.model.leakage import history_leakage
 from duebook.model.payment_model import PaymentModel
 from duebook.model.preprocessing import Preprocessing, TrainingSet
 from duebook.operators.evaluation import CONFUSION_COUNTS
@@ -76,6 +78,14 @@ def test_account_history_adds_to_the_auc(spark, small_dir):
     assert 0.05 <= result.gain == pytest.approx(result.auc_con_historial_loo - result.auc_sin_historial_loo)
 
 
+def test_the_leakage_check_sees_through_labels_that_are_pure_chance(spark):
+    chance = random.Random(3)
+    rows = [receivable(number, 100, chance.choice([0, 100])) for number in range(2000)]
+    quality = {row.history: row for row in history_leakage(described(spark, rows), TINY_BOOSTING).collect()}
+    assert quality["whole_ledger"].n_holdout == quality["training_rows"].n_holdout == 400
+    assert (quality["whole_ledger"].auc, quality["training_rows"].auc) == (1, 0.5)
+
+
 def test_history_matters_most_and_the_calendar_little(spark, small_dir):
     ranked = modelling.predictor_importance(spark, small_dir).toPandas().set_index("predictor").sort_values("ranking")
     assert set(ranked.index) == set(ALL_PREDICTORS.names)

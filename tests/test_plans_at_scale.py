@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from duebook.operators.lookup import rows_with_keys
 from duebook.queries import exposure, ledger, modelling, portfolio, trials
+from duebook.sources.inputs import DataFolder
 
 ROW_LEVEL_QUERIES = [
     ledger.wide_table,
@@ -69,6 +71,11 @@ def test_open_items_are_filtered_in_the_scan(spark, small_dir, plan_of):
     assert "GreaterThan(vlr_pendiente_pago,0.00)" in plan_of(exposure.exposure_by_band(spark, small_dir))
 
 
+def test_a_lookup_in_a_large_table_scans_only_the_range_of_its_keys(spark, small_dir, plan_of, as_if_large):
+    found = rows_with_keys(DataFolder(spark, small_dir).ledger(), spark.range(20, 23).toDF("id_cxc"))
+    assert "GreaterThanOrEqual(id_cxc,20), LessThanOrEqual(id_cxc,22)" in plan_of(found)
+
+
 def test_splitting_shuffles_no_row(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(modelling.stratified_folds(spark, small_dir))
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from duebook.errors import MissingInputError, SchemaError, ValidationError
+from duebook.operators.accounts import build_wide_table
 from duebook.session import small_table
 from duebook.sources import schemas, stored_table
 from duebook.sources.commit_log import CommitLog
@@ -47,6 +48,15 @@ def test_other_programs_read_the_csv_export_unchanged(spark, tmp_path):
     assert {row["vlr_original"] for row in exported} == {"12345678901.20"}
 
 
+def test_dates_of_any_century_survive_storage_and_export(spark, tmp_path):
+    days = [10101, 9990228, 15821010, 18991231, 99991231]
+    wide = build_wide_table(frame(spark, [receivable(day, 100, 50, f_creacion=day, f_ultimo_pago=day) for day in days]))
+    table = StoredTable(spark, f"{tmp_path}/table")
+    table.replace(wide)
+    write_csv(table.read(), f"{tmp_path}/export")
+    assert_same_table(read_csv(spark, f"{tmp_path}/export", schemas.WIDE_TABLE), wide)
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     write_csv(frame(spark, [receivable(1), receivable(2)]).repartition(2), str(tmp_path))
     write_csv(frame(spark, [receivable(3)]), str(tmp_path))
