@@ -48,6 +48,19 @@ class Logistic:
         return PipelineModel([regression.fit(training.vectors)])
 
 
+class _Grove(RandomForestClassificationModel):
+    """PySpark builds a Python object for every tree of a new forest, which takes seconds, unless this is a property."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """A random forest whose trees grow in groves, each bootstrapping from its own random share of the rows.
@@ -73,7 +86,7 @@ class RandomForest:
         tasks = training_tasks(dealt.sparkSession, training.size // groves)
 
         def grow(grove: int) -> RandomForestClassificationModel:
-            forest = RandomForestClassifier(
+            forest = _GroveClassifier(
                 numTrees=self.trees // groves,
                 minInstancesPerNode=self.min_rows_per_leaf,
                 maxDepth=self.max_depth,
