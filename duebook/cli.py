@@ -36,10 +36,12 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "stop at an invalid row instead of setting it aside"},
     "only": {"choices": list(end_to_end_job.STAGES), "help": "run just this stage"},
     "every": {"help": "keep running at this interval, such as '5 minutes'; by default stop once caught up"},
+    "files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "statement": {"required": True, "help": "Spark SQL over ar_ledger, ar_prior_scores and the named datasets"},
     "save-as": {"help": "new CSV folder for the whole result; by default the first rows are shown"},
 }
 LEDGER = ("ledger", "ledger-format", "assign-ids")
+STREAM = ("feed", "output", "every", "files-per-batch")
 
 
 class Run:
@@ -64,7 +66,7 @@ class Run:
         return read_table(self.spark, self.args.feed, schemas.FEED)
 
     def _messages(self) -> DataFrame:
-        return read_feed_stream(self.spark, self.args.feed)
+        return read_feed_stream(self.spark, self.args.feed, self.args.files_per_batch)
 
     def _scores(self) -> DataFrame:
         return read_table(self.spark, self.args.scores, schemas.SCORES)
@@ -167,13 +169,13 @@ COMMANDS = {
     Run.refresh: ("feed", "output"),
     Run.rescore: (*LEDGER, "feed", "output"),
     Run.sql: (*LEDGER, "scores", "statement", "save-as"),
-    Run.stream_audit: ("feed", "output", "every"),
-    Run.stream_ledger: ("feed", "output", "every"),
-    Run.stream_kpis: (*LEDGER, "feed", "output", "every"),
-    Run.stream_accounts: (*LEDGER, "feed", "output", "every"),
-    Run.stream_exposure: (*LEDGER, "feed", "scores", "output", "every"),
-    Run.stream_alerts: (*LEDGER, "feed", "output", "every"),
-    Run.stream_scores: (*LEDGER, "feed", "output", "every"),
+    Run.stream_audit: STREAM,
+    Run.stream_ledger: STREAM,
+    Run.stream_kpis: (*LEDGER, *STREAM),
+    Run.stream_accounts: (*LEDGER, *STREAM),
+    Run.stream_exposure: (*LEDGER, "scores", *STREAM),
+    Run.stream_alerts: (*LEDGER, *STREAM),
+    Run.stream_scores: (*LEDGER, *STREAM),
 }
 
 

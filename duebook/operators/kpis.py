@@ -81,6 +81,22 @@ class KpiReport:
             measured = measured.withColumn("pct_cxc", rounded_ratio("100 * n_cxc", "n_portfolio", 2))
         return measured.select(*self.keys, *self.measures)
 
+    def to_stacked(self, rows: DataFrame) -> DataFrame:
+        """The report's rows, numbered in order and with the key columns that all reports share."""
+        return rows.select(
+            F.lit(self.name).alias("report"),
+            F.row_number().over(Window.orderBy(*self.order())).alias("row_no"),
+            F.expr(f"string({self.code or 'NULL'}) AS group_code"),
+            F.col(self.label).alias("group_label"),
+            *self.measures,
+        )
+
+    def from_stacked(self, stacked: DataFrame) -> DataFrame:
+        """The report's rows under their own columns again, in order and in one partition, as they go into a file."""
+        rows = stacked.where(F.col("report") == self.name).coalesce(1).sortWithinPartitions("row_no")
+        shared = ["group_code", "group_label"] if self.code else ["group_label"]
+        return rows.select(*shared, *self.measures).toDF(*self.keys, *self.measures)
+
 
 BY_TRANSACTION = KpiReport(
     "metricas_por_transaccion", "tipo_transaccion", ALL_MEASURES, code="cod_trn", largest_first="vlr_original"
@@ -100,22 +116,11 @@ BY_STATUS = KpiReport(
 REPORTS = (BY_TRANSACTION, BY_PRODUCT, BY_AMOUNT_BAND, BY_PERIOD, BY_STATUS)
 
 
-def all_reports(receivables: DataFrame) -> dict[KpiReport, DataFrame]:
-    """Every standard report from one scan: totals by all their keys at once, rolled up to each report's own."""
+def stacked_reports(receivables: DataFrame) -> DataFrame:
+    """All standard reports below each other, with null for the measures that a report lacks.
+
+    One scan gives the totals by all their keys at once, and these are rolled up to each report's own.
+    """
     finest = materialize(RECOVERY_TOTALS.of(receivables, [key for report in REPORTS for key in report.keys]))
-    return {report: report.from_totals(RECOVERY_TOTALS.roll_up(finest, report.keys)) for report in REPORTS}
-
-
-def stack_reports(reports: dict[KpiReport, DataFrame]) -> DataFrame:
-    """Put reports below each other, with rows numbered in report order and null for measures a report lacks."""
-    stacked = (
-        rows.select(
-            F.lit(report.name).alias("report"),
-            F.row_number().over(Window.orderBy(*report.order())).alias("row_no"),
-            F.expr(f"string({report.code or 'NULL'}) AS group_code"),
-            F.col(report.label).alias("group_label"),
-            *report.measures,
-        )
-        for report, rows in reports.items()
-    )
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), stacked)
+    parts = (report.to_stacked(report.from_totals(RECOVERY_TOTALS.roll_up(finest, report.keys))) for report in REPORTS)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
