@@ -30,13 +30,24 @@ def rounded_ratio(numerator: str, denominator: str, places: int, *, ties_to_even
     return F.expr(f"bround(({digits} + {cut_off}) / {10 ** (places + 1)}, {places})")
 
 
-def rounded_rate(numerator: str, denominator: str) -> Column:
-    """`rounded_ratio` to four places, made fast enough for every row. The operands may have four and two places.
+def rounded_rate(amount: str, base: str) -> Column:
+    """`rounded_ratio` to four places for two decimal(18, 2) amounts, made fast enough for every row.
 
-    Below 10^12 Spark divides them to 19 places, which is too fine to be mistaken for a half.
+    Spark divides them to 20 places, which for a base below 10^14 is too fine to be mistaken for a half. A larger base
+    keeps the quotient small enough for integer division.
     """
-    quotient = f"try_divide(try_cast({numerator} AS decimal(16, 4)), try_cast({denominator} AS decimal(14, 2)))"
-    return F.coalesce(F.expr(quotient).cast(RATE), rounded_ratio(numerator, denominator, 4).cast(RATE))
+    by_decimals = F.expr(f"try_divide({amount}, {base})").cast(RATE)
+    by_integers = F.expr(f"({amount} * 100000 div {base}) * 0.00001").cast(RATE)
+    return F.when(F.expr(f"abs({base}) < {10**14}.00"), by_decimals).otherwise(by_integers)
+
+
+def rounded_mean(total: str, count: str) -> Column:
+    """`rounded_ratio` to four places for a sum of rates over a row count, made fast enough for every row.
+
+    A sum below 10^14 is divided to 24 places, which is too fine to be mistaken for a half.
+    """
+    quotient = F.expr(f"try_divide(try_cast({total} AS decimal(18, 4)), {count})")
+    return F.coalesce(quotient.cast(RATE), rounded_ratio(total, count, 4).cast(RATE))
 
 
 def rounded_share(part: str, whole: str) -> Column:

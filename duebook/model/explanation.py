@@ -17,7 +17,8 @@ def logistic_weights(features: DataFrame) -> DataFrame:
     terms = [("intercept", None), *training.preprocessing.layout()]
     weights = [None] * len(terms)
     if training.has_both_labels:
-        (regression,) = Logistic().fit(training).stages
+        # The weight of a rare category settles long after the loss has, so the fit runs further than for scoring.
+        (regression,) = Logistic(tolerance=1e-9).fit(training).stages
         weights = [regression.intercept, *regression.coefficients.toArray().tolist()]
     rows = [(number, *term, weight) for number, (term, weight) in enumerate(zip(terms, weights, strict=True))]
     return small_table(features.sparkSession, rows, "term int, predictor string, category string, weight double")

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.rounding import rounded_rate, rounded_share
+from duebook.functions.rounding import rounded_mean, rounded_share
 from duebook.operators.accounts import account_totals
 from duebook.operators.lookup import as_lookup_table, attach_group_values
 
@@ -96,7 +96,7 @@ def _with_predictors(rows: DataFrame, other_rows: str, other_settled: str, other
         {
             "n_cxc_cliente": F.expr(f"{other_rows} + 1"),
             "pct_pagadas_cliente_loo": rounded_share(other_settled, other_rows),
-            "tasa_recuperacion_cliente_loo": rounded_rate(other_rates, other_rows),
+            "tasa_recuperacion_cliente_loo": rounded_mean(other_rates, other_rows),
             "vlr_original_log": F.log1p("vlr_original"),
         }
     )

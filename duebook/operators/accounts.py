@@ -6,7 +6,7 @@ An account is all rows with one `num_cta`, across snapshots; rows without one fo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.rounding import rounded_rate, rounded_share
+from duebook.functions.rounding import rounded_mean, rounded_share
 from duebook.operators.lookup import as_lookup_table, attach_group_values
 from duebook.operators.receivables import describe_receivables
 from duebook.operators.totals import Totals
@@ -32,7 +32,7 @@ def account_measures() -> dict[str, Column]:
     return {
         "n_cxc_cliente": F.col("account_rows"),
         "vlr_total_cliente": F.expr("if(account_billed_rows > 0, account_billed, NULL)").cast(schemas.MONEY_TOTAL),
-        "tasa_recuperacion_cliente": rounded_rate("account_rates", "account_rated_rows"),
+        "tasa_recuperacion_cliente": rounded_mean("account_rates", "account_rated_rows"),
         "pct_pagadas_cliente": rounded_share("account_settled", "account_rows"),
     }
 

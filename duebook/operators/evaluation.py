@@ -26,7 +26,10 @@ HOLDOUT_METRICS = ("auc_roc", *RATE_METRICS, *CONFUSION_COUNTS)
 
 
 def label_scores(scores: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Label scores with the ledger's outcome, leaving out failed scorings and unknown receivables."""
+    """Label scores with the ledger's outcome, leaving out failed scorings and unknown receivables.
+
+    Both sides come straight from a scan, so adaptive execution can split a receivable that was scored very often.
+    """
     labels = ledger.select("id_cxc", payments.flag(payments.is_settled()).alias("label"))
     return scores.where("score >= 0 AND score <= 1").join(labels, "id_cxc")
 

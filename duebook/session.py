@@ -19,6 +19,8 @@ def build_session(app_name: str = "duebook", settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # The JVM interprets longer methods instead of compiling them, so Spark had better not generate any.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -33,12 +33,17 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = True) -> None:
     writer.csv(path, mode="overwrite" if replace else "errorifexists")
 
 
+def csv_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is not an export that was stopped halfway, which would read as an empty one."""
+    return Location(spark, path).exists() and not Location(spark, f"{path}/_temporary").exists()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a declared type for every column. Empty text reads as null.
 
     A header that differs from the schema, or a value that does not fit its type, fails the job that reads it.
     """
-    if not Location(spark, path).exists():
+    if not csv_exists(spark, path):
         raise MissingInputError([path])
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema)

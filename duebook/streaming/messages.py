@@ -75,7 +75,7 @@ def score_new_receivables(messages: DataFrame, ledger: DataFrame, model_path: st
 
     def append_scores(batch: DataFrame) -> None:
         known = rows_with_keys(ledger, batch.select("id_cxc"))
-        new = _first_deliveries(batch.join(known, "id_cxc", "left_anti"), table)
+        new = _first_deliveries(batch, table).join(known, "id_cxc", "left_anti")
         features = newcomer_features(describe_receivables(new), history, row_id="feed_seq")
         estimated = model.score(features, row_id="feed_seq").withColumns(payments.money_estimates())
         table.upsert(estimated.select("feed_seq", "id_cxc", LABEL, *SCORE_COLUMNS.names), key="feed_seq")

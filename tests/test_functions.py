@@ -4,7 +4,7 @@ import datetime
 import itertools
 import math
 import random
-from decimal import Decimal
+from decimal import Context, Decimal
 from fractions import Fraction
 
 import pytest
@@ -12,7 +12,7 @@ import pytest
 from duebook.functions import dates
 from duebook.functions.bands import AMOUNT_BANDS, DAY_BANDS, PROBABILITY_BANDS, Bands
 from duebook.functions.payments import money_estimates
-from duebook.functions.rounding import round_statistic, rounded_rate, rounded_ratio, rounded_share
+from duebook.functions.rounding import round_statistic, rounded_mean, rounded_rate, rounded_ratio, rounded_share
 from duebook.session import small_table
 
 
@@ -51,6 +51,17 @@ def test_the_fast_rate_is_exact_too(amounts_around_halves):
         assert rate == exactly_rounded(a, b, 4), (a, b)
 
 
+def test_the_fast_mean_is_exact_too(spark):
+    counts = [2 * 7**power for power in range(0, 17, 2)]
+    halves = [Decimal("0.00005"), Decimal("-0.73125"), Decimal("123456789012.34565")]
+    pairs = [(Decimal(1), 0), (None, 1)] + [
+        (Context(prec=32).fma(half, count, Decimal(beside).scaleb(-4)), count)
+        for half, count, beside in itertools.product(halves, counts, (-1, 0, 1))
+    ]
+    rows = small_table(spark, pairs, "total decimal(32, 4), n bigint").withColumn("mean", rounded_mean("total", "n"))
+    assert [row.mean for row in rows.collect()] == [exactly_rounded(*pair, 4) for pair in pairs]
+
+
 def test_shares_of_counts(spark):
     counts = [(0, 0), (1, 32), (2, 3), (7, 7), (10**12, 32 * 10**12), (10**12 - 1, 32 * 10**12)]
     rows = small_table(spark, counts, "part bigint, whole bigint").withColumn("share", rounded_share("part", "whole"))

@@ -4,11 +4,20 @@ import re
 
 import pytest
 
+from duebook.operators.accounts import build_wide_table
 from duebook.operators.lookup import rows_with_keys
+from duebook.operators.quality import split_publishable
 from duebook.queries import exposure, ledger, modelling, portfolio, trials
 from duebook.sources.inputs import DataFolder
 
+
+def publishable_wide_table(spark, data_dir):
+    publishable, _ = split_publishable(DataFolder(spark, data_dir).ledger())
+    return build_wide_table(publishable)
+
+
 ROW_LEVEL_QUERIES = [
+    publishable_wide_table,
     ledger.wide_table,
     ledger.quality_exceptions,
     ledger.latest_snapshot_debts,
@@ -46,7 +55,10 @@ def test_rows_never_meet_in_one_partition(spark, small_dir, plan_of, query):
 
 
 @pytest.mark.parametrize("query", ROW_LEVEL_QUERIES)
-def test_generated_code_is_small_enough_to_be_compiled(spark, small_dir, plan_of, settings, as_if_large, query):
+@pytest.mark.parametrize("large", [False, True])
+def test_generated_code_is_small_enough_to_be_compiled(spark, small_dir, plan_of, settings, request, query, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     settings({"spark.sql.adaptive.enabled": False})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, small_dir), "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT

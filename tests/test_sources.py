@@ -63,6 +63,12 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert [row.id_cxc for row in read_csv(spark, str(tmp_path), schemas.LEDGER).collect()] == [3]
 
 
+def test_a_half_written_export_counts_as_missing(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(MissingInputError):
+        read_csv(spark, str(tmp_path), schemas.SCORES)
+
+
 @pytest.mark.parametrize("text", ["prob_pago,id_cxc\n1,1\n", "id_cxc,prob_pago\n1,likely\n"])
 def test_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path, text):
     (tmp_path / "scores.csv").write_text(text)
