@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """The Gregorian day with these integer parts, in the years 1 to 9999."""
-    midnight = f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)"
-    return F.expr(f"if({year} >= 1 AND {year} <= 9999, date({midnight}), NULL)")
+    return _day_if(f"{year} >= 1 AND {year} <= 9999", year, month, day)
 
 
 def date_from_int(yyyymmdd: str) -> Column:
     """The day written as the integer YYYYMMDD. Arithmetic is several times faster than parsing it as text."""
-    return date_from_parts(f"int({yyyymmdd} div 10000)", f"int({yyyymmdd} div 100) % 100", f"{yyyymmdd} % 100")
+    parts = f"int({yyyymmdd} div 10000)", f"int({yyyymmdd} div 100) % 100", f"{yyyymmdd} % 100"
+    return _day_if(f"{yyyymmdd} >= 10101 AND {yyyymmdd} <= 99991231", *parts)
 
 
 def cutoff_date() -> Column:
@@ -31,3 +31,7 @@ def period(date: str) -> Column:
 def weekday(date: str) -> Column:
     """The day of the week, from Sunday (0) to Saturday (6)."""
     return F.dayofweek(date) - 1
+
+
+def _day_if(in_range: str, year: str, month: str, day: str) -> Column:
+    return F.expr(f"if({in_range}, date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)), NULL)")
