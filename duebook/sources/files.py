@@ -41,11 +41,14 @@ class Location:
             stream.close()
 
     def create_json(self, content: dict[str, Any]) -> None:
+        self.create(json.dumps(content).encode())
+
+    def create(self, content: bytes) -> None:
         """Create a new file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
