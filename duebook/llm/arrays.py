@@ -39,6 +39,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
+def count_distinct(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, leading 48 bits and count of each distinct hash of each of up to 65,536 rows, in that order."""
+    keys = np.sort(rows.astype(np.uint64) << 48 | hashes >> 16)
+    firsts, counts = runs(keys)
+    keys = keys[firsts]
+    return (keys >> 48).astype(np.intp), keys & np.uint64(2**48 - 1), counts
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -1,22 +1,26 @@
 """Connected components of a graph of any size, and spanning links of one that fits a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import join_summary, settle
+from duebook.llm.tasks import loads, map_batches
 
 LINKS = "node long, root long"
+CONTRACTED_AT_ONCE_BYTES = 16 * 2**20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links (node, root), give every node that is not the smallest of its component that `root`.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014) until only stars are left. Neither step adds
-    links, and a chain of n nodes takes about log n of them.
+    Each task first contracts the links it happens to hold. Then large-star and small-star steps alternate (Kiveris et
+    al., 2014) until only stars are left. No step adds links, and a chain of n nodes takes about log n of them.
     """
-    pairs = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    pairs = settle(pairs.where("node != root").distinct())
+    pairs = settle(map_batches(links.select("node", "root").distinct(), _contract, LINKS))
     while True:
         both_ways = pairs.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
         centres = _lowest_neighbours(both_ways)
@@ -25,7 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         higher = join_summary(both_ways.where("neighbour > centre"), centres, "centre")
         downward = settle(higher.selectExpr("neighbour AS centre", "least(centre, lowest) AS neighbour").distinct())
         lower = join_summary(downward, _lowest_neighbours(downward), "centre")
-        pairs = settle(lower.selectExpr("if(neighbour = lowest, centre, neighbour) AS node", "lowest AS root").distinct())
+        moved = lower.selectExpr("if(neighbour = lowest, centre, neighbour) AS node", "lowest AS root")
+        pairs = settle(moved.distinct())
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in loads(batches, CONTRACTED_AT_ONCE_BYTES):
+        nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *ends.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
 def _lowest_neighbours(neighbours: DataFrame) -> DataFrame:

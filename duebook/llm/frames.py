@@ -1,5 +1,6 @@
 """DataFrame patterns that the operators share: written intermediate results, joins on hot keys, bounded samples."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,4 +64,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     known = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
     present = known.groupBy("doc_id").agg(F.avg("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
     chosen = F.broadcast(bounded_sample(present, "doc_id", max_rows, seed))
-    return docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def collect_within(sample: DataFrame, size: Column, max_size: int, seed: int) -> pa.Table:
+    """Fetch the rows of a bounded sample in a seeded order, passing over any that would exceed `max_size` in all."""
+    drawn = settle(sample.withColumn("draw", F.xxhash64(*sample.columns, F.lit(seed))))
+    passed_over = []
+    for draw, needed in sorted(drawn.select("draw", size).collect()):
+        if needed <= max_size:
+            max_size -= needed
+        else:
+            passed_over.append(f"{draw}L")
+    fitting = drawn.where(f"draw NOT IN ({', '.join(passed_over)})") if passed_over else drawn
+    return fitting.toArrow().sort_by("draw").drop_columns("draw")

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import SliceHashes, offsets_of, runs
 from duebook.llm.frames import settle, text_or_empty, unused_name
 from duebook.llm.suffix_array import suffix_arrays
-from duebook.llm.tasks import CHUNK_BYTES, byte_lengths, map_batches, text_chunks
+from duebook.llm.tasks import CHUNK_BYTES, byte_lengths, loads, map_batches, text_chunks
 
 # Anchor lengths as shares of the window, in the order in which they are tried.
 ANCHOR_SHARES = (0.37, 0.85)
 MAX_PIECES_PER_ARRAY = 16
-SORTED_AT_ONCE_BYTES = 2 * 2**20
+SORTED_AT_ONCE_BYTES = 2_500_000
 PIECES_PER_BATCH = 20_000
 
 # `variant` tells different texts under one id apart. A row stands for the windows that start from `start` to `end`.
@@ -172,7 +172,7 @@ def _sort_suffixes_by_anchor(batches: Iterator[pa.RecordBatch], window: int) ->
 
     Crowded anchors pass on, and so do the first and last of a load, whose other pieces may be in another one.
     """
-    for pieces in _loads(batches):
+    for pieces in loads(text_chunks(batches, "bytes"), SORTED_AT_ONCE_BYTES):
         firsts, sizes = runs(pieces["anchor"].to_numpy())
         whole = sizes <= MAX_PIECES_PER_ARRAY
         whole[[0, -1]] = False
@@ -183,17 +183,6 @@ def _sort_suffixes_by_anchor(batches: Iterator[pa.RecordBatch], window: int) ->
             yield found.append_column("bytes", pa.nulls(len(found), pa.binary()))
 
 
-def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in text_chunks(batches, "bytes"):
-        waiting.append(batch)
-        if sum(part["bytes"].nbytes for part in waiting) >= SORTED_AT_ONCE_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _firsts_by_suffix_order(pieces: pa.RecordBatch, sizes: np.ndarray, window: int) -> pa.RecordBatch:
     """Build one suffix array for each `sizes` pieces, which come in corpus order, and keep the first of equal windows."""
     if not len(pieces):

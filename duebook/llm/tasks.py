@@ -54,6 +54,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUN
             yield batch[rows]
 
 
+def loads(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Put batches together until they hold `size` bytes."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= size:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def chunks(lengths: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of rows whose lengths add up to at most `size`; a longer row is a run by itself."""
     offsets, start = offsets_of(lengths), 0

@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from duebook.llm.arrays import SliceHashes, mix, offsets_of
+from duebook.llm.arrays import SliceHashes, mix, offsets_of, ranges
 
 # Beyond its first four planes, Unicode has only tags and private use.
 ASSIGNED_CODE_POINTS = 0x40000
@@ -38,6 +38,12 @@ class Tokens:
     hashes: np.ndarray
     per_row: np.ndarray
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and hash of every `width` tokens in a row. A row with fewer, or none, has one shingle of all it has."""
+        offsets, counts = offsets_of(self.per_row), np.maximum(self.per_row - width + 1, 1)
+        rows, firsts = np.arange(len(counts)).repeat(counts), ranges(offsets[:-1], counts)
+        return rows, mix(SliceHashes(self.hashes).between(firsts, np.minimum(firsts + width, offsets[1:][rows])))
+
 
 class TextBatch:
     """Texts end to end, each followed by a line feed so that no token runs from one into the next."""
@@ -63,7 +69,8 @@ class TextBatch:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[0::2], edges[1::2]
         per_row = np.diff(np.searchsorted(starts, self.offsets))
-        return Tokens(np.arange(self.size).repeat(per_row), starts, ends, mix(self.slices.between(starts, ends)), per_row)
+        rows = np.arange(self.size).repeat(per_row)
+        return Tokens(rows, starts, ends, mix(self.slices.between(starts, ends)), per_row)
 
 
 def strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
