@@ -40,6 +40,9 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def create_json(self, content: dict[str, Any]) -> None:
         self.create(json.dumps(content).encode())
 
@@ -61,7 +64,7 @@ class TemporaryFolder(Location):
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        self._file_system.mkdirs(self._path)
+        self.create_folder()
         self._file_system.deleteOnExit(self._path)
 
     def __enter__(self) -> str:
