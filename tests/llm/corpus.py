@@ -1,6 +1,7 @@
 """Texts and tables that are made up for the tests."""
 
 import random
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +37,13 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.collect()}
+
+
+def classes_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node that each node is connected to, by relabelling for every link."""
+    roots = {node: node for node in nodes}
+    for link in links:
+        low, high = sorted(roots[node] for node in link)
+        if low != high:
+            roots = {node: low if root == high else root for node, root in roots.items()}
+    return roots
