@@ -1,10 +1,57 @@
 """Ready-made queries that apply each operator, with its production settings, to a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle, islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.boosted_trees import BoostedTrees
+from duebook.llm.decontamination import find_leaks, split_off_answers
+from duebook.llm.embedding_duplicates import embedding_duplicates
+from duebook.llm.language_id import fit_language_model, with_language
+from duebook.llm.mixing import Recipe, plan_mix
+from duebook.llm.near_duplicates import near_duplicate_classes
+from duebook.llm.quality import MIN_QUALITY, fit_quality_model, with_quality
 from duebook.llm.repeated_passages import remove_repeated_passages
 from duebook.llm.tables import CorpusFolder
+from duebook.llm.toxicity import MIN_TOXICITY, fit_toxicity_model, with_toxicity
+
+# Sources weigh 5, 2, 1, 5, 2, 1 and so on, in the order of their names.
+STANDARD_MIX = Recipe(lambda sources: list(islice(cycle((5, 2, 1)), len(sources))))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that is kept."""
+    return near_duplicate_classes(CorpusFolder(spark, data_dir).documents())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth are held out, so the model can be judged on them."""
+    corpus, held_out = CorpusFolder(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity_model(corpus.documents(), corpus.labels().where(~held_out).selectExpr("doc_id", "toxic AS label"))
+    return _verdicts(with_toxicity(corpus.documents(), model), held_out, MIN_TOXICITY)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds test items, how many, and the highest overlaps with a question and an answer."""
+    corpus = CorpusFolder(spark, data_dir)
+    overlaps = (F.max(name).alias(name) for name in ("question_overlap", "answer_overlap"))
+    leaks = find_leaks(corpus.documents(), split_off_answers(corpus.benchmark()))
+    by_document = leaks.groupBy(F.col("doc_id").alias("leaked")).agg(F.count("*").alias("n_items"), *overlaps)
+    found = corpus.documents().select("doc_id").join(by_document, F.expr("doc_id <=> leaked"), "left")
+    measures = by_document.columns[1:]
+    return found.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *measures).fillna(0, measures)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality. The labels of a quarter are held out."""
+    corpus = CorpusFolder(spark, data_dir)
+    return _verdicts(with_quality(corpus.documents(), quality_model(corpus)), _in_fold(2, of=4), MIN_QUALITY)
+
+
+def quality_model(corpus: CorpusFolder) -> BoostedTrees:
+    labels = corpus.labels().where(~_in_fold(2, of=4)).selectExpr("doc_id", "quality AS label")
+    return fit_quality_model(corpus.documents(), labels)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +65,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, how many others lie at a cosine of 0.9 or more, and the group that these links put it in."""
+    return embedding_duplicates(CorpusFolder(spark, data_dir).embeddings())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document, repeats counted, beside its source's target."""
+    plan = plan_mix(CorpusFolder(spark, data_dir).documents(), STANDARD_MIX)
+    taken = "aggregate(spans, 0L, (words, span) -> words + span.n_words) AS taken"
+    return plan.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, judged by its text alone. A fifth of the documents is held out of training."""
+    docs, held_out = CorpusFolder(spark, data_dir).documents(), _in_fold(0, of=5)
+    judged = with_language(docs, fit_language_model(docs.where(~held_out)))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
