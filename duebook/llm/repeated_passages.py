@@ -33,7 +33,7 @@ from duebook.llm.tasks import CHUNK_BYTES, byte_lengths, loads, map_batches, tex
 # Anchor lengths as shares of the window, in the order in which they are tried.
 ANCHOR_SHARES = (0.37, 0.85)
 MAX_PIECES_PER_ARRAY = 16
-SORTED_AT_ONCE_BYTES = 2_500_000
+SORTED_AT_ONCE_BYTES = 2**20
 PIECES_PER_BATCH = 20_000
 
 # `variant` tells different texts under one id apart. A row stands for the windows that start from `start` to `end`.

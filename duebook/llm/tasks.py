@@ -18,6 +18,8 @@ from duebook.sources.scratch import new_work_folder
 
 # Working arrays take some tens of bytes per byte of text, and at this size they stay close to the processor's cache.
 CHUNK_BYTES = 256 * 1024
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 * 2**20
 
 _applications_with_code: set[str] = set()
 
@@ -26,19 +28,19 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """`applyInArrow` for a function of this package. The caller answers for the size of the groups."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
 def text_function(spark: SparkSession, function: Callable[[list[str]], pa.Array], result_type: str) -> Column:
     """The column that `function` computes from column `text`, a chunk of whole texts at a time."""
-    ship_package(spark)
+    prepare_session(spark)
 
     @F.arrow_udf(result_type)
     def from_text(texts: pa.Array) -> pa.Array:
@@ -80,7 +82,14 @@ def byte_lengths(values: pa.Array | pa.ChunkedArray, row_overhead: int = 128) ->
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + row_overhead
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, keep Arrow batches small: each is held several times outside the JVM's heap."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors once per application, so that it need not be installed on them."""
     context = spark.sparkContext
     if context.applicationId in _applications_with_code:
