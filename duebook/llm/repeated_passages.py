@@ -232,5 +232,5 @@ def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    content = memoryview(data)
-    return pa.array([content[start:end] for start, end in np.c_[starts, starts + lengths].tolist()], pa.binary())
+    content = data.tobytes()
+    return pa.array([content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())

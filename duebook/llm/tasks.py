@@ -29,7 +29,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     prepare_session(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: _frugally(function(batches)), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -82,6 +82,13 @@ def byte_lengths(values: pa.Array | pa.ChunkedArray, row_overhead: int = 128) ->
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + row_overhead
 
 
+def _frugally[T](results: Iterable[T]) -> Iterator[T]:
+    """Hand freed memory back when a task ends. Workers live on between tasks, and Arrow's own pool would keep it."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from results
+    pa.system_memory_pool().release_unused()
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Unless the user has chosen a size, keep Arrow batches small: each is held several times outside the JVM's heap."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
