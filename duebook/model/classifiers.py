@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
@@ -16,13 +15,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.model.preprocessing import TrainingSet, training_tasks
+from duebook.model.preprocessing import TrainingSet
 from duebook.model.sampling import SEED, holdout
-from duebook.session import run_concurrently
 
 
 class Candidate(Protocol):
-    """A way to learn the label. The stages of the fitted pipeline are classifiers whose probabilities are averaged."""
+    """A way to learn the label. The fitted classifier is wrapped in a pipeline, which loads any kind alike."""
 
     name: str
 
@@ -48,7 +46,7 @@ class Logistic:
         return PipelineModel([regression.fit(training.vectors)])
 
 
-class _Grove(RandomForestClassificationModel):
+class _LeanForest(RandomForestClassificationModel):
     """PySpark builds a Python object for every tree of a new forest, which takes seconds, unless this is a property."""
 
     @property
@@ -56,51 +54,33 @@ class _Grove(RandomForestClassificationModel):
         return super().trees
 
 
-class _GroveClassifier(RandomForestClassifier):
+class _LeanForestClassifier(RandomForestClassifier):
     def _create_model(self, java_model) -> RandomForestClassificationModel:
-        return _Grove(java_model)
+        return _LeanForest(java_model)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A random forest whose trees grow in groves, each bootstrapping from its own random share of the rows.
+    """One forest in which every tree bootstraps from all training rows and tries the root of the inputs per split.
 
-    Growing every tree on every row costs trees x depth steps per row, which no cluster affords on a large ledger, and
-    a tree of limited depth gains next to nothing from more rows than fill its leaves. Groves divide that cost by their
-    number while every row is still learned from (Breiman, 1999; Chawla et al., 2004). `max_groves=1` turns this off.
+    The depth is the same at every size. Each further level doubles the histograms that every task builds and shuffles.
     """
 
     name: str = "random_forest"
     trees: int = 400
     min_rows_per_leaf: int = 5
-    max_depth: int = 10
-    max_groves: int = 16
-    min_rows_per_grove: int = 4_000
+    max_depth: int = 6
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        affordable = max(1, min(self.max_groves, training.size // self.min_rows_per_grove))
-        # Groves are equally large, so that the mean of their votes is the mean over all trees.
-        groves = max(count for count in range(1, affordable + 1) if self.trees % count == 0)
-        dealt = training.vectors.withColumn("grove", F.expr(f"pmod(xxhash64('grove', {self.seed}, id_cxc), {groves})"))
-        tasks = training_tasks(dealt.sparkSession, training.size // groves)
-
-        def grow(grove: int) -> RandomForestClassificationModel:
-            forest = _GroveClassifier(
-                numTrees=self.trees // groves,
-                minInstancesPerNode=self.min_rows_per_leaf,
-                maxDepth=self.max_depth,
-                featureSubsetStrategy="sqrt",
-                seed=self.seed + grove,
-                probabilityCol=f"probability_{grove}",
-            )
-            rows = dealt.where(f"grove = {grove}").coalesce(tasks).persist()
-            try:
-                return forest.fit(rows).setRawPredictionCol("").setPredictionCol("")
-            finally:
-                rows.unpersist()
-
-        return PipelineModel(run_concurrently(dealt.sparkSession, (partial(grow, grove) for grove in range(groves))))
+        forest = _LeanForestClassifier(
+            numTrees=self.trees,
+            minInstancesPerNode=self.min_rows_per_leaf,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="sqrt",
+            seed=self.seed,
+        )
+        return PipelineModel([forest.fit(training.vectors)])
 
 
 @dataclass(frozen=True)
@@ -144,7 +124,6 @@ CANDIDATES = (Logistic(), RandomForest(), BOOSTING)
 
 def with_score(vectors: DataFrame, classifier: PipelineModel) -> DataFrame:
     """Replace the array `features` by `score`, the classifier's probability of the label 1."""
-    probabilities = [vector_to_array(F.col(stage.getProbabilityCol()))[1] for stage in classifier.stages]
     classified = classifier.transform(vectors.withColumn("features", array_to_vector("features")))
     kept = (name for name in vectors.columns if name != "features")
-    return classified.select(*kept, (sum(probabilities) / len(probabilities)).alias("score"))
+    return classified.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -10,16 +10,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model.features import LABEL
+from duebook.model.features import LABEL, Predictors
 from duebook.model.sampling import encoding_folds
 from duebook.operators.lookup import attach_group_values
 from duebook.operators.totals import by_each
 from duebook.sources.files import Location
 from duebook.sources.scratch import materialize
 
-# Every category widens the vector of every row. A column with more belongs to the target encoder.
-MAX_ONE_HOT_CATEGORIES = 10_000
-
 
 class _SavedAsJson:
     """For encoders whose fields are a handful of plain values."""
@@ -62,26 +59,29 @@ class OneHot(_SavedAsJson):
     categories: dict[str, list[str | None]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+    def fit(cls, rows: DataFrame, columns: Sequence[str], max_categories: int = Predictors.max_categories) -> Self:
+        """Learn the categories, or raise a `ValueError` if the columns have more than `max_categories` together."""
         pairs = by_each(rows.select(*columns).distinct(), columns, "name", "category").select("name", "category")
-        seen = pairs.distinct().orderBy(F.asc_nulls_last("category")).take(MAX_ONE_HOT_CATEGORIES + 1)
-        if len(seen) > MAX_ONE_HOT_CATEGORIES:
-            raise ValueError(f"{', '.join(columns)} have more than {MAX_ONE_HOT_CATEGORIES} categories")
+        seen = pairs.distinct().orderBy(F.asc_nulls_last("category")).take(max_categories + 1)
+        if len(seen) > max_categories:
+            raise ValueError(f"{', '.join(columns)} have more than {max_categories} categories")
         return cls({column: [category for name, category in seen if name == column] for column in columns})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the indicators of each column as an integer array, under the column's name with `_hot` appended."""
         positions = self.positions()
-        arrays = {f"{name}_hot": F.array(*self.indicators(name)).cast("array<int>") for name in self.categories}
+        arrays = {f"{name}_hot": self.indicators(name).cast("array<int>") for name in self.categories}
         return rows.withColumns(positions).withColumns(arrays).drop(*positions)
 
     def positions(self) -> dict[str, Column]:
         """Where each column's value stands among its categories, from 1; 0 if it is not among them."""
         return {f"{name}_position": self._position(name) for name in self.categories}
 
-    def indicators(self, name: str) -> list[Column]:
-        """The 0 or 1 for each category of a column, on rows that have the `positions`."""
-        return [F.expr(f"int({name}_position = {number + 1})") for number in range(len(self.categories[name]))]
+    def indicators(self, name: str) -> Column:
+        """The array of a column's indicators, on rows that have the `positions`. Position 0 falls off its front."""
+        size, position = len(self.categories[name]), f"int({name}_position)"
+        marked = f"concat(array_repeat(0D, {position}), array(1D), array_repeat(0D, {size} - {position}))"
+        return F.expr(f"slice({marked}, 2, {size})")
 
     def _position(self, name: str) -> Column:
         categories = self.categories[name]
@@ -111,7 +111,7 @@ class TargetEncoder:
 
     def transform(self, rows: DataFrame, row_id: str = "id_cxc") -> DataFrame:
         """Add the column `encoded`. A category that training did not see gets the overall rate."""
-        known = attach_group_values(rows, self.table, [self.column], size="n_rows", row_id=row_id)
+        known = attach_group_values(rows, self.table, [self.column], row_id=row_id)
         return known.withColumn("encoded", F.coalesce("encoded", F.lit(self.overall_rate))).drop("n_rows")
 
     def save(self, spark: SparkSession, path: str) -> None:

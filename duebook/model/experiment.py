@@ -2,24 +2,39 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.errors import ValidationError
 from duebook.functions.rounding import round_statistic
 from duebook.model.classifiers import BOOSTING, CANDIDATES, Candidate
 from duebook.model.features import ALL_PREDICTORS, LABEL, Predictors, model_features
 from duebook.model.payment_model import PaymentModel
 from duebook.model.preprocessing import TrainingSet
-from duebook.model.sampling import FOLDS, SEED, holdout_and_folds
-from duebook.operators.evaluation import HOLDOUT_FOLD, evaluate, metrics_report, rank_candidates
+from duebook.model.sampling import FOLDS, HOLDOUT_SHARE, SEED, holdout_and_folds
+from duebook.operators.evaluation import DEFAULT_THRESHOLD, HOLDOUT_FOLD, evaluate, metrics_report, rank_candidates
 from duebook.session import run_concurrently
 from duebook.sources.schemas import SHARE
 from duebook.sources.scratch import materialize, stage
 
 
+@dataclass(frozen=True)
+class Trial:
+    """How models are put to the test: the share of rows held out, and the score from which a payment is predicted."""
+
+    holdout_share: Fraction = HOLDOUT_SHARE
+    threshold: float = DEFAULT_THRESHOLD
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if not (0 < self.holdout_share < 1 and 0 <= self.threshold <= 1):
+            raise ValidationError("the holdout share and the threshold must lie between 0 and 1")
+
+
 @dataclass(frozen=True)
 class Selection:
     """The refitted winner of a comparison, and the report of all validation and its holdout metrics."""
@@ -34,10 +49,11 @@ class Experiment:
     `rows` has the feature columns, `fold` and `in_holdout`. The attribute `in_holdout` tells that of any receivable.
     """
 
-    def __init__(self, receivables: DataFrame, seed: int = SEED):
+    def __init__(self, receivables: DataFrame, trial: Trial = Trial()):
         self._spark = receivables.sparkSession
+        self._threshold = trial.threshold
         features = stage(model_features(receivables))
-        fold = holdout_and_folds(features, seed=seed)
+        fold = holdout_and_folds(features, trial.holdout_share, seed=trial.seed)
         self.in_holdout = fold == HOLDOUT_FOLD
         self.rows = features.withColumns({"fold": fold, "in_holdout": self.in_holdout})
         self._models: dict[tuple[Candidate, Predictors], PaymentModel] = {}
@@ -59,14 +75,15 @@ class Experiment:
     def cross_validate(self, candidates: Sequence[Candidate] = CANDIDATES) -> DataFrame:
         """Evaluate every candidate on every fold, having learned it from the other folds; a row per such pair."""
         folds = (partial(self._validation_scores, fold, candidates) for fold in range(1, FOLDS + 1))
-        return evaluate(reduce(DataFrame.union, run_concurrently(self._spark, folds)), ["modelo", "fold"])
+        scores = reduce(DataFrame.union, run_concurrently(self._spark, folds))
+        return evaluate(scores, ["modelo", "fold"], self._threshold)
 
     def select_best(self, candidates: Sequence[Candidate] = CANDIDATES) -> Selection:
         """Refit the candidate with the best cross-validated AUC on all training rows and try it on the holdout."""
         validation = materialize(self.cross_validate(candidates))
         best = rank_candidates(validation).where("ranking = 1").first().modelo
         winner = self.fit(next(candidate for candidate in candidates if candidate.name == best))
-        on_holdout = materialize(evaluate(self.holdout_scores(winner), ["modelo", "fold"]))
+        on_holdout = materialize(evaluate(self.holdout_scores(winner), ["modelo", "fold"], self._threshold))
         return Selection(winner, metrics_report(validation.unionByName(on_holdout)))
 
     def history_ablation(self, candidate: Candidate = BOOSTING) -> DataFrame:

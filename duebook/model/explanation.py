@@ -29,7 +29,8 @@ def predictor_importance(model: PaymentModel) -> DataFrame:
 
     The indicators of a categorical predictor count together. A model without any split relies on all alike.
     """
-    entries = sum(stage.featureImportances.toArray() for stage in model.classifier.stages).tolist()
+    (trees,) = model.classifier.stages
+    entries = trees.featureImportances.toArray().tolist()
     reliance: dict[str, float] = {}
     for (predictor, _), importance in zip(model.preprocessing.layout(), entries, strict=True):
         reliance[predictor] = reliance.get(predictor, 0.0) + importance

@@ -37,11 +37,16 @@ FEATURE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Predictors:
-    """The columns that a model sees, by how they are encoded, in the order of its input vector."""
+    """The columns that a model sees, by how they are encoded, in the order of its input vector.
+
+    Every one-hot category widens the vector of every row, so training refuses more than `max_categories` in all.
+    Raise that limit, or give the column to the target encoder, which takes any number.
+    """
 
     numeric: tuple[str, ...] = ("vlr_original_log", "antiguedad_dias", *HISTORY)
     one_hot: tuple[str, ...] = ("producto", "rango_monto", "mes_creacion", "dia_semana_creacion")
     target_encoded: str = "tipo_transaccion"
+    max_categories: int = 10_000
 
     @property
     def names(self) -> list[str]:
@@ -80,7 +85,7 @@ def newcomer_features(newcomers: DataFrame, ledger_totals: DataFrame, row_id: st
 
     `ledger_totals` are that ledger's `history_totals`. Newcomers never enter each other's history.
     """
-    rows = attach_group_values(newcomers, ledger_totals, ["num_cta"], size="account_rows", row_id=row_id)
+    rows = attach_group_values(newcomers, ledger_totals, ["num_cta"], row_id=row_id)
     # As for a ledger row, an undefined rate of its own leaves the mean rate of the others unknown.
     other_rates = "if(tasa_recuperacion IS NULL, NULL, coalesce(account_rates, 0))"
     return _with_predictors(rows, "coalesce(account_rows, 0)", "account_settled", other_rates)

@@ -13,9 +13,11 @@ from duebook.model.features import ALL_PREDICTORS, LABEL, Predictors
 from duebook.session import run_concurrently
 from duebook.sources.scratch import materialize
 
-# Training makes hundreds of passes. Tasks smaller than this cost more to schedule than to run.
-MIN_ROWS_PER_TASK = 32_000
+# Training makes hundreds of passes, in each of which every task sends its histograms. Tasks start small so that cores
+# are used, and grow once there are this many.
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
+PLENTY_OF_TASKS = 256
 
 # Declaring both classes spares MLlib a pass, and keeps the probability of 1 defined if a class happens to be absent.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -34,7 +36,7 @@ class Preprocessing:
         """Learn all encoders from `rows`, which are read once by each and so are best staged."""
         fits = (
             lambda: Scaler.fit(rows, predictors.numeric),
-            lambda: OneHot.fit(rows, predictors.one_hot),
+            lambda: OneHot.fit(rows, predictors.one_hot, predictors.max_categories),
             lambda: TargetEncoder.fit(rows, predictors.target_encoded),
         )
         return cls(*run_concurrently(rows.sparkSession, fits))
@@ -52,8 +54,8 @@ class Preprocessing:
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Like `transform`, for rows that already have their target encoding in the column `encoded`."""
         positions = self.one_hot.positions()
-        indicators = (indicator for name in self.one_hot.categories for indicator in self.one_hot.indicators(name))
-        vector = F.array(*self.scaler.columns().values(), *indicators, "encoded")
+        indicators = (self.one_hot.indicators(name) for name in self.one_hot.categories)
+        vector = F.concat(F.array(*self.scaler.columns().values()), *indicators, F.array("encoded"))
         return encoded.withColumns(positions).withColumn("features", vector).drop("encoded", *positions)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -97,7 +99,7 @@ class TrainingSet:
         )
         if encoded is None:
             encoded = preprocessing.target_encoder.transform(rows)
-        arranged = encoded.repartition(training_tasks(spark, size), "id_cxc").sortWithinPartitions("id_cxc")
+        arranged = encoded.repartition(training_tasks(size), "id_cxc").sortWithinPartitions("id_cxc")
         vectors = preprocessing.assemble(arranged).select(
             "id_cxc",
             F.col(LABEL).cast("double").alias("label", metadata=BINARY_LABEL),
@@ -106,7 +108,6 @@ class TrainingSet:
         return cls(preprocessing, materialize(vectors), size, has_both_labels=0 < paid < size)
 
 
-def training_tasks(spark: SparkSession, size: int) -> int:
-    """Over how many tasks to spread `size` training rows."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))
+def training_tasks(size: int) -> int:
+    """Over how many tasks to spread `size` training rows. The cluster has no say, so any cluster grows the same trees."""
+    return max(1, min(PLENTY_OF_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from duebook.model.features import LABEL
 from duebook.operators.evaluation import HOLDOUT_FOLD
 from duebook.operators.order_statistics import SortedValues
+from duebook.sources.scratch import stage
 
 SEED = 42
 FOLDS = 5
@@ -51,6 +52,13 @@ def encoding_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Col
     return _deal(rows, LABEL, lot, lambda classes: {label: _even_parts(n, folds) for label, n in classes.items()}) + 1
 
 
+def account_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Column:
+    """1 to `folds`, the same for all rows of an account, in folds of equally many accounts."""
+    accounts = stage(rows.select("num_cta").distinct())
+    lot = f"xxhash64('account', {seed}, num_cta)"
+    return _deal(accounts, "0", lot, lambda classes: {label: _even_parts(n, folds) for label, n in classes.items()}) + 1
+
+
 def _deal(rows: DataFrame, by: str, lot: str, part_sizes: PartSizes) -> Column:
     """The part, from 0, of each row. `part_sizes` turns the size of each class into the sizes of its parts."""
     lots = SortedValues(rows.selectExpr(f"{by} AS grp", f"{lot} AS value", "1 AS weight"), "shiftright(value, 54)")

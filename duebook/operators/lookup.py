@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.sources.scratch import materialize
 
-# The largest table that is broadcast whole, by the estimate of `_fits_broadcast`.
+# The largest table that is broadcast whole, by the estimate of `fits_broadcast`.
 MAX_BROADCAST_BYTES = 96 * 2**20
 
 # A key is hot from this many rows on. The most frequent hot keys are broadcast; any key beyond them holds at most
@@ -22,15 +22,16 @@ def as_lookup_table(groups: DataFrame) -> DataFrame:
 
 
 def attach_group_values(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_id: str = "id_cxc"
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str | None = None, row_id: str = "id_cxc"
 ) -> DataFrame:
     """Give every row the other columns of its group in `groups`, or nulls if it has none. Null keys match each other.
 
-    `groups` has one row per key, and its column `size` says how many rows to expect under that key. It is measured
-    first (see `as_lookup_table`). If it is small it is broadcast, and `rows` is not shuffled at all.
+    `groups` has one row per key and is measured first (see `as_lookup_table`). If it is small it is broadcast, and
+    `rows` is not shuffled at all.
 
     Otherwise a window or a plain join would send all rows of a hot key to one task. So those rows get their values
-    from a broadcast of just the hot keys, and pass through the shuffle join unmatched, scattered by `row_id`.
+    from a broadcast of just the hot keys, and pass through the shuffle join unmatched, scattered by `row_id`. Hot keys
+    are found by counting `rows`, unless `groups` was made from them and has that count in the column `size`.
     """
     values = [name for name in groups.columns if name not in keys]
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -41,11 +42,16 @@ def attach_group_values(
         same_keys = (f"coalesce({key} = {prefix}{key}, {key} IS NULL AND {prefix}{key} IS NULL)" for key in keys)
         return F.expr(" AND ".join([f"{route} = {prefix}hash", *same_keys]))
 
-    if _fits_broadcast(groups):
+    if fits_broadcast(groups):
         joined = rows.join(F.broadcast(_prefixed(hashed, "_any_")), matches("_any_", key_hash), "left")
         return joined.selectExpr(*rows.columns, *(f"_any_{name} AS {name}" for name in values))
 
-    hottest = hashed.where(f"{size} >= {HOT_KEY_ROWS}").orderBy(F.desc(size), "hash").limit(MAX_HOT_KEYS)
+    if size:
+        hottest = _hottest(hashed, size)
+    else:
+        counted = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).withColumn("hash", F.expr(key_hash))
+        known = _hottest(counted, "_rows").join(_prefixed(hashed, "_any_"), matches("_any_", "hash"), "left")
+        hottest = known.selectExpr(*keys, "hash", *(f"_any_{name} AS {name}" for name in values))
     is_hot = "_hot_hash IS NOT NULL"
     return (
         rows.join(F.broadcast(_prefixed(hottest, "_hot_")), matches("_hot_", key_hash), "left")
@@ -58,8 +64,8 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key is in `wanted`, which holds nothing but the key column. Null keys match each other.
 
     The range of the keys is pushed into the scan of `rows`, which then skips files and row groups outside it. If
-    `wanted` is small enough to broadcast, `rows` is never shuffled. If not, both sides are, and adaptive execution
-    splits the partition of a hot key.
+    `wanted` is small enough to broadcast, `rows` is never shuffled. If not, both sides are, so use `rows_in_groups`
+    for a key that many rows may share.
     """
     if not _is_plainly_small(rows):
         (key,) = wanted.columns
@@ -68,6 +74,12 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, wanted, "left_semi")
 
 
+def rows_in_groups(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`rows_with_keys` for a key that may be hot in `rows`, such as the account. `wanted` lists each key once."""
+    marked = attach_group_values(rows, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)
+    return marked.where("_wanted").drop("_wanted")
+
+
 def rows_without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that `rows_with_keys` would leave out."""
     return _filter_by_keys(rows, unwanted, "left_anti")
@@ -76,11 +88,11 @@ def rows_without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     (key,) = keys.columns
     listed = keys.toDF("_listed")
-    listed = F.broadcast(listed) if _fits_broadcast(keys) else listed.distinct()
+    listed = F.broadcast(listed) if fits_broadcast(keys) else listed.distinct()
     return rows.join(listed, F.expr(f"{key} <=> _listed"), how)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table as a hash table: an entry and 16 bytes per column for each row, plus the length of its texts."""
     if _is_plainly_small(table):
         return True
@@ -89,6 +101,10 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
+def _hottest(groups: DataFrame, size: str) -> DataFrame:
+    return groups.where(f"{size} >= {HOT_KEY_ROWS}").orderBy(F.desc(size), "hash").limit(MAX_HOT_KEYS)
+
+
 def _is_plainly_small(table: DataFrame) -> bool:
     """Whether the files behind a table are so small that Spark would broadcast it unasked. This runs no job."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.errors import MissingInputError
-from duebook.model import encoders
 from duebook.model.classifiers import CANDIDATES, Logistic, RandomForest
 from duebook.model.experiment import Experiment
-from duebook.model.features import ALL_PREDICTORS, model_features
+from duebook.model.features import ALL_PREDICTORS, Predictors, model_features
 from duebook.model.leakage import history_leakage
 from duebook.model.payment_model import PaymentModel
 from duebook.model.preprocessing import Preprocessing, TrainingSet
@@ -135,7 +134,7 @@ def test_a_reloaded_model_gives_the_same_probabilities(spark, small_dir):
 def test_saving_replaces_a_model_of_any_kind(spark, tmp_path, odd_experiment):
     with pytest.raises(MissingInputError):
         PaymentModel.load(spark, str(tmp_path))
-    for candidate in (Logistic(max_iterations=3), RandomForest(trees=7, min_rows_per_grove=100), TINY_BOOSTING):
+    for candidate in (Logistic(max_iterations=3), RandomForest(trees=7), TINY_BOOSTING):
         model = odd_experiment.fit(candidate)
         model.save(str(tmp_path))
         loaded = PaymentModel.load(spark, str(tmp_path))
@@ -144,9 +143,13 @@ def test_saving_replaces_a_model_of_any_kind(spark, tmp_path, odd_experiment):
         assert loaded.score(odd_experiment.rows).toPandas().score.between(0, 1).all()
 
 
-def test_groves_share_out_the_trees_and_each_tree_counts_alike(odd_experiment):
-    forest = odd_experiment.fit(RandomForest(trees=8, min_rows_per_grove=100)).classifier
-    assert [grove.getNumTrees for grove in forest.stages] == [4, 4]
+def test_a_large_ledger_gets_one_forest_whose_trees_all_draw_from_every_row(spark, medium_dir):
+    experiment = Experiment(receivables(spark, medium_dir))
+    (forest,) = experiment.fit(RandomForest()).classifier.stages
+    n_training_rows = experiment.rows.where("NOT in_holdout").count()
+    assert n_training_rows > 8000 and (forest.getNumTrees, forest.getSeed()) == (400, 42)
+    drawn = forest._java_obj.trees()[399].rootNode().impurityStats().count()
+    assert drawn == pytest.approx(n_training_rows, rel=0.05)
 
 
 def test_a_score_ignores_the_receivables_own_outcome(odd_experiment):
@@ -163,7 +166,6 @@ def test_training_ignores_the_holdout_and_the_layout_of_the_input(spark, odd_dir
     assert_same_table(first, second)
 
 
-def test_too_many_categories_are_refused_rather_than_dropped(odd_experiment, monkeypatch):
-    monkeypatch.setattr(encoders, "MAX_ONE_HOT_CATEGORIES", 5)
+def test_too_many_categories_are_refused_rather_than_dropped(odd_experiment):
     with pytest.raises(ValueError, match="more than 5 categories"):
-        encoders.OneHot.fit(odd_experiment.rows, ["producto"])
+        Preprocessing.fit(odd_experiment.rows, Predictors(max_categories=5))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.operators.lookup import attach_group_values, rows_with_keys, rows_without_keys
+from duebook.operators.lookup import attach_group_values, rows_in_groups, rows_with_keys, rows_without_keys
 from duebook.operators.order_statistics import SortedValues
 from duebook.operators.ordering import with_row_number, with_running_totals
 from duebook.session import small_table
@@ -47,6 +47,16 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark):
     assert largest_task_share(attach_group_values(rows, groups, ["key"], size="size")) < 0.16
 
 
+@pytest.mark.parametrize("hot_key", [-1, 1], ids=["unknown", "known but rare"])
+def test_a_key_that_is_hot_only_in_the_delivered_rows_is_spread_too(spark, hot_key):
+    rows = spark.range(8000).selectExpr("id AS id_cxc", f"if(id % 2 = 0, {hot_key}, id) AS key")
+    groups = spark.range(8000).selectExpr("id AS key", "1L AS size")
+    attached = attach_group_values(rows, groups, ["key"])
+    assert largest_task_share(attached) < 0.16
+    matched = 8000 if hot_key > 0 else 4000
+    assert attached.where("size = 1").count() == rows_in_groups(rows, groups.select("key")).count() == matched
+
+
 @pytest.mark.parametrize("listed", [[1, None, 1], [1, None, 1, 7, 8, 9, 10]], ids=["broadcast", "shuffled"])
 def test_filtering_by_keys(spark, listed):
     rows = small_table(spark, [(0, "a"), (1, "b"), (1, "c"), (None, "d")], "key bigint, name string")
