@@ -62,6 +62,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("doubtful AND reason IS NOT NULL").select(*EXTRACT_LINES.names, "reason", "bad_column")
 
 
+def changed_lines(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Like `rejected_lines`, the sound lines whose record differs from the one `loaded` from that file and line."""
+    record = F.struct(*SOURCE_RECORD.names)
+    earlier = loaded.select("file_name", "line_no", record.alias("earlier"))
+    changed = parsed.where("reason IS NULL").join(earlier, ["file_name", "line_no"]).where(record != F.col("earlier"))
+    return changed.selectExpr(*EXTRACT_LINES.names, "'CHANGED' AS reason", "bad_column")
+
+
 def _split_fields(record: Column) -> Column:
     """The fields of a record without their quotes; null if its quoting is broken."""
     terminated = F.concat(record, F.lit(","))

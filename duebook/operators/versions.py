@@ -38,9 +38,10 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 def superseding(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """For each receivable, the latest of the delivered versions, if that is newer than all the known ones.
 
-    The struct `replaced` holds the known version that gives way, and is null for a new receivable.
+    The struct `replaced` holds the known version that gives way, and is null for a new receivable. `known` is
+    shuffled, so narrow it to the delivered receivables first.
     """
-    current = latest_versions(rows_with_keys(known, delivered.select("id_cxc")))
+    current = latest_versions(known)
     paired = latest_versions(delivered).join(current.selectExpr("id_cxc", "struct(*) AS replaced"), "id_cxc", "left")
     is_newer = "struct(fecha_corte, feed_seq) > struct(replaced.fecha_corte, replaced.feed_seq)"
     return paired.where(f"replaced IS NULL OR {is_newer}")
@@ -49,7 +50,8 @@ def superseding(delivered: DataFrame, known: DataFrame) -> DataFrame:
 def merge_versions(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """The ledger as it stands once the feed is merged in, with the `feed_seq` of each winning message."""
     initial = as_initial_versions(ledger)
-    winners = stage(superseding(with_cutoff(feed), with_cutoff(initial).select(*VERSION)).select(*initial.columns))
+    known = with_cutoff(rows_with_keys(initial, feed.select("id_cxc"))).select(*VERSION)
+    winners = stage(superseding(with_cutoff(feed), known).select(*initial.columns))
     return rows_without_keys(initial, winners.select("id_cxc")).union(winners)
 
 

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from duebook.errors import MissingInputError
 from duebook.model.features import model_features
 from duebook.operators import kpis, profile, quality, risk
 from duebook.operators.accounts import build_wide_table
@@ -18,9 +19,9 @@ SCORES_VIEW = "ar_prior_scores"
 
 
 class Datasets:
-    """Eleven datasets over a ledger and its scores. Each is built when it is asked for."""
+    """Eleven datasets over a ledger and its scores. Each is built when it is asked for; only one needs scores."""
 
-    def __init__(self, ledger: DataFrame, scores: DataFrame):
+    def __init__(self, ledger: DataFrame, scores: DataFrame | None = None):
         self._spark = ledger.sparkSession
         self._ledger = ledger
         self._scores = scores
@@ -32,7 +33,7 @@ class Datasets:
             WIDE_TABLE: lambda: build_wide_table(ledger),
             **{report.name: partial(report.of, receivables) for report in kpis.REPORTS},
             "features_modelo": lambda: model_features(receivables).drop("vlr_original_log"),
-            DASHBOARD_DATASET: lambda: risk.scored_dataset(ledger, scores),
+            DASHBOARD_DATASET: lambda: risk.scored_dataset(ledger, self._required_scores()),
         }
 
     @property
@@ -48,7 +49,8 @@ class Datasets:
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Offer the ledger, the scores and these datasets, by default all, to the session's SQL as temporary views."""
         self._ledger.createOrReplaceTempView(LEDGER_VIEW)
-        self._scores.createOrReplaceTempView(SCORES_VIEW)
+        if self._scores is not None:
+            self._scores.createOrReplaceTempView(SCORES_VIEW)
 
         def register(name: str) -> None:
             self.get(name).createOrReplaceTempView(name)
@@ -69,3 +71,8 @@ class Datasets:
             for name, view in views.items()
         )
         return reduce(DataFrame.union, sizes)
+
+    def _required_scores(self) -> DataFrame:
+        if self._scores is None:
+            raise MissingInputError([f"scores, which {DASHBOARD_DATASET} is built from"])
+        return self._scores

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.extracts import accepted_lines, parse_lines, rejected_lines
-from duebook.operators.lookup import rows_with_keys
+from duebook.operators.extracts import accepted_lines, changed_lines, parse_lines, rejected_lines
 from duebook.operators.ordering import with_row_number
 from duebook.operators.versions import VERSION, as_initial_versions, latest_versions, superseding, with_cutoff
 from duebook.plans.outputs import Outputs
@@ -14,34 +13,31 @@ from duebook.sources.stored_table import StoredTable
 
 INGESTED_LEDGER = "ingested_ledger"
 CURRENT_LEDGER = "current_ledger"
+LINE = ["file_name", "line_no"]
 
 
 def ingest_extracts(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """Load extract lines into a ledger stored by snapshot, set the broken ones aside, and return that ledger.
 
     New lines are numbered on from the highest id so far, by file name and then line. A line that was loaded before
-    is skipped, so loading the same files again changes no id and doubles no row.
+    is skipped, so loading the same files again changes no id and doubles no row. If it now says something else, the
+    loaded row stands and the line is set aside as CHANGED.
     """
     ledger = StoredTable(outputs.spark, outputs.table_path(INGESTED_LEDGER))
     quarantine = StoredTable(outputs.spark, outputs.quarantine_path(INGESTED_LEDGER))
-    parsed = parse_lines(lines)
-
-    def not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
-        if not table.exists():
-            return rows
-        same_files = rows_with_keys(table.read(), lines.select("file_name").distinct())
-        return rows.join(same_files, ["file_name", "line_no"], "left_anti")
+    parsed, files, last_id = parse_lines(lines), lines.select("file_name").distinct(), 0
+    accepted, rejected = accepted_lines(parsed), rejected_lines(parsed)
+    if ledger.exists():
+        loaded, last_id = ledger.lookup(files), ledger.read().selectExpr("coalesce(max(id_cxc), 0)").first()[0]
+        accepted, rejected = accepted.join(loaded, LINE, "left_anti"), rejected.union(changed_lines(parsed, loaded))
+    if quarantine.exists():
+        rejected = rejected.join(quarantine.lookup(files), [*LINE, "line_text"], "left_anti")
 
     def load_accepted() -> None:
-        last_id = ledger.read().selectExpr("coalesce(max(id_cxc), 0)").first()[0] if ledger.exists() else 0
-        numbered = with_row_number(not_yet_in(ledger, accepted_lines(parsed)), "id_cxc", ["file_name", "line_no"])
-        rows = numbered.withColumn("id_cxc", F.col("id_cxc") + last_id).selectExpr(*schemas.INGESTED_LEDGER.names)
-        ledger.append(rows, partition_by=schemas.SNAPSHOT_COLUMNS)
-
-    def set_rejects_aside() -> None:
-        quarantine.append(not_yet_in(quarantine, rejected_lines(parsed)))
+        numbered = with_row_number(accepted, "id_cxc", LINE).withColumn("id_cxc", F.col("id_cxc") + last_id)
+        ledger.append(numbered.selectExpr(*schemas.INGESTED_LEDGER.names), partition_by=schemas.SNAPSHOT_COLUMNS)
 
-    run_concurrently(outputs.spark, [load_accepted, set_rejects_aside])
+    run_concurrently(outputs.spark, [load_accepted, lambda: quarantine.append(rejected)])
     return ledger.read()
 
 
@@ -49,7 +45,7 @@ def upsert_ledger(initial: DataFrame, feed: DataFrame, outputs: Outputs) -> Data
     """Merge the feed into the stored ledger, which starts from `initial` if it is new, and return that ledger."""
     table = StoredTable(outputs.spark, outputs.table_path(CURRENT_LEDGER))
     if not table.exists():
-        table.replace(as_initial_versions(initial))
+        table.replace(as_initial_versions(initial), key="id_cxc")
     merge_feed(table, feed)
     return table.read()
 
@@ -57,7 +53,7 @@ def upsert_ledger(initial: DataFrame, feed: DataFrame, outputs: Outputs) -> Data
 def merge_feed(table: StoredTable, feed: DataFrame) -> None:
     """Write those of the feed's versions into a stored ledger that are newer than what it holds."""
     if table.exists():
-        winners = superseding(with_cutoff(feed), with_cutoff(table.read()).select(*VERSION))
+        winners = superseding(with_cutoff(feed), with_cutoff(table.lookup(feed.select("id_cxc"))).select(*VERSION))
     else:
         winners = latest_versions(with_cutoff(feed))
     table.upsert(winners.selectExpr(*schemas.VERSIONED_LEDGER.names), key="id_cxc")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources import schemas
-from duebook.sources.csv_files import read_csv, write_csv
+from duebook.sources.csv_files import export_version, read_csv, write_csv
 from duebook.sources.scratch import write_and_reread
 from duebook.sources.stored_table import StoredTable
 
@@ -35,12 +35,20 @@ class Outputs:
     def model_path(self) -> str:
         return f"{self.path}/model"
 
+    @property
+    def recalibration_path(self) -> str:
+        return f"{self.path}/recalibration"
+
     def table_path(self, name: str) -> str:
         return f"{self.path}/tables/{name}"
 
     def export_path(self, name: str) -> str:
         return f"{self.path}/exports/{name}"
 
+    def export_version(self, name: str) -> str | None:
+        """Differs after each finished write of the export; None if it is missing or half-written."""
+        return export_version(self.spark, self.export_path(name))
+
     def report_path(self, name: str) -> str:
         return f"{self.path}/reports/{name}"
 

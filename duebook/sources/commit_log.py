@@ -1,6 +1,7 @@
 """Switching readers from one set of files to the next in a single step."""
 
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,10 +25,20 @@ class CommitLog:
         self._spark = spark
         self.path = path
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        commit = self.latest()
+        return commit["version"] if commit else 0
+
     def latest(self) -> Commit | None:
         """The latest commit, with its number under `version`; None if there is none."""
-        newest = Location(self._spark, f"{self.path}/_commits/*.json").last_match()
-        return Location(self._spark, newest).read_json() if newest else None
+        # Numbers have no gaps, so the last is found by doubling and halving, without listing a long history.
+        beyond = 1
+        while self._note(beyond).exists():
+            beyond *= 2
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda version: not self._note(version).exists())
+        return self._note(missing - 1).read_json() if missing > 1 else None
 
     def require_latest(self) -> Commit:
         """The latest commit. A folder without one, even if it has files, counts as missing."""
@@ -39,7 +50,10 @@ class CommitLog:
     def commit(self, content: Commit, after: Commit | None) -> None:
         """Make `content` the successor of the commit `after`."""
         version = after["version"] + 1 if after else 1
-        Location(self._spark, f"{self.path}/_commits/{version:010d}.json").create_json(content | {"version": version})
+        self._note(version).create_json(content | {"version": version})
+
+    def _note(self, version: int) -> Location:
+        return Location(self._spark, f"{self.path}/_commits/{version:010d}.json")
 
 
 def new_subfolder() -> str:

@@ -1,5 +1,7 @@
 """CSV that spreadsheets and BI tools open correctly and that reads back without loss."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,9 @@ DIALECT = {
 # Text may hold line breaks, so a file can only be read by one task. This keeps that task small.
 ROWS_PER_FILE = 1_000_000
 
+# Written last. A write that is aborted leaves a folder without it, which would otherwise read as an empty table.
+COMPLETION_MARKER = "_export.json"
+
 
 def write_csv(rows: DataFrame, path: str, *, replace: bool = True) -> None:
     """Write an export folder, by default in place of an earlier one.
@@ -31,19 +36,30 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = True) -> None:
     marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
     writer = marked.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, mode="overwrite" if replace else "errorifexists")
+    Location(rows.sparkSession, f"{path}/{COMPLETION_MARKER}").create_json({"version": uuid.uuid4().hex})
+
 
+def export_version(spark: SparkSession, path: str) -> str | None:
+    """What tells one finished `write_csv` to this path from another; None if the last one did not finish."""
+    marker = Location(spark, f"{path}/{COMPLETION_MARKER}")
+    return marker.read_json()["version"] if marker.exists() else None
 
-def csv_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists and is not an export that was stopped halfway, which would read as an empty one."""
-    return Location(spark, path).exists() and not Location(spark, f"{path}/_temporary").exists()
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what `write_csv` wrote. An export that it did not finish counts as missing."""
+    if export_version(spark, path) is None:
+        raise MissingInputError([path])
+    return read_csv(spark, path, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a declared type for every column. Empty text reads as null.
+    """Read CSV files from any source with a declared type for every column. Empty text reads as null.
 
-    A header that differs from the schema, or a value that does not fit its type, fails the job that reads it.
+    A folder that is empty or still being written counts as missing. A header that differs from the schema, or a value
+    that does not fit its type, fails the job that reads it.
     """
-    if not csv_exists(spark, path):
+    has_files = Location(spark, path).is_file() or Location(spark, f"{path}/[!_.]*").has_match()
+    if not has_files or Location(spark, f"{path}/_temporary").exists():
         raise MissingInputError([path])
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema)

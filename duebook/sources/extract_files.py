@@ -9,14 +9,15 @@ from duebook.sources.schemas import EXTRACT_LINES
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files at `path`, with its file's name and its number in that file.
+    """Every line of the text files at or below `path`, with its file and its number in that file.
 
+    `file_name` is the whole path, because daily extracts often arrive under one name in folders of their own.
     A large file is read in splits like any other; a split's offset and the order within it place each line.
     """
     if not Location(spark, path).exists():
         raise MissingInputError([path])
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name",
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_offset",
         "monotonically_increasing_id() AS position",
         "value AS line_text",

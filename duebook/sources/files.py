@@ -11,7 +11,7 @@ class Location:
     """A file or folder, reached through the Hadoop file system that the Spark session is configured with."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,10 +28,9 @@ class Location:
         """The names of the files and folders in this folder."""
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def last_match(self) -> str | None:
-        """Reading the path as a glob pattern, the match that sorts last."""
-        matches = self._file_system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def has_match(self) -> bool:
+        """Reading the path as a glob pattern, whether anything matches it."""
+        return bool(self._file_system.globStatus(self._path))
 
     def read_json(self) -> dict[str, Any]:
         stream = self._file_system.open(self._path)

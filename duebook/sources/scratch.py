@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
+    spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "duebook").path)
     return spark.sparkContext.getCheckpointDir()
 
 

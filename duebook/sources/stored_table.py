@@ -1,20 +1,27 @@
 """Parquet tables that can be replaced, appended to and updated without readers ever seeing half a change."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.lookup import rows_with_keys, rows_without_keys
+from duebook.operators.lookup import fits_broadcast, rows_with_keys, rows_without_keys
 from duebook.sources.commit_log import SUBFOLDER_PREFIX, Commit, CommitLog, new_subfolder
 from duebook.sources.files import Location
+from duebook.sources.scratch import staged
 
-# Beyond this many update folders they are merged into one, or into the base if they reach this share of its size.
+# Beyond this many updated or appended folders they are merged into one, or into the base at this share of its size.
 MAX_UPDATE_FOLDERS = 8
 REWRITE_SHARE = 0.2
 
+# The base of a table with a key is dealt by that key into subfolders, so that a lookup opens only those it needs.
+CLUSTER = "key_cluster"
+ROWS_PER_CLUSTER = 50_000
+MAX_CLUSTERS = 200_000
+
 
 class StoredTable:
     """Base folders of Parquet files, overlaid by folders of updated rows, as listed by the latest commit.
@@ -42,22 +49,35 @@ class StoredTable:
         return self._rows(self._log.require_latest())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows with these keys."""
-        return rows_with_keys(self.read(), keys)
+        """The current rows with these keys. Of a base that is clustered by that key, only their clusters are read."""
+        content, (key,) = self._log.require_latest(), keys.columns
+        clusters = None
+        if content.get("key") == key and content.get("clusters", 1) > 1:
+            clusters = [number for (number,) in keys.select(_cluster(key, content["clusters"])).distinct().collect()]
+        return rows_with_keys(self._rows(content, clusters), keys)
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, key: str | None = None) -> None:
+        """Replace the content. `check` sees the written rows before anyone else, and can raise to keep the old ones.
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Replace the content. `check` sees the written rows before anyone else, and can raise to keep the old ones."""
+        With a `key`, in which they must be unique, the rows are counted first and laid out for `lookup`.
+        """
         previous = self._log.latest()
-        content = {"schema": rows.schema.jsonValue(), "base": [self._write(rows)], "updates": []}
+        content = self._new_base(rows, key)
         if check:
             check(self._rows(content))
         self._log.commit(content, after=previous)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows that the table does not hold yet, creating it if need be."""
-        previous = self._log.latest()
+        """Add rows to a table without a key, creating it if need be. With no rows, an existing table stays as it is."""
+        previous, added = self._log.latest(), self._write(rows, partition_by)
         content = previous or {"schema": rows.schema.jsonValue(), "base": [], "updates": []}
-        self._log.commit(content | {"base": [*content["base"], self._write(rows, partition_by)]}, after=previous)
+        if previous and self._scan(added, content).isEmpty():
+            return
+        folders = [*content["base"], added]
+        if len(folders) > 1 + MAX_UPDATE_FOLDERS:
+            spared = folders[:1] if self._size(folders[1:]) < REWRITE_SHARE * self._size(folders[:1]) else []
+            folders = [*spared, self._write(self._rows(content | {"base": folders[len(spared) :]}), partition_by)]
+        self._log.commit(content | {"base": folders}, after=previous)
 
     def upsert(self, rows: DataFrame, key: str, delete_if: str = "false") -> None:
         """Insert or overwrite rows, which must be unique in `key`, creating the table if need be.
@@ -67,11 +87,12 @@ class StoredTable:
         """
         previous = self._log.latest()
         if previous is None:
-            self.replace(rows.where(f"NOT ({delete_if})"))
+            with staged(rows.where(f"NOT ({delete_if})")) as first_rows:
+                self.replace(first_rows, key=key)
             return
         updates = [*previous["updates"], self._write(rows)]
         content = previous | {"schema": rows.schema.jsonValue(), "key": key, "delete_if": delete_if, "updates": updates}
-        self._log.commit(self._compacted(content) if len(updates) > MAX_UPDATE_FOLDERS else content, after=previous)
+        self._log.commit(self._compacted(content), after=previous)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for housekeeping to remove at a time when no job uses the table."""
@@ -80,17 +101,31 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in written if name not in content["base"] + content["updates"]]
 
     def _compacted(self, content: Commit) -> Commit:
-        if self._size(content["updates"]) >= REWRITE_SHARE * self._size(content["base"]):
-            return content | {"base": [self._write(self._rows(content))], "updates": []}
-        return content | {"updates": [self._write(self._updated_rows(content))]}
-
-    def _rows(self, content: Commit) -> DataFrame:
-        base = reduce(DataFrame.union, (self._scan(folder, content) for folder in content["base"]))
+        crowded = len(content["updates"]) > MAX_UPDATE_FOLDERS
+        outgrown = crowded and self._size(content["updates"]) >= REWRITE_SHARE * self._size(content["base"])
+        # Updated keys that are too many to broadcast would make every later reader shuffle the whole base.
+        if outgrown or not fits_broadcast(self._updated_keys(content)):
+            return content | self._new_base(self._rows(content), content["key"])
+        return content | {"updates": [self._write(self._updated_rows(content))]} if crowded else content
+
+    def _new_base(self, rows: DataFrame, key: str | None) -> Commit:
+        clusters = min(math.ceil(rows.count() / ROWS_PER_CLUSTER), MAX_CLUSTERS) if key else 1
+        if clusters > 1:
+            folder = self._write(rows.withColumn(CLUSTER, _cluster(key, clusters)), [CLUSTER])
+        else:
+            folder = self._write(rows)
+        return {"schema": rows.schema.jsonValue(), "base": [folder], "updates": [], "key": key, "clusters": clusters}
+
+    def _rows(self, content: Commit, clusters: Sequence[int] | None = None) -> DataFrame:
+        base = reduce(DataFrame.union, (self._scan(folder, content, clusters) for folder in content["base"]))
         if not content["updates"]:
             return base
-        keys = (self._scan(folder, content).select(content["key"]) for folder in content["updates"])
         updated = self._updated_rows(content).where(f"NOT ({content['delete_if']})")
-        return rows_without_keys(base, reduce(DataFrame.union, keys)).union(updated)
+        return rows_without_keys(base, self._updated_keys(content)).union(updated)
+
+    def _updated_keys(self, content: Commit) -> DataFrame:
+        layers = (self._scan(folder, content).select(content["key"]) for folder in content["updates"])
+        return reduce(DataFrame.union, layers)
 
     def _updated_rows(self, content: Commit) -> DataFrame:
         layers = [self._scan(folder, content) for folder in content["updates"]]
@@ -100,9 +135,13 @@ class StoredTable:
         rank = F.expr(f"row_number() OVER (PARTITION BY {content['key']} ORDER BY _layer DESC)")
         return stacked.withColumn("_rank", rank).where("_rank = 1").drop("_layer", "_rank")
 
-    def _scan(self, folder: str, content: Commit) -> DataFrame:
-        schema = StructType.fromJson(content["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").selectExpr(*schema.names)
+    def _scan(self, folder: str, content: Commit, clusters: Sequence[int] | None = None) -> DataFrame:
+        schema, path = StructType.fromJson(content["schema"]), f"{self.path}/{folder}"
+        if clusters is not None:
+            path = f"{path}/{CLUSTER}={{{','.join(map(str, clusters))}}}"
+            if not Location(self.spark, path).has_match():
+                return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = new_subfolder()
@@ -114,3 +153,15 @@ class StoredTable:
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(Location(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+
+
+def keyed_copy(rows: DataFrame, key: str, path: str) -> StoredTable:
+    """The table at `path`, laid out for lookups by `key`. It is filled from `rows` unless an earlier run did that."""
+    table = StoredTable(rows.sparkSession, path)
+    if not table.exists():
+        table.replace(rows, key=key)
+    return table
+
+
+def _cluster(key: str, clusters: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(clusters))

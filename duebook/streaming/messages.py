@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import payments
-from duebook.model.features import LABEL, history_totals, newcomer_features
+from duebook.model.features import LABEL, newcomer_features
 from duebook.model.payment_model import PaymentModel
-from duebook.operators.lookup import rows_with_keys
+from duebook.operators.accounts import account_totals
 from duebook.operators.quality import AUDIT_COUNTS
 from duebook.operators.receivables import describe_receivables
 from duebook.operators.totals import Totals
 from duebook.plans.ledger_jobs import merge_feed
 from duebook.sources.schemas import SCORE_COLUMNS, SNAPSHOT_COLUMNS
-from duebook.sources.scratch import stage
-from duebook.sources.stored_table import StoredTable
+from duebook.sources.scratch import staged
+from duebook.sources.stored_table import StoredTable, keyed_copy
 from duebook.streaming.feed import FeedJob
 
 
@@ -49,7 +49,7 @@ def current_versions(messages: DataFrame, path: str) -> FeedJob:
 
 def first_default_alerts(messages: DataFrame, ledger: DataFrame, path: str) -> FeedJob:
     """Keeps one alert for each account that owes nothing in the ledger: its earliest message with an open balance."""
-    already_owing = stage(ledger.where(payments.is_open()).select("num_cta").distinct())
+    owing = keyed_copy(ledger.where(payments.is_open()).select("num_cta").distinct(), "num_cta", f"{path}/_owing")
     earliest = (
         messages.where(payments.is_open() & F.isnotnull("num_cta"))
         .groupBy("num_cta")
@@ -58,8 +58,9 @@ def first_default_alerts(messages: DataFrame, ledger: DataFrame, path: str) -> F
     )
     table = StoredTable(messages.sparkSession, path)
 
-    def raise_alerts(batch: DataFrame) -> None:
-        table.upsert(batch.join(already_owing, "num_cta", "left_anti"), key="num_cta")
+    def raise_alerts(updates: DataFrame) -> None:
+        with staged(updates) as batch:
+            table.upsert(batch.join(owing.lookup(batch.select("num_cta")), "num_cta", "left_anti"), key="num_cta")
 
     return FeedJob(earliest, raise_alerts, table, output_mode="update")
 
@@ -70,15 +71,16 @@ def score_new_receivables(messages: DataFrame, ledger: DataFrame, model_path: st
     Account history comes from the ledger alone, so a score does not depend on which messages came before.
     """
     model = PaymentModel.load(ledger.sparkSession, model_path)
-    history = history_totals(describe_receivables(ledger))
+    known = keyed_copy(ledger.select("id_cxc"), "id_cxc", f"{path}/_known")
+    accounts = keyed_copy(account_totals(describe_receivables(ledger)), "num_cta", f"{path}/_accounts")
     table = StoredTable(ledger.sparkSession, path)
 
     def append_scores(batch: DataFrame) -> None:
-        known = rows_with_keys(ledger, batch.select("id_cxc"))
-        new = _first_deliveries(batch, table).join(known, "id_cxc", "left_anti")
-        features = newcomer_features(describe_receivables(new), history, row_id="feed_seq")
-        estimated = model.score(features, row_id="feed_seq").withColumns(payments.money_estimates())
-        table.upsert(estimated.select("feed_seq", "id_cxc", LABEL, *SCORE_COLUMNS.names), key="feed_seq")
+        new = _first_deliveries(batch, table).join(known.lookup(batch.select("id_cxc")), "id_cxc", "left_anti")
+        with staged(accounts.lookup(batch.select("num_cta").distinct())) as history:
+            features = newcomer_features(describe_receivables(new), history, row_id="feed_seq")
+            estimated = model.score(features, row_id="feed_seq").withColumns(payments.money_estimates())
+            table.upsert(estimated.select("feed_seq", "id_cxc", LABEL, *SCORE_COLUMNS.names), key="feed_seq")
 
     return FeedJob(messages, append_scores, table)
 

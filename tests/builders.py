@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duebook.operators.receivables import describe_receivables
 from duebook.sources import schemas
+from duebook.sources.csv_files import write_csv
 
 TABLE_SCHEMAS = {
     "ar_ledger": schemas.LEDGER,
@@ -91,6 +93,12 @@ def read_export(path: str) -> list[dict[str, str]]:
     return rows
 
 
+def abort_export(spark: SparkSession, path: str) -> None:
+    """Start replacing an export, and let the write fail after its first rows."""
+    with pytest.raises(Exception, match="power cut"):
+        write_csv(spark.range(0, 100, 1, 1).selectExpr("if(id = 99, raise_error('power cut'), id) AS id"), path)
+
+
 def _arrow_table(rows: Sequence[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

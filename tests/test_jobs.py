@@ -1,12 +1,13 @@
 """What the batch jobs write, what they refuse, and that running them again does no harm."""
 
 import math
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
 
 from duebook.errors import MissingInputError, ValidationError
-from duebook.model.experiment import Experiment
+from duebook.model.experiment import Experiment, Trial
 from duebook.operators import kpis, risk
 from duebook.operators.accounts import build_wide_table
 from duebook.operators.receivables import describe_receivables
@@ -23,9 +24,10 @@ from duebook.queries.common import as_doubles
 from duebook.sources import schemas
 from duebook.sources.commit_log import CommitLog
 from duebook.sources.csv_files import write_csv
+from duebook.sources.extract_files import read_extract_files
 from duebook.sources.inputs import DataFolder
 from duebook.sources.stored_table import StoredTable
-from tests.builders import column, frame, message, read_export, receivable
+from tests.builders import abort_export, column, frame, message, read_export, receivable
 from tests.comparison import assert_same_table, run_duckdb
 from tests.model_checks import TINY_BOOSTING, TINY_CANDIDATES, pairwise_auc
 from tests.odd_data import SOUND_LINE
@@ -117,17 +119,37 @@ def test_ingesting_again_keeps_ids_and_numbers_only_new_lines(spark, outputs):
     assert list(Path(outputs.table_path(INGESTED_LEDGER)).glob("*/year=2024/month=4/day=15/*.parquet"))
 
 
+def test_files_of_one_name_both_load_and_a_changed_line_is_set_aside(spark, outputs, tmp_path):
+    def ingest(day: str, line: str) -> list[int]:
+        (folder := tmp_path / "extracts" / day).mkdir(parents=True, exist_ok=True)
+        (folder / "extract.csv").write_text(f"{line}\n")
+        return column(ingest_extracts(read_extract_files(spark, str(folder)), outputs), "day")
+
+    next_day = f"{SOUND_LINE.removesuffix('15')}16"
+    assert ingest("d15", SOUND_LINE) == [15]
+    assert ingest("d16", next_day) == ingest("d15", next_day) == [15, 16]
+    tables = [StoredTable(spark, path(INGESTED_LEDGER)) for path in (outputs.table_path, outputs.quarantine_path)]
+    (changed,) = tables[1].read().collect()
+    assert changed.file_name.endswith("d15/extract.csv") and changed[1:] == (1, next_day, "CHANGED", None)
+
+    versions = [table.version for table in tables]
+    ingest_extracts(read_extract_files(spark, str(tmp_path / "extracts")), outputs)
+    assert [table.version for table in tables] == versions
+
+
 def test_the_model_job_writes_all_its_outputs(odd, outputs):
     with pytest.raises(MissingInputError, match=WIDE_TABLE):
         train_and_score(outputs)
     outputs.wide_table.replace(build_wide_table(odd.ledger()))
 
-    predictions = train_and_score(outputs, TINY_CANDIDATES).toPandas()
+    predictions = train_and_score(outputs, TINY_CANDIDATES, Trial(Fraction(1, 4), threshold=0)).toPandas()
 
     exported = read_export(outputs.export_path(PREDICTIONS))
     assert list(exported[0]) == schemas.PREDICTIONS.names
     assert len(exported) == len(predictions) == predictions.prob_pago.count() == odd.ledger().count()
-    assert predictions.in_holdout.sum() == math.ceil(len(predictions) / 5)
+    assert predictions.in_holdout.sum() == math.ceil(len(predictions) / 4)
+    (confusion,) = read_export(outputs.chart_path("confusion_matrix"))
+    assert confusion["verdaderos_negativos"] == confusion["falsos_negativos"] == "0"
     metrics = [row["metrica"] for row in read_export(outputs.report_path(METRICS_REPORT))]
     assert len(metrics) == 16 and metrics[:7] == ["auc_cv_media"] * 3 + ["auc_cv_desv"] * 3 + ["auc_roc"]
     assert names_in(outputs, "reports") == {METRICS_REPORT, "label_rate", "open_exposure", "history_ablation"}
@@ -148,6 +170,8 @@ def test_rescoring_moves_only_rows_whose_predictors_changed(spark, outputs):
     assert column(rescored, "movement") == ["UP", "DOWN", *["SAME"] * 48] * 4 + ["NEW"]
     assert rescored.where("movement = 'SAME' AND prob_before != prob_pago OR prob_pago IS NULL").isEmpty()
     assert len(read_export(outputs.export_path(PREDICTIONS))) == 201
+    stored = spark.read.parquet(outputs.table_path(PREDICTIONS))
+    assert_same_table(stored, rescored.select(*stored.columns))
 
 
 def test_rescored_probabilities_still_separate_the_classes(spark, small_dir):
@@ -181,6 +205,9 @@ def test_loading_predictions_leaves_nothing_of_the_earlier_load(spark, odd, outp
         predictions = risk.predictions(odd.ledger(), odd.scores()).where(wanted)
         write_csv(predictions, outputs.export_path(PREDICTIONS))
         load_predictions(outputs)
+    abort_export(spark, outputs.export_path(PREDICTIONS))
+    with pytest.raises(MissingInputError):
+        load_predictions(outputs)
     assert_same_table(spark.table(PREDICTIONS), predictions.select("id_cxc", *schemas.SCORE_COLUMNS.names))
 
 

@@ -9,12 +9,12 @@ from duebook.operators.accounts import build_wide_table
 from duebook.session import small_table
 from duebook.sources import schemas, stored_table
 from duebook.sources.commit_log import CommitLog
-from duebook.sources.csv_files import read_csv, write_csv
+from duebook.sources.csv_files import read_csv, read_csv_export, write_csv
 from duebook.sources.extract_files import read_extract_files
 from duebook.sources.inputs import FORMATS, read_table
 from duebook.sources.scratch import shared_folder
 from duebook.sources.stored_table import StoredTable
-from tests.builders import frame, read_export, receivable
+from tests.builders import abort_export, frame, read_export, receivable
 from tests.comparison import assert_same_table
 from tests.odd_data import ODD_TEXTS
 
@@ -69,6 +69,14 @@ def test_a_half_written_export_counts_as_missing(spark, tmp_path):
         read_csv(spark, str(tmp_path), schemas.SCORES)
 
 
+@pytest.mark.parametrize("read", [read_csv, read_csv_export])
+def test_an_aborted_export_counts_as_missing(spark, tmp_path, read):
+    write_csv(frame(spark, [receivable(1)]), str(tmp_path))
+    abort_export(spark, str(tmp_path))
+    with pytest.raises(MissingInputError):
+        read(spark, str(tmp_path), schemas.LEDGER)
+
+
 @pytest.mark.parametrize("text", ["prob_pago,id_cxc\n1,1\n", "id_cxc,prob_pago\n1,likely\n"])
 def test_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path, text):
     (tmp_path / "scores.csv").write_text(text)
@@ -81,7 +89,7 @@ def test_extract_lines_are_numbered_across_splits(spark, tmp_path, settings, as_
     files = {"a.csv": [f"line {number}\r" if number % 7 else "" for number in range(400)], "b.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
-    expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
+    expected = [(f"file:{tmp_path}/{name}", *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert sorted(read_extract_files(spark, str(tmp_path)).collect()) == expected
 
 
@@ -101,6 +109,42 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch,
         assert len(CommitLog(spark, table.path).latest()["updates"]) <= 2
 
 
+def test_a_lookup_of_scattered_keys_opens_only_their_clusters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_CLUSTER", 100)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(3000).selectExpr("nullif(id, 5) AS key", "1 AS value"), key="key")
+    table.upsert(pairs(spark, {2999: 2}), "key")
+    found = table.lookup(pairs(spark, {0: 0, 2999: 0, None: 0, -1: 0}).select("key"))
+    assert_same_table(found, pairs(spark, {0: 1, 2999: 2, None: 1}))
+    assert len(found.inputFiles()) <= 5 and len(table.read().inputFiles()) == 31
+    assert table.lookup(spark.range(0).toDF("key")).isEmpty()
+
+
+def test_a_read_after_an_upsert_too_large_to_broadcast_shuffles_nothing(spark, tmp_path, as_if_large):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(1000).selectExpr("id AS key", "1 AS value"))
+    table.upsert(spark.range(990, 1010).selectExpr("id AS key", "2 AS value"), "key")
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert dict(table.read().groupBy("value").count().collect()) == {1: 990, 2: 20}
+
+
+def test_appends_are_merged_and_an_empty_one_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_UPDATE_FOLDERS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for key in range(5):
+        table.append(pairs(spark, {key: key % 2}), partition_by=["value"])
+    table.append(pairs(spark, {9: 9}).limit(0), partition_by=["value"])
+    assert table.version == 5 and len(CommitLog(spark, table.path).latest()["base"]) == 2
+    assert_same_table(table.read(), pairs(spark, {key: key % 2 for key in range(5)}))
+
+
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for version in range(20):
+        assert log.version == version
+        log.commit({}, after=log.latest())
+
+
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(pairs(spark, {1: 1}))
