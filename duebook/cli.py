@@ -4,13 +4,17 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import MissingInputError, SchemaError, ValidationError
+from duebook.model.experiment import Trial
 from duebook.operators.receivables import assign_receivable_ids, describe_receivables
 from duebook.plans import dashboard_job, end_to_end_job, ledger_jobs, payment_model_job, reports, wide_table_job
 from duebook.plans.datasets import Datasets
+from duebook.plans.forecast_jobs import forecast_recovery, republish_recalibrated
+from duebook.plans.model_upkeep_jobs import MAX_AUC_DROP, renew_model, validate_by_account
 from duebook.plans.outputs import Outputs
 from duebook.session import build_session
 from duebook.sources import schemas
@@ -35,12 +39,16 @@ OPTIONS = {
     "output": {"required": True, "help": "folder that the jobs publish to and read each other's results from"},
     "strict": {"action": "store_true", "help": "stop at an invalid row instead of setting it aside"},
     "only": {"choices": list(end_to_end_job.STAGES), "help": "run just this stage"},
+    "holdout-share": {"type": Fraction, "default": Trial.holdout_share, "help": "share of rows that is not trained on"},
+    "threshold": {"type": float, "default": Trial.threshold, "help": "score from which the metrics predict a payment"},
+    "max-auc-drop": {"type": float, "default": MAX_AUC_DROP, "help": "refit once the holdout AUC has fallen further"},
     "every": {"help": "keep running at this interval, such as '5 minutes'; by default stop once caught up"},
     "files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "statement": {"required": True, "help": "Spark SQL over ar_ledger, ar_prior_scores and the named datasets"},
     "save-as": {"help": "new CSV folder for the whole result; by default the first rows are shown"},
 }
 LEDGER = ("ledger", "ledger-format", "assign-ids")
+TRIAL = ("holdout-share", "threshold")
 STREAM = ("feed", "output", "every", "files-per-batch")
 
 
@@ -71,13 +79,17 @@ class Run:
     def _scores(self) -> DataFrame:
         return read_table(self.spark, self.args.scores, schemas.SCORES)
 
+    def _trial(self) -> Trial:
+        return Trial(self.args.holdout_share, self.args.threshold)
+
     def _follow(self, job: FeedJob) -> None:
         log.info("maintaining %s", job.table.path)
         job.start(self.args.every).awaitTermination()
 
     def run_all(self) -> None:
         """Run wide-table, payment-model and dashboard in turn, skipping stages that are up to date."""
-        end_to_end_job.run_stages(self._ledger(), self.outputs, only=self.args.only, strict=self.args.strict)
+        options = {"only": self.args.only, "strict": self.args.strict, "trial": self._trial()}
+        end_to_end_job.run_stages(self._ledger(), self.outputs, **options)
 
     def wide_table(self) -> None:
         """Audit the ledger and publish the wide table with its KPI and exploration reports."""
@@ -85,7 +97,7 @@ class Run:
 
     def payment_model(self) -> None:
         """Choose, evaluate and save the payment model, and score the published wide table."""
-        payment_model_job.train_and_score(self.outputs)
+        payment_model_job.train_and_score(self.outputs, trial=self._trial())
 
     def dashboard(self) -> None:
         """Join the predictions to the wide table and export the dashboard dataset."""
@@ -115,9 +127,25 @@ class Run:
         """Score the ledger with the saved model before and after a feed, and replace the predictions."""
         payment_model_job.rescore_portfolio(self._ledger(), self._feed(), self.outputs)
 
+    def renew_model(self) -> None:
+        """Test the saved model after a feed, refit it if its AUC has dropped, and replace the predictions."""
+        renew_model(self._ledger(), self._feed(), self.outputs, self._trial(), self.args.max_auc_drop)
+
+    def validate_accounts(self) -> None:
+        """Report how well boosted trees do on accounts that they were not trained on."""
+        validate_by_account(describe_receivables(self._ledger()), self.outputs)
+
+    def recalibrate(self) -> None:
+        """Correct stored probabilities by what a feed showed, and publish them for the receivables still open."""
+        republish_recalibrated(self._ledger(), self._scores(), self._feed(), self.outputs)
+
+    def forecast(self) -> None:
+        """Total the expected recovery as stored, recalibrated, and with partial payments counted in."""
+        forecast_recovery(self._ledger(), self._scores(), self._feed(), self.outputs)
+
     def sql(self) -> None:
         """Run your own SQL over the ledger and the named datasets."""
-        result = Datasets(self._ledger(), self._scores()).sql(self.args.statement)
+        result = Datasets(self._ledger(), self._scores() if self.args.scores else None).sql(self.args.statement)
         if self.args.save_as:
             write_csv(result, self.args.save_as, replace=False)
         else:
@@ -156,11 +184,11 @@ class Run:
         self._follow(messages.score_new_receivables(self._messages(), self._ledger(), self.outputs.model_path, path))
 
 
-# Each command with its options.
+# Each command with its options. A question mark waives one that is otherwise required.
 COMMANDS = {
-    Run.run_all: (*LEDGER, "output", "strict", "only"),
+    Run.run_all: (*LEDGER, "output", "strict", "only", *TRIAL),
     Run.wide_table: (*LEDGER, "output", "strict"),
-    Run.payment_model: ("output",),
+    Run.payment_model: ("output", *TRIAL),
     Run.dashboard: ("output", "strict"),
     Run.kpis: (*LEDGER, "output"),
     Run.explore: (*LEDGER, "output"),
@@ -168,7 +196,11 @@ COMMANDS = {
     Run.upsert: (*LEDGER, "feed", "output"),
     Run.refresh: ("feed", "output"),
     Run.rescore: (*LEDGER, "feed", "output"),
-    Run.sql: (*LEDGER, "scores", "statement", "save-as"),
+    Run.renew_model: (*LEDGER, "feed", "output", *TRIAL, "max-auc-drop"),
+    Run.validate_accounts: (*LEDGER, "output"),
+    Run.recalibrate: (*LEDGER, "scores", "feed", "output"),
+    Run.forecast: (*LEDGER, "scores", "feed", "output"),
+    Run.sql: (*LEDGER, "scores?", "statement", "save-as"),
     Run.stream_audit: STREAM,
     Run.stream_ledger: STREAM,
     Run.stream_kpis: (*LEDGER, *STREAM),
@@ -187,7 +219,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
-            command.add_argument(f"--{option}", **OPTIONS[option])
+            option, waived, _ = option.partition("?")
+            command.add_argument(f"--{option}", **OPTIONS[option] | ({"required": False} if waived else {}))
     return parser
 
 

@@ -1,13 +1,47 @@
 """Platt scaling: a straight line on the log-odds that brings stored probabilities in line with what happened."""
 
+from dataclasses import asdict, dataclass
+from typing import Self
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.monitoring import outcomes_by_probability
 from duebook.session import small_table
+from duebook.sources.commit_log import CommitLog
 
 MAX_NEWTON_STEPS = 200
+CLIPPED = "double(least(greatest(prob_pago, 0.0001), 0.9999))"
+
+
+@dataclass(frozen=True)
+class Recalibration:
+    """The fitted line. Where none could be fitted, both numbers are None and probabilities stay as they are."""
+
+    intercept: float | None
+    slope: float | None
+
+    @classmethod
+    def of(cls, fit: DataFrame) -> Self:
+        """The line in a result of `recalibrate`."""
+        return cls(*fit.select("intercept", "slope").first())
+
+    def score(self) -> Column:
+        """The corrected, unrounded probability of rows that have a `prob_pago`."""
+        if self.slope is None:
+            return F.expr("double(prob_pago) AS score")
+        log_odds = f"{self.intercept!r}D + {self.slope!r}D * ln({CLIPPED} / (1 - {CLIPPED}))"
+        return F.expr(f"if(prob_pago IS NULL, NULL, 1 / (1 + exp(-({log_odds})))) AS score")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the line at `path` in one step."""
+        log = CommitLog(spark, path)
+        log.commit({"line": asdict(self)}, after=log.latest())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**CommitLog(spark, path).require_latest()["line"])
 
 
 def recalibrate(scored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -16,8 +50,7 @@ def recalibrate(scored: DataFrame, feed: DataFrame) -> DataFrame:
     The outcome is whether an open receivable is settled in its later version. Spark reduces the receivables to counts
     for the at most 9,999 probabilities between 0.0001 and 0.9999, and the likelihood depends on nothing else.
     """
-    clipped = F.expr("double(least(greatest(prob_pago, 0.0001), 0.9999)) AS probability")
-    levels = outcomes_by_probability(scored, feed).groupBy(clipped)
+    levels = outcomes_by_probability(scored, feed).groupBy(F.expr(CLIPPED))
     counts = sorted(levels.agg(F.expr("sum(n_settled)"), F.expr("sum(n_cxc - n_settled)")).collect())
     probability, settled, unsettled = np.array(counts, dtype=float).reshape(-1, 3).T
     n_rows = int(settled.sum() + unsettled.sum())

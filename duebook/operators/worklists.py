@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions import payments
 from duebook.functions.rounding import ratio
+from duebook.operators.accounts import ACCOUNT_TOTALS, account_measures
+from duebook.operators.lookup import as_lookup_table, attach_group_values
 from duebook.operators.ordering import with_running_totals
 from duebook.operators.risk import open_items
 
@@ -27,6 +29,23 @@ def collection_priority(scored: DataFrame, remind_from: float = 0.6, pursue_belo
     )
 
 
+def large_amount_watchlist(receivables: DataFrame, billed_from: int = 20_000) -> DataFrame:
+    """The open receivables billed at `billed_from` or more, with the history and the open balance of their account."""
+    is_open = payments.is_open()
+    listed, measures = is_open & (F.col("vlr_original") >= billed_from), account_measures()
+    accounts = receivables.groupBy("num_cta").agg(
+        *ACCOUNT_TOTALS.aggregates(),
+        F.count_if(listed).alias("n_listed"),
+        F.count_if(is_open).alias("n_open_cliente"),
+        F.sum(F.when(is_open, F.col("vlr_pendiente_pago"))).alias("saldo_cliente"),
+    )
+    history = accounts.where("n_listed > 0").withColumns(measures)
+    history = as_lookup_table(history.select("num_cta", "n_listed", *measures, "n_open_cliente", "saldo_cliente"))
+    own = "producto", "tipo_transaccion", "estado_pago", "vlr_original", "vlr_pendiente_pago", "antiguedad_dias"
+    rows = receivables.where(listed).select("id_cxc", "num_cta", *own)
+    return attach_group_values(rows, history, ["num_cta"], size="n_listed").drop("n_listed")
+
+
 def first_default_alerts(receivables: DataFrame) -> DataFrame:
     """For each account that owes something: its first open receivable, its debt, and what was billed to it since."""
     is_open = payments.is_open()

@@ -181,3 +181,17 @@ FROM (
     SELECT coalesce(earlier.estado_pago, 'NEW') AS status_before, latest.estado_pago AS status_after, count(*) AS n_cxc,
         sum(coalesce(earlier.owed, 0)) / 100 AS saldo_before, sum(coalesce(latest.owed, 0)) / 100 AS saldo_after
     FROM {sql.CURRENT_VERSIONS} AS latest LEFT JOIN {sql.RECEIVABLES} AS earlier USING (id_cxc) GROUP BY ALL)"""
+
+
+def large_amount_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open receivables billed at 20,000 or more with their account's history, for stricter controls."""
+    return as_doubles(worklists.large_amount_watchlist(receivables(spark, data_dir)))
+
+
+LARGE_AMOUNT_WATCHLIST_SQL = f"""
+SELECT id_cxc, num_cta, producto, tipo_transaccion, estado_pago, vlr_original, vlr_pendiente_pago, antiguedad_dias,
+    n_cxc_cliente, vlr_total_cliente, tasa_recuperacion_cliente, pct_pagadas_cliente, n_open_cliente, saldo_cliente
+FROM {sql.WIDE_TABLE}
+JOIN (SELECT num_cta AS debtor, count(*) AS n_open_cliente, sum(owed) / 100 AS saldo_cliente
+      FROM {sql.RECEIVABLES} WHERE owed > 0 GROUP BY ALL) ON num_cta IS NOT DISTINCT FROM debtor
+WHERE vlr_original >= 20000 AND vlr_pendiente_pago > 0"""

@@ -9,7 +9,9 @@ from duebook.operators.accounts import build_wide_table
 from duebook.plans.dashboard_job import read_dashboard_dataset
 from duebook.plans.datasets import Datasets
 from duebook.plans.end_to_end_job import run_stages
+from duebook.plans.forecast_jobs import forecast_recovery, republish_recalibrated
 from duebook.plans.ledger_jobs import ingest_extracts, upsert_ledger
+from duebook.plans.model_upkeep_jobs import renew_model, validate_by_account
 from duebook.plans.payment_model_job import rescore_portfolio
 from duebook.plans.reports import export_exploration, export_kpis
 from duebook.plans.wide_table_job import publish_wide_table, refresh_wide_table
@@ -17,7 +19,7 @@ from duebook.queries import exposure, ledger, modelling, portfolio
 from duebook.queries import sql_parts as sql
 from duebook.queries.common import as_doubles, receivables, spread_receivables, temporary_outputs
 from duebook.sources import schemas
-from duebook.sources.csv_files import read_csv, write_csv
+from duebook.sources.csv_files import read_csv_export, write_csv
 from duebook.sources.inputs import DataFolder, spread_over_cores
 
 
@@ -54,6 +56,30 @@ def monthly_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(rescored.select("id_cxc", LABEL, "prob_before", "prob_pago", "movement"))
 
 
+def model_renewal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save boosted trees trained on the ledger, test them after the feed and refit if need be; returns both scores."""
+    data, outputs = DataFolder(spark, data_dir), temporary_outputs(spark)
+    Experiment(spread_receivables(spark, data_dir)).fit(BOOSTING).save(outputs.model_path)
+    return renew_model(data.spread_ledger(), data.feed(), outputs)
+
+
+def account_grouped_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every receivable's score under boosted trees that never saw its account, with the AUC of its fold."""
+    return validate_by_account(spread_receivables(spark, data_dir), temporary_outputs(spark))
+
+
+def recalibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the stored probabilities by what the feed showed; returns the new predictions of what is still open."""
+    data = DataFolder(spark, data_dir)
+    return as_doubles(republish_recalibrated(data.ledger(), data.scores(), data.feed(), temporary_outputs(spark)))
+
+
+def recovery_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio's expected recovery as stored, recalibrated, and with partial payments counted in."""
+    data = DataFolder(spark, data_dir)
+    return as_doubles(forecast_recovery(data.ledger(), data.scores(), data.feed(), temporary_outputs(spark)))
+
+
 def kpi_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five KPI reports as sorted CSV; returns them stacked, with their rows numbered in file order."""
     return as_doubles(export_kpis(receivables(spark, data_dir), temporary_outputs(spark)))
@@ -123,7 +149,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger as spreadsheet-friendly CSV; returns the rows as read back from those files."""
     path = temporary_outputs(spark).export_path("ledger")
     write_csv(DataFolder(spark, data_dir).spread_ledger(), path)
-    return as_doubles(read_csv(spark, path, schemas.LEDGER))
+    return as_doubles(read_csv_export(spark, path, schemas.LEDGER))
 
 
 CSV_ROUNDTRIP_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import dashboard, exploration, kpis, summary
+from duebook.operators import behaviour, dashboard, exploration, kpis, summary
 from duebook.queries import sql_parts as sql
 from duebook.queries.common import as_doubles, receivables
 
@@ -225,3 +225,58 @@ SELECT producto,
     100 * avg(pagado_total) FILTER (rango_monto ^@ '3') AS pct_alto,
     100 * avg(pagado_total) FILTER (rango_monto ^@ '4') AS pct_muy_alto
 FROM {sql.RECEIVABLES} GROUP BY producto"""
+
+
+def history_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each receivable's account when it was created, free of any later outcome."""
+    return as_doubles(behaviour.history_at_creation(receivables(spark, data_dir)))
+
+
+HISTORY_AT_CREATION_SQL = f"""
+WITH item AS MATERIALIZED (SELECT id_cxc, num_cta, fecha_creacion, fecha_ultimo_pago, pagado_total, billed
+                           FROM {sql.RECEIVABLES}),
+pair AS (
+    SELECT account, today, id_cxc, billed, (pagado_total = 1 AND fecha_ultimo_pago < today) IS TRUE AS settled
+    FROM (SELECT DISTINCT num_cta AS account, fecha_creacion AS today FROM item)
+    LEFT JOIN item ON num_cta IS NOT DISTINCT FROM account AND fecha_creacion < today)
+SELECT id_cxc, num_cta, fecha_creacion, n_earlier, n_settled, n_settled / nullif(n_earlier, 0) AS settled_share,
+    vlr_unsettled
+FROM item
+LEFT JOIN (SELECT account, today, count(id_cxc) AS n_earlier, count(*) FILTER (settled) AS n_settled,
+               coalesce(sum(billed) FILTER (NOT settled), 0) / 100 AS vlr_unsettled
+           FROM pair GROUP BY ALL) ON num_cta IS NOT DISTINCT FROM account AND fecha_creacion = today"""
+
+
+def payment_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of receivables still unsettled after any number of days, in total, by amount band and by type."""
+    return behaviour.payment_survival(receivables(spark, data_dir))
+
+
+PAYMENT_SURVIVAL_SQL = f"""
+SELECT *, product(1 - n_settled / n_at_risk) OVER (PARTITION BY dimension, category ORDER BY days) AS share_unsettled
+FROM (
+    SELECT dimension, category, days,
+        (sum(count(*)) OVER (PARTITION BY dimension, category ORDER BY days DESC))::BIGINT AS n_at_risk,
+        count(*) FILTER (owed <= 0) AS n_settled, count(*) FILTER (owed > 0) AS n_open
+    FROM (SELECT owed, if(owed <= 0, dias_creacion_a_pago, antiguedad_dias) AS days,
+              unnest(['total', 'rango_monto', 'tipo_transaccion']) AS dimension,
+              unnest([NULL, rango_monto, tipo_transaccion]) AS category
+          FROM {sql.RECEIVABLES} WHERE owed IS NOT NULL)
+    WHERE days >= 0 GROUP BY dimension, category, days)"""
+
+
+def transaction_process_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a transaction type is paid worse than the same accounts pay their other types."""
+    return as_doubles(behaviour.transaction_process_risk(receivables(spark, data_dir)))
+
+
+TRANSACTION_PROCESS_RISK_SQL = f"""
+SELECT tipo_transaccion, count(*) AS n_cxc, coalesce(sum(owed) FILTER (owed > 0), 0) / 100 AS saldo,
+    count(benchmark) AS n_compared, count(benchmark) FILTER (pagado_total = 1) AS n_paid,
+    coalesce(fsum(benchmark), 0) AS expected_paid, n_paid / nullif(expected_paid, 0) AS paid_ratio
+FROM (
+    SELECT *, avg(pagado_total) OVER (
+        PARTITION BY num_cta ORDER BY tipo_transaccion
+        RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS benchmark
+    FROM {sql.RECEIVABLES} WHERE num_cta IS NOT NULL AND tipo_transaccion IS NOT NULL)
+GROUP BY tipo_transaccion"""

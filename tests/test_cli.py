@@ -25,7 +25,9 @@ def run(spark, outputs, odd_dir, caplog):
         "scores": f"{odd_dir}/ar_prior_scores.parquet",
         "output": outputs.path,
     }
-    options = {action.__name__.replace("_", "-"): names for action, names in COMMANDS.items()}
+    options = {
+        action.__name__.replace("_", "-"): [name.rstrip("?") for name in names] for action, names in COMMANDS.items()
+    }
 
     def run_command(command: str, *arguments: str) -> int:
         return main([command, *(f"--{name}={paths[name]}" for name in options[command] if name in paths), *arguments])
@@ -41,6 +43,8 @@ def run(spark, outputs, odd_dir, caplog):
         (["payment-model"], "sabana_cxc"),
         (["dashboard"], "predicciones_cxc"),
         (["refresh"], "sabana_cxc"),
+        (["renew-model"], "model"),
+        (["payment-model", "--holdout-share=1.5"], "between 0 and 1"),
         (["run-all", "--only=dashboard"], "stage wide_table"),
     ],
 )
@@ -51,7 +55,7 @@ def test_refused_input_gives_status_one_and_the_reason(run, caplog, arguments, c
 
 @pytest.mark.parametrize(
     "command",
-    ["upsert", "stream-audit", "stream-ledger", "stream-kpis", "stream-accounts", "stream-exposure", "stream-alerts"],
+    ["upsert", "recalibrate", *(f"stream-{name}" for name in ("audit", "ledger", "kpis", "accounts", "exposure", "alerts"))],
 )
 def test_commands_that_maintain_a_table(spark, run, outputs, command):
     assert run(command) == 0
@@ -85,3 +89,10 @@ def test_sql_is_shown_or_saved_but_never_over_other_files(run, tmp_path, capsys)
     assert read_export(f"{tmp_path}/result") == [{"status": "PENDIENTE"}]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         run("sql", statement, f"--save-as={tmp_path}")
+
+
+def test_sql_needs_scores_only_for_the_scored_dataset(spark, odd_dir, capsys):
+    command = ["sql", f"--ledger={odd_dir}/ar_ledger.parquet", "--statement"]
+    assert main([*command, "SELECT min(estado_pago) FROM sabana_cxc"]) == 0
+    assert "PAGADO" in capsys.readouterr().out
+    assert main([*command, "SELECT * FROM dataset_powerbi"]) == 1
