@@ -111,6 +111,18 @@ def test_band_edges(spark, bands, values, numbers):
     assert "".join(row[0][0] for row in rows.select(bands.label("x")).collect()) == numbers
 
 
+def test_band_labels_are_those_that_reports_are_built_on():
+    assert AMOUNT_BANDS.labels == ("1. BAJO (<1K)", "2. MEDIO (1K-5K)", "3. ALTO (5K-20K)", "4. MUY ALTO (>20K)")
+    assert DAY_BANDS.labels == ("1. 0-30 dias", "2. 31-60 dias", "3. 61-90 dias", "4. 91-180 dias", "5. >180 dias")
+    assert PROBABILITY_BANDS.labels == (
+        "1. MUY BAJA (<20%)",
+        "2. BAJA (20-40%)",
+        "3. MEDIA (40-60%)",
+        "4. ALTA (60-80%)",
+        "5. MUY ALTA (>80%)",
+    )
+
+
 def test_bands_must_be_consistent():
     with pytest.raises(ValueError, match="increasing edges"):
         Bands(edges=(2, 1), labels=("low", "middle", "high"))
