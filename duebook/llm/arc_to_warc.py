@@ -77,15 +77,16 @@ def _list_captures(file: dict, conversion: Conversion) -> Iterator[tuple]:
     with open_archive(file["path"]) as stream:
         for number, record in enumerate(read_arc(stream)):
             if record.http_header and len(record.payload) >= conversion.min_revisit_bytes:
-                identity = conversion.capture_id(record), record.timestamp, _record_id(file["path"], number), _url(record)
-                yield file["path"], number, labelled_digest(record.payload), *identity
+                order = conversion.capture_id(record), record.timestamp, _record_id(file["path"], number)
+                yield file["path"], number, labelled_digest(record.payload), *order, _url(record)
 
 
 def _convert_file(file: dict, warc_folder: str, conversion: Conversion) -> Iterator[tuple]:
     path, counts = file["path"], Counter()
     firsts = {revisit["number"]: revisit["first"] for revisit in file["revisits"] or ()}
+    stem = re.sub(r"\.arc(\.gz)?$", "", path.rpartition("/")[2])
     # Files in different subfolders may have the same name.
-    name = f"{re.sub(r'\.arc(\.gz)?$', '', path.rpartition('/')[2])}-{hashlib.sha256(path.encode()).hexdigest()[:12]}.warc.gz"
+    name = f"{stem}-{hashlib.sha256(path.encode()).hexdigest()[:12]}.warc.gz"
 
     def converted(records: Iterator[ArcRecord]) -> Iterator[bytes]:
         for number, record in enumerate(records):
@@ -103,7 +104,8 @@ def _describe(record: ArcRecord, file_name: str, first: dict | None) -> tuple[di
     """The WARC headers and the block that stand for a record; `first` is the capture that it revisits, if any."""
     if record.describes_file:
         origin = f"format: WARC File Format 1.1\r\nconverted-from: {_url(record)}\r\narc-version: {record.version}\r\n"
-        return {"WARC-Type": "warcinfo", "WARC-Filename": file_name, "Content-Type": "application/warc-fields"}, origin.encode()
+        headers = {"WARC-Type": "warcinfo", "WARC-Filename": file_name, "Content-Type": "application/warc-fields"}
+        return headers, origin.encode()
     headers = {
         "WARC-Type": "response" if record.http_header else "resource",
         "WARC-Target-URI": _url(record),

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -89,4 +90,4 @@ def write_archive(uri: str, records: Iterable[bytes], compression_level: int = 1
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace(" ", "%20") if ":/" in uri else os.path.abspath(uri))
+    return FileSystem.from_uri(quote(uri, safe=":/@") if ":/" in uri else os.path.abspath(uri))

@@ -56,7 +56,9 @@ class Messages:
     def turns(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
             role = _text_at(message, self.role)
-            return _turn(F.coalesce(_lookup(ROLE_ALIASES, role), role) if self.rename_roles else role, _text_at(message, self.text))
+            if self.rename_roles:
+                role = F.coalesce(_lookup(ROLE_ALIASES, role), role)
+            return _turn(role, _text_at(message, self.text))
 
         return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
 
@@ -126,10 +128,11 @@ def _field_paths(record: Column, depth: int) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
 
     def children(parent: Column) -> Column:
-        fields = F.map_entries(parent["value"].try_cast("map<string, variant>"))
+        path, value = parent["path"], parent["value"]
+        fields, items = F.map_entries(value.try_cast("map<string, variant>")), value.try_cast("array<variant>")
         return F.coalesce(
-            F.transform(fields, lambda field: node(F.concat_ws(".", parent["path"], field["key"]), field["value"])),
-            F.transform(parent["value"].try_cast("array<variant>"), lambda item: node(F.concat_ws("", parent["path"], F.lit("[]")), item)),
+            F.transform(fields, lambda field: node(F.concat_ws(".", path, field["key"]), field["value"])),
+            F.transform(items, lambda item: node(F.concat_ws("", path, F.lit("[]")), item)),
             F.array(parent),
         )
 

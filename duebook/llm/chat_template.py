@@ -62,7 +62,8 @@ class ChatTemplate:
             content = F.substring(points, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
             return self.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32"))
 
-        return _once(F.encode(formatted, "UTF-32"), lambda points: F.transform(loss_spans, lambda span: cut(points, span)))
+        encoded = F.encode(formatted, "UTF-32")
+        return _once(encoded, lambda points: F.transform(loss_spans, lambda span: cut(points, span)))
 
 
 def with_formatted(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -99,7 +100,7 @@ def _offsets(lengths: Column) -> Column:
     def block(first: Column) -> Column:
         before = F.aggregate(F.slice(lengths, 1, first), F.lit(0), lambda total, length: total + length)
         own = F.slice(lengths, first + 1, OFFSETS_PER_BLOCK - 1)
-        return F.aggregate(own, F.array(before), lambda sums, length: F.array_append(sums, F.element_at(sums, -1) + length))
+        return F.aggregate(own, F.array(before), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more))
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.array_size(lengths), F.lit(OFFSETS_PER_BLOCK)), block))
 

@@ -40,7 +40,7 @@ class LeakRule:
 
 
 def split_off_answers(items: DataFrame) -> DataFrame:
-    """Read (item_id, text) as `question` and `answer`: what follows the last question mark, or else the last sentence."""
+    """Cut (item_id, text) into `question` and `answer`: all after the last question mark, or the last sentence."""
     text = F.trim(text_or_empty())
     asked = F.regexp_extract(text, r"(?s)^(.*\?)\s+\S", 1)
     question = F.when(asked != "", asked).otherwise(F.regexp_extract(text, r"(?s)^(.*[.!](?=\s+\S)|.*)", 1))
@@ -92,7 +92,8 @@ class _IndexedItems:
         part_of_item = ranges(0, lengths) * n_entries.repeat(lengths) // lengths.repeat(lengths)
         entries = offsets_of(n_entries)[:-1].repeat(lengths) + part_of_item
         self.item_of = np.arange(len(items)).repeat(n_entries)
-        self.index = Bm25Index(entries, self.words[ranges(self.field_offsets[:-1:2], lengths)]) if len(entries) else None
+        indexed = self.words[ranges(self.field_offsets[:-1:2], lengths)]
+        self.index = Bm25Index(entries, indexed) if len(entries) else None
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int | None, float, float, float]]:
         """Row, item id, BM25 share and both overlaps, for each passage in which an item is found."""
@@ -104,10 +105,10 @@ class _IndexedItems:
         for passage, entry, score in self._retrieve(self.index.terms_of(words.hashes), starts, lengths):
             row, item = rows[passage], self.item_of[entry]
             begin, middle, end = self.field_offsets[2 * item : 2 * item + 3]
-            near = np.clip(starts[passage] + np.array([begin - end, 2 * stride + end - begin]), *offsets[row : row + 2])
-            question, answer = (
-                self._overlap(field, words.hashes[slice(*near)]) for field in np.split(self.words[begin:end], [middle - begin])
-            )
+            reach = starts[passage] + np.array([begin - end, 2 * stride + end - begin])
+            near = words.hashes[slice(*np.clip(reach, offsets[row], offsets[row + 1]))]
+            question = self._overlap(self.words[begin:middle], near)
+            answer = self._overlap(self.words[middle:end], near)
             whole = (question * (middle - begin) + answer * (end - middle)) / (end - begin)
             if max(min(question, answer), whole) >= self.rule.min_overlap:
                 yield row, self.ids[item], min(score / FULL_SCORE, 1.0), question, answer

@@ -26,6 +26,7 @@ CALIBRATION_PAIRS = 2_000
 SUBSPACE_DIMENSIONS = 8
 
 INDEXED = "vec_id long, copies long, vector array<double>, probes array<int>, codes array<tinyint>, error float"
+ROLES = "array<struct<is_member: boolean, member_block: long, query_block: long>>"
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ def embedding_duplicates(
     nothing, and those of different lengths never link. Rows without an id are left out, and of several rows under one
     id the greatest vector counts.
     """
-    vectors = embeddings.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>) AS vector").dropna(subset="vec_id")
-    vectors = vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    vectors = embeddings.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>) AS vector")
+    vectors = vectors.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
     usable = vectors.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     usable = settle(usable.withColumn("digest", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))))
     originals = settle(
@@ -98,7 +99,7 @@ class _Index:
                 yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "probes", "codes", "error"])
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """For each vector linked in this tile: how many vectors that links it to, and the smallest id it connects to."""
+        """For each vector with a link in this tile: the number of its partners, and the smallest id it connects to."""
         ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
         members, queries = self._pairs(tile)
         nodes, node_of = np.unique(ids, return_inverse=True)
@@ -110,10 +111,11 @@ class _Index:
 
     def _pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the member and the query of each link that this tile answers for."""
-        ids, is_member, directions = tile["vec_id"].to_numpy(), tile["is_member"].to_numpy(), _directions(tile["vector"])
+        ids, is_member = tile["vec_id"].to_numpy(), tile["is_member"].to_numpy()
+        directions, codes = _directions(tile["vector"]), _matrix(tile["codes"]).view(np.uint8)
         members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
         points = _in_index_space(directions[queries], self.quantizer.centroids.shape[1])
-        coded = self.quantizer.distances(points, tile["list_id"][0].as_py(), _matrix(tile["codes"]).view(np.uint8)[members])
+        coded = self.quantizer.distances(points, tile["list_id"][0].as_py(), codes[members])
         # By the triangle inequality, coding a member moves it no further from a query than its error: nothing is lost.
         close = coded <= math.sqrt(2 - 2 * self.min_cosine) + tile["error"].to_numpy()[members, None] + 1e-3
         close &= ids[members, None] != ids[queries]
@@ -140,10 +142,9 @@ def _search(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -> D
         F.ceil(F.count_if(F.col("rank") == 0) / TILE_MEMBERS).alias("member_blocks"),
         F.ceil(F.count("*") / TILE_QUERIES).alias("query_blocks"),
     )
-    as_query = "transform(sequence(0, member_blocks - 1), block -> (false, block, pmod(xxhash64(vec_id), query_blocks)))"
-    as_member = "transform(sequence(0, query_blocks - 1), block -> (true, pmod(xxhash64(vec_id), member_blocks), block))"
-    roles = "array<struct<is_member: boolean, member_block: long, query_block: long>>"
-    roles = F.concat(F.expr(as_query).cast(roles), F.expr(f"if(rank = 0, {as_member}, array())").cast(roles))
+    as_query = "transform(sequence(0, member_blocks - 1), block -> (false, block, pmod(hash(vec_id), query_blocks)))"
+    as_member = "transform(sequence(0, query_blocks - 1), block -> (true, pmod(hash(vec_id), member_blocks), block))"
+    roles = F.concat(F.expr(as_query).cast(ROLES), F.expr(f"if(rank = 0, {as_member}, array())").cast(ROLES))
     tiles = probing.join(F.broadcast(layout.where("member_blocks > 0")), "list_id").select(
         *indexed.columns, "list_id", F.size("vector").alias("length"), F.inline(roles)
     )

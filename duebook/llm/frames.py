@@ -8,7 +8,7 @@ from duebook.sources.scratch import stage
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A key is hot from this many rows on. The hottest are broadcast; any other holds under 1 / MAX_HOT_KEYS of all rows.
+# A key is hot if it has at least HOT_KEY_ROWS rows and 1 / MAX_HOT_KEYS of all, which bounds the number of hot keys.
 HOT_KEY_ROWS = 200
 MAX_HOT_KEYS = 20_000
 
@@ -40,9 +40,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Inner join with a table that has one row per `key` and says in `n_rows` how many of `rows` have that key.
 
     Rows of hot keys meet their summary in a broadcast of at most `MAX_HOT_KEYS` rows and are not shuffled at all.
-    Both tables are read twice, so they should be settled.
+    Both tables are read more than once, so they should be settled.
     """
-    hot = summary.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"), key).limit(MAX_HOT_KEYS)
+    total, most = summary.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    hot_from = max(HOT_KEY_ROWS, (total or 0) / MAX_HOT_KEYS)
+    if (most or 0) < hot_from:
+        return rows.join(summary, key)
+    hot = summary.where(F.col("n_rows") >= hot_from)
     ordinary = rows.join(F.broadcast(hot), key, "left_anti").join(summary, key)
     return rows.join(F.broadcast(hot), key).unionByName(ordinary)
 

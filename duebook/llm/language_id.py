@@ -109,7 +109,8 @@ def _snippets(texts: Letters, chance: np.random.Generator) -> tuple[np.ndarray,
     (gaps,) = (texts.points == 0).nonzero()
     steps = chance.choice(SNIPPET_WORDS, len(gaps)).cumsum()
     filled = texts.lengths > 0
-    cuts = np.unique(np.hstack([gaps[steps[steps < len(gaps)]], texts.offsets[:-1][filled], texts.offsets[1:][filled] - 1]))
+    text_edges = np.hstack([texts.offsets[:-1][filled], texts.offsets[1:][filled] - 1])
+    cuts = np.union1d(gaps[steps[steps < len(gaps)]], text_edges)
     within_text = np.diff(cuts) > 1
     starts = cuts[:-1][within_text]
     return np.searchsorted(texts.offsets, starts, "right") - 1, starts, np.diff(cuts)[within_text] + 1

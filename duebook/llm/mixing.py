@@ -86,7 +86,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(WORD + BLANKS), 0)
     taken = _texts(docs).alias("docs").join(plan, F.expr(same_document))
     spans = taken.select("docs.doc_id", "docs.source", "spans", words.alias("words")).select("*", F.inline("spans"))
-    return spans.withColumn("text", F.expr("array_join(slice(words, first_word + 1, n_words), '')")).drop("spans", "words")
+    text = F.expr("array_join(slice(words, first_word + 1, n_words), '')")
+    return spans.withColumn("text", text).drop("spans", "words")
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, max_repeats: int) -> np.ndarray:
@@ -105,7 +106,8 @@ def sainte_lague(votes: np.ndarray, n_seats: int, limits: np.ndarray) -> np.ndar
     # Rounding against a divisor gives a stage of the same sequence; this one is at most a seat per party short.
     sure = max(n_seats - len(votes) / 2, 0) / (votes.sum() or 1)
     seats = np.minimum(np.floor(votes * sure + 0.5).astype(np.int64), limits)
-    queue = [(-votes[party] / (2 * seats[party] + 1), party) for party in np.flatnonzero((seats < limits) & (votes > 0))]
+    (contending,) = ((seats < limits) & (votes > 0)).nonzero()
+    queue = [(-votes[party] / (2 * seats[party] + 1), party) for party in contending]
     heapq.heapify(queue)
     for _ in range(min(n_seats, limits[votes > 0].sum()) - seats.sum()):
         _, party = heapq.heappop(queue)
@@ -146,7 +148,7 @@ def _with_offsets(sizes: DataFrame) -> DataFrame:
     sliced = sizes.withColumn("slice", F.shiftright("draw", 64 - SLICE_BITS))
     totals = sliced.groupBy("source", "slice").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("slice")) - F.col("size")
-    origins = totals.select(F.col("source").alias("of_source"), F.col("slice").alias("of_slice"), before.alias("origin"))
+    origins = totals.select("source", "slice", before).toDF("of_source", "of_slice", "origin")
     in_slice = Window.partitionBy("source", "slice").orderBy("draw", *DOCUMENT)
     summed = sliced.withColumn("offset", F.sum("size").over(in_slice) - F.col("size"))
     joined = summed.join(origins, F.expr("source <=> of_source AND slice = of_slice"))
@@ -154,5 +156,5 @@ def _with_offsets(sizes: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    text = text_or_empty()
-    return docs.select("doc_id", F.col("source").cast("string"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select("doc_id", F.col("source").cast("string"), text_or_empty().alias("text"))
+    return texts.withColumn("text_hash", F.xxhash64("text"))

@@ -116,8 +116,9 @@ def _superseded(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     members = _shared_buckets(originals)
     texts = settle(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
-    stars = members.selectExpr("first AS bucket", "doc_id", "weight", "doc_id AS class_id", "doc_id = first AS is_probe")
-    links = connected_components(_compare(settle(stars.distinct()), texts, likeness))
+    stars = members.selectExpr("first AS bucket", "doc_id", "weight", "doc_id AS class_id").distinct()
+    stars = settle(stars.withColumn("is_probe", F.col("doc_id") == F.col("bucket")))
+    links = connected_components(_compare(stars, texts, likeness))
 
     others = members.where("n_rows > 2 AND doc_id != first").join(links, F.col("doc_id") == F.col("node"), "left")
     others = _in_mixed_buckets(others.selectExpr("bucket", "doc_id", "weight", "coalesce(root, doc_id) AS class_id"))
@@ -155,9 +156,11 @@ def _with_possible_partners(members: DataFrame, texts: DataFrame, likeness: Like
     listed = text_function(texts.sparkSession, likeness.listed_shingles, "array<struct<shingle: long, weight: long>>")
     unshared = (
         texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.inline(listed))
+        # The texts of an id that has several count as shared throughout, so that none is judged by another's shingles.
+        .withColumn("n_texts", F.count("*").over(Window.partitionBy("doc_id")))
+        .select("doc_id", "n_texts", F.inline(listed))
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
+        .agg(F.sum("n_texts").alias("n_texts"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
         .where("n_texts = 1")
         .groupBy("doc_id")
         .agg(F.sum("weight").alias("unshared"))
@@ -185,6 +188,6 @@ def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         .withColumn("block", F.expr(block))
         .join(texts, "doc_id")
         .withColumn("partner", F.explode(F.expr(partners)))
-        .selectExpr("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "class_id", "is_probe", "text")
+        .selectExpr("bucket", "sort_array(array(block, partner)) AS blocks", "class_id", "is_probe", "text")
     )
-    return map_groups(tiles, ["bucket", "low", "high"], likeness.merge_classes, LINKS)
+    return map_groups(tiles, ["bucket", "blocks"], likeness.merge_classes, LINKS)

@@ -24,7 +24,7 @@ class ProductQuantizer:
         return cls(centroids, np.array([k_means(part, CODES_PER_SUBSPACE, chance) for part in parts]))
 
     def encode(self, points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A byte per subspace for each point's residual, and the distance from the point to what the bytes stand for."""
+        """A byte per subspace for each point's residual, and how far the point is from what the bytes stand for."""
         parts = np.split(points - self.centroids[lists], len(self.codebooks), axis=1)
         codes = np.hstack([nearest(part, book, 1) for part, book in zip(parts, self.codebooks, strict=True)])
         decoded = self.codebooks[np.arange(len(parts)), codes].reshape(points.shape)
@@ -40,12 +40,13 @@ class ProductQuantizer:
         return np.sqrt(np.maximum(squares, 0))
 
     def sufficient_probes(self, points: np.ndarray, cosine: float, recall: float, chance: np.random.Generator) -> int:
-        """The fewest probes with which one of a pair finds the other, for `recall` of made-up pairs at just `cosine`."""
+        """The fewest probes with which one of a pair finds the other, for `recall` of random pairs at just `cosine`."""
         aside = chance.normal(size=points.shape).astype(np.float32)
         aside -= points * (aside * points).sum(axis=1, keepdims=True)
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
-        pairs = [_remoteness(side, self.centroids) for side in (points, cosine * points + math.sqrt(1 - cosine**2) * aside)]
-        ranks = [(own < np.take_along_axis(own, other.argmin(1)[:, None], 1)).sum(1) for own, other in (pairs, pairs[::-1])]
+        partners = cosine * points + math.sqrt(1 - cosine**2) * aside
+        sides, rows = [_remoteness(side, self.centroids) for side in (points, partners)], np.arange(len(points))
+        ranks = [(own < own[rows, other.argmin(axis=1), None]).sum(axis=1) for own, other in (sides, sides[::-1])]
         return 1 + int(np.quantile(np.minimum(*ranks), recall, method="higher"))
 
 

@@ -26,9 +26,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic. The labels of a fifth are held out, so the model can be judged on them."""
+    """How likely each document is to be toxic. The labels of a fifth are held out, to judge the model on."""
     corpus, held_out = CorpusFolder(spark, data_dir), _in_fold(0, of=5)
-    model = fit_toxicity_model(corpus.documents(), corpus.labels().where(~held_out).selectExpr("doc_id", "toxic AS label"))
+    labels = corpus.labels().where(~held_out).selectExpr("doc_id", "toxic AS label")
+    model = fit_toxicity_model(corpus.documents(), labels)
     return _verdicts(with_toxicity(corpus.documents(), model), held_out, MIN_TOXICITY)
 
 

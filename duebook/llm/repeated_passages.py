@@ -184,7 +184,7 @@ def _sort_suffixes_by_anchor(batches: Iterator[pa.RecordBatch], window: int) ->
 
 
 def _firsts_by_suffix_order(pieces: pa.RecordBatch, sizes: np.ndarray, window: int) -> pa.RecordBatch:
-    """Build one suffix array for each `sizes` pieces, which come in corpus order, and keep the first of equal windows."""
+    """Build a suffix array for each `sizes` pieces, which come in corpus order, and keep the first of equal windows."""
     if not len(pieces):
         return pieces.select(PLACE)
     data, offsets = _flat_bytes(pieces["bytes"])
@@ -232,5 +232,5 @@ def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    content = data.tobytes()
-    return pa.array([content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+    content, bounds = data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+    return pa.array([content[start:end] for start, end in bounds], pa.binary())

@@ -90,7 +90,7 @@ def _frugally[T](results: Iterable[T]) -> Iterator[T]:
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Unless the user has chosen a size, keep Arrow batches small: each is held several times outside the JVM's heap."""
+    """Ship the code and, unless the user chose a size, keep Arrow batches small: they are held outside the heap."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     _ship_package(spark)

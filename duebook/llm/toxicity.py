@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,9 @@ def fit_toxicity_model(
     listed = text_function(docs.sparkSession, _listed_terms, "terms array<int>, values array<float>")
     sample = labelled_sample(docs, labels, max_rows, seed).select("doc_id", "label", listed.alias("row"))
     table = collect_within(sample.select("doc_id", "label", "row.*"), F.size("terms"), max_terms, seed)
-    terms, values = (table[name].combine_chunks() for name in ("terms", "values"))
-    offsets = offsets_of(terms.value_lengths().to_numpy())
-    return training.fit(offsets, terms.flatten().to_numpy(), values.flatten().to_numpy(), table["label"].to_numpy(), seed)
+    terms, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values"))
+    offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
+    return training.fit(offsets, terms, values, table["label"].to_numpy(), seed)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -66,4 +67,5 @@ def hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _listed_terms(texts: list[str]) -> pa.Array:
     rows, *columns = hashed_terms(texts)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in columns], ["terms", "values"])
+    lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+    return pa.StructArray.from_arrays(lists, ["terms", "values"])

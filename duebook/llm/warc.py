@@ -31,7 +31,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def records(file: dict) -> Iterator[tuple]:
         with open_archive(file["path"]) as stream:
             for headers, block in parse_records(stream):
-                split = http_header_length(block) if headers.get("Content-Type", "").startswith("application/http") else 0
+                is_http = headers.get("Content-Type", "").startswith("application/http")
+                split = http_header_length(block) if is_http else 0
                 yield file["path"], headers, block[:split], block[split:]
 
     return map_files(list_archives(spark, folder, "warc"), records, RECORDS)

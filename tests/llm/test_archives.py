@@ -36,7 +36,8 @@ def test_header_lines_of_each_version(version):
     page = record("http://a.example/two words", response(PAGE), version, "199611041421", "text/html; charset=x")
     first, second = read_arc(io.BytesIO(description(version) + b"\n" + page))
     assert first.describes_file and second.payload == PAGE and second.timestamp == "1996-11-04T14:21:00Z"
-    assert (second.fields["url"], second.fields["content_type"]) == ("http://a.example/two words", "text/html; charset=x")
+    assert second.fields["url"] == "http://a.example/two words"
+    assert second.fields["content_type"] == "text/html; charset=x"
     assert second.fields.get("offset") == {1: None, 2: "209"}[version]
 
 

@@ -13,13 +13,14 @@ from tests.llm.corpus import by_id, table
 RECORDS = "id long, record string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 BRIEFED = [("system", "Be brief"), *EXCHANGE]
+AUTHORED = {"author": {"role": "user"}, "content": {"parts": ["H", "i"]}}
 EXAMPLES = [
     ("messages", {"messages": [{"role": role, "content": text, "weight": 1} for role, text in BRIEFED]}, BRIEFED),
     ("messages", {"messages": [{"role": None, "content": None}, {"content": 7}]}, [("", ""), ("", "7")]),
     ("content_blocks", {"messages": [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}]}, EXCHANGE[:1]),
-    ("authored_messages", {"thread": {"messages": [{"author": {"role": "user"}, "content": {"parts": ["H", "i"]}}]}}, EXCHANGE[:1]),
+    ("authored_messages", {"thread": {"messages": [AUTHORED]}}, EXCHANGE[:1]),
     ("from_value", {"conversations": [{"from": "human", "value": "Hi"}, {"value": "Hello", "from": "gpt"}]}, EXCHANGE),
-    ("instruction", {"instruction": "Add", "input": "1 2", "output": "3"}, [("user", "Add\n\n1 2"), ("assistant", "3")]),
+    ("instruction", {"instruction": "Say", "input": "3", "output": "3"}, [("user", "Say\n\n3"), ("assistant", "3")]),
     ("instruction", {"output": "Hello", "instruction": "Hi", "meta": {"prompt": "elsewhere"}}, EXCHANGE),
     ("prompt_completion", {"system": "Be brief", "prompt": "Hi", "completion": "Hello"}, BRIEFED),
     ("question_answer", {"system": None, "question": "Hi", "answer": ""}, [("user", "Hi"), ("assistant", "")]),
@@ -58,7 +59,7 @@ def test_rendering_worked_by_hand(spark):
 
 def test_hostile_texts_survive_the_round_trip(spark):
     template, chance = ChatTemplate(), random.Random(1)
-    bits = [*template.controls, "&", "&#60;", "&#38;", "/s>", "s>", "<", "</", "\n", "😀", "﻿", "\0", "\\", "x"]
+    bits = [*template.controls, "&", "&#60;", "&#38;", "/s>", "s>", "<", "</", "\n", "😀", "\ufeff", "\0", "\\", "x"]
 
     def text() -> str:
         return "".join(chance.choices(bits, k=chance.randrange(8)))

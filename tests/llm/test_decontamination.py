@@ -62,7 +62,7 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, max_index_bytes)
 
 def test_dropping_leaves_other_rows_unchanged(spark):
     item = prose(1, 20)
-    rows = [(1, item, "x"), (1, "clean", "x"), (None, item, None), (None, "clean", None), (2, None, "y"), (2, None, "y")]
+    rows = [(1, item, "x"), (1, "clean", "x"), (None, item, None), (None, "clean", None), *[(2, None, "y")] * 2]
     docs = table(spark, rows, "doc_id long, text string, leaked_id string")
     kept = drop_contaminated(docs, table(spark, [(1, item, "")], ITEMS)).collect()
     assert Counter(map(tuple, kept)) == Counter(row for row in rows if row[1] != item)
@@ -91,4 +91,5 @@ def test_query_flags_the_documents_that_share_thirteen_words_with_an_item(spark,
     corpus = CorpusFolder(spark, medium_dir)
     tested = set().union(*(phrases(row.text) for row in corpus.benchmark().collect()))
     expected = {row.doc_id: bool(phrases(row.text) & tested) for row in corpus.documents().collect()}
-    assert dict(queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated").collect()) == expected
+    flags = queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated")
+    assert dict(flags.collect()) == expected

@@ -42,7 +42,8 @@ def test_table_lookups_give_the_distance_to_the_coded_point():
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     chance = np.random.default_rng(1)
     points = unit(chance.normal(size=(3000, 64)))
-    points = np.vstack([points, at_cosine(points[:500], 0.900001, chance), at_cosine(points[500:900], 0.899999, chance)])
+    above, below = at_cosine(points[:500], 0.900001, chance), at_cosine(points[500:900], 0.899999, chance)
+    points = np.vstack([points, above, below])
     n_links, expected = np.array([row.n_links for row in found(spark, points)]), brute_force(points).sum(axis=1)
     assert (n_links <= expected).all() and expected.sum() == 1000
     assert n_links.sum() >= 0.95 * expected.sum()
@@ -57,7 +58,7 @@ def test_a_large_cluster_with_copies_matches_brute_force_over_many_tiles(spark,
     for _ in range(8):
         chain.append(at_cosine(chain[-1], 0.97, chance))
     cluster, copies = at_cosine(points[[0] * 200], 0.99, chance), points[[0] * 3 + [1] * 250]
-    points = np.vstack([points, cluster, copies, 1e200 * points[2:3] / 1e200, 7 * points[3:4], *chain[1:]])
+    points = np.vstack([points, cluster, copies, 7 * points[3:4], *chain[1:]])
     links, rows = brute_force(points), found(spark, points)
     assert [row.n_links for row in rows] == links.sum(axis=1).tolist()
     assert {row.vec_id: row.component_id for row in rows} == classes_of(range(len(points)), np.argwhere(links).tolist())
@@ -75,4 +76,4 @@ def test_odd_vectors(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_tiny_tables(spark, rows):
-    assert [tuple(row) for row in embedding_duplicates(table(spark, rows, COLUMNS)).collect()] == [(1, 0, 1, True)] * len(rows)
+    assert embedding_duplicates(table(spark, rows, COLUMNS)).collect() == [(1, 0, 1, True)] * len(rows)

@@ -38,9 +38,11 @@ def test_scores_are_calibrated_and_rejection_reaches_its_precision(model):
 
 
 def test_odd_rows(spark, model):
-    rare, long_text = prose(1, 9, LANGUAGES["cc"]), f"{prose(1, 500, LANGUAGES['aa'])} {prose(1, 90_000, LANGUAGES['bb'])}"
+    rare = prose(1, 9, LANGUAGES["cc"])
+    long_text = f"{prose(1, 500, LANGUAGES['aa'])} {prose(1, 90_000, LANGUAGES['bb'])}"
     rows = [(1, None), (2, ""), (3, "12 + 3 \N{COMBINING ACUTE ACCENT}²"), (None, rare), (5, long_text), (5, long_text)]
-    judged = with_language(table(spark, [(*row, "old") for row in rows], "doc_id long, text string, score string"), model)
+    docs = table(spark, [(*row, "old") for row in rows], "doc_id long, text string, score string")
+    judged = with_language(docs, model)
     found = by_id(judged)
     assert model.languages == ["aa", "bb", "cc"] and judged.count() == len(rows)
     assert {(found[at].lang_pred, found[at].score, found[at].rejected) for at in (1, 2, 3)} == {("und", 0.0, True)}

@@ -12,13 +12,13 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
     corpus = CorpusFolder(spark, medium_dir)
-    good = corpus.documents().join(corpus.labels().where("quality = 1"), "doc_id").where("n_chars BETWEEN 2000 AND 6000")
+    good = corpus.documents().join(corpus.labels(), "doc_id").where("quality = 1 AND n_chars BETWEEN 2000 AND 6000")
 
     def shuffled(text: str) -> str:
         words = text.split(" ")
         return " ".join(random.Random(1).sample(words, len(words)))
 
-    # Shuffling makes texts that look like good ones but share no passage; the junk and the copies are made up from them.
+    # Shuffled texts look like good ones but share no passage. The junk and the copies are made up from them.
     texts = [shuffled(row.text) for row in good.orderBy("doc_id").take(8)]
     item = corpus.benchmark().orderBy("item_id").first().text
     planted = {
@@ -36,7 +36,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
         assert name == "mixing" or docs.dtypes == corpus.documents().dtypes
     assert kept["quality"].keys() == {*range(8), 21, 22}
     assert kept["near_duplicates"].keys() == {*range(8)}
-    assert [kept["repeated_passages"][at].text for at in range(8)] == [*texts[:5], f"{texts[5]}\n", planted[6], texts[7]]
+    cut = [kept["repeated_passages"][at].text for at in range(8)]
+    assert cut == [*texts[:5], f"{texts[5]}\n", planted[6], texts[7]]
     assert kept["repeated_passages"][5].n_chars == len(texts[5]) + 1
     assert kept["decontamination"].keys() == {0, 1, 2, 3, 4, 5, 7}
     taken = dict(docs.groupBy("source").sum("n_words").collect())

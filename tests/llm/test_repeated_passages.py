@@ -65,7 +65,8 @@ def test_odd_ids_repeated_rows_clashing_columns_and_cut_characters(spark):
     text, shared = prose(1, 50), prose(2, 50)
     rows = [(1, text), (1, text), (None, text), (2, text), (3, f"é{shared}"), (4, f"©{shared}")]
     rows += [(5, f"x{prose(3, 50)}"), (5, f"y{prose(3, 50)}")]
-    docs = table(spark, [(*row, "kept", "old") for row in rows], "doc_id long, text string, variant string, kept_text string")
+    columns = "doc_id long, text string, variant string, kept_text string"
+    docs = table(spark, [(*row, "kept", "old") for row in rows], columns)
     cleaned = remove_repeated_passages(docs).collect()
     kept = {doc_id: sorted(row.kept_text for row in cleaned if row.doc_id == doc_id) for doc_id, _ in rows}
     assert (kept[1], kept[None], kept[2]) == ([text, text], [text], [""])

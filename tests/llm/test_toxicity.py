@@ -44,8 +44,9 @@ def test_pairs_are_learned_that_additive_weights_cannot_express():
 
 def test_held_out_precision_and_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).join(CorpusFolder(spark, folder).labels(), "doc_id").where("held_out")
-    precision, recall = judged.selectExpr("avg(toxic) FILTER (WHERE predicted = 1)", "avg(predicted) FILTER (WHERE toxic = 1)").first()
+    judged = queries.toxicity_scores(spark, folder).join(CorpusFolder(spark, folder).labels(), "doc_id")
+    rows = judged.where("held_out").toPandas()
+    precision, recall = rows.toxic[rows.predicted == 1].mean(), rows.predicted[rows.toxic == 1].mean()
     assert precision >= 0.95 and recall >= 0.85
 
 
