@@ -39,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 100 bytes or more that came earlier. A document of which that leaves nothing is dropped."""
     cleaned = remove_repeated_passages(docs.select(COLUMNS))
     shortened = F.size("removed_spans") > 0
-    changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    updated = cleaned.withColumns({name: F.when(shortened, new).otherwise(F.col(name)) for name, new in changes.items()})
+    fresh = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    updated = cleaned.withColumns({name: F.when(shortened, new).otherwise(F.col(name)) for name, new in fresh.items()})
     # A plain filter on the new text would make Spark compute it twice.
     survivors = F.when(~shortened | (F.col("text") != ""), F.array(F.struct(*COLUMNS)))
     return updated.select(F.inline(survivors))
