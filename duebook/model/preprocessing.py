@@ -109,5 +109,5 @@ class TrainingSet:
 
 
 def training_tasks(size: int) -> int:
-    """Over how many tasks to spread `size` training rows. The cluster has no say, so any cluster grows the same trees."""
+    """Over how many tasks to spread `size` training rows. The cluster has no say, so all grow the same trees."""
     return max(1, min(PLENTY_OF_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))

@@ -17,7 +17,8 @@ def history_at_creation(receivables: DataFrame) -> DataFrame:
     `n_earlier` counts the account's rows created before, `n_settled` those of them fully paid before, and
     `vlr_unsettled` is what was billed for the others. A row without a creation date has nulls and is in no history.
     """
-    settled_on = "if(pagado_total = 1 AND fecha_ultimo_pago IS NOT NULL, greatest(fecha_creacion, fecha_ultimo_pago), NULL)"
+    dated_payment = "pagado_total = 1 AND fecha_ultimo_pago IS NOT NULL"
+    settled_on = f"if({dated_payment}, greatest(fecha_creacion, fecha_ultimo_pago), NULL)"
     events = receivables.where("fecha_creacion IS NOT NULL").selectExpr(
         "num_cta",
         f"stack(2, fecha_creacion, 1, 0, vlr_original, {settled_on}, 0, 1, -vlr_original)"
@@ -42,7 +43,8 @@ def payment_survival(receivables: DataFrame) -> DataFrame:
     An open receivable counts as at risk up to its age. Rows with an unknown balance, or an unknown or negative
     duration, are left out.
     """
-    days = F.when(payments.is_settled(), F.col("dias_creacion_a_pago")).when(payments.is_open(), F.col("antiguedad_dias"))
+    until_paid, age = F.col("dias_creacion_a_pago"), F.col("antiguedad_dias")
+    days = F.when(payments.is_settled(), until_paid).when(payments.is_open(), age)
     outcomes = Totals(n_settled="sum(pagado_total)", n_open="sum(1 - pagado_total)")
     finest = outcomes.of(receivables, [*SURVIVAL_DIMENSIONS, days.alias("days")]).withColumn("total", F.lit(None))
     categories = by_each(finest, ("total", *SURVIVAL_DIMENSIONS), "dimension", "category").where("days >= 0")
@@ -50,8 +52,8 @@ def payment_survival(receivables: DataFrame) -> DataFrame:
     curve = Window.partitionBy("dimension", "category")
     at_risk = F.sum(F.expr("n_settled + n_open")).over(curve.orderBy(F.desc("days")))
     steps = outcomes.roll_up(categories, ["dimension", "category", "days"]).withColumn("n_at_risk", at_risk)
-    unsettled = F.product(F.expr("1 - n_settled / n_at_risk")).over(curve.orderBy("days"))
-    return steps.select("dimension", "category", "days", "n_at_risk", *outcomes.names, unsettled.alias("share_unsettled"))
+    unsettled = F.product(F.expr("1 - n_settled / n_at_risk")).over(curve.orderBy("days")).alias("share_unsettled")
+    return steps.select("dimension", "category", "days", "n_at_risk", *outcomes.names, unsettled)
 
 
 def transaction_process_risk(receivables: DataFrame) -> DataFrame:

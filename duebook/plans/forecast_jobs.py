@@ -77,7 +77,8 @@ def forecast_recovery(ledger: DataFrame, scores: DataFrame, feed: DataFrame, out
 
 def _open_and_scored(ledger: DataFrame, scores: DataFrame) -> DataFrame:
     estimated = risk.with_risk_columns(describe_receivables(risk.open_items(ledger.join(scores, "id_cxc"))))
-    return estimated.select("id_cxc", "fecha_corte", "estado_pago", *schemas.AMOUNT_COLUMNS, *schemas.SCORE_COLUMNS.names)
+    amounts = *schemas.AMOUNT_COLUMNS, *schemas.SCORE_COLUMNS.names
+    return estimated.select("id_cxc", "fecha_corte", "estado_pago", *amounts)
 
 
 def _totals_by_segment(items: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ MAX_AUC_DROP = 0.02
 
 
 def validate_by_account(receivables: DataFrame, outputs: Outputs, candidate: Candidate = BOOSTING) -> DataFrame:
-    """Report the AUC of each fold of accounts with their mean and deviation; return the scores with their `auc_fold`."""
+    """Report the AUC of each fold of accounts with their mean and deviation; return the scores with `auc_fold`."""
     scored = score_unseen_accounts(receivables, candidate)
     areas = stage(roc_auc(scored.withColumnRenamed(LABEL, "label").dropna(subset="score"), ["fold"]))
     overall = areas.selectExpr("*", "avg(auc) OVER () AS auc_media", "stddev_pop(auc) OVER () AS auc_desv")

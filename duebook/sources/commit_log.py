@@ -37,7 +37,7 @@ class CommitLog:
         beyond = 1
         while self._note(beyond).exists():
             beyond *= 2
-        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda version: not self._note(version).exists())
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._note(number).exists())
         return self._note(missing - 1).read_json() if missing > 1 else None
 
     def require_latest(self) -> Commit:

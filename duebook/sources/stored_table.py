@@ -38,8 +38,7 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of finished writes."""
-        commit = self._log.latest()
-        return commit["version"] if commit else 0
+        return self._log.version
 
     def exists(self) -> bool:
         return self.version > 0
@@ -56,7 +55,9 @@ class StoredTable:
             clusters = [number for (number,) in keys.select(_cluster(key, content["clusters"])).distinct().collect()]
         return rows_with_keys(self._rows(content, clusters), keys)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, key: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, key: str | None = None
+    ) -> None:
         """Replace the content. `check` sees the written rows before anyone else, and can raise to keep the old ones.
 
         With a `key`, in which they must be unique, the rows are counted first and laid out for `lookup`.

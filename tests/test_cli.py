@@ -55,7 +55,7 @@ def test_refused_input_gives_status_one_and_the_reason(run, caplog, arguments, c
 
 @pytest.mark.parametrize(
     "command",
-    ["upsert", "recalibrate", *(f"stream-{name}" for name in ("audit", "ledger", "kpis", "accounts", "exposure", "alerts"))],
+    "upsert recalibrate stream-audit stream-ledger stream-kpis stream-accounts stream-exposure stream-alerts".split(),
 )
 def test_commands_that_maintain_a_table(spark, run, outputs, command):
     assert run(command) == 0

@@ -133,7 +133,11 @@ CASES = [
         exposure.status_transitions,
         "status_before IN ('NEW', 'PARCIAL')",
         "status_before status_after n_cxc saldo_before saldo_after share",
-        [("NEW", "PENDIENTE", 1, 0, 50, 1), ("PARCIAL", "PAGADO", 1, 1500, 0, 0.5), ("PARCIAL", "PARCIAL", 1, 10000, 8000, 0.5)],
+        [
+            ("NEW", "PENDIENTE", 1, 0, 50, 1),
+            ("PARCIAL", "PAGADO", 1, 1500, 0, 0.5),
+            ("PARCIAL", "PARCIAL", 1, 10000, 8000, 0.5),
+        ],
     ),
     (exposure.risk_measures, "dimension = 'total'", RISK, [ALL_RISK]),
     (exposure.risk_composition_by_band, "true", f"banda_probabilidad {RISK}", [(LOW, *LOW_RISK), (HIGH, *HIGH_RISK)]),
@@ -166,7 +170,8 @@ def test_transaction_spread_leaves_out_small_types(spark):
 
 def test_receivable_ids_follow_snapshot_and_content(spark):
     numbered = assign_receivable_ids(frame(spark, LEDGER).drop("id_cxc"))
-    assert sorted(numbered.select("id_cxc", "vlr_pagado").collect()) == [(1, 0), (2, 400), (3, 100), (4, 500), (5, 10000)]
+    paid_by_id = dict(numbered.select("id_cxc", "vlr_pagado").collect())
+    assert paid_by_id == {1: 0, 2: 400, 3: 100, 4: 500, 5: 10000}
 
 
 def test_roc_curve_and_score_density(spark):
