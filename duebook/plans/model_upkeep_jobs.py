@@ -67,6 +67,6 @@ def renew_model(
         renewed.save(outputs.model_path)
     outputs.write_report("model_renewal", metrics.coalesce(1))
     replace_predictions(with_risk_columns(current), outputs)
-    verdict = {"auc_before": F.lit(auc_before).cast("double"), "refitted": F.lit(refitted)}
+    decision = {"auc_before": F.lit(auc_before).cast("double"), "refitted": F.lit(refitted)}
     columns = "id_cxc", LABEL, "in_holdout", "auc_before", "score_saved", "refitted", "score"
-    return current.withColumns(verdict).select(*columns)
+    return current.withColumns(decision).select(*columns)

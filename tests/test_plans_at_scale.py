@@ -7,8 +7,10 @@ import pytest
 from duebook.operators.accounts import build_wide_table
 from duebook.operators.lookup import rows_with_keys
 from duebook.operators.quality import split_publishable
+from duebook.operators.summary import numeric_summary
 from duebook.queries import exposure, ledger, modelling, portfolio, trials
 from duebook.sources.inputs import DataFolder
+from tests.comparison import assert_same_table
 
 
 def publishable_wide_table(spark, data_dir):
@@ -98,3 +100,9 @@ def test_the_ledger_is_shuffled_only_if_its_accounts_are_too_many_to_broadcast(s
     request.getfixturevalue("as_if_large")
     plan = plan_of(ledger.wide_table(spark, small_dir), "simple")
     assert (plan.count("Exchange hashpartitioning"), plan.count("FileScan")) == (2, 1)
+
+
+def test_the_numeric_summary_needs_no_fallback_from_generated_code(spark, small_dir, settings):
+    settings({"spark.sql.codegen.fallback": False, "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"})
+    from_wide_table = numeric_summary(build_wide_table(DataFolder(spark, small_dir).ledger()))
+    assert_same_table(from_wide_table, portfolio.numeric_summary(spark, small_dir))
