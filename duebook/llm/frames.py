@@ -12,6 +12,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 HOT_KEY_ROWS = 200
 MAX_HOT_KEYS = 20_000
 
+# The size of the bitmap in `rows_with_ids`, in words of 64 bits.
+BITMAP_WORDS = 2**20
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -51,6 +54,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hot), key).unionByName(ordinary)
 
 
+def rows_with_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Semi join for wide rows of which few are wanted: a bitmap of fixed size keeps most others out of the shuffle."""
+    word, bit = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS)), F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), marked, "left_semi").join(wanted.select(key), key, "left_semi")
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
     """The `max_rows` rows with the lowest hash of `key`, or all if there are no more. Partitioning has no say."""
     draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**52))

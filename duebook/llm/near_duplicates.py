@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import count_distinct, mix
 from duebook.llm.components import LINKS, connected_components
 from duebook.llm.dart_minhash import dart_min_hash
-from duebook.llm.frames import join_summary, settle, text_or_empty, unused_name
+from duebook.llm.frames import join_summary, rows_with_ids, settle, text_or_empty, unused_name
 from duebook.llm.tasks import map_groups, text_function
 from duebook.llm.text import TextBatch, strings
 
@@ -115,7 +115,7 @@ def _superseded(docs: DataFrame, likeness: Likeness) -> DataFrame:
     copies = join_summary(sketches.selectExpr("digest", "doc_id AS node"), copied, "digest").select("node", "root")
 
     members = _shared_buckets(originals)
-    texts = settle(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+    texts = settle(rows_with_ids(texts, members, "doc_id").distinct())
     stars = members.selectExpr("first AS bucket", "doc_id", "weight", "doc_id AS class_id").distinct()
     stars = settle(stars.withColumn("is_probe", F.col("doc_id") == F.col("bucket")))
     links = connected_components(_compare(stars, texts, likeness))
