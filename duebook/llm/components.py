@@ -1,5 +1,6 @@
 """Connected components of a graph of any size, and spanning links of one that fits a task."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,24 +12,26 @@ from duebook.llm.frames import join_summary, settle
 from duebook.llm.tasks import loads, map_batches
 
 LINKS = "node long, root long"
+LINKS_PER_TASK = 500_000
 CONTRACTED_AT_ONCE_BYTES = 16 * 2**20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links (node, root), give every node that is not the smallest of its component that `root`.
 
-    Each task first contracts the links it happens to hold. Then large-star and small-star steps alternate (Kiveris et
+    Tasks first contract a bounded number of links each. Then large-star and small-star steps alternate (Kiveris et
     al., 2014) until only stars are left. No step adds links, and a chain of n nodes takes about log n of them.
     """
-    pairs = settle(map_batches(links.select("node", "root").distinct(), _contract, LINKS))
+    links = settle(links.select("node", "root"))
+    pairs = settle(map_batches(links.coalesce(math.ceil((links.count() + 1) / LINKS_PER_TASK)), _contract, LINKS))
     while True:
         both_ways = pairs.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
         centres = _lowest_neighbours(both_ways)
         if centres.where("lowest < centre AND n_rows > 1").isEmpty():
             return pairs
-        higher = join_summary(both_ways.where("neighbour > centre"), centres, "centre")
+        higher = join_summary(both_ways.where("neighbour > centre"), settle(centres), "centre")
         downward = settle(higher.selectExpr("neighbour AS centre", "least(centre, lowest) AS neighbour").distinct())
-        lower = join_summary(downward, _lowest_neighbours(downward), "centre")
+        lower = join_summary(downward, settle(_lowest_neighbours(downward)), "centre")
         moved = lower.selectExpr("if(neighbour = lowest, centre, neighbour) AS node", "lowest AS root")
         pairs = settle(moved.distinct())
 
@@ -41,7 +44,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lowest_neighbours(neighbours: DataFrame) -> DataFrame:
-    return settle(neighbours.groupBy("centre").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("n_rows")))
+    return neighbours.groupBy("centre").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("n_rows"))
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

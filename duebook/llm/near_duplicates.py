@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import count_distinct, mix
@@ -28,7 +28,8 @@ from duebook.llm.text import TextBatch, strings
 
 # A tile is two blocks. A block holds about this many shingles, counting a short text as MIN_WEIGHT.
 BLOCK_WEIGHT = 100_000
-MIN_WEIGHT = 400
+MIN_WEIGHT = 500
+LOAD = f"sum(greatest(weight, {MIN_WEIGHT})) AS load"
 
 
 @dataclass(frozen=True)
@@ -116,15 +117,12 @@ def _superseded(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     members = _shared_buckets(originals)
     texts = settle(rows_with_ids(texts, members, "doc_id").distinct())
-    stars = members.selectExpr("first AS bucket", "doc_id", "weight", "doc_id AS class_id").distinct()
-    stars = settle(stars.withColumn("is_probe", F.col("doc_id") == F.col("bucket")))
-    links = connected_components(_compare(stars, texts, likeness))
+    links = connected_components(_compare(_against_first(members), texts, likeness))
 
-    others = members.where("n_rows > 2 AND doc_id != first").join(links, F.col("doc_id") == F.col("node"), "left")
-    others = _in_mixed_buckets(others.selectExpr("bucket", "doc_id", "weight", "coalesce(root, doc_id) AS class_id"))
+    others = _in_mixed_buckets(members.where("n_rows > 2 AND doc_id != first"), links)
     if not others.isEmpty():
-        others = _in_mixed_buckets(_with_possible_partners(others.drop("is_probe"), texts, likeness))
-        links = links.union(_compare(others, texts, likeness))
+        others = settle(_with_possible_partners(others, texts, likeness))
+        links = links.union(_compare(_against_all_classes(others), texts, likeness))
     return connected_components(links.union(copies))
 
 
@@ -137,25 +135,20 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return settle(join_summary(members, settle(buckets.where("n_rows > 1")), "band").drop("band").distinct())
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes. All outside the bucket's largest class become probes."""
-    members = settle(members)
-    mixed = (
-        members.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "class_id")).alias("largest"))
-        .where("largest.count < n_rows")
-    )
-    marked = join_summary(members, settle(mixed), "bucket")
-    return settle(marked.selectExpr(*members.columns, "class_id != largest.class_id AS is_probe"))
+def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with their `class_id` so far, of the buckets that hold more than one class."""
+    labelled = members.join(links, F.col("doc_id") == F.col("node"), "left")
+    labelled = settle(labelled.selectExpr("bucket", "doc_id", "weight", "coalesce(root, doc_id) AS class_id"))
+    mixed = F.expr("min(class_id) < max(class_id) AS mixed")
+    buckets = labelled.groupBy("bucket").agg(F.count("*").alias("n_rows"), mixed)
+    return settle(join_summary(labelled, settle(buckets.where("mixed")), "bucket").select(labelled.columns))
 
 
 def _with_possible_partners(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Leave out texts that cannot reach the threshold even if one partner held all they share with any member."""
     listed = text_function(texts.sparkSession, likeness.listed_shingles, "array<struct<shingle: long, weight: long>>")
     unshared = (
-        texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts.join(members, "doc_id", "left_semi")
         # The texts of an id that has several count as shared throughout, so that none is judged by another's shingles.
         .withColumn("n_texts", F.count("*").over(Window.partitionBy("doc_id")))
         .select("doc_id", "n_texts", F.inline(listed))
@@ -169,23 +162,38 @@ def _with_possible_partners(members: DataFrame, texts: DataFrame, likeness: Like
     return members.join(unshared, "doc_id", "left").where(best_case >= likeness.threshold).drop("unshared")
 
 
-def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links from comparing the probes of each bucket with all its members. Each block of probes meets every other."""
+def _against_first(members: DataFrame) -> DataFrame:
+    """Lay out one bucket for each first member, which is its only probe, and all that share any bucket with it."""
+    stars = settle(members.selectExpr("first AS bucket", "doc_id", "weight", "doc_id AS class_id").distinct())
+    sizes = stars.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.expr(LOAD))
+    layout = sizes.select("bucket", "n_rows", F.lit(1).alias("probe_blocks"), _blocks("n_rows", "load", "other_blocks"))
+    return join_summary(stars, settle(layout), "bucket").withColumn("is_probe", F.expr("doc_id = bucket"))
 
-    def blocks(among: str) -> str:
-        filled = f"ceil(sum(if({among}, greatest(weight, {MIN_WEIGHT}), 0)) / {BLOCK_WEIGHT})"
-        return f"greatest(1, least(count_if({among}), {filled}))"
 
-    layout = members.groupBy("bucket").agg(
-        F.count("*").alias("n_rows"),
-        F.expr(blocks("is_probe")).alias("probe_blocks"),
-        F.expr(blocks("NOT is_probe")).alias("other_blocks"),
+def _against_all_classes(members: DataFrame) -> DataFrame:
+    """Lay out the buckets with all members outside their largest class as probes."""
+    classes = members.groupBy("bucket", "class_id").agg(F.count("*").alias("n_rows"), F.expr(LOAD))
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "load"))
+    sizes = classes.groupBy("bucket").agg(*totals, F.max(F.struct("n_rows", "load", "class_id")).alias("largest"))
+    layout = sizes.where("largest.n_rows < n_rows").select(
+        "*",
+        _blocks("n_rows - largest.n_rows", "load - largest.load", "probe_blocks"),
+        _blocks("largest.n_rows", "largest.load", "other_blocks"),
     )
+    laid_out = join_summary(members, settle(layout), "bucket")
+    return laid_out.withColumn("is_probe", F.expr("class_id != largest.class_id"))
+
+
+def _blocks(n_rows: str, load: str, name: str) -> Column:
+    return F.expr(f"least({n_rows}, ceil(({load}) / {BLOCK_WEIGHT})) AS {name}")
+
+
+def _compare(laid_out: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links from comparing the probes of each bucket with all its members. Each block of probes meets every other."""
     block = "if(is_probe, pmod(xxhash64(doc_id), probe_blocks), probe_blocks + pmod(xxhash64(doc_id), other_blocks))"
     partners = "array_remove(sequence(0, probe_blocks + if(is_probe, other_blocks, 0) - 1), block)"
     tiles = (
-        join_summary(members, settle(layout), "bucket")
-        .withColumn("block", F.expr(block))
+        laid_out.withColumn("block", F.expr(block))
         .join(texts, "doc_id")
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr("bucket", "sort_array(array(block, partner)) AS blocks", "class_id", "is_probe", "text")
