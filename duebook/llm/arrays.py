@@ -1,11 +1,16 @@
 """NumPy building blocks for many short lists that are stored end to end in one array."""
 
+from functools import cache
+
 import numpy as np
 
 # Increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# A worker keeps the hash powers for this many symbols; those for a longer text go with it.
+USUAL_SYMBOLS = 2**19
+
 
 def mix(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
     """Scramble integers into 64-bit hashes; each `salt` gives an independent hash of the same value."""
@@ -52,14 +57,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class SliceHashes:
-    """Polynomial hashes of any slices of one sequence, each in constant time. Equal slices get equal hashes."""
-
-    _powers = _inverse_powers = np.ones(0, np.uint64)
+    """Polynomial hashes of any slices of an unsigned array, each in constant time. Equal slices hash alike."""
 
     def __init__(self, symbols: np.ndarray):
-        self._reserve(len(symbols) + 1)
-        self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * self._powers[: len(symbols)], out=self._sums[1:])
+        size = len(symbols) + 1
+        powers, self._inverse_powers = _usual_powers() if size <= USUAL_SYMBOLS else _powers(size)
+        self._sums = np.zeros(size, np.uint64)
+        np.cumsum(symbols * powers[: len(symbols)], out=self._sums[1:])
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
@@ -69,9 +73,12 @@ class SliceHashes:
         differences = self._sums[width:] - self._sums[:-width]
         return differences * self._inverse_powers[: len(differences)]
 
-    @classmethod
-    def _reserve(cls, size: int) -> None:
-        if len(cls._powers) < size:
-            size += size // 4
-            cls._powers = np.cumprod(np.full(size, GOLDEN)) * GOLDEN
-            cls._inverse_powers = np.cumprod(np.full(size, pow(int(GOLDEN), -1, 2**64), np.uint64))
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    inverse = pow(int(GOLDEN), -1, 2**64)
+    return np.cumprod(np.full(size, GOLDEN)) * GOLDEN, np.cumprod(np.full(size, inverse, np.uint64))
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(USUAL_SYMBOLS)

@@ -30,7 +30,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, held_out = CorpusFolder(spark, data_dir), _in_fold(0, of=5)
     labels = corpus.labels().where(~held_out).selectExpr("doc_id", "toxic AS label")
     model = fit_toxicity_model(corpus.documents(), labels)
-    return _verdicts(with_toxicity(corpus.documents(), model), held_out, MIN_TOXICITY)
+    return _predictions(with_toxicity(corpus.documents(), model), held_out, MIN_TOXICITY)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality. The labels of a quarter are held out."""
     corpus = CorpusFolder(spark, data_dir)
-    return _verdicts(with_quality(corpus.documents(), quality_model(corpus)), _in_fold(2, of=4), MIN_QUALITY)
+    return _predictions(with_quality(corpus.documents(), quality_model(corpus)), _in_fold(2, of=4), MIN_QUALITY)
 
 
 def quality_model(corpus: CorpusFolder) -> BoostedTrees:
@@ -91,6 +91,6 @@ def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
