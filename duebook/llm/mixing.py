@@ -81,11 +81,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: one row per span of `plan_mix`, with `doc_id`, `source` and its `text`, white space and all."""
-    plan = plan_mix(docs, recipe).where("size(spans) > 0").select(*DOCUMENT, "spans").alias("plan")
-    same_document = " AND ".join(f"docs.{name} <=> plan.{name}" for name in DOCUMENT)
+    plan = plan_mix(docs, recipe).select(*DOCUMENT, "spans")
+    # Grouping pairs each text with its spans as a join would, but also makes one of repeated rows.
+    both = _texts(docs).unionByName(plan, allowMissingColumns=True).groupBy(*DOCUMENT)
+    paired = both.agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("text", "spans")))
     words = F.regexp_extract_all("text", F.lit(WORD + BLANKS), 0)
-    taken = _texts(docs).alias("docs").join(plan, F.expr(same_document))
-    spans = taken.select("docs.doc_id", "docs.source", "spans", words.alias("words")).select("*", F.inline("spans"))
+    spans = paired.select("doc_id", "source", "spans", words.alias("words")).select("*", F.inline("spans"))
     text = F.expr("array_join(slice(words, first_word + 1, n_words), '')")
     return spans.withColumn("text", text).drop("spans", "words")
 

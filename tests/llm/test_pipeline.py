@@ -1,13 +1,18 @@
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from duebook.llm.frames import settle
+from duebook.llm.quality import with_quality
+from duebook.llm.queries import quality_model
 from duebook.llm.tables import CorpusFolder
 from tests.llm.corpus import by_id, table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+ODD_ROWS = [(None, None, None, None, None), (1, "", "en", None, 0), (2, "a" * 300, None, "s", None)]
+ODD_ROWS += [(3, "a" * 150, "en", "s", 150), (4, "twice", "en", "s", 5), (4, "twice", "en", "s", 5)]
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
@@ -46,15 +51,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:-1])
 def test_stages_take_nulls_and_repeated_rows(spark, small_dir, name, stage):
-    rows = [(None, None, None, None, None), (1, "", "en", None, 0), (2, "a" * 300, None, "s", None)]
-    rows += [(3, "a" * 150, "en", "s", 150), (4, "twice", "en", "s", 5), (4, "twice", "en", "s", 5)]
     expected = {
-        "near_duplicates": rows[:-1],
-        "repeated_passages": [*rows[:2], (2, "a", None, "s", 1), *rows[4:]],
-        "decontamination": rows,
+        "near_duplicates": ODD_ROWS[:-1],
+        "repeated_passages": [*ODD_ROWS[:2], (2, "a", None, "s", 1), *ODD_ROWS[4:]],
+        "decontamination": ODD_ROWS,
     }
-    result = stage(spark, table(spark, rows, COLUMNS), small_dir).collect()
-    assert sorted(map(tuple, result), key=str) == sorted(expected[name], key=str)
+    result = stage(spark, table(spark, ODD_ROWS, COLUMNS), small_dir).collect()
+    assert Counter(map(tuple, result)) == Counter(expected[name])
+
+
+def test_first_and_last_stage_take_nulls_and_repeated_rows(spark, small_dir):
+    corpus, docs = CorpusFolder(spark, small_dir), table(spark, ODD_ROWS, COLUMNS)
+    good = with_quality(docs, quality_model(corpus)).where("score >= 0.7").drop("score")
+    assert Counter(corpus_pipeline.keep_good_quality(spark, docs, small_dir).collect()) == Counter(good.collect())
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, small_dir).select("doc_id", "text")
+    assert sorted(mixed.collect()) == [row[:2] for row in ODD_ROWS[2:5]]
 
 
 def test_empty_corpus(spark, small_dir, tmp_path):
