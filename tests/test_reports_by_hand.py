@@ -85,6 +85,12 @@ CASES = [
         "segment n_accounts pct_accounts n_cxc saldo",
         [("MIXED", 1, 33.33, 2, 1500), ("PAYS_ALL", 1, 33.33, 1, 0), ("PAYS_ALMOST_NONE", 1, 33.33, 2, 30000)],
     ),
+    (
+        portfolio.seasonality,
+        "dimension = 'mes_creacion' OR bucket = 2",
+        "dimension bucket n_cxc pct_cxc_pagadas",
+        [("dia_semana_creacion", 2, 2, 0), ("mes_creacion", 2, 4, 25), ("mes_creacion", 12, 1, 100)],
+    ),
     (portfolio.partial_recovery, "true", "n_cxc vlr_pendiente mean_rate pooled_rate", [(2, 11500, 0.375, 0.4773)]),
     (
         portfolio.history_at_creation,
