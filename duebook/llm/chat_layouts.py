@@ -100,8 +100,8 @@ def with_turns(records: DataFrame, column: str = "record", layouts: Sequence[Lay
     """Add `fingerprint`, the name of the `layout` it selects, and `turns` (role, text) to rows with JSON in `column`.
 
     Paths that no layout mentions, such as metadata, stay out of the fingerprint. A null role or text in a message is
-    empty. A record that is null, is not JSON or fits no layout keeps its row, with null `layout` and `turns`. Each
-    record is handled by itself, so nothing is shuffled.
+    empty. A record that is null, is not JSON, is too large for a Spark variant or fits no layout keeps its row, with
+    null `layout` and `turns`. Each record is handled by itself, so repeated ones stay and nothing is shuffled.
     """
     names = {fingerprint: layout.name for layout in reversed(layouts) for fingerprint in layout.fingerprints()}
     known = sorted({path for layout in layouts for path in layout.required | layout.optional})

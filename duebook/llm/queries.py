@@ -1,4 +1,4 @@
-"""Ready-made queries that apply each operator, with its production settings, to a folder of corpus tables."""
+"""Ready-made queries that apply the document and vector operators, with production settings, to a corpus folder."""
 
 from itertools import cycle, islice
 
