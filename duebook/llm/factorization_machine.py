@@ -7,6 +7,8 @@ import numpy as np
 
 from duebook.llm.arrays import sigmoid
 
+ROWS_AT_ONCE = 1_000
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -36,12 +38,14 @@ class FactorizationMachine:
 class FactorTraining:
     """Adam on the log loss, for the `max_terms` terms whose presence says most about the label.
 
-    A term needs a G statistic of `min_evidence`, which both halves of a telling pair reach as well. It is scaled by its
-    log odds ratio while it is trained (Wang and Manning, 2012), so the penalties bear hardest on the weakest terms.
+    A term needs a G statistic of `min_evidence`. It is scaled by its log odds ratio while it is trained (Wang and
+    Manning, 2012), so the penalties bear hardest on the weakest terms. Of the terms that say nothing alone, the
+    `max_paired_terms` most common are tested two at a time, and the halves of a telling pair are learned as well.
     """
 
     n_factors: int = 4
     max_terms: int = 20_000
+    max_paired_terms: int = 1_000
     min_evidence: float = 8.0
     steps: int = 200
     learning_rate: float = 0.05
@@ -53,7 +57,7 @@ class FactorTraining:
     ) -> FactorizationMachine:
         """Learn from rows that lie end to end in `terms` and `values`."""
         rate = (labels.sum() + 0.1) / (len(labels) + 1)
-        kept, scales = self._telling_terms(terms, (labels >= 0.5).repeat(np.diff(offsets)), len(labels), rate)
+        kept, scales = self._telling_terms(offsets, terms, labels, rate)
         (entries,) = np.isin(terms, kept, kind="table").nonzero()
         rows, slots = np.searchsorted(offsets, entries, "right") - 1, np.searchsorted(kept, terms[entries])
         values = values[entries] * scales[slots]
@@ -82,9 +86,10 @@ class FactorTraining:
         return np.concatenate([[errors.sum()], weights, factors.ravel()])
 
     def _telling_terms(
-        self, terms: np.ndarray, in_positive_row: np.ndarray, n_rows: int, rate: float
+        self, offsets: np.ndarray, terms: np.ndarray, labels: np.ndarray, rate: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The terms to learn, sorted, and the size of their smoothed log odds ratios."""
+        """The terms to learn, sorted, and their scales: the size of the smoothed log odds ratio, or 1 within a pair."""
+        n_rows, in_positive_row = len(labels), (labels >= 0.5).repeat(np.diff(offsets))
         seen, n_present = np.unique(terms, return_counts=True)
         positive = np.bincount(np.searchsorted(seen, terms[in_positive_row]), minlength=len(seen))
         present = np.array([positive, n_present - positive])
@@ -93,6 +98,30 @@ class FactorTraining:
         expected = np.maximum(np.vstack([n_present * shares, (n_rows - n_present) * shares]), 1e-9)
         evidence = 2 * (observed * np.log(observed / expected) - observed + expected).sum(axis=0)
         best = np.argsort(-evidence, kind="stable")[: self.max_terms]
-        best = np.sort(best[evidence[best] >= self.min_evidence])
-        lifts = present[:, best] / shares + 10
-        return seen[best], np.abs(np.log(lifts[0] / lifts[1]))
+        (silent,) = (evidence < self.min_evidence).nonzero()
+        common = np.sort(silent[np.argsort(-n_present[silent], kind="stable")[: self.max_paired_terms]])
+        paired = common[_pair_evidence(offsets, terms, seen[common], labels - rate) >= self.min_evidence]
+        kept = np.union1d(best[evidence[best] >= self.min_evidence], paired)
+        lifts = present[:, kept] / shares + 10
+        return seen[kept], np.where(np.isin(kept, paired), 1, np.abs(np.log(lifts[0] / lifts[1])))
+
+
+def _pair_evidence(offsets: np.ndarray, terms: np.ndarray, tested: np.ndarray, surprises: np.ndarray) -> np.ndarray:
+    """For each of the sorted `tested` terms, the score statistic of its best pair, less what chance gives so many.
+
+    A pair's score is the sum over all rows of the product of both centred presences and the row's surprise, which is
+    its label less the mean label.
+    """
+    present = np.zeros((len(surprises), len(tested)), bool)
+    for row, marks in enumerate(present):
+        marks[:] = np.isin(tested, terms[offsets[row] : offsets[row + 1]], assume_unique=True)
+    means = present.sum(axis=0) / max(len(present), 1)
+    scores, variances = np.zeros((2, len(tested), len(tested)))
+    for start in range(0, len(present), ROWS_AT_ONCE):
+        centred = present[start : start + ROWS_AT_ONCE] - means
+        weighted = centred * surprises[start : start + ROWS_AT_ONCE, None]
+        scores += weighted.T @ centred
+        variances += (weighted**2).T @ centred**2
+    np.fill_diagonal(scores, 0)
+    # The added 1 keeps labels that are all alike, and so hardly surprising, from counting as evidence.
+    return (scores**2 / (variances + 1)).max(axis=1, initial=0) - 2 * math.log1p(math.comb(len(tested), 2))

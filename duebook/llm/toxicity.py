@@ -14,7 +14,7 @@ from duebook.llm.text import TextBatch
 
 MIN_TOXICITY = 0.5
 HASH_BITS = 22
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 6)
 # A term's value is the root of how often it occurs per this many words, so one stray word weighs little in a book.
 PASSAGE_WORDS = 100
 

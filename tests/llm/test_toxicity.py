@@ -14,6 +14,13 @@ from tests.llm.corpus import prose, table
 LABELS = "doc_id long, label int"
 
 
+def held_out_accuracy(training: FactorTraining, texts: list[str], labels: np.ndarray) -> float:
+    """Learn from the first thousand texts and judge the others."""
+    rows, terms, values = hashed_terms(texts[:1000])
+    model = training.fit(offsets_of(np.bincount(rows)), terms, values, labels[:1000], seed=1)
+    return ((model.probabilities(*hashed_terms(texts[1000:]), len(texts) - 1000) >= 0.5) == labels[1000:]).mean()
+
+
 def test_logit_equals_the_sum_over_all_pairs():
     chance = np.random.default_rng(1)
     model = FactorizationMachine(-1.0, np.array([3, 5, 8, 9]), chance.normal(size=4), chance.normal(size=(2, 4)))
@@ -32,14 +39,37 @@ def test_pairs_are_learned_that_additive_weights_cannot_express():
         for number, (insult, group) in enumerate(picks)
     ]
     labels = np.array([float(insult == group < 2) for insult, group in picks])
-    rows, terms, values = hashed_terms(texts[:1000])
+    assert held_out_accuracy(FactorTraining(), texts, labels) > 0.98
+    assert held_out_accuracy(FactorTraining(factor_l2=1e9), texts, labels) < 0.9
+
+
+def test_pairs_are_learned_whose_halves_say_nothing_alone():
+    # Made-up insults and groups, each of which is in as many toxic texts as harmless ones.
+    picks = [(number % 2, number // 2 % 2) for number in range(1200)]
+    texts = [
+        f"{('grob', 'snarf')[insult]} {prose(number, 20)} {('zorks', 'blips')[group]}"
+        for number, (insult, group) in enumerate(picks)
+    ]
+    labels = np.array([float(insult == group) for insult, group in picks])
+    assert held_out_accuracy(FactorTraining(), texts, labels) > 0.98
+    assert held_out_accuracy(FactorTraining(max_paired_terms=0), texts, labels) < 0.7
+
+
+@pytest.mark.parametrize("toxic_share", [0, 0.1, 0.5, 1])
+def test_labels_of_pure_chance_admit_no_pair(toxic_share):
+    rows, terms, values = hashed_terms([prose(number, 10 + number % 200) for number in range(1000)])
+    labels = (np.random.default_rng(1).random(1000) < toxic_share).astype(float)
+    with_pairs, without = (
+        FactorTraining(max_paired_terms=tested, steps=1).fit(offsets_of(np.bincount(rows)), terms, values, labels, 1)
+        for tested in (1000, 0)
+    )
+    assert with_pairs.terms.tolist() == without.terms.tolist()
 
-    def accuracy(training: FactorTraining) -> float:
-        model = training.fit(offsets_of(np.bincount(rows)), terms, values, labels[:1000], seed=1)
-        return ((model.probabilities(*hashed_terms(texts[1000:]), 500) >= 0.5) == labels[1000:]).mean()
 
-    assert accuracy(FactorTraining()) > 0.98
-    assert accuracy(FactorTraining(factor_l2=1e9)) < 0.9
+def test_an_unseen_form_of_a_short_stem_is_recognised():
+    # "grob" is a made-up insult, which has another ending in every text.
+    texts = [prose(number, 30) + f" grob{chr(0x4E00 + number)}" * (number % 4 == 0) for number in range(1200)]
+    assert held_out_accuracy(FactorTraining(), texts, (np.arange(1200) % 4 == 0).astype(float)) > 0.98
 
 
 def test_held_out_precision_and_recall(spark, data_root):
