@@ -38,16 +38,16 @@ class Fields:
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn for each element of the array at `path`, which has its `role` and `text` at the paths given."""
+    """One turn for each element of the array at `path`, from its `role` and the first of the `texts` that it has."""
 
     path: str
     role: str
-    text: str
+    texts: tuple[str, ...]
     rename_roles: bool = False
 
     @property
     def required(self) -> tuple[str, ...]:
-        return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
+        return tuple(f"{self.path}[].{field}" for field in (self.role, *self.texts))
 
     @property
     def optional(self) -> tuple[str, ...]:
@@ -58,17 +58,21 @@ class Messages:
             role = _text_at(message, self.role)
             if self.rename_roles:
                 role = F.coalesce(_lookup(ROLE_ALIASES, role), role)
-            return _turn(role, _text_at(message, self.text))
+            return _turn(role, F.coalesce(*(_text_at(message, path) for path in self.texts)))
 
         return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A way of writing down a chat: its turns are those of the `parts`, in order."""
+    """A way of writing down a chat: its turns are those of the `parts`, in order.
+
+    A record may also have the `ignored` paths, although other layouts take turns from them.
+    """
 
     name: str
     parts: tuple[Fields | Messages, ...]
+    ignored: tuple[str, ...] = ()
 
     @property
     def required(self) -> set[str]:
@@ -76,7 +80,7 @@ class Layout:
 
     @property
     def optional(self) -> set[str]:
-        return {path for part in self.parts for path in part.optional}
+        return {path for part in self.parts for path in part.optional}.union(self.ignored)
 
     def fingerprints(self) -> Iterator[str]:
         for count in range(len(self.optional) + 1):
@@ -85,11 +89,14 @@ class Layout:
 
 
 SYSTEM = Fields("system", optional=("system",))
+# Lists of messages often come with a copy of their first request.
+REPEATED_REQUEST = ("prompt",)
 LAYOUTS = (
-    Layout("messages", (SYSTEM, Messages("messages", "role", "content"))),
-    Layout("content_blocks", (SYSTEM, Messages("messages", "role", "content[].text"))),
-    Layout("authored_messages", (Messages("thread.messages", "author.role", "content.parts[]"),)),
-    Layout("from_value", (SYSTEM, Messages("conversations", "from", "value", rename_roles=True))),
+    Layout("messages", (SYSTEM, Messages("messages", "role", ("content",))), REPEATED_REQUEST),
+    Layout("content_blocks", (SYSTEM, Messages("messages", "role", ("content[].text",))), REPEATED_REQUEST),
+    Layout("mixed_content", (SYSTEM, Messages("messages", "role", ("content[].text", "content"))), REPEATED_REQUEST),
+    Layout("authored_messages", (Messages("thread.messages", "author.role", ("content.parts[]",)),)),
+    Layout("from_value", (SYSTEM, Messages("conversations", "from", ("value",), rename_roles=True)), REPEATED_REQUEST),
     Layout("instruction", (SYSTEM, Fields("user", ("instruction",), ("input",)), Fields("assistant", ("output",)))),
     Layout("prompt_completion", (SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("completion",)))),
     Layout("question_answer", (SYSTEM, Fields("user", ("question",)), Fields("assistant", ("answer",)))),

@@ -14,10 +14,13 @@ RECORDS = "id long, record string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 BRIEFED = [("system", "Be brief"), *EXCHANGE]
 AUTHORED = {"author": {"role": "user"}, "content": {"parts": ["H", "i"]}}
+MIXED = [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}, {"role": "assistant", "content": "Hello"}]
 EXAMPLES = [
     ("messages", {"messages": [{"role": role, "content": text, "weight": 1} for role, text in BRIEFED]}, BRIEFED),
     ("messages", {"messages": [{"role": None, "content": None}, {"content": 7}]}, [("", ""), ("", "7")]),
     ("content_blocks", {"messages": [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}]}, EXCHANGE[:1]),
+    ("mixed_content", {"messages": MIXED}, EXCHANGE),
+    ("messages", {"prompt": "Hi", "messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, EXCHANGE),
     ("authored_messages", {"thread": {"messages": [AUTHORED]}}, EXCHANGE[:1]),
     ("from_value", {"conversations": [{"from": "human", "value": "Hi"}, {"value": "Hello", "from": "gpt"}]}, EXCHANGE),
     ("instruction", {"instruction": "Say", "input": "3", "output": "3"}, [("user", "Say\n\n3"), ("assistant", "3")]),
