@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,19 @@ from duebook.llm.archive_files import (
 
 HTTP_RESPONSE = "application/http;msgtype=response"
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+FOLD = re.compile(rb"\r?\n[ \t]+")
 RECORDS = "path string, headers map<string, string>, http_header binary, payload binary"
 
+# Field names may come in any case. These are the words that the standard spells in capitals.
+ACRONYMS = {"WARC", "ID", "IP", "URI"}
+
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the WARC files below `folder`: its `path`, WARC `headers`, `http_header` and `payload`.
 
-    Files are streamed by the tasks, so their size does not matter. A block that is cut short or does not match its
-    SHA-256 digest fails the job with the file's name.
+    Header names are given in the standard's spelling, folded values are joined, and of a repeated name the last value
+    counts. Files are streamed by the tasks, so their size does not matter. A block that is cut short or does not match
+    its SHA-256 digest fails the job with the file's name.
     """
 
     def records(file: dict) -> Iterator[tuple]:
@@ -51,16 +57,30 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             continue
         if not line.startswith(b"WARC/"):
             raise DamagedArchiveError(f"a record begins with {line[:40]!r}")
-        headers = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            headers[name] = value.strip()
+        headers = _read_headers(stream)
         block, declared = read_declared(stream, headers.get("Content-Length", "")), headers.get("WARC-Block-Digest", "")
         if re.fullmatch("sha256:[0-9a-f]{64}", declared) and declared != labelled_digest(block):
             raise DamagedArchiveError(f"record {headers.get('WARC-Record-ID')} does not match its digest")
         yield headers, block
 
 
+def _read_headers(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the next blank line. They have a bounded size, so a damaged file is never read whole."""
+    content = bytearray()
+    while (line := stream.readline(MAX_LINE_BYTES)).strip():
+        content += line
+        if len(content) >= MAX_LINE_BYTES:
+            raise DamagedArchiveError(f"the headers of a record reach {MAX_LINE_BYTES} bytes")
+    unfolded = FOLD.sub(b" ", content).splitlines()
+    fields = (line.decode(errors="replace").partition(":") for line in unfolded)
+    return {_standard_name(name): value.strip() for name, _, value in fields}
+
+
+@lru_cache
+def _standard_name(name: str) -> str:
+    return "-".join(word if word in ACRONYMS else word.capitalize() for word in name.strip().upper().split("-"))
+
+
 def labelled_digest(content: bytes | memoryview) -> str:
     return f"sha256:{hashlib.sha256(content).hexdigest()}"
 

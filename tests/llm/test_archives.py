@@ -105,3 +105,16 @@ def test_empty_folder_and_damaged_file(spark, tmp_path):
     (tmp_path / "cut.arc.gz").write_bytes(gzip.compress(description(1) + record("http://a.example/", PAGE))[:-30])
     with pytest.raises(PythonException, match="cut.arc.gz"):
         convert_archives(spark, str(tmp_path), str(tmp_path / "other"))
+
+
+def test_header_names_may_have_any_case_and_values_may_be_folded():
+    content = b"WARC/1.0\r\nwarc-target-uri: a:b\r\nX-NOTE: one\r\n\t two\r\ncontent-length: 2\r\n\r\nok\r\n\r\n"
+    headers = {"WARC-Target-URI": "a:b", "X-Note": "one two", "Content-Length": "2"}
+    assert list(parse_records(io.BytesIO(content * 2))) == [(headers, b"ok")] * 2
+
+
+def test_headers_without_an_end_are_refused_before_the_file_is_read_whole():
+    stream = io.BytesIO(b"WARC/1.1\r\n" + b"x" * 2**23)
+    with pytest.raises(DamagedArchiveError, match="headers"):
+        list(parse_records(stream))
+    assert stream.tell() < 2**21
