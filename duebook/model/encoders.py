@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.model.features import LABEL, Predictors
 from duebook.model.sampling import encoding_folds
 from duebook.operators.lookup import attach_group_values
-from duebook.operators.totals import by_each
+from duebook.operators.totals import Totals, by_each
 from duebook.sources.files import Location
 from duebook.sources.scratch import materialize
 
+FOLD = "encoding_fold"
+OUTCOME_TOTALS = Totals(n_rows="count(*)", n_paid=f"sum({LABEL})")
+
 
 class _SavedAsJson:
     """For encoders whose fields are a handful of plain values."""
@@ -90,6 +93,57 @@ class OneHot(_SavedAsJson):
         return F.coalesce(F.array_position(texts, F.expr(f"string({name})")), F.lit(if_null))
 
 
+@dataclass(frozen=True)
+class Outcomes:
+    """How many of the training `rows`, and how many paid ones, each category of `column` has in each fold.
+
+    This one pass gives the size of the training set, its target encoder and the out-of-fold encoding.
+    """
+
+    rows: DataFrame
+    column: str
+    counts: DataFrame
+    folds: list[Row]
+
+    @classmethod
+    def count(cls, rows: DataFrame, column: str, fold: Column | None = None) -> Self:
+        """Without `fold`, all rows are in the same one."""
+        folded = rows.withColumn(FOLD, F.lit(1) if fold is None else fold)
+        counts = materialize(OUTCOME_TOTALS.of(folded, [column, FOLD]))
+        return cls(folded, column, counts, OUTCOME_TOTALS.roll_up(counts, [FOLD]).collect())
+
+    @property
+    def n_rows(self) -> int:
+        return sum(fold.n_rows for fold in self.folds)
+
+    @property
+    def n_paid(self) -> int:
+        return sum(fold.n_paid for fold in self.folds)
+
+    def by_category(self) -> DataFrame:
+        return materialize(OUTCOME_TOTALS.roll_up(self.counts, [self.column])) if len(self.folds) > 1 else self.counts
+
+    def encode_out_of_fold(self) -> DataFrame:
+        """The rows with `encoded` as learned from the other folds alone, so that no row's own label leaks into it.
+
+        The other folds' counts are the totals minus the fold's own.
+        """
+        priors = (
+            F.when(F.col(FOLD) == number, (self.n_paid - n_paid) / (self.n_rows - n_rows))
+            for number, n_rows, n_paid in self.folds
+            if n_rows < self.n_rows
+        )
+        others = self.counts.withColumns(
+            {
+                "other_rows": F.expr(f"sum(n_rows) OVER (PARTITION BY {self.column}) - n_rows"),
+                "other_paid": F.expr(f"sum(n_paid) OVER (PARTITION BY {self.column}) - n_paid"),
+                "prior": F.coalesce(*priors, F.lit(None).cast("double")),
+            }
+        )
+        table = others.select(self.column, FOLD, "n_rows", _shrunken_rate("other_rows", "other_paid"))
+        return attach_group_values(self.rows, table, [self.column, FOLD], size="n_rows").drop("n_rows")
+
+
 @dataclass(frozen=True)
 class TargetEncoder:
     """Replaces a category by its paid rate, drawn towards the overall rate the less evidence there is for it.
@@ -104,10 +158,15 @@ class TargetEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> Self:
-        outcomes = materialize(_outcomes(rows, [column]))
-        overall_rate = outcomes.selectExpr("sum(n_paid) / sum(n_rows)").first()[0]
-        table = outcomes.withColumn("prior", F.lit(overall_rate).cast("double"))
-        return cls(column, table.select(column, "n_rows", _shrunken_rate("n_rows", "n_paid")), overall_rate)
+        return cls.of(Outcomes.count(rows, column))
+
+    @classmethod
+    def of(cls, outcomes: Outcomes) -> Self:
+        """The encoder that all folds of `outcomes` give together."""
+        overall_rate = outcomes.n_paid / outcomes.n_rows if outcomes.n_rows else None
+        totals = outcomes.by_category().withColumn("prior", F.lit(overall_rate).cast("double"))
+        table = totals.select(outcomes.column, "n_rows", _shrunken_rate("n_rows", "n_paid"))
+        return cls(outcomes.column, table, overall_rate)
 
     def transform(self, rows: DataFrame, row_id: str = "id_cxc") -> DataFrame:
         """Add the column `encoded`. A category that training did not see gets the overall rate."""
@@ -123,32 +182,9 @@ class TargetEncoder:
         return cls(table=spark.read.parquet(f"{path}/table"), **Location(spark, f"{path}/encoder.json").read_json())
 
 
-def encode_out_of_fold(rows: DataFrame, column: str, fold: str = "encoding_fold") -> DataFrame:
-    """Deal training rows into the column `fold`, and add `encoded` as learned from the other folds alone.
-
-    That way no row's own label leaks into its value. The other folds' counts are the totals minus the fold's own, so
-    all folds are encoded from one aggregation.
-    """
-    folded = rows.withColumn(fold, encoding_folds(rows))
-    outcomes = materialize(_outcomes(folded, [column, fold]))
-    folds = outcomes.groupBy(fold).agg(F.sum("n_rows"), F.sum("n_paid")).collect()
-    all_rows, all_paid = sum(n for _, n, _ in folds), sum(paid for _, _, paid in folds)
-    priors = (
-        F.when(F.col(fold) == number, (all_paid - paid) / (all_rows - n)) for number, n, paid in folds if n < all_rows
-    )
-    others = outcomes.withColumns(
-        {
-            "other_rows": F.expr(f"sum(n_rows) OVER (PARTITION BY {column}) - n_rows"),
-            "other_paid": F.expr(f"sum(n_paid) OVER (PARTITION BY {column}) - n_paid"),
-            "prior": F.coalesce(*priors, F.lit(None).cast("double")),
-        }
-    )
-    table = others.select(column, fold, "n_rows", _shrunken_rate("other_rows", "other_paid"))
-    return attach_group_values(folded, table, [column, fold], size="n_rows").drop("n_rows")
-
-
-def _outcomes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), F.expr(f"sum({LABEL}) AS n_paid"))
+def encode_out_of_fold(rows: DataFrame, column: str, fold: str = FOLD) -> DataFrame:
+    """Deal training rows into the column `fold`, and add `encoded` as learned from the other folds alone."""
+    return Outcomes.count(rows, column, encoding_folds(rows)).encode_out_of_fold().withColumnRenamed(FOLD, fold)
 
 
 def _shrunken_rate(n_rows: str, n_paid: str) -> Column:

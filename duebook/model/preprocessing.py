@@ -8,8 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model.encoders import OneHot, Scaler, TargetEncoder, encode_out_of_fold
+from duebook.model.encoders import OneHot, Outcomes, Scaler, TargetEncoder
 from duebook.model.features import ALL_PREDICTORS, LABEL, Predictors
+from duebook.model.sampling import encoding_folds
 from duebook.session import run_concurrently
 from duebook.sources.scratch import materialize
 
@@ -88,24 +89,24 @@ class TrainingSet:
         MLlib seeds its sampling by position. So the vectors are checkpointed in partitions and an order that depend
         only on their ids, which makes a fit repeatable, also after an executor is lost.
         """
-        spark = rows.sparkSession
-        (size, paid), preprocessing, encoded = run_concurrently(
-            spark,
+        scaler, one_hot, outcomes = run_concurrently(
+            rows.sparkSession,
             [
-                lambda: rows.selectExpr("count(*)", f"count_if({LABEL} = 1)").first(),
-                lambda: Preprocessing.fit(rows, predictors),
-                lambda: encode_out_of_fold(rows, predictors.target_encoded) if out_of_fold else None,
+                lambda: Scaler.fit(rows, predictors.numeric),
+                lambda: OneHot.fit(rows, predictors.one_hot, predictors.max_categories),
+                lambda: Outcomes.count(rows, predictors.target_encoded, encoding_folds(rows) if out_of_fold else None),
             ],
         )
-        if encoded is None:
-            encoded = preprocessing.target_encoder.transform(rows)
-        arranged = encoded.repartition(training_tasks(size), "id_cxc").sortWithinPartitions("id_cxc")
+        preprocessing = Preprocessing(scaler, one_hot, TargetEncoder.of(outcomes))
+        encoded = outcomes.encode_out_of_fold() if out_of_fold else preprocessing.target_encoder.transform(rows)
+        arranged = encoded.repartition(training_tasks(outcomes.n_rows), "id_cxc").sortWithinPartitions("id_cxc")
         vectors = preprocessing.assemble(arranged).select(
             "id_cxc",
             F.col(LABEL).cast("double").alias("label", metadata=BINARY_LABEL),
             array_to_vector("features").alias("features"),
         )
-        return cls(preprocessing, materialize(vectors), size, has_both_labels=0 < paid < size)
+        has_both_labels = 0 < outcomes.n_paid < outcomes.n_rows
+        return cls(preprocessing, materialize(vectors), outcomes.n_rows, has_both_labels)
 
 
 def training_tasks(size: int) -> int:
