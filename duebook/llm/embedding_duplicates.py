@@ -3,6 +3,11 @@
 Each vector is a coded *member* of one inverted list and a *query* of the lists it probes. A list is cut into tiles of
 a bounded number of members and queries, so a cluster of a third of all vectors spreads over many tasks. A tile returns
 a count of links per vector and just enough links to connect them, never the pairs.
+
+A large cluster is cut into many lists, so no fixed number of probes covers it. The *core* of a list is the members that
+lie within a link's length of its centroid, and a vector probes every list whose core could hold a partner. By the
+triangle inequality, no link with an end in a core is missed. For the other links, each vector also probes its nearest
+lists, as many as the links of a sample turn out to need.
 """
 
 import math
@@ -17,13 +22,15 @@ from pyspark.sql import functions as F
 
 from duebook.llm.components import connected_components, local_roots
 from duebook.llm.frames import bounded_sample, join_summary, settle
-from duebook.llm.product_quantizer import ProductQuantizer, nearest
+from duebook.llm.product_quantizer import ProductQuantizer, blocks
 from duebook.llm.tasks import map_batches, map_groups
 
 TILE_MEMBERS = 512
 TILE_QUERIES = 1024
 CALIBRATION_PAIRS = 2_000
 SUBSPACE_DIMENSIONS = 8
+# Bounds on distances are widened by this much, because the index computes in single precision.
+ROUNDING = 1e-3
 
 INDEXED = "vec_id long, copies long, vector array<double>, probes array<int>, codes array<tinyint>, error float"
 ROLES = "array<struct<is_member: boolean, member_block: long, query_block: long>>"
@@ -34,7 +41,8 @@ class IndexSettings:
     """The index is fitted on a seeded sample of at most `max_sample_values` numbers, and then holds every vector.
 
     It has `lists_per_root` lists for the square root of the number of vectors, but at least 8 sampled vectors for each.
-    Enough lists are probed to find `recall` of the pairs that lie exactly at the threshold; closer ones are easier.
+    Enough lists are probed to find `recall` of random pairs that lie exactly at the threshold, and `recall` of the
+    links outside the cores that some sampled vectors have among all vectors.
     """
 
     max_sample_values: int = 2_000_000
@@ -85,18 +93,16 @@ def embedding_duplicates(
 class _Index:
     quantizer: ProductQuantizer
     n_probes: int
+    reaches: np.ndarray
     min_cosine: float
 
     def add(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each vector the lists it probes, its own first, and its codes there."""
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for rows in (batch.filter(lengths == length) for length in np.unique(lengths)):
-                points = _in_index_space(_directions(rows["vector"]), self.quantizer.centroids.shape[1])
-                probes = nearest(points, self.quantizer.centroids, self.n_probes)
-                codes, errors = self.quantizer.encode(points, probes[:, 0])
-                added = pa.array(list(probes)), pa.array(list(codes.view(np.int8))), errors
-                yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "probes", "codes", "error"])
+        for rows, points in _with_points(batches, self.quantizer):
+            probes = pa.array(self.quantizer.probes(points, self.n_probes, self.reaches))
+            codes, errors = self.quantizer.encode(points, pc.list_element(probes, 0).to_numpy())
+            added = probes, pa.array(list(codes.view(np.int8))), errors
+            yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "probes", "codes", "error"])
 
     def link(self, tile: pa.Table) -> pa.Table:
         """For each vector with a link in this tile: the number of its partners, and the smallest id it connects to."""
@@ -117,15 +123,15 @@ class _Index:
         points = _in_index_space(directions[queries], self.quantizer.centroids.shape[1])
         coded = self.quantizer.distances(points, tile["list_id"][0].as_py(), codes[members])
         # By the triangle inequality, coding a member moves it no further from a query than its error: nothing is lost.
-        close = coded <= math.sqrt(2 - 2 * self.min_cosine) + tile["error"].to_numpy()[members, None] + 1e-3
+        close = coded <= _link_length(self.min_cosine) + tile["error"].to_numpy()[members, None] + ROUNDING
         close &= ids[members, None] != ids[queries]
         rows, columns = close.any(axis=1), close.any(axis=0)
         members, queries = members[rows], queries[columns]
         linked = close[rows][:, columns] & (directions[members] @ directions[queries].T >= self.min_cosine)
         # Two vectors that probe each other's lists meet twice. The meeting in which the member has the lower id counts.
-        probes, mutual = _matrix(tile["probes"]), np.zeros_like(linked)
-        for probed in probes[members].T:
-            mutual |= probed[:, None] == probes[queries, 0]
+        probes, probed = tile["probes"].take(members), np.zeros((len(members), len(self.reaches)), bool)
+        probed[pc.list_parent_indices(probes).to_numpy(), pc.list_flatten(probes).to_numpy()] = True
+        mutual = probed[:, pc.list_element(tile["probes"], 0).to_numpy()[queries]]
         rows, columns = (linked & (~mutual | (ids[members, None] < ids[queries]))).nonzero()
         return members[rows], queries[columns]
 
@@ -148,6 +154,8 @@ def _search(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -> D
     tiles = probing.join(F.broadcast(layout.where("member_blocks > 0")), "list_id").select(
         *indexed.columns, "list_id", F.size("vector").alias("length"), F.inline(roles)
     )
+    # Of a query's probes, which can be many, a tile needs only its own list.
+    tiles = tiles.withColumn("probes", F.expr("if(is_member, probes, slice(probes, 1, 1))"))
     keys = ["list_id", "length", "member_block", "query_block"]
     return settle(map_groups(tiles, keys, lambda tile: index.value.link(tile), "node long, root long, n_links long"))
 
@@ -166,7 +174,63 @@ def _fit_index(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -
     n_lists = max(1, min(round(settings.lists_per_root * math.sqrt(n_vectors)), len(fitted) // 8))
     quantizer = ProductQuantizer.fit(fitted, n_lists, n_subspaces, chance)
     trials = np.resize(apart, (CALIBRATION_PAIRS, points.shape[1]))
-    return _Index(quantizer, quantizer.sufficient_probes(trials, min_cosine, settings.recall, chance), min_cosine)
+    apart_ids = sample["vec_id"].to_numpy()[: len(apart)]
+    n_probes = max(
+        quantizer.sufficient_probes(trials, min_cosine, settings.recall, chance),
+        _probes_for_real_links(alike, apart_ids, apart, quantizer, min_cosine, settings.recall),
+    )
+    return _Index(quantizer, n_probes, _reaches(vectors, quantizer, min_cosine), min_cosine)
+
+
+def _reaches(vectors: DataFrame, quantizer: ProductQuantizer, min_cosine: float) -> np.ndarray:
+    """How far from each list's centroid a partner of its core can lie. A list without a core reaches nothing."""
+
+    def core_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, points in _with_points(batches, quantizer):
+            lists, radii = quantizer.assign(points)
+            yield pa.record_batch({"list_id": lists, "radius": radii}).filter(radii <= _link_length(min_cosine))
+
+    cores = map_batches(vectors, core_members, "list_id int, radius float").groupBy("list_id").max("radius")
+    reaches = np.full(len(quantizer.centroids), -np.inf)
+    for list_id, radius in cores.collect():
+        reaches[list_id] = radius + _link_length(min_cosine) + ROUNDING
+    return reaches
+
+
+def _probes_for_real_links(
+    alike: DataFrame, ids: np.ndarray, trials: np.ndarray, quantizer: ProductQuantizer, min_cosine: float, recall: float
+) -> int:
+    """The fewest probes that find `recall` of the links outside the cores between `trials` and all of `alike`."""
+    outside = quantizer.assign(trials)[1] > _link_length(min_cosine)
+    ids, trials = ids[outside], trials[outside]
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points in _with_points(batches, quantizer):
+            found, tried = (points @ trials.T >= min_cosine).nonzero()
+            at_risk = quantizer.assign(points)[1][found] > _link_length(min_cosine)
+            at_risk &= rows["vec_id"].to_numpy()[found] != ids[tried]
+            found, tried = found[at_risk], tried[at_risk]
+            for part in blocks(len(found), max(quantizer.centroids.shape)):
+                yield pa.record_batch({"n_probes": quantizer.probes_needed(points[found[part]], trials[tried[part]])})
+
+    return math.ceil(map_batches(alike, needs, "n_probes long").agg(F.percentile("n_probes", recall)).first()[0] or 1)
+
+
+def _with_points(
+    batches: Iterator[pa.RecordBatch], quantizer: ProductQuantizer
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows of one length with their points in the index, few enough to compare with all centroids or all trials."""
+    n_lists, dimensions = quantizer.centroids.shape
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
+            for rows in (alike[part] for part in blocks(len(alike), max(n_lists, CALIBRATION_PAIRS))):
+                yield rows, _in_index_space(_directions(rows["vector"]), dimensions)
+
+
+def _link_length(min_cosine: float) -> float:
+    """The greatest distance between two unit vectors that link."""
+    return math.sqrt(2 - 2 * min_cosine)
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -45,9 +45,32 @@ class ProductQuantizer:
         aside -= points * (aside * points).sum(axis=1, keepdims=True)
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
         partners = cosine * points + math.sqrt(1 - cosine**2) * aside
+        return int(np.quantile(self.probes_needed(points, partners), recall, method="higher"))
+
+    def probes_needed(self, points: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """For each pair, how many of their nearest lists both must probe for one to find the other."""
         sides, rows = [_remoteness(side, self.centroids) for side in (points, partners)], np.arange(len(points))
         ranks = [(own < own[rows, other.argmin(axis=1), None]).sum(axis=1) for own, other in (sides, sides[::-1])]
-        return 1 + int(np.quantile(np.minimum(*ranks), recall, method="higher"))
+        return 1 + np.minimum(*ranks)
+
+    def assign(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's list, and its distance from that centroid."""
+        lists = nearest(points, self.centroids, 1)[:, 0]
+        return lists, np.linalg.norm(points - self.centroids[lists], axis=1)
+
+    def probes(self, points: np.ndarray, count: int, reaches: np.ndarray) -> list[np.ndarray]:
+        """Each point's `count` nearest lists, its own first, and all others whose centroid has it within reach."""
+        closest = nearest(points, self.centroids, count)
+        squares = _remoteness(points, self.centroids) + (points**2).sum(axis=1, keepdims=True)
+        further = np.sqrt(np.maximum(squares, 0)) <= reaches
+        np.put_along_axis(further, closest, False, axis=1)
+        return [np.append(own, np.flatnonzero(row)).astype(np.int32) for own, row in zip(closest, further, strict=True)]
+
+
+def blocks(n_rows: int, n_columns: int) -> list[slice]:
+    """Runs of rows that are few enough to be compared with all columns at once."""
+    step = max(COMPARED_AT_ONCE // n_columns, 1)
+    return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
 def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

@@ -24,6 +24,11 @@ def brute_force(points: np.ndarray) -> np.ndarray:
     return (unit(points) @ unit(points).T >= 0.9) & ~np.eye(len(points), dtype=bool)
 
 
+def link_counts(points: np.ndarray) -> np.ndarray:
+    points = unit(points)
+    return np.concatenate([(part @ points.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(points, 40)])
+
+
 def found(spark, points: np.ndarray) -> list:
     return sorted(embedding_duplicates(table(spark, list(enumerate(points.tolist())), COLUMNS)).collect())
 
@@ -65,6 +70,25 @@ def test_a_large_cluster_with_copies_matches_brute_force_over_many_tiles(spark,
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+@pytest.mark.parametrize("pairwise_cosine", [0.94, 0.87])
+def test_a_cluster_cut_into_many_lists_keeps_all_its_links(spark, pairwise_cosine):
+    chance = np.random.default_rng(3)
+    points = unit(chance.normal(size=(13_334, 64)))
+    points = np.vstack([points, at_cosine(points[[0] * 6_666], math.sqrt(pairwise_cosine), chance)])
+    n_links, expected = np.array([row.n_links for row in found(spark, points)]), link_counts(points)
+    assert n_links.sum() == expected.sum()
+    assert (n_links == expected).all()
+
+
+def test_recall_in_a_cloud_too_loose_for_cores(spark):
+    chance = np.random.default_rng(4)
+    # Partners differ only in the dimensions that tell lists apart, so they part more often than random ones.
+    points = np.pad(unit(chance.normal(size=(8_000, 12))), [(0, 0), (0, 116)])
+    n_links, expected = np.array([row.n_links for row in found(spark, points)]), link_counts(points)
+    assert (n_links <= expected).all()
+    assert n_links.sum() >= 0.97 * expected.sum()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
