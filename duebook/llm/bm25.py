@@ -45,6 +45,11 @@ class Bm25Index:
         terms = np.searchsorted(self.vocabulary[:-1], hashes)
         return np.where(self.vocabulary[terms] == hashes, terms, -1)
 
+    def score_of(self, entry: int, terms: np.ndarray) -> int:
+        """What one entry scores against the terms of one query."""
+        postings = slice(self.entry_end[entry - 1] if entry else 0, self.entry_end[entry])
+        return int(self.score[postings][np.isin(self.term[postings], terms)].sum())
+
     def search(self, queries: np.ndarray, terms: np.ndarray, min_share: float) -> np.ndarray:
         """Rows of (query, entry, score) for every entry that scores at least `min_share` of its full score.
 

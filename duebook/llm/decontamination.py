@@ -1,4 +1,7 @@
-"""Finding test items in training documents: BM25 retrieval for every passage, then a check of the wording."""
+"""Finding test items in training documents: BM25 retrieval for every passage, then a check of the wording.
+
+An excerpt can be too small a part of its item for BM25 to retrieve, so long verbatim runs are looked up directly too.
+"""
 
 import math
 from collections.abc import Iterator
@@ -10,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import SliceHashes, offsets_of, ranges
+from duebook.llm.arrays import SliceHashes, offsets_of, ranges, runs
 from duebook.llm.bm25 import FULL_SCORE, Bm25Index
 from duebook.llm.frames import settle, text_or_empty, unused_name
 from duebook.llm.tasks import byte_lengths, chunks, map_batches, text_chunks
@@ -18,6 +21,7 @@ from duebook.llm.text import TextBatch, strings
 
 LEAKS = "doc_id long, text_hash long, item_id long, bm25_share double, question_overlap double, answer_overlap double"
 SEARCHED_AT_ONCE = 1_000
+FILTER_SLOTS_PER_RUN = 8
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,8 @@ class LeakRule:
 
     The overlap of a question or an answer is the share of its words that lie in phrases of `phrase_words` words which
     the document has too, near that passage. An item has leaked if both reach `min_overlap`, or if that share of the
-    whole item does. Items of fewer than `min_item_words` words cannot be told from chance and are not looked for.
+    whole item does. However long it is, it has also leaked if the document has `min_run_words` of its words in a row.
+    Items of fewer than `min_item_words` words cannot be told from chance and are not looked for.
     """
 
     entry_words: int = 64
@@ -37,6 +42,7 @@ class LeakRule:
     phrase_words: int = 4
     min_overlap: float = 0.6
     min_item_words: int = 6
+    min_run_words: int = 13
 
 
 def split_off_answers(items: DataFrame) -> DataFrame:
@@ -75,6 +81,32 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return docs.join(leaked, same, "left_anti")
 
 
+class _VerbatimRuns:
+    """Every run of `width` words within an item, by its hash, with the entry in which it begins."""
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, entries: np.ndarray, width: int):
+        self.width = width
+        starts, hashes = self._runs(words, lengths)
+        order = np.lexsort((entries[starts], hashes))
+        distinct = order[runs(hashes[order], entries[starts[order]])[0]]
+        self.hashes, self.entries = hashes[distinct], entries[starts[distinct]]
+        # One look at the leading bits spares most runs of a document the binary search.
+        bits = (FILTER_SLOTS_PER_RUN * len(distinct) + 1).bit_length()
+        self.shift, self.occupied = 64 - bits, np.zeros(2**bits, bool)
+        self.occupied[self.hashes >> self.shift] = True
+
+    def find(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First word and entry of each run that is shared by texts of the given lengths, which lie end to end."""
+        starts, hashes = self._runs(words, lengths)
+        (likely,) = self.occupied[hashes >> self.shift].nonzero()
+        firsts, ends = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
+        return starts[likely].repeat(ends - firsts), self.entries[ranges(firsts, ends - firsts)]
+
+    def _runs(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = ranges(offsets_of(lengths)[:-1], np.maximum(lengths - self.width + 1, 0))
+        return starts, SliceHashes(words).sliding(self.width)[starts]
+
+
 class _IndexedItems:
     """The words of some items, and the index over them."""
 
@@ -94,6 +126,7 @@ class _IndexedItems:
         self.item_of = np.arange(len(items)).repeat(n_entries)
         indexed = self.words[ranges(self.field_offsets[:-1:2], lengths)]
         self.index = Bm25Index(entries, indexed) if len(entries) else None
+        self.verbatim = _VerbatimRuns(indexed, lengths, entries, rule.min_run_words)
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int | None, float, float, float]]:
         """Row, item id, BM25 share and both overlaps, for each passage in which an item is found."""
@@ -102,7 +135,14 @@ class _IndexedItems:
         rows = np.arange(len(texts)).repeat(n_passages)
         starts = offsets[rows] + ranges(0, n_passages) * stride
         lengths = np.minimum(offsets[rows + 1] - starts, 2 * stride)
-        for passage, entry, score in self._retrieve(self.index.terms_of(words.hashes), starts, lengths):
+        terms = self.index.terms_of(words.hashes)
+        scores = {(passage, entry): score for passage, entry, score in self._retrieve(terms, starts, lengths)}
+        run_starts, run_entries = self.verbatim.find(words.hashes, words.per_row)
+        run_passages = np.searchsorted(starts, run_starts, "right") - 1
+        quoted = set(zip(run_passages.tolist(), run_entries.tolist(), strict=True))
+        for passage, entry in quoted - scores.keys():
+            scores[passage, entry] = self.index.score_of(entry, terms[starts[passage] :][: lengths[passage]])
+        for (passage, entry), score in scores.items():
             row, item = rows[passage], self.item_of[entry]
             begin, middle, end = self.field_offsets[2 * item : 2 * item + 3]
             reach = starts[passage] + np.array([begin - end, 2 * stride + end - begin])
@@ -110,7 +150,7 @@ class _IndexedItems:
             question = self._overlap(self.words[begin:middle], near)
             answer = self._overlap(self.words[middle:end], near)
             whole = (question * (middle - begin) + answer * (end - middle)) / (end - begin)
-            if max(min(question, answer), whole) >= self.rule.min_overlap:
+            if (passage, entry) in quoted or max(min(question, answer), whole) >= self.rule.min_overlap:
                 yield row, self.ids[item], min(score / FULL_SCORE, 1.0), question, answer
 
     def _retrieve(self, terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[list[int]]:

@@ -60,6 +60,20 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, max_index_bytes)
     assert (overlaps[4], overlaps[7]) == ((1.0, 1.0), (1.0, 0.0))
 
 
+def test_verbatim_excerpts_are_leaks_however_long_the_item(spark):
+    # The items, and the documents that quote them, are made up for the test.
+    short, long = prose(1, 59).split(), prose(2, 300).split()
+    items = [(1, " ".join(short[:50]), " ".join(short[50:])), (2, " ".join(long[:280]), " ".join(long[280:]))]
+    excerpts = {start: long[start : start + 13] for start in range(288)} | {300: long[60:230], 301: short[10:45]}
+    excerpts |= {400: long[100:112], 401: short[-7:] + long[:7], 402: long[-7:] + short[:7]}
+    rows = [(doc_id, f"{'before ' * doc_id}{' '.join(quote)} after") for doc_id, quote in excerpts.items()]
+    rows += [(403, " ".join(long[:7])), (404, " ".join(long[7:14])), (405, ""), (302, " ".join(short[:13]))]
+    leaks = find_leaks(table(spark, rows), table(spark, items, ITEMS)).collect()
+    assert len(leaks) == 291
+    assert {row.doc_id: row.item_id for row in leaks} == dict.fromkeys(range(288), 2) | {300: 2, 301: 1, 302: 1}
+    assert all(0 < row.bm25_share <= 1 for row in leaks)
+
+
 def test_dropping_leaves_other_rows_unchanged(spark):
     item = prose(1, 20)
     rows = [(1, item, "x"), (1, "clean", "x"), (None, item, None), (None, "clean", None), *[(2, None, "y")] * 2]
