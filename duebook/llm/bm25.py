@@ -1,5 +1,7 @@
 """A BM25 inverted index that finds all entries above a score with block-max WAND (Ding and Suel, 2011)."""
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from duebook.llm.arrays import ranges, runs
@@ -11,21 +13,34 @@ FULL_SCORE = 2**20
 POSTING_BITS = 32
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All the entries of which an index holds some. `n_listed`: how many have each of its words, by ascending hash."""
+
+    n_entries: int
+    mean_length: float
+    n_listed: np.ndarray
+
+
 class Bm25Index:
     """Postings with their BM25 weights, as shares of what the entry scores against its own terms.
 
     Postings are numbered by entry and then term, so sorting cursors by posting sorts them by entry.
     """
 
-    def __init__(self, entries: np.ndarray, hashes: np.ndarray):
-        """Index words, given as the entry (0, 1, ...) that each belongs to and its hash."""
+    def __init__(self, entries: np.ndarray, hashes: np.ndarray, collection: Collection | None = None):
+        """Index words, given as the entry (0, 1, ...) that each belongs to and its hash.
+
+        They are weighted as part of `collection`, which is by default these entries alone.
+        """
         self.vocabulary, terms = np.unique(hashes, return_inverse=True)
         postings, frequencies = np.unique(entries * len(self.vocabulary) + terms, return_counts=True)
         self.entry, self.term = np.divmod(postings, len(self.vocabulary))
         lengths, n_listed = np.bincount(entries), np.bincount(self.term)
         self.n_entries = len(lengths)
-        rarity = np.log1p((self.n_entries - n_listed + 0.5) / (n_listed + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+        whole = collection or Collection(self.n_entries, lengths.mean(), n_listed)
+        rarity = np.log1p((whole.n_entries - whole.n_listed + 0.5) / (whole.n_listed + 0.5))
+        damping = K1 * (1 - B + B * lengths / whole.mean_length)
         weights = rarity[self.term] * frequencies * (K1 + 1) / (frequencies + damping[self.entry])
         self.score = np.ceil(FULL_SCORE * weights / np.bincount(self.entry, weights)[self.entry]).astype(np.int64)
         self.entry_end = np.bincount(self.entry).cumsum()

@@ -6,20 +6,22 @@ An excerpt can be too small a part of its item for BM25 to retrieve, so long ver
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import SliceHashes, offsets_of, ranges, runs
-from duebook.llm.bm25 import FULL_SCORE, Bm25Index
+from duebook.llm.bm25 import FULL_SCORE, Bm25Index, Collection
 from duebook.llm.frames import settle, text_or_empty, unused_name
 from duebook.llm.tasks import byte_lengths, chunks, map_batches, text_chunks
 from duebook.llm.text import TextBatch, strings
 
 LEAKS = "doc_id long, text_hash long, item_id long, bm25_share double, question_overlap double, answer_overlap double"
+ENTRIES = "item_id long, n_bytes long, question_words long, entries array<array<long>>"
 SEARCHED_AT_ONCE = 1_000
 FILTER_SLOTS_PER_RUN = 8
 
@@ -59,17 +61,34 @@ def find_leaks(
     """One row for each document and each of the `items` (item_id, question, answer) that it holds.
 
     The index travels to the documents, which are not shuffled. Items are measured first and dealt into indexes of
-    about `max_index_bytes` of text, each of which takes one pass over the documents.
+    about `max_index_bytes` of text, each of which takes one pass over the documents. Word frequencies and the mean
+    length of an entry are taken over all items, so the result does not depend on the number of indexes.
 
     A null question or answer is empty, and its overlap 1. Repeated rows of either table count once. Null ids are
     reported as they are, and `text_hash` tells different texts under one id apart.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), text_or_empty().alias("text"))
-    items = settle(items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").fillna("").distinct())
-    size = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 8)").first()[0] or 1
+    items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").fillna("").distinct()
+    items = settle(map_batches(items, partial(_cut_into_entries, rule=rule), ENTRIES))
+    size, n_entries, n_words = items.selectExpr(
+        "sum(n_bytes)", "sum(size(entries))", "sum(size(flatten(entries)))"
+    ).first()
+    if not n_entries:
+        return docs.sparkSession.createDataFrame([], LEAKS)
     n_indexes = math.ceil(size / max_index_bytes)
-    shards = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_indexes)) == shard) for shard in range(n_indexes))
-    hits = reduce(DataFrame.union, (_search(texts, _IndexedItems(shard.toArrow(), rule)) for shard in shards))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(n_indexes)))
+    entries = items.select("shard", F.explode("entries").alias("entry"))
+    postings = entries.select("shard", F.explode(F.array_distinct("entry")).alias("word"))
+    listed = postings.groupBy("word").agg(F.count("*").alias("n_listed"), F.collect_set("shard").alias("shards"))
+    listed = settle(listed)
+
+    def index(shard: int) -> _IndexedItems:
+        own = listed.where(F.array_contains("shards", shard)).drop("shards").toArrow()
+        n_listed = own["n_listed"].to_numpy()[own["word"].to_numpy().view(np.uint64).argsort()]
+        collection = Collection(n_entries, n_words / n_entries, n_listed)
+        return _IndexedItems(items.where(F.col("shard") == shard).toArrow(), collection, rule)
+
+    hits = reduce(DataFrame.union, (_search(texts, index(shard)) for shard in range(n_indexes)))
     return hits.groupBy(*hits.columns[:3]).agg(*(F.max(name).alias(name) for name in hits.columns[3:]))
 
 
@@ -110,23 +129,18 @@ class _VerbatimRuns:
 class _IndexedItems:
     """The words of some items, and the index over them."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        fields = pa.chunked_array(items["question"].chunks + items["answer"].chunks, pa.string())
-        fields = fields.take(np.arange(2 * len(items)).reshape(2, -1).T.ravel())
-        parts = [TextBatch(strings(fields[rows])).words() for rows in [slice(0, 0), *chunks(byte_lengths(fields))]]
+    def __init__(self, items: pa.Table, collection: Collection, rule: LeakRule):
         self.rule, self.ids = rule, items["item_id"].to_pylist()
-        self.words = np.concatenate([part.hashes for part in parts])
-        self.field_offsets = offsets_of(np.concatenate([part.per_row for part in parts]))
-
-        lengths = np.diff(self.field_offsets[::2])
-        lengths[lengths < rule.min_item_words] = 0
-        n_entries = -(-lengths // rule.entry_words)
-        part_of_item = ranges(0, lengths) * n_entries.repeat(lengths) // lengths.repeat(lengths)
-        entries = offsets_of(n_entries)[:-1].repeat(lengths) + part_of_item
+        parts, n_entries = pc.list_flatten(items["entries"]), pc.list_value_length(items["entries"]).to_numpy()
+        self.words, sizes = pc.list_flatten(parts).to_numpy().view(np.uint64), pc.list_value_length(parts).to_numpy()
+        offsets = offsets_of(sizes)[offsets_of(n_entries)]
+        self.field_offsets = offsets.repeat(2)[:-1]
+        self.field_offsets[1::2] += items["question_words"].to_numpy()
+
+        entries = np.arange(len(parts)).repeat(sizes)
         self.item_of = np.arange(len(items)).repeat(n_entries)
-        indexed = self.words[ranges(self.field_offsets[:-1:2], lengths)]
-        self.index = Bm25Index(entries, indexed) if len(entries) else None
-        self.verbatim = _VerbatimRuns(indexed, lengths, entries, rule.min_run_words)
+        self.index = Bm25Index(entries, self.words, collection) if len(entries) else None
+        self.verbatim = _VerbatimRuns(self.words, np.diff(offsets), entries, rule.min_run_words)
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int | None, float, float, float]]:
         """Row, item id, BM25 share and both overlaps, for each passage in which an item is found."""
@@ -166,6 +180,27 @@ class _IndexedItems:
         return float(np.convolve(present, np.ones(width, bool)).mean())
 
 
+def _cut_into_entries(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each item that is long enough to look for, in entries of about equal length."""
+    for batch in batches:
+        n_bytes = byte_lengths(batch["question"], row_overhead=4) + byte_lengths(batch["answer"], row_overhead=4)
+        for rows in chunks(n_bytes):
+            fields = zip(strings(batch["question"][rows]), strings(batch["answer"][rows]), strict=True)
+            words = TextBatch([field for pair in fields for field in pair]).words()
+            question_words, lengths = words.per_row[0::2], words.per_row.reshape(-1, 2).sum(axis=1)
+            n_entries = -(-lengths // rule.entry_words)
+            part_of_item = ranges(0, lengths) * n_entries.repeat(lengths) // lengths.repeat(lengths)
+            sizes = np.bincount(offsets_of(n_entries)[:-1].repeat(lengths) + part_of_item)
+            parts = pa.ListArray.from_arrays(offsets_of(sizes), words.hashes.view(np.int64))
+            columns = {
+                "item_id": batch["item_id"][rows],
+                "n_bytes": n_bytes[rows],
+                "question_words": question_words,
+                "entries": pa.ListArray.from_arrays(offsets_of(n_entries), parts),
+            }
+            yield pa.record_batch(columns).filter(lengths >= rule.min_item_words)
+
+
 def _search(texts: DataFrame, items: _IndexedItems) -> DataFrame:
     if items.index is None:
         return texts.sparkSession.createDataFrame([], LEAKS)

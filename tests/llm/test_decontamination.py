@@ -74,6 +74,17 @@ def test_verbatim_excerpts_are_leaks_however_long_the_item(spark):
     assert all(0 < row.bm25_share <= 1 for row in leaks)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    # The items and their edited copies are made up for the test.
+    items = [(number, prose(number, 20 + 9 * number), prose(100 + number, 6)) for number in range(12)]
+    docs = table(spark, [(number, edited(f"{question} {answer}", 2, number)) for number, question, answer in items])
+    whole, dealt = (
+        sorted(find_leaks(docs, table(spark, items, ITEMS), max_index_bytes=size).collect()) for size in (2**20, 2000)
+    )
+    assert len(whole) == 12 and all(row.bm25_share < 1 for row in whole[:4])
+    assert dealt == whole
+
+
 def test_dropping_leaves_other_rows_unchanged(spark):
     item = prose(1, 20)
     rows = [(1, item, "x"), (1, "clean", "x"), (None, item, None), (None, "clean", None), *[(2, None, "y")] * 2]
