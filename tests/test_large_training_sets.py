@@ -1,13 +1,17 @@
 """The way that large training sets take, tried on small ones and held against MLlib's own fits."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
 from duebook.model.binning import Binning
-from duebook.model.classifiers import RandomForest, with_score
+from duebook.model.classifiers import GradientBoosting, Logistic, RandomForest, with_score
 from duebook.model.experiment import Experiment
+from duebook.model.features import HISTORY
 from duebook.model.payment_model import PaymentModel
 from duebook.model.preprocessing import TrainingSet
+from duebook.model.sampling import holdout
 from duebook.queries.common import receivables
 from tests.builders import described, receivable
 from tests.model_checks import TINY_CANDIDATES, pairwise_auc
@@ -70,3 +74,39 @@ def test_a_large_ledger_with_one_label_and_nothing_to_split_by(spark, paid):
     training = prepared_as_large(alike)
     for candidate in TINY_CANDIDATES:
         assert (scores_of(PaymentModel.fit(training, candidate).score(alike)).round() == paid / 100).all()
+
+
+def test_packed_boosting_grows_the_trees_of_mllib_and_stops_where_it_does(rows, large, monkeypatch):
+    monkeypatch.setattr("duebook.model.large_boosting.TREES_PER_CHECKPOINT", 2)
+    candidate = GradientBoosting(max_depth=4, min_improvement=0.008)
+    packed, plain = (PaymentModel.fit(each, candidate) for each in (large, TrainingSet.prepare(rows.where("fold > 0"))))
+    (grown,), (expected,) = packed.classifier.stages, plain.classifier.stages
+    assert 2 < grown.getNumTrees < candidate.max_trees and grown.treeWeights == expected.treeWeights
+
+    # Two measures of an account's history can part the rows learned from in just the same way, and either may be taken.
+    training = rows.where("NOT in_holdout")
+    learned = training.where(~holdout(training, Fraction(1, 10), candidate.seed + 1))
+    assert scores_of(packed.score(learned)) == pytest.approx(scores_of(plain.score(learned)), abs=1e-6)
+    of_history = np.array([predictor in HISTORY for predictor, _ in packed.preprocessing.layout()])
+    shares, expected_shares = (each.featureImportances.toArray() for each in (grown, expected))
+    assert shares[~of_history] == pytest.approx(expected_shares[~of_history], abs=1e-5)
+    assert shares[of_history].sum() == pytest.approx(expected_shares[of_history].sum(), abs=1e-5)
+
+
+def test_reloaded_trees_still_score_in_batches_and_alike(spark, tmp_path, rows, large):
+    model = PaymentModel.fit(large, GradientBoosting(max_trees=3))
+    model.save(str(tmp_path))
+    loaded = PaymentModel.load(spark, str(tmp_path))
+    assert "ArrowEvalPython" in loaded.score(rows)._jdf.queryExecution().executedPlan().toString()
+    expected = scores_of(model.score(rows))
+    assert scores_of(loaded.score(rows)).tolist() == expected.tolist()
+    by_mllib = with_score(loaded.preprocessing.transform(rows), loaded.classifier)
+    assert scores_of(by_mllib) == pytest.approx(expected, abs=1e-12)
+    assert loaded.score(rows).columns == [*rows.columns, "score", "prob_pago"]
+
+
+def test_a_large_set_is_stored_without_vectors_and_gives_the_same_regression(rows, large):
+    assert {kind for _, kind in large.inputs.dtypes} == {"bigint", "double"} and large.inputs.count() == large.size
+    small = TrainingSet.prepare(rows.where("NOT in_holdout"))
+    first, second = (PaymentModel.fit(each, Logistic(max_iterations=10)).score(rows) for each in (large, small))
+    assert scores_of(first) == pytest.approx(scores_of(second), abs=1e-9)
