@@ -200,6 +200,23 @@ def test_unscored_rows_stop_a_strict_export_and_are_otherwise_set_aside(spark, o
     assert len(read_export(outputs.report_path("exposure_by_band"))) == 5
 
 
+def test_the_dashboard_export_joins_in_buckets_and_leaves_none_behind(spark, odd, outputs, as_if_large, monkeypatch):
+    outputs.wide_table.replace(build_wide_table(odd.ledger()))
+    write_csv(risk.predictions(odd.ledger(), odd.scores()), outputs.export_path(PREDICTIONS))
+    attach, plans = risk.attach_predictions, []
+
+    def attach_and_note_plan(wide, predicted):
+        joined = attach(wide, predicted)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(risk, "attach_predictions", attach_and_note_plan)
+    export_dashboard_dataset(outputs)
+    (plan,) = plans
+    assert "Join" in plan and "Exchange" not in plan
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_loading_predictions_leaves_nothing_of_the_earlier_load(spark, odd, outputs):
     for wanted in ("id_cxc < 100", "id_cxc >= 50"):
         predictions = risk.predictions(odd.ledger(), odd.scores()).where(wanted)
