@@ -126,3 +126,15 @@ def test_band_labels_are_those_that_reports_are_built_on():
 def test_bands_must_be_consistent():
     with pytest.raises(ValueError, match="increasing edges"):
         Bands(edges=(2, 1), labels=("low", "middle", "high"))
+
+
+def test_ordinary_sums_are_divided_as_doubles_and_still_rounded_exactly(spark):
+    chance, pairs = random.Random(2), []
+    for digits, _ in itertools.product(range(1, 16), range(100)):
+        half_count = chance.randrange(1, 10 ** chance.randint(1, min(digits, 9)))
+        half = (chance.randrange(10**digits // half_count) | 1) * half_count
+        for beside, sign in itertools.product((-1, 0, 1), (-1, 1)):
+            pairs.append((Decimal(sign * (half + beside)).scaleb(-4), 2 * half_count))
+    rows = small_table(spark, pairs, "total decimal(32, 4), n bigint").withColumn("mean", rounded_mean("total", "n"))
+    assert [row.mean for row in rows.collect()] == [exactly_rounded(*pair, 4) for pair in pairs]
+    assert "as double" in rows._jdf.queryExecution().analyzed().toString()
