@@ -22,3 +22,9 @@ def test_a_counting_pass_draws_each_lot_once(spark, monkeypatch):
     monkeypatch.setattr(order_statistics, "_count_spans", watched)
     sampling.holdout_and_folds(labelled(spark))
     assert hashes == [1, 1]
+
+
+def test_telling_the_training_rows_draws_each_lot_once(spark):
+    rows = labelled(spark)
+    training = rows.where(sampling.holdout_and_folds(rows) != 0)
+    assert (hashes_in(training), training.count()) == (1, 16_000)
