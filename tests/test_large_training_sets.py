@@ -110,3 +110,12 @@ def test_a_large_set_is_stored_without_vectors_and_gives_the_same_regression(row
     small = TrainingSet.prepare(rows.where("NOT in_holdout"))
     first, second = (PaymentModel.fit(each, Logistic(max_iterations=10)).score(rows) for each in (large, small))
     assert scores_of(first) == pytest.approx(scores_of(second), abs=1e-9)
+
+
+def test_a_large_set_is_written_out_only_to_be_shared(spark):
+    few = Experiment(described(spark, [receivable(number, 100, 100 * (number % 2)) for number in range(30)])).rows
+    training = prepared_as_large(few)
+    stored = training.stored()
+    assert set(training.inputs.inputFiles()) == set(few.inputFiles()) != set(stored.inputs.inputFiles())
+    assert sorted(stored.inputs.collect()) == sorted(training.inputs.collect())
+    assert sorted(training.labels.collect()) == sorted(stored.inputs.select("id_cxc", "label").collect())
