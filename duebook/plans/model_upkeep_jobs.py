@@ -38,17 +38,19 @@ def renew_model(
     trial: Trial = Trial(),
     max_auc_drop: float = MAX_AUC_DROP,
     candidate: Candidate = BOOSTING,
+    before: Experiment | None = None,
 ) -> DataFrame:
     """Test the saved model on the ledger merged with the feed, and replace it if its AUC fell by over `max_auc_drop`.
 
     The holdout is that of the `trial` the model was trained with, plus the same share of the new receivables. Reports
     the holdout metrics and replaces the predictions. Returns every receivable with `score_saved` and the `score` now in
     force. An undefined AUC causes no refit. Raises `MissingInputError` if no model has been saved.
+    Pass the experiment of that `trial` on the ledger as `before` if it is at hand from training.
     """
     saved = PaymentModel.load(outputs.spark, outputs.model_path)
-    before = Experiment(describe_receivables(ledger), trial)
+    before = before or Experiment(describe_receivables(ledger), trial)
     features = model_features(describe_receivables(stage(merge_versions(ledger, feed))))
-    rows = stage(features.join(before.rows.select("id_cxc", "in_holdout"), "id_cxc", "left"))
+    rows = stage(saved.score(features.join(before.rows.select("id_cxc", "in_holdout"), "id_cxc", "left")))
     new_holdout = holdout(rows.where("in_holdout IS NULL"), trial.holdout_share, trial.seed, by="0")
     rows = rows.withColumn("in_holdout", F.coalesce("in_holdout", new_holdout))
 
@@ -56,7 +58,7 @@ def renew_model(
         held_out = scored.where("in_holdout").withColumnRenamed(LABEL, "label")
         return stage(evaluate(held_out, threshold=trial.threshold).select(F.lit(name).alias("modelo"), "*"))
 
-    current = stage(saved.score(rows).withColumn("score_saved", F.col("score")))
+    current = rows.withColumn("score_saved", F.col("score"))
     then, now = tested(saved.score(before.rows), "saved_before"), tested(current, "saved_now")
     auc_before, auc_now, metrics = then.first().auc, now.first().auc, then.union(now)
     refitted = None not in (auc_before, auc_now) and auc_before - auc_now > max_auc_drop

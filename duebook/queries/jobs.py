@@ -60,8 +60,9 @@ def monthly_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_renewal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save boosted trees trained on the ledger, test them after the feed and refit if need be; returns both scores."""
     data, outputs = DataFolder(spark, data_dir), temporary_outputs(spark)
-    Experiment(spread_receivables(spark, data_dir)).fit(BOOSTING).save(outputs.model_path)
-    return renew_model(data.spread_ledger(), data.feed(), outputs)
+    experiment = Experiment(spread_receivables(spark, data_dir))
+    experiment.fit(BOOSTING).save(outputs.model_path)
+    return renew_model(data.spread_ledger(), data.feed(), outputs, before=experiment)
 
 
 def account_grouped_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from duebook.model.classifiers import Logistic
 from duebook.model.experiment import Experiment
 from duebook.model.features import history_totals
 from duebook.operators.receivables import describe_receivables
+from duebook.plans.model_upkeep_jobs import renew_model
 from duebook.plans.payment_model_job import rescore_portfolio
 from duebook.sources import schemas
 from tests.builders import frame, message, receivable
@@ -29,3 +30,11 @@ def test_rescoring_builds_only_the_merged_features(outputs, trained, monkeypatch
     monkeypatch.setattr("duebook.model.features.history_totals", totals := Mock(wraps=history_totals))
     assert_same_table(rescore_portfolio(ledger, feed, outputs, experiment.rows), expected)
     assert totals.call_count == 1
+
+
+def test_renewal_builds_only_the_merged_features(outputs, trained, monkeypatch):
+    ledger, feed, experiment = trained
+    expected = renew_model(ledger, feed, outputs, max_auc_drop=1)
+    monkeypatch.setattr("duebook.model.features.history_totals", totals := Mock(wraps=history_totals))
+    assert_same_table(renew_model(ledger, feed, outputs, max_auc_drop=1, before=experiment), expected)
+    assert totals.call_count == 1
