@@ -119,3 +119,10 @@ def test_a_large_set_is_written_out_only_to_be_shared(spark):
     assert set(training.inputs.inputFiles()) == set(few.inputFiles()) != set(stored.inputs.inputFiles())
     assert sorted(stored.inputs.collect()) == sorted(training.inputs.collect())
     assert sorted(training.labels.collect()) == sorted(stored.inputs.select("id_cxc", "label").collect())
+
+
+def test_packed_rows_take_no_more_tasks_than_they_fill(spark):
+    columns = "id AS id_cxc", "double(id % 2) AS label", "false AS set_aside", "id % 3 AS kind"
+    numbered, binning = spark.range(0, 1000, 1, 4).selectExpr(*columns), Binning({"kind": 2})
+    assert binning.pack(numbered, 1000).getNumPartitions() == 1
+    assert binning.pack(numbered, 1000, 1).getNumPartitions() == spark.sparkContext.defaultParallelism
