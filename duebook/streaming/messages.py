@@ -13,6 +13,7 @@ from duebook.operators.quality import AUDIT_COUNTS
 from duebook.operators.receivables import describe_receivables
 from duebook.operators.totals import Totals
 from duebook.plans.ledger_jobs import merge_feed
+from duebook.session import run_concurrently
 from duebook.sources.schemas import SCORE_COLUMNS, SNAPSHOT_COLUMNS
 from duebook.sources.scratch import staged
 from duebook.sources.stored_table import StoredTable, keyed_copy
@@ -65,20 +66,35 @@ def first_default_alerts(messages: DataFrame, ledger: DataFrame, path: str) -> F
     return FeedJob(earliest, raise_alerts, table, output_mode="update")
 
 
-def score_new_receivables(messages: DataFrame, ledger: DataFrame, model_path: str, path: str) -> FeedJob:
+def score_new_receivables(
+    messages: DataFrame, ledger: DataFrame, model_path: str, path: str, totals: DataFrame | None = None
+) -> FeedJob:
     """Scores each message about a receivable that the ledger lacks, once, with the saved model.
 
-    Account history comes from the ledger alone, so a score does not depend on which messages came before.
+    Account history comes from the ledger alone, so a score does not depend on which messages came before. Pass the
+    ledger's `history_totals` if at hand.
     """
-    model = PaymentModel.load(ledger.sparkSession, model_path)
-    known = keyed_copy(ledger.select("id_cxc"), "id_cxc", f"{path}/_known")
-    accounts = keyed_copy(account_totals(describe_receivables(ledger)), "num_cta", f"{path}/_accounts")
-    table = StoredTable(ledger.sparkSession, path)
+    spark = ledger.sparkSession
+    model = PaymentModel.load(spark, model_path)
+    if totals is None:
+        totals = account_totals(describe_receivables(ledger))
+    known, accounts = run_concurrently(
+        spark,
+        [
+            lambda: keyed_copy(ledger.select("id_cxc"), "id_cxc", f"{path}/_known"),
+            lambda: keyed_copy(totals, "num_cta", f"{path}/_accounts"),
+        ],
+    )
+    table = StoredTable(spark, path)
 
     def append_scores(batch: DataFrame) -> None:
-        new = _first_deliveries(batch, table).join(known.lookup(batch.select("id_cxc")), "id_cxc", "left_anti")
-        with staged(accounts.lookup(batch.select("num_cta").distinct())) as history:
-            features = newcomer_features(describe_receivables(new), history, row_id="feed_seq")
+        # Every pass over a batch decodes all its columns, so later steps read only the messages that are left.
+        with (
+            staged(known.unknown(batch, "id_cxc")) as new,
+            staged(accounts.lookup(new.select("num_cta").distinct())) as history,
+        ):
+            newcomers = describe_receivables(_first_deliveries(new, table))
+            features = newcomer_features(newcomers, history, row_id="feed_seq")
             estimated = model.score(features, row_id="feed_seq").withColumns(payments.money_estimates())
             table.upsert(estimated.select("feed_seq", "id_cxc", LABEL, *SCORE_COLUMNS.names), key="feed_seq")
 

@@ -1,8 +1,13 @@
 """What a pass of boosting reads and counts, on random codes."""
 
 import pickle
+import platform
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
+import pytest
 
 from duebook.model.binning import Binning, Block, Bundles
 from duebook.model.large_boosting import _parts, _root_and_loss, _with_tree
@@ -23,3 +28,18 @@ def test_a_pass_reads_16_bytes_a_row_and_counts_every_row_to_learn_from():
     assert np.array_equal(bundles.codes(bundles.lines(codes)), codes)
     scored = [_with_tree(bundles, Tree(totals={ROOT: [2, 1]}), 1.0, part) for part in parts]
     assert len(pickle.dumps(scored)) < 16.1 * size
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other allocators keep freed memory by other rules")
+def test_a_settled_worker_reuses_the_memory_of_earlier_parts():
+    worker = """
+import resource
+from duebook.shipping import settle_worker
+settle_worker()
+before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+for part in range(100):
+    [bytearray(2**20) for array in range(8)]
+print((resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before) * resource.getpagesize())
+"""
+    faulted_bytes = int(subprocess.check_output([sys.executable, "-c", worker], cwd=Path(__file__).parents[1]))
+    assert faulted_bytes < 3 * 8 * 2**20
